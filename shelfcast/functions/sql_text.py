@@ -3,12 +3,19 @@
 Parsing one long expression is far quicker than assembling it call by call from Python.
 """
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_array(names: Iterable[str]) -> str:
+    """The columns as one array of doubles."""
+    return "array({})".format(", ".join(f"double({quoted(name)})" for name in names))
+
+
 def double_literal(value: float) -> str:
     """A double that reads back exactly."""
     return f"double('{float(value)!r}')"

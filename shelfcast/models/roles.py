@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shelfcast.functions.missing import all_finite, is_finite_sql, non_finite_columns
-from shelfcast.functions.sql_text import quoted
+from shelfcast.functions.sql_text import double_array
 from shelfcast.sources.tables import ROW_ID, data_columns, require_columns
 
 
@@ -45,7 +45,7 @@ class Roles:
 
     def values(self) -> Column:
         """Those columns as one array of doubles."""
-        return F.expr("array({})".format(", ".join(f"double({quoted(name)})" for name in self.columns)))
+        return F.expr(double_array(self.columns))
 
     def usable(self, table: DataFrame) -> DataFrame:
         """The rows whose features and target are all finite."""

@@ -15,26 +15,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.missing import is_finite_sql
-from shelfcast.functions.sql_text import quoted
+from shelfcast.functions.sql_text import double_array, double_literal, quoted
 from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.tables import small_table
 
 BINS = 16
 # Values are first counted in slices this fine, to find the few that hold a bin edge.
 SLICES_PER_DOUBLING = 64
+ORIGIN_PEEK_ROWS = 20
 PERFECT_FIT = 1e-12
 MIN_KEPT = 10
 TIE_TOLERANCE = 1e-10
 
 
 def _cells(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    rows = table.select(*features, target).where(is_finite_sql(target))
+    rows = table.where(is_finite_sql(target)).selectExpr(f"{double_array(features)} AS xs", f"double({quoted(target)}) AS y")
     cores = table.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() <= cores:
         # A small file is one task, yet its cells are many times its rows.
         rows = rows.repartition(cores)
-    values = ", ".join(f"double({quoted(name)})" for name in features)
-    cells = rows.selectExpr(f"posexplode(array({values})) AS (index, x)", f"double({quoted(target)}) AS y")
+    cells = rows.select(F.posexplode("xs").alias("index", "x"), "y")
     return cells.where(is_finite_sql("x")).select((F.col("index") + 1).alias("position"), "x", "y")
 
 
@@ -44,11 +44,21 @@ def _for_all_features(scores: DataFrame, features: Sequence[str]) -> DataFrame:
     return listed.join(scores, "position", "left").select("feature", "position", "n", "score").fillna(0, ["n", "score"])
 
 
+def _origins(table: DataFrame, names: Sequence[str]) -> Column:
+    """An array with some value of each column, or 0.
+
+    A correlation is the same from any origin, but measuring from a value of the column keeps
+    the digits of one with a huge mean and a small spread.
+    """
+    peek = table.selectExpr(f"{double_array(names)} AS values").take(ORIGIN_PEEK_ROWS)
+    columns = zip(*(row["values"] for row in peek), [0.0] * len(names))
+    origins = (next(value for value in column if value is not None and math.isfinite(value)) for column in columns)
+    return F.expr(f"array({', '.join(map(double_literal, origins))})")
+
+
 def pearson_scores(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Absolute correlation with the target; 0 where either side is constant."""
-    # Measuring from a value of the column keeps the digits of one with a huge mean.
-    origins = table.select(F.array(*(F.expr(f"double(min({quoted(name)}) FILTER (WHERE {is_finite_sql(name)}))") for name in [target, *features]))).first()[0]
-    origin = F.lit(origins).cast("array<double>")
+    origin = _origins(table, [target, *features])
     cells = _cells(table, features, target)
     x, y = F.col("x") - F.get(origin, F.col("position")), F.col("y") - origin[0]
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))

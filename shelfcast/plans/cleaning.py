@@ -26,7 +26,7 @@ from shelfcast.plans.recipe import Recipe
 from shelfcast.sources.csv_lines import TEST, TRAIN, CsvFiles, CsvLayout, read_lines
 from shelfcast.sources.csv_tables import read_numeric_csv, write_numeric_csv
 from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import ROW_ID, require_columns
 from shelfcast.sources.versions import Versions
 
@@ -123,7 +123,7 @@ def clean_table(table: DataFrame, location: str, recipe: Recipe = retail.RECIPE,
     """
     if target:
         table = _target_last(table, target)
-    with Versions(table.sparkSession, location).publish() as folder:
+    with Versions(table.sparkSession, location).publish() as folder, scratch_scope(table.sparkSession):
         return _SplitCleaner(table, recipe, folder).write()
 
 
@@ -142,9 +142,10 @@ def write_cleaned_splits(
     """
     spark = train.sparkSession
     tables = {TRAIN: _target_last(train, target), TEST: test.drop(target)}
-    cleaners = map_jobs(spark, lambda split: _SplitCleaner(tables[split], recipe, f"{folder}/{split}"), tables)
-    dictionary = cleaners[0].learn_codes() if share_codes else None
-    return dict(zip(tables, map_jobs(spark, lambda cleaner: cleaner.write(dictionary), cleaners)))
+    with scratch_scope(spark):
+        cleaners = map_jobs(spark, lambda split: _SplitCleaner(tables[split], recipe, f"{folder}/{split}"), tables)
+        dictionary = cleaners[0].learn_codes() if share_codes else None
+        return dict(zip(tables, map_jobs(spark, lambda cleaner: cleaner.write(dictionary), cleaners)))
 
 
 def cleaned_splits(spark: SparkSession, location: str) -> Mapping[str, CleanedSplit]:

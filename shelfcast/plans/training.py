@@ -31,7 +31,7 @@ from shelfcast.plans import retail, selection
 from shelfcast.sources.csv_lines import TEST, TRAIN
 from shelfcast.sources.csv_tables import write_csv
 from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import ROW_ID
 from shelfcast.sources.versions import Versions
 
@@ -162,7 +162,7 @@ def train_and_predict(
     """
     spark = train.sparkSession
     trainer = Trainer(train, test, model, identifiers)
-    with model_versions(spark, location, model).publish() as folder:
+    with model_versions(spark, location, model).publish() as folder, scratch_scope(spark):
         if rank_features or select_features:
             rankings = trainer.rank_features(select=select_features).orderBy("method", "rank")
             write_json(spark, f"{folder}/rankings.json", [row.asDict() for row in rankings.collect()])

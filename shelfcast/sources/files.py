@@ -1,6 +1,7 @@
 """Small files on whatever file system Spark is configured for."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,14 +26,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet, and return a function that removes it.
+
+    If that is never called, the folder is removed when the application ends.
+    """
     system, target = _locate(spark, folder)
     if system.exists(target):
         raise FileExistsError(folder)
     system.mkdirs(target)
     system.deleteOnExit(target)
 
+    def remove() -> None:
+        system.delete(target, True)
+        system.cancelDeleteOnExit(target)
+
+    return remove
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new UTF-8 file, creating its folder if needed."""

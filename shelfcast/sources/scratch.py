@@ -6,6 +6,9 @@ Writing a table there cuts its lineage and survives the loss of any executor.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,8 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside this application's own scratch folder, which ends with it."""
+    if _scope.get():
+        return f"{_scope.get()}/{uuid.uuid4().hex}"
     with _lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _scratch_folders:
@@ -49,6 +55,19 @@ def scratch_path(spark: SparkSession) -> str:
         return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block writes as soon as it ends; none may be read afterwards."""
+    folder = scratch_path(spark)
+    remove = make_temporary_folder(spark, folder)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        remove()
+
+
 def new_output_location(spark: SparkSession, name: str) -> str:
     """An unused, lasting location in the shared folder, for a job that was given none."""
     return f"{shared_folder(spark)}/shelfcast-output/{name}-{uuid.uuid4().hex[:12]}"

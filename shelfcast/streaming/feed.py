@@ -17,7 +17,15 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import ROW_ID, small_table
 from shelfcast.sources.versions import Versions
 from shelfcast.streaming.keyed_table import REMOVED, KeyedTable
-from shelfcast.streaming.runs import CATCH_UP, Trigger, first_deliveries, for_each_batch, publish_once, read_appended
+from shelfcast.streaming.runs import (
+    CATCH_UP,
+    Trigger,
+    first_deliveries,
+    for_each_batch,
+    publish_once,
+    read_appended,
+    staged,
+)
 
 MESSAGE_ID, RECORDED_AT = "message_id", "recorded_at"
 DATA_COLUMNS = list(COLUMN_TYPES)
@@ -53,7 +61,7 @@ class CleanFeed:
             publish_once(self.rows, number, lambda folder: FEED_RECIPE.repair(batch, imputer, MESSAGE_ID).write.parquet(folder))
 
         messages = first_deliveries(feed.select(MESSAGE_ID, ROW_ID, *DATA_COLUMNS), MESSAGE_ID)
-        return for_each_batch(messages, append, self.location, trigger)
+        return for_each_batch(messages, staged(self.spark, append), self.location, trigger)
 
     def read(self) -> DataFrame:
         """The repaired messages so far."""
@@ -78,7 +86,7 @@ class CurrentRows:
             self.rows.merge(batch.where(F.col(ROW_ID).isNotNull()), number)
             self.orphans.merge(batch.where(F.col(ROW_ID).isNull()), number)
 
-        return for_each_batch(winners, merge, self.location, trigger, mode="update")
+        return for_each_batch(winners, staged(self.spark, merge), self.location, trigger, mode="update")
 
     def read(self) -> DataFrame:
         """The table now; ``message_id`` is null in rows that no message has touched."""
@@ -89,7 +97,7 @@ class MissingByDay:
     """Counts the messages that lack a size, weight or visibility, per recorded day and outlet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
+        self.spark, self.location = spark, location
         self.counts = KeyedTable(spark, f"{location}/counts", ["recorded_day", OUTLET])
 
     def start(self, feed: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -107,7 +115,7 @@ class MissingByDay:
             .agg(F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in gaps))
         )
         self.counts.create(_no_rows(counts))
-        return for_each_batch(counts, self.counts.merge, self.location, trigger, mode="update")
+        return for_each_batch(counts, staged(self.spark, self.counts.merge), self.location, trigger, mode="update")
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -147,7 +155,7 @@ class WeightLookup:
         self.tallies.create(_tally(self.rows.read(before=1).withColumn("rows", F.lit(1))))
         self.lookup.create(_weight_entries(self.tallies.read(before=1)))
         winners = _latest_versions(feed.where(F.col(ROW_ID).isNotNull()), [ITEM, WEIGHT]).drop(MESSAGE_ID)
-        return for_each_batch(winners, self._apply, self.location, trigger, mode="update")
+        return for_each_batch(winners, staged(self.spark, self._apply), self.location, trigger, mode="update")
 
     def _apply(self, new: DataFrame, number: int) -> None:
         # Reading the tables as they were before this batch makes a replay compute the same changes.

@@ -10,13 +10,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.sources.scratch import scratch_path, scratch_scope
 from shelfcast.sources.versions import Versions
 
 # Process what has arrived, then stop. Pass {"processingTime": ...} to keep running.
 CATCH_UP = {"availableNow": True}
 Trigger = Mapping[str, object]
+BatchHandler = Callable[[DataFrame, int], None]
 
 # No message is ever too late, so state is never dropped; it has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -43,28 +45,37 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, location: str, trigger: Trigger) -> StreamingQuery:
-    """Start the stream, or resume it from its checkpoint under the location."""
+def for_each_batch(
+    stream: DataFrame, handle: BatchHandler, location: str, trigger: Trigger, mode: str = "append"
+) -> StreamingQuery:
+    """Start the stream, or resume it from its checkpoint under the location.
+
+    ``handle`` gets each micro-batch and its version number; 0 is left for initial contents.
+    """
+    spark = stream.sparkSession
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, batch_id + 1)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
     with _state_on_disk(spark):
         return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], location: str, trigger: Trigger, mode: str = "append"
-) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its version number; 0 is left for initial contents."""
+def staged(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+    """A handler for the output of stateful operators, which it first writes to scratch space.
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only if every partition is read, even when a replay has
-        # nothing left to write; caching also keeps the handler from updating the state twice.
-        batch.persist()
-        try:
-            batch.count()
-            handle(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+    Their state advances only as the batch is read, so it must be read exactly once and in full,
+    even by a replay that has nothing left to publish.
+    """
+
+    def handle_staged(batch: DataFrame, number: int) -> None:
+        path = scratch_path(spark)
+        batch.write.parquet(path)
+        handle(spark.read.schema(batch.schema).parquet(path), number)
 
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_cached), location, trigger)
+    return handle_staged
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
