@@ -6,6 +6,7 @@ window, since one category can span a large share of the cells.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from shelfcast.concurrency import map_jobs
 from shelfcast.functions.distributions import chi_square_tail
 from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import data_columns, small_table
+from shelfcast.sources.tables import ROW_ID, data_columns, small_table
 
 YATES_CORRECTION = 0.5
+# Predictors of any type share these two slots.
+ROW_CATEGORY = ["text", "number"]
 
 
 def _count_cells(table: DataFrame, *columns: str) -> DataFrame:
@@ -53,21 +56,45 @@ def row_shares(table: DataFrame, target: str, predictors: Sequence[str]) -> Data
     )
 
 
-def _chi_square(cells: DataFrame, test: str, row: Sequence[str], column: Sequence[str]) -> DataFrame:
-    """One test per value of ``test``, from its occupied cells alone.
+def _cell_terms(rows: DataFrame, column_totals: Lookup, strata: Sequence[str], predictors: Sequence[str]) -> DataFrame:
+    """Per predictor and occupied cell: its row category, ``n``, and n squared over its column total."""
+    fractional = set(data_columns(rows, FractionalType))
+
+    def observation(index: int, name: str) -> Column:
+        text, number = (F.lit(""), F.col(name)) if name in fractional else (F.col(name), F.lit(0))
+        fields = text.cast("string").alias("text"), number.cast("double").alias("number")
+        return F.struct(F.lit(index).alias("test"), *fields, F.col(f"_total_{index}").alias("column_total"))
+
+    observed = F.inline(F.array(*(observation(index, name) for index, name in enumerate(predictors))))
+    n = F.count("*")
+    return (
+        column_totals.attach(rows)
+        .select(*column_totals.keys, observed)
+        .dropna(subset=ROW_CATEGORY)
+        .groupBy("test", *ROW_CATEGORY, *column_totals.keys)
+        .agg(n.alias("n"), (n / F.max("column_total") * n).alias("term"))
+        .select(*strata, "test", *ROW_CATEGORY, "n", "term")
+    )
+
+
+def _chi_square(table: DataFrame, strata: Sequence[str], target: str, predictors: Sequence[str]) -> DataFrame:
+    """One test of the target per stratum and predictor; ``test`` is the predictor's index.
 
     With row totals R, column totals C and N rows, the sum of (O - E)^2 / E over all cells,
-    empty ones included, equals N * (sum of O^2 / (R * C) - 1). In a two-by-two table all cells
-    are equally far from their expectation, which turns Yates' correction into a shift of the
-    statistic's square root.
+    empty ones included, equals N * (sum of O^2 / (R * C) - 1), which needs only the occupied
+    ones. In a two-by-two table all cells are equally far from their expectation, which turns
+    Yates' correction into a shift of the statistic's square root.
     """
-    column_totals = _margin(cells, [test, *column], "column_total")
-    n = F.col("n").cast("double")
+    test = [*strata, "test"]
+    rows = table.select(ROW_ID, *strata, target, *predictors).dropna(subset=[*strata, target])
+    totals = {f"_total_{index}": name for index, name in enumerate(predictors)}
+    counts = rows.groupBy(*strata, target).agg(*(F.count(name).alias(total) for total, name in totals.items()))
+    column_totals = Lookup.store(counts, [*strata, target])
     by_rows = (
-        column_totals.attach(cells)
-        .groupBy(test, *row)
-        .agg(F.sum("n").alias("row_total"), F.sum(n * n / F.col("column_total")).alias("row_sum"))
-        .groupBy(test)
+        _cell_terms(rows, column_totals, strata, predictors)
+        .groupBy(*test, *ROW_CATEGORY)
+        .agg(F.sum("n").alias("row_total"), F.sum("term").alias("row_sum"))
+        .groupBy(*test)
         .agg(
             F.sum("row_total").alias("n"),
             (F.count("*") - 1).alias("row_dof"),
@@ -75,16 +102,19 @@ def _chi_square(cells: DataFrame, test: str, row: Sequence[str], column: Sequenc
             F.sum(F.col("row_sum") / F.col("row_total")).alias("association"),
         )
     )
-    by_columns = column_totals.table.groupBy(test).agg(
-        (F.count("*") - 1).alias("column_dof"), F.sum(1 / F.col("column_total")).alias("column_inverses")
+    by_columns = (
+        column_totals.table.select(*strata, F.posexplode(F.array(*totals)).alias("test", "column_total"))
+        .where(F.col("column_total") > 0)
+        .groupBy(*test)
+        .agg((F.count("*") - 1).alias("column_dof"), F.sum(1 / F.col("column_total")).alias("column_inverses"))
     )
-    dof = F.col("row_dof").cast("double") * F.col("column_dof")
+    n, dof = F.col("n").cast("double"), F.col("row_dof").cast("double") * F.col("column_dof")
     pearson = F.greatest(n * (F.col("association") - 1), F.lit(0.0))
     shift = YATES_CORRECTION * F.sqrt(n * F.col("row_inverses") * F.col("column_inverses"))
     corrected = F.greatest(F.sqrt(pearson) - shift, F.lit(0.0)) ** 2
     statistic = F.when(dof == 0, 0.0).when(dof == 1, corrected).otherwise(pearson)
     return by_rows.join(by_columns, test).select(
-        test,
+        *test,
         "n",
         F.try_multiply("row_dof", "column_dof").alias("dof"),
         statistic.alias("statistic"),
@@ -93,32 +123,22 @@ def _chi_square(cells: DataFrame, test: str, row: Sequence[str], column: Sequenc
 
 
 def chi_square_within(table: DataFrame, stratum: str, row: str, column: str) -> DataFrame:
-    """Test two columns for independence separately within each value of ``stratum``."""
-    return _chi_square(materialize(_count_cells(table, stratum, row, column)), stratum, [row], [column])
+    """Test two columns, whose gaps are null, for independence within each value of ``stratum``."""
+    return _chi_square(table, [stratum], column, [row]).drop("test")
 
 
 def screen_dependencies(table: DataFrame, predictors: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Test every target against each of its predictors, all from one scan."""
-    pairs = [(target, predictor) for target, columns in predictors.items() for predictor in columns]
-    fractional = set(data_columns(table, FractionalType))
+    """Test every target against each of its predictors, in a table whose gaps are null."""
 
-    def category(name: str, side: str) -> list[Column]:
-        text, number = (F.lit(""), F.col(name)) if name in fractional else (F.col(name), F.lit(0))
-        return [text.cast("string").alias(f"{side}_text"), number.cast("double").alias(f"{side}_number")]
-
-    observations = [
-        F.struct(F.lit(index).alias("test"), *category(predictor, "row"), *category(target, "column"))
-        for index, (target, predictor) in enumerate(pairs)
-    ]
-    row, column = ["row_text", "row_number"], ["column_text", "column_number"]
-    cells = materialize(_count_cells(table.select(F.inline(F.array(*observations))), "test", *row, *column))
-    tests = small_table(
-        table.sparkSession, [(index, *pair) for index, pair in enumerate(pairs)], "test int, target string, predictor string"
-    )
-    was_run = F.col("n").isNotNull()
+    def tests_of(target: str) -> DataFrame:
+        return _chi_square(table, [], target, predictors[target]).withColumn("target", F.lit(target))
+
+    spark = table.sparkSession
+    pairs = [(target, index, name) for target, names in predictors.items() for index, name in enumerate(names)]
     return (
-        tests.join(_chi_square(cells, "test", row, column), "test", "left")
-        .withColumn("dof", F.when(was_run, F.col("dof")).otherwise(0))
+        small_table(spark, pairs, "target string, test int, predictor string")
+        .join(reduce(DataFrame.unionByName, map_jobs(spark, tests_of, predictors)), ["target", "test"], "left")
+        .withColumn("dof", F.when(F.isnotnull("n"), F.col("dof")).otherwise(0))
         .fillna({"n": 0, "statistic": 0.0, "p_value": 1.0})
         .drop("test")
     )

@@ -7,7 +7,7 @@ columns grow with the data, so the dictionary is a table: ranked across tasks an
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -81,7 +81,7 @@ class Dictionary:
         sizes = {column: Size(*size) for column, size in read_json(spark, f"{folder}/sizes.json").items()}
         return cls(spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/codes"), sizes)
 
-    def next_code(self):
+    def next_code(self) -> Column:
         """The first unused code of the column that ``column_name`` names."""
         known = (F.when(F.col("column_name") == column, size.rows) for column, size in self.sizes.items())
         return F.coalesce(*known).cast("bigint")
@@ -104,9 +104,11 @@ class Dictionary:
             coded = lookup.attach(coded, keys_from=table).withColumn(column, code.cast("double")).drop("_code")
         return coded.select(*table.columns)
 
-    def categories_before_and_after(self, table: DataFrame) -> DataFrame:
-        """Per column, the table's distinct values and the distinct codes that they become."""
-        entries = category_counts(table, list(self.sizes)).join(self.table, ENTRY, "left")
+    def categories_before_and_after(self, other: DataFrame | None = None) -> DataFrame:
+        """Per column, the distinct values of the fitted table, or of another, and the codes that they become."""
+        entries = self.table
+        if other is not None:
+            entries = category_counts(other, list(self.sizes)).join(self.table, ENTRY, "left")
         any_unseen = F.max(F.col("code").isNull()).cast("bigint")
         return entries.groupBy("column_name").agg(
             F.count("*").alias("categories_before"), (F.count("code") + any_unseen).alias("categories_after")

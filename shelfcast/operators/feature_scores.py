@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.missing import is_finite_sql
 from shelfcast.functions.sql_text import double_array, double_literal, quoted
-from shelfcast.operators.ranking import running_totals
-from shelfcast.sources.tables import small_table
+from shelfcast.operators.ranking import values_at_cuts
+from shelfcast.sources.tables import across_cores, small_table
 
 BINS = 16
-# Values are first counted in slices this fine, to find the few that hold a bin edge.
-SLICES_PER_DOUBLING = 64
 ORIGIN_PEEK_ROWS = 20
 PERFECT_FIT = 1e-12
 MIN_KEPT = 10
@@ -29,11 +27,8 @@ TIE_TOLERANCE = 1e-10
 
 
 def _cells(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    rows = table.where(is_finite_sql(target)).selectExpr(f"{double_array(features)} AS xs", f"double({quoted(target)}) AS y")
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() <= cores:
-        # A small file is one task, yet its cells are many times its rows.
-        rows = rows.repartition(cores)
+    labelled = table.where(is_finite_sql(target))
+    rows = across_cores(labelled.selectExpr(f"{double_array(features)} AS xs", f"double({quoted(target)}) AS y"))
     cells = rows.select(F.posexplode("xs").alias("index", "x"), "y")
     return cells.where(is_finite_sql("x")).select((F.col("index") + 1).alias("position"), "x", "y")
 
@@ -89,30 +84,9 @@ def _ends_a_bin(before: Column, rows: Column, total: Column) -> Column:
 
 
 def _bin_edges(cells: DataFrame) -> dict[tuple[int, str], list[float]]:
-    """Per position and side, the exact largest value of each equal-frequency bin.
-
-    Counts of logarithmic slices show which slices hold an edge. Only their values, a small
-    share of all, are then shuffled and ranked.
-    """
-    size = F.abs("value")
-    magnitude = F.floor(F.log2(size) * SLICES_PER_DOUBLING) + 2048 * SLICES_PER_DOUBLING
-    piece = F.when(size == 0, 0).otherwise(magnitude * F.signum("value")).cast("int")
-    values = cells.unpivot("position", ["x", "y"], "side", "value").withColumn("slice", piece)
-    keys = ["position", "side", "slice"]
-    column = Window.partitionBy("position", "side")
-    slices = (
-        values.groupBy(*keys)
-        .count()
-        .withColumn("slice_before", F.sum("count").over(column.orderBy("slice")) - F.col("count"))
-        .withColumn("column_total", F.sum("count").over(column))
-        .where(_ends_a_bin(F.col("slice_before"), F.col("count"), F.col("column_total")))
-        .select(*keys, "slice_before", "column_total")
-    )
-    # At most BINS slices per column remain, whatever the number of rows.
-    wanted = F.broadcast(cells.sparkSession.createDataFrame(slices.toArrow(), slices.schema))
-    counts = values.join(wanted, keys).groupBy(*keys, "slice_before", "column_total", "value").count()
-    ranked = running_totals(counts, keys, ["value"], F.col("count"))
-    ends = ranked.where(_ends_a_bin(F.col("slice_before") + F.col("before"), F.col("count"), F.col("column_total")))
+    """Per position and side, the exact largest value of each of at most ``BINS`` equal-frequency bins."""
+    values = cells.unpivot("position", ["x", "y"], "side", "value")
+    ends = values_at_cuts(values, ["position", "side"], "value", _ends_a_bin)
     edges = defaultdict(list)
     for position, side, value in ends.select("position", "side", "value").collect():
         edges[position, side].append(value)

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ranking import running_totals
+from shelfcast.operators.ranking import split_by_group_size, values_at_cuts
+from shelfcast.operators.skew import KEY_HASH
 from shelfcast.sources.tables import ROW_ID
 
 LEVEL, VALUE, SUPPORT = "fill_level", "fill_value", "support"
@@ -128,20 +129,41 @@ def unanimous_values(table: DataFrame, column: str, levels: Sequence[Level]) ->
     )
 
 
+def _one_row_per_level(known: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Each row once for every level whose keys it has, with null in the keys of other levels."""
+    keys = key_columns(levels)
+    named = known.withColumn(LEVEL, F.explode(F.lit([level.name for level in levels])))
+    users = {key: [level.name for level in levels if key in level.keys] for key in keys}
+    own_keys = [F.when(F.col(LEVEL).isin(users[key]), F.col(key)).alias(key) for key in keys]
+    return named.select(ROW_ID, LEVEL, *own_keys, F.col(VALUE).cast("double")).where(has_keys(levels))
+
+
+def _holds_middle(before: Column, rows: Column, total: Column) -> Column:
+    return total.between(2 * before, 2 * (before + rows))
+
+
+def _midpoint(low: Column, high: Column) -> Column:
+    return F.when(low == high, low).otherwise(low / 2 + high / 2).alias(VALUE)
+
+
 def medians(table: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame:
     """Exact medians, averaging the middle two of an even count.
 
-    Spark's ``median`` holds a group's values in one task's memory. Here they are counted and
-    then ranked across tasks, so one group may be as large as the table.
+    Groups that were found to fit a task are sorted there, after one shuffle. The middle of a
+    larger one is located by counting, so one group may be as large as the table.
     """
     group = [LEVEL, *key_columns(levels)]
-    ranked = running_totals(_value_counts(table, column, levels), group, [VALUE], F.col("_count"))
-    touches_middle = F.col("total").between(2 * F.col("before"), 2 * (F.col("before") + F.col("_count")))
-    return (
-        ranked.where(touches_middle & has_support(levels, "total"))
-        .groupBy(*group)
-        .agg((F.min(VALUE) / 2 + F.max(VALUE) / 2).alias(VALUE), F.max("total").alias(SUPPORT))
-    )
+    small, large = split_by_group_size(_one_row_per_level(_known(table, column), levels), group)
+    # Lists do not shrink before a shuffle, so the rows are shuffled first and listed after it.
+    by_group = small.repartition(KEY_HASH).groupBy(KEY_HASH, *group)
+    listed = by_group.agg(F.sort_array(F.collect_list(VALUE)).alias("_sorted"))
+    rows = F.size("_sorted")
+    low, high = (F.get("_sorted", F.shiftright(place, 1)) for place in (rows - 1, rows))
+    result = listed.select(*group, _midpoint(low, high), rows.cast("bigint").alias(SUPPORT))
+    if large is not None:
+        middles = values_at_cuts(large, group, VALUE, _holds_middle).groupBy(*group)
+        result = result.unionByName(middles.agg(_midpoint(F.min(VALUE), F.max(VALUE)), F.max("total").alias(SUPPORT)))
+    return result.where(has_support(levels))
 
 
 def approximate_medians(table: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import quoted
+from shelfcast.operators.skew import KEY_HASH, hot_key_hashes
 from shelfcast.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.shelfcast.broadcastBytes"
@@ -83,16 +84,16 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, "left")
         salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        is_hot = self._hot_keys(rows if keys_from is None else keys_from, salts)
+        is_hot = self._is_hot(rows if keys_from is None else keys_from)
         salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame, salts: int) -> Column:
-        """A condition, the same on both sides of the join, for keys with more rows than salts."""
+    def _is_hot(self, rows: DataFrame) -> Column:
+        """A condition for the rows' hottest keys that means the same on both sides of the join."""
         kinds = dict(self.table.dtypes)
         key_hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(key)} AS {kinds[key]})" for key in self.keys))
-        counts = rows.groupBy(F.expr(key_hash).alias("key_hash")).count().where(F.col("count") > salts)
-        hot = [f"{row.key_hash}L" for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-        return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)
+        hottest = hot_key_hashes(rows, F.expr(key_hash)).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        listed = ", ".join(f"{row[KEY_HASH]}L" for row in hottest)
+        return F.expr(f"{key_hash} IN ({listed})") if hottest else F.lit(False)

@@ -18,6 +18,7 @@ from shelfcast.operators.group_values import (
     unanimous_values,
     value_ranges,
 )
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import data_columns, require_columns, small_table
 
 PAIR = ["target", "predictor"]
@@ -135,7 +136,7 @@ def mixed_groups(table: DataFrame, predictors: Mapping[str, Sequence[str]]) -> D
                 "gaps",
             )
         )
-    groups = reduce(DataFrame.unionByName, parts)
+    groups = materialize(reduce(DataFrame.unionByName, parts).where(F.col("is_mixed") | (F.col("gaps") > 0)))
     totals = groups.groupBy(*PAIR).agg(
         F.count_if("is_mixed").alias("mixed_groups"),
         F.sum(F.when(F.col("is_mixed"), F.col("gaps"))).alias("missing_in_mixed"),

@@ -1,49 +1,91 @@
-"""Exact running totals within groups of any size."""
+"""Exact ranks and order statistics within groups of any size."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookups import Lookup
+from shelfcast.operators.skew import KEY_HASH, hot_key_hashes
 from shelfcast.sources.scratch import materialize
 
+SLICES_PER_DOUBLING = 64
+# More doublings than lie between 1 and the smallest or the largest double.
+DOUBLINGS = 2 * sys.float_info.max_exp
+
+# From the rows before a run of sorted values, the rows in it and the group's total: whether to keep it.
+CutRule = Callable[[Column, Column, Column], Column]
+
 
 def running_totals(table: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``before``, the weight of a group's earlier rows, and ``total``, that of the group.
 
     A window over ``by`` would sort a whole group in one task. Instead the table is cut into
-    sorted ranges of similar size, and each range is summed alone. Only the groups that cross a
-    range boundary need an offset, so the offsets are at most two rows per range and can be
+    sorted ranges of similar size, and each range is summed alone. Only a range's first and last
+    group can go on in another, so the offsets are at most two rows per range and can be
     broadcast. Null is a group like any other; ``order`` must be unique within a group.
     """
+    piece = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = F.sum("_weight").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = F.sum("_weight").over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # The boundaries come from a random sample, so they are pinned by writing the ranges down.
     ranges = materialize(
         table.withColumn("_weight", weight.cast("bigint"))
         .repartitionByRange(*by, *order)
         .withColumn("_range", F.spark_partition_id())
+        .select(*table.columns, "_range", (so_far - F.col("_weight")).alias("_before"), whole.alias("_whole"))
     )
-    piece_keys = ["_range", *by]
-    group = Window.partitionBy(*by)
+    piece_key, summary, group = F.struct("_range", *by), F.struct(*by, "_whole"), Window.partitionBy(*by)
     offsets = (
-        ranges.groupBy(*piece_keys)
-        .agg(F.sum("_weight").alias("_piece"))
+        ranges.where(F.col("_before") == 0)
+        .groupBy("_range")
+        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("_ends"))
+        .select("_range", F.inline("_ends"))
         .select(
-            F.struct(*piece_keys).alias("_piece_key"),
-            (F.sum("_piece").over(group.orderBy("_range")) - F.col("_piece")).alias("_offset"),
-            F.sum("_piece").over(group).alias("_group_total"),
-            F.count("*").over(group).alias("_pieces"),
+            piece_key.alias("_piece_key"),
+            (F.sum("_whole").over(group.orderBy("_range")) - F.col("_whole")).alias("_offset"),
+            F.sum("_whole").over(group).alias("_group_total"),
         )
-        .where(F.col("_pieces") > 1)
     )
-    piece = Window.partitionBy(*piece_keys).orderBy(*order)
-    so_far = F.sum("_weight").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum("_weight").over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        ranges.withColumns({"_so_far": so_far, "_whole": whole})
-        .join(F.broadcast(offsets), F.struct(*piece_keys) == F.col("_piece_key"), "left")
-        .select(
-            *table.columns,
-            (F.coalesce("_offset", F.lit(0)) + F.col("_so_far") - F.col("_weight")).alias("before"),
-            F.coalesce("_group_total", "_whole").alias("total"),
-        )
+    return ranges.join(F.broadcast(offsets), piece_key == F.col("_piece_key"), "left").select(
+        *table.columns,
+        (F.coalesce("_offset", F.lit(0)) + F.col("_before")).alias("before"),
+        F.coalesce("_group_total", "_whole").alias("total"),
     )
+
+
+def split_by_group_size(table: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit a task, and those of the hot groups if there are any.
+
+    Both gain ``_key_hash``. Leading with it speeds up sorts, which then rarely compare text.
+    """
+    hashed = table.withColumn(KEY_HASH, F.xxhash64(*by))
+    hot = Lookup.store(hot_key_hashes(table, F.xxhash64(*by)).withColumnRenamed("count", "_hits"), [KEY_HASH])
+    if not hot.size.rows:
+        return hashed, None
+    marked = hot.attach(hashed)
+    return marked.where(F.isnull("_hits")).drop("_hits"), marked.where(F.isnotnull("_hits")).drop("_hits")
+
+
+def _slice(value: Column) -> Column:
+    """Numbers the logarithmic slices in the order of their values; all doubles fill under 300,000."""
+    magnitude = F.floor((F.least(F.log2(F.abs(value)), F.lit(DOUBLINGS)) + DOUBLINGS) * SLICES_PER_DOUBLING)
+    return F.when(value == 0, 0).otherwise(magnitude * F.signum(value)).cast("int")
+
+
+def values_at_cuts(table: DataFrame, by: Sequence[str], value: str, holds_cut: CutRule) -> DataFrame:
+    """Each group's distinct numbers that lie at a cut of its sorted rows, with the group's ``total``.
+
+    Counts of narrow slices show where the cuts lie. Only the values of those slices are then
+    told apart and ranked, so little is shuffled however many rows the groups have.
+    """
+    rows, group = F.col("count"), Window.partitionBy(*by)
+    sliced = table.withColumn("_slice", _slice(F.col(value)))
+    slice_hash = F.xxhash64(*by, "_slice").alias("_slice_hash")
+    is_wanted = holds_cut(F.sum(rows).over(group.orderBy("_slice")) - rows, rows, F.sum(rows).over(group))
+    wanted = sliced.groupBy(*by, "_slice").count().select(slice_hash, is_wanted.alias("_wanted")).where("_wanted")
+    marked = Lookup.store(wanted.distinct(), ["_slice_hash"]).attach(sliced.select("*", slice_hash))
+    counts = marked.groupBy(*by, "_slice", F.when(F.col("_wanted"), F.col(value)).alias(value)).count()
+    ranked = running_totals(counts, by, ["_slice", value], rows)
+    return ranked.where(holds_cut(F.col("before"), rows, F.col("total"))).select(*by, value, "total")

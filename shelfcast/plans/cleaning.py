@@ -80,19 +80,20 @@ class _SplitCleaner:
         # The codes, the reports and the output all read the filled rows; the joins run once.
         self.filled = materialize(self.imputer.fill_with_sources(recipe.mark_missing(table)))
         self.repaired = recipe.relabel(self.filled.select(*table.columns))
+        self.own_codes: Dictionary | None = None
 
     def learn_codes(self) -> Dictionary:
-        return Dictionary.fit(self.repaired, f"{self.folder}/dictionary")
+        self.own_codes = Dictionary.fit(self.repaired, f"{self.folder}/dictionary")
+        return self.own_codes
 
     def _write_table(self, dictionary: Dictionary | None) -> dict:
         dictionary, float_type = run_jobs(
             self.spark, lambda: dictionary or self.learn_codes(), lambda: choose_float_type(self.repaired)
         )
         numeric = dictionary.encode(integers_to_floats(self.repaired, float_type))
+        counts = dictionary.categories_before_and_after(None if dictionary is self.own_codes else self.repaired)
         _, categories = run_jobs(
-            self.spark,
-            lambda: write_numeric_csv(numeric, f"{self.folder}/table"),
-            lambda: _records(dictionary.categories_before_and_after(self.repaired)),
+            self.spark, lambda: write_numeric_csv(numeric, f"{self.folder}/table"), lambda: _records(counts)
         )
         return {"float_type": float_type, "categories": sorted(categories, key=lambda row: row["column_name"])}
 

@@ -9,10 +9,10 @@ from shelfcast.concurrency import map_jobs
 from shelfcast.models.catalog import family_named
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans import retail
-from shelfcast.plans.cleaning import CleanedSplit, cleaned_splits, write_cleaned_splits
+from shelfcast.plans.cleaning import CleanedSplit, cleaned_splits, scan_csv_lines, split_rows, write_cleaned_splits
 from shelfcast.plans.recipe import Recipe
 from shelfcast.plans.training import TrainingRun, train_and_predict
-from shelfcast.sources.csv_lines import TEST, TRAIN
+from shelfcast.sources.csv_lines import TEST, TRAIN, CsvLayout, read_lines
 from shelfcast.sources.files import exists, read_json, write_json
 from shelfcast.sources.versions import Versions
 
@@ -72,3 +72,21 @@ def submit_parquet(
     """The same for two Parquet tables."""
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
     return submit_tables(train, test, location, model, validation_share, **options)
+
+
+def submit_csv_folder(
+    spark: SparkSession,
+    source: str,
+    location: str,
+    model: str = "ridge",
+    validation_share: float = VALIDATION_SHARE,
+    *,
+    layout: CsvLayout = retail.CSV_LAYOUT,
+    **options,
+) -> TrainingRun:
+    """The same for a folder of CSV files; their typed rows and rejects go to ``<location>/scanned``."""
+    family_named(model)
+    with Versions(spark, f"{location}/scanned").publish() as folder:
+        rows = scan_csv_lines(read_lines(spark, source), layout, folder)
+    train, test = split_rows(rows, TRAIN), split_rows(rows, TEST)
+    return submit_tables(train, test, location, model, validation_share, target=layout.target, **options)

@@ -17,6 +17,7 @@ from shelfcast.functions.numbers import parse_decimal, parse_integer
 from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.ranking import running_totals
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import across_cores
 
 TRAIN, TEST = "train", "test"
 LINE_CLASSES = ("empty", "bad_quote", "long", "short", "full")
@@ -99,7 +100,7 @@ class CsvFiles:
 
     def _classified(self) -> DataFrame:
         """Every line after a header, with its ``fields`` and its ``line_class``."""
-        records = self.headers.attach(self.lines).where(F.col("line_id") != F.col("header_id"))
+        records = self.headers.attach(across_cores(self.lines)).where(F.col("line_id") != F.col("header_id"))
         # Generating the fields, rather than projecting them, keeps Catalyst from copying the
         # parser into every later filter and so running it several times per line.
         records = records.withColumn("fields", F.explode(F.array(split_record(F.col("line")))))

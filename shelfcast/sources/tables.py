@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType, StructType
 
 # Every table carries a unique row number, which stands in for the order of a file.
 ROW_ID = "row_id"
+# A stream works off a backlog in batches of this size, so that a stop loses a bounded amount of work.
+MAX_BATCH_BYTES = 2**40
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The same table as a stream with a declared schema."""
     # A file stream insists on a folder unless its path is a pattern, so the name is given as one.
-    return spark.readStream.schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def across_cores(table: DataFrame) -> DataFrame:
+    """The table in at least one partition per core, for work that is heavy per row.
+
+    Spark sizes tasks by bytes, so it reads a small file in one. A large table is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,8 +8,9 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.sources.scratch import scratch_path, scratch_scope
@@ -81,11 +82,15 @@ def staged(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each message once, however late or often it comes.
 
-    Streaming deduplication has no map-side step, so copies are first dropped per input partition;
-    a flood of one message then reaches its key's task as a few rows.
+    Streaming deduplication has no map-side step, so copies are first dropped within each Arrow
+    batch; a flood of one message then reaches its key's task thinned by thousands.
     """
-    per_partition = stream.withColumn("_partition", F.spark_partition_id()).dropDuplicates([key, "_partition"])
-    return per_partition.drop("_partition").dropDuplicates([key])
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
 
 
 def publish_once(versions: Versions, number: int, write: Callable[[str], None]) -> None:

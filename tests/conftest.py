@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.operators.lookups import BROADCAST_SETTING
+from shelfcast.operators.skew import HOT_ROWS_SETTING
 from shelfcast.session import start_session
 from tests.support import settings
 
@@ -48,9 +49,10 @@ def odd_dir(data_root, sample_dir) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcast, and many partitions."""
+    """Make small tables take the paths of large ones: no broadcast, hot keys, and many partitions."""
     large = {
         BROADCAST_SETTING: "0",
+        HOT_ROWS_SETTING: "50",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
