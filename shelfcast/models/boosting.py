@@ -1,71 +1,234 @@
-"""Gradient-boosted squared-error trees, grown by MLlib.
+"""Gradient-boosted squared-error trees with a limit on leaves and a penalty on their values.
 
-MLlib's settings differ from the usual ones, and are translated:
+MLlib's booster has neither setting, and scans the table once per level of every tree of every
+model. Here tasks tally residuals by leaf and feature bin, Spark sums the tallies by model, and
+splits are chosen from the sums, so every row counts in every split. Two things save passes:
 
-* It limits depth rather than leaves, so a tree is as deep as keeps it within both limits.
-* Its squared-error gradient is twice the residual, so its step is half the learning rate.
-* It has no L2 penalty on leaves. With twenty rows or more in a leaf, the penalties of the grid
-  would move a leaf's value by at most 0.05%; they are accepted and have no effect.
-
-A search fits each distinct translation once, and reads fewer iterations off its prefixes.
+* All candidates and folds of a search are tallied in the same pass.
+* A tree starts one pass after the previous one, on the residuals of the older trees as far as
+  they have grown. Those are always at least a level deeper, so the model is close to one grown
+  tree by tree, and a tree costs one pass however deep it is.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_jobs
-from shelfcast.models.examples import Examples, Folds, pinned
+from shelfcast.models import histogram_trees
+from shelfcast.models.examples import FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, in_fixed_layout, predict_by_block
 from shelfcast.models.family import Family, Params
-from shelfcast.models.mllib_trees import MAX_BINS, MAX_DEPTH, PARTITION_ROWS, VECTOR, MllibTrees, with_vector
+from shelfcast.models.histogram_trees import MIN_LEAF_ROWS, Shape
+from shelfcast.models.subtrees import NODE, leaves
+from shelfcast.operators.blocks import CachedState, as_matrix, finish_by_key, map_batches
+from shelfcast.operators.moments import Moments
 from shelfcast.operators.splitting import SEED
-from shelfcast.sources.scratch import enable_checkpoints
+from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import ROW_ID
 
-MIN_LEAF_ROWS = 20
+# A feature has as many bins as the square root of the rows, within these limits.
+MIN_BINS, MAX_BINS = 32, 255
+# The edges of the bins are quantiles of about this many rows.
+QUANTILE_ROWS = 200_000
 # One row in ten is set aside to tell when more trees stop helping, if that leaves enough of them.
 MONITORED_ONE_IN = 10
 MIN_ROWS_TO_STOP_EARLY = 100
-# Boosting stops when a tree cuts the monitored error by less than this, per unit of learning rate.
-MIN_RELATIVE_GAIN = 0.005
+# Boosting stops when this many trees cut that error by less than this share, per tree and unit of learning rate.
+PATIENCE, MIN_RELATIVE_GAIN = 10, 0.005
+# At most this many trees grow at once, and their learning rates add up to little more than one.
+MAX_GROWING = 12
+# A search scores a penalty as 0 if it moves no leaf by a thousandth of its value.
+NEGLIGIBLE_PENALTY = MIN_LEAF_ROWS / 1000
+PARTITION_ROWS = 10_000
+FITS_PER_TASK = 40
+# The cached residuals are rewritten once this many finished trees are missing from them.
+SETTLE_TREES = 10
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A baseline plus a sum of trees, whose size is bounded by the settings."""
+
+    baseline: float
+    nodes: np.ndarray
+
+    def predict(self, table: DataFrame) -> DataFrame:
+        """Add the ``prediction``, without a shuffle."""
+        baseline, nodes = self.baseline, self.nodes
+        return predict_by_block(table, lambda x: sum(nodes["value"].take(leaves(nodes, x)), np.full(len(x), baseline)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as JSON."""
+        nodes = {name: self.nodes[name].tolist() for name in NODE.names}
+        write_json(spark, f"{folder}/trees.json", {"baseline": self.baseline, "nodes": nodes})
 
-class _Shape(NamedTuple):
-    """The settings that tell one MLlib fit from another, apart from its length."""
 
-    learning_rate: float
-    depth: int
+def _joined(trees: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, NODE), *trees])
+
+
+class _Problem(NamedTuple):
+    """One model to fit on the rows outside ``fold``. Residuals count in ``unit`` from ``baseline``."""
+
+    shape: Shape
+    max_trees: int
+    fold: int
+    baseline: float
+    unit: float
 
     @classmethod
-    def of(cls, params: Params) -> "_Shape":
-        within_leaves = params["max_leaf_nodes"].bit_length() - 1
-        return cls(params["learning_rate"], min(within_leaves, params["max_depth"] or MAX_DEPTH, MAX_DEPTH))
-
-
-def _boost(examples: Examples, shape: _Shape, iterations: int) -> GBTRegressionModel:
-    enable_checkpoints(examples.spark)
-    booster = GBTRegressor(
-        featuresCol=VECTOR,
-        maxIter=iterations,
-        maxDepth=shape.depth,
-        stepSize=shape.learning_rate / 2,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-        maxBins=MAX_BINS,
-        validationTol=MIN_RELATIVE_GAIN * shape.learning_rate,
-        seed=SEED,
+    def of(cls, shape: Shape, max_trees: int, fitted: Moments, fold: int = NO_FOLD) -> "_Problem":
+        spread = math.sqrt(fitted.scatter[-1, -1] / fitted.rows) or 1.0
+        return cls(shape, max_trees, fold, float(fitted.mean[-1]), spread / 2**16)
+
+
+@dataclass
+class _Fit:
+    """How far one model has come. The errors are those after no trees, one tree, and so on."""
+
+    problem: _Problem
+    stops_early: bool
+    growing: np.ndarray = field(default_factory=lambda: histogram_trees.new_tree(0))
+    trees: list[np.ndarray] = field(default_factory=list)
+    settled: int = 0
+    monitored_errors: list[float] = field(default_factory=list)
+    held_out_errors: list[float] = field(default_factory=list)
+
+    @property
+    def scored(self) -> int:
+        return max(len(self.monitored_errors) - 1, 0)
+
+    @property
+    def has_stalled(self) -> bool:
+        if not self.stops_early or self.scored < PATIENCE:
+            return False
+        wanted = 1 - MIN_RELATIVE_GAIN * PATIENCE * self.problem.shape.learning_rate
+        return min(self.monitored_errors[-PATIENCE:]) >= wanted * min(self.monitored_errors[:-PATIENCE])
+
+    @property
+    def is_done(self) -> bool:
+        cannot_split = self.scored > 0 and len(self.trees[0]) == 1
+        return cannot_split or self.has_stalled or self.scored == self.problem.max_trees
+
+    def record(self, errors: np.ndarray, finished: list[np.ndarray], growing: np.ndarray) -> None:
+        """Take in the outcome of a pass, and start another tree if there is room."""
+        self.monitored_errors[self.settled :], self.held_out_errors[self.settled :] = errors * self.problem.unit**2
+        self.trees += finished
+        at_once = int(growing["root"].sum())
+        started = len(self.trees) + at_once
+        if started < self.problem.max_trees and at_once < min(MAX_GROWING, 1 / self.problem.shape.learning_rate):
+            growing = np.concatenate([growing, histogram_trees.new_tree(started)])
+        self.growing = growing
+
+    def model(self, edges: Sequence[np.ndarray]) -> BoostedTrees:
+        nodes = _joined(self.trees[: self.scored])
+        nodes["threshold"] = np.where(nodes["child"], np.concatenate(edges)[nodes["threshold"].astype(int)], 0)
+        nodes["value"] *= self.problem.unit
+        return BoostedTrees(self.problem.baseline, nodes)
+
+
+def _bin_edges(examples: Examples) -> list[np.ndarray]:
+    """Per feature, the upper edges of its bins. A feature with few values has a bin for each."""
+    bins = min(max(math.isqrt(examples.rows), MIN_BINS), MAX_BINS)
+    is_drawn = F.pmod(F.xxhash64(ROW_ID), F.lit(math.ceil(examples.rows / QUANTILE_ROWS))) == 0
+    values, quantiles = F.collect_set("x"), F.percentile("x", [(cut + 1) / bins for cut in range(bins)])
+    tops = (
+        examples.table.where(is_drawn)
+        .select(F.posexplode(FEATURES).alias("feature", "x"))
+        .groupBy("feature")
+        .agg(F.when(F.size(values) <= bins, values).otherwise(quantiles))
     )
-    if examples.rows >= MIN_ROWS_TO_STOP_EARLY:
-        booster.setValidationIndicatorCol("_monitored")
-    monitored = F.pmod(F.xxhash64(F.lit(SEED), ROW_ID), F.lit(MONITORED_ONE_IN)) == 0
-    return booster.fit(with_vector(examples.table).withColumn("_monitored", monitored))
+    return [np.append(np.unique(edges)[:-1], np.inf) for _, edges in sorted(tops.collect())]
+
+
+def _first_state(examples: Examples, fits: Sequence[_Fit], edges: Sequence[np.ndarray]) -> RDD:
+    """Blocks of (bins, folds, monitored) rows, each with its residuals under a share of the fits."""
+    first_bins = np.cumsum([0, *map(len, edges)])
+
+    def to_blocks(batches):
+        for batch in batches:
+            bins = [own.searchsorted(column) for own, column in zip(edges, as_matrix(batch[FEATURES]).T)]
+            bins = (np.column_stack(bins) + first_bins[:-1]).astype(np.min_scalar_type(first_bins[-1]))
+            yield (bins, np.asarray(batch[FOLD]), np.asarray(batch["monitored"])), np.asarray(batch[LABEL])
+
+    def with_residuals(numbers: range) -> RDD:
+        scales = {number: (fits[number].problem.baseline, fits[number].problem.unit) for number in numbers}
+        return blocks.mapValues(lambda y: {key: np.float32((y - mean) / unit) for key, (mean, unit) in scales.items()})
+
+    monitored = (F.pmod(F.xxhash64(F.lit(SEED), ROW_ID), F.lit(MONITORED_ONE_IN)) == 0) & fits[0].stops_early
+    rows = in_fixed_layout(examples.with_fold().withColumn("monitored", monitored), examples.rows, PARTITION_ROWS)
+    blocks = map_batches(rows, to_blocks)
+    idle_cores = blocks.context.defaultParallelism // blocks.getNumPartitions()
+    shares = max(math.ceil(len(fits) / FITS_PER_TASK), min(len(fits), idle_cores))
+    return blocks.context.union([with_residuals(range(share, len(fits), shares)) for share in range(shares)])
+
+
+def _settle(state: CachedState, fits: Mapping[int, _Fit]) -> None:
+    """Take the scored trees off the cached residuals, and forget the residuals of other fits."""
+    trees = {number: _joined(fit.trees[fit.settled : fit.scored]) for number, fit in fits.items()}
+
+    def subtract(item: tuple) -> tuple:
+        block, residuals = item
+        steps = {key: trees[key]["value"].take(leaves(trees[key], block[0])) for key in residuals if key in trees}
+        return block, {key: np.float32(residuals[key] - step.sum(axis=0)) for key, step in steps.items()}
+
+    state.update(subtract)
+    for fit in fits.values():
+        fit.settled = fit.scored
+
+
+def _grow_one_level(blocks: RDD, fits: Mapping[int, _Fit], bin_features: np.ndarray) -> None:
+    """One pass over the rows, which scores the finished trees and deepens the growing ones."""
+    unsettled = {number: (_joined(fit.trees[fit.settled :]), fit.problem.fold) for number, fit in fits.items()}
+    growing = {number: fit.growing for number, fit in fits.items()}
+    shapes = {number: fit.problem.shape for number, fit in fits.items()}
+
+    def tally(item: tuple) -> Iterator[tuple]:
+        (bins, folds, monitored), residuals = item
+        for number in residuals.keys() & growing.keys():
+            trees, fold = unsettled[number]
+            by_trees = np.vstack([residuals[number], -trees["value"].take(leaves(trees, bins))]).cumsum(axis=0)
+            held, fitted = folds == fold, (folds != fold) & ~monitored
+            errors = np.array([np.square(by_trees[:, rows]).sum(axis=1) for rows in (monitored & ~held, held)])
+            tallies = histogram_trees.tally(growing[number], bins[fitted], by_trees[-1, fitted], len(bin_features))
+            yield number, (errors, tallies)
+
+    def add(left: tuple, right: tuple) -> tuple:
+        return left[0] + right[0], [np.add(*pair, dtype=np.int64) for pair in zip(left[1], right[1])]
+
+    def deepen(number: int, total: tuple) -> tuple:
+        return total[0], *histogram_trees.deepen(growing[number], total[1], bin_features, shapes[number])
+
+    for number, outcome in finish_by_key(blocks.flatMap(tally), len(fits), add, deepen).items():
+        fits[number].record(*outcome)
+
+
+def _boost(examples: Examples, problems: Sequence[_Problem], edges: Sequence[np.ndarray]) -> list[_Fit]:
+    """Fit all problems side by side."""
+    fits = [_Fit(problem, stops_early=examples.rows >= MIN_ROWS_TO_STOP_EARLY) for problem in problems]
+    bin_features = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
+    with CachedState(examples.spark, _first_state(examples, fits, edges)) as state:
+        while going := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
+            if sum(fit.scored - fit.settled for fit in going.values()) >= SETTLE_TREES:
+                _settle(state, going)
+            _grow_one_level(state.current, going, bin_features)
+    return fits
+
+
+def _shape(params: Params) -> Shape:
+    rate, max_leaves = params["learning_rate"], params["max_leaf_nodes"]
+    if rate <= 0 or params["max_iter"] < 1 or max_leaves < 2:
+        raise ValueError("Boosting needs a positive learning_rate and max_iter, and max_leaf_nodes of at least 2")
+    return Shape(rate, min(params["max_depth"] or max_leaves, max_leaves - 1), max_leaves, params["l2_regularization"])
 
 
 class GradientBoosting(Family):
-    """A sum of shallow trees, each fitted to what the earlier ones left unexplained."""
+    """A sum of small trees, each fitted to what the earlier ones left unexplained."""
 
     name = "hgb"
     defaults = {"learning_rate": 0.1, "max_iter": 300, "max_depth": 8, "l2_regularization": 0.0, "max_leaf_nodes": 31}
@@ -78,29 +241,27 @@ class GradientBoosting(Family):
     }
     schema = "learning_rate double, max_iter int, max_depth int, l2_regularization double, max_leaf_nodes int"
 
-    def _fit(self, examples: Examples, params: Params) -> MllibTrees:
-        with pinned(examples.table, examples.rows, PARTITION_ROWS) as table:
-            return MllibTrees(_boost(examples.with_rows(table, examples.rows), _Shape.of(params), params["max_iter"]))
+    def _fit(self, examples: Examples, params: Params) -> BoostedTrees:
+        problem, edges = _Problem.of(_shape(params), params["max_iter"], examples.moments), _bin_edges(examples)
+        return _boost(examples, [problem], edges)[0].model(edges)
 
     def fold_errors(self, folds: Folds, candidates: Sequence[Params]) -> np.ndarray:
-        longest: dict[_Shape, int] = {}
-        for params in candidates:
-            longest[_Shape.of(params)] = max(params["max_iter"], longest.get(_Shape.of(params), 0))
-        fits = [(shape, fold) for shape in longest for fold in range(folds.count)]
-        with folds.pinned(PARTITION_ROWS) as cached:
-
-            def error_by_iteration(fit: tuple[_Shape, int]) -> np.ndarray:
-                shape, fold = fit
-                model = _boost(cached.without(fold), shape, longest[shape])
-                return np.array(model.evaluateEachIteration(with_vector(cached.only(fold)), "squared")) * folds.sizes[fold]
-
-            curves = dict(zip(fits, map_jobs(folds.examples.spark, error_by_iteration, fits)))
+        """Fewer trees are a prefix of more, so each shape is fitted once per fold."""
+        shapes = [one if one.penalty > NEGLIGIBLE_PENALTY else one._replace(penalty=0) for one in map(_shape, candidates)]
+        lengths = [params["max_iter"] for params in candidates]
+        problems = {
+            (shape, fold): _Problem.of(shape, max(lengths), folds.moments_without(fold), fold)
+            for shape in dict.fromkeys(shapes)
+            for fold in range(folds.count)
+        }
+        fits = dict(zip(problems, _boost(folds.examples, list(problems.values()), _bin_edges(folds.examples))))
         return np.array(
             [
-                [curves[_Shape.of(params), fold][: params["max_iter"]][-1] for fold in range(folds.count)]
-                for params in candidates
+                [fits[shape, fold].held_out_errors[: length + 1][-1] for fold in range(folds.count)]
+                for shape, length in zip(shapes, lengths)
             ]
         )
 
-    def load(self, spark: SparkSession, folder: str) -> MllibTrees:
-        return MllibTrees(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"))
+    def load(self, spark: SparkSession, folder: str) -> BoostedTrees:
+        saved = read_json(spark, f"{folder}/trees.json")
+        return BoostedTrees(saved["baseline"], np.array(list(zip(*map(saved["nodes"].get, NODE.names))), NODE))

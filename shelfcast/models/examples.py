@@ -1,21 +1,28 @@
 """Scaled training rows, and their division into a holdout and into folds."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.roles import Roles
 from shelfcast.operators import splitting
+from shelfcast.operators.blocks import as_matrix
 from shelfcast.operators.moments import Moments, moments_by_group, moments_of
 from shelfcast.operators.scaling import Scaler
 from shelfcast.sources.tables import ROW_ID
 
 FEATURES, LABEL, PREDICTION, FOLD = "features", "label", "prediction", "fold"
+# The fold that a fit on all rows leaves out.
+NO_FOLD = -1
+# Models that expand a row into many values work on this many rows at a time.
+BLOCK_ROWS = 1024
 
 # A fixed layout has small partitions until there are this many, and then large ones.
 MANY_PARTITIONS = 256
@@ -46,6 +53,17 @@ def pinned(table: DataFrame, rows: int, partition_rows: float) -> Iterator[DataF
         cached.unpersist()
 
 
+def predict_by_block(table: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add the ``prediction`` that a function gives for each row of a feature matrix."""
+
+    @F.arrow_udf("double")
+    def predicted(features: pa.Array) -> pa.Array:
+        blocks = (as_matrix(features[start : start + BLOCK_ROWS]) for start in range(0, len(features), BLOCK_ROWS))
+        return pa.array(np.concatenate([np.empty(0), *map(predict, blocks)]))
+
+    return table.withColumn(PREDICTION, predicted(FEATURES))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Rows with a row number, a ``features`` array of z-scores and a ``label``; other columns ride along."""
@@ -84,7 +102,13 @@ class Examples:
         """Other rows under the same scaling."""
         return replace(self, table=table, rows=rows, known_moments=None)
 
-    def holdout(self, share: float = splitting.VALIDATION_SHARE, seed: int = splitting.SEED) -> tuple["Examples", "Examples"]:
+    def with_fold(self) -> DataFrame:
+        """The row number, features, label and fold; undivided rows are all in fold 0."""
+        return self.table.select(ROW_ID, FEATURES, LABEL, FOLD if FOLD in self.table.columns else F.lit(0).alias(FOLD))
+
+    def holdout(
+        self, share: float = splitting.VALIDATION_SHARE, seed: int = splitting.SEED
+    ) -> tuple["Examples", "Examples"]:
         """The rows to fit and the validation rows, of exact sizes."""
         held = splitting.exact_holdout(self.table, share, seed)
         count = splitting.validation_rows(self.rows, share)
@@ -116,6 +140,10 @@ class Folds:
         """The moments of each fold, from one pass."""
         return moments_by_group(self.examples.table, _values(), self.examples.width + 1, F.col(FOLD), self.count)
 
+    def moments_without(self, fold: int) -> Moments:
+        """The moments of all other folds together."""
+        return sum(self.moments[:fold] + self.moments[fold + 1 :], Moments.of_nothing(self.examples.width + 1))
+
     def without(self, fold: int) -> Examples:
         """The rows of all other folds."""
         others = self.examples.table.where(F.col(FOLD) != fold)

@@ -28,8 +28,8 @@ from shelfcast.models.crowns import PIECE, Crowns
 from shelfcast.models.examples import FEATURES, FOLD, LABEL, PREDICTION, Examples, Folds, pinned
 from shelfcast.models.family import Family, Model, Params
 from shelfcast.models.mllib_trees import MAX_BINS, PARTITION_ROWS, VECTOR, MllibTrees, with_vector
+from shelfcast.operators.blocks import as_matrix
 from shelfcast.operators.lookups import Lookup
-from shelfcast.operators.moments import as_matrix
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import exists, read_json, write_json
 from shelfcast.sources.scratch import materialize

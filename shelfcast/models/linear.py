@@ -133,7 +133,7 @@ class LinearFamily(Family):
     def fold_errors(self, folds: Folds, candidates: Sequence[Params]) -> np.ndarray:
         errors = np.empty((len(candidates), folds.count))
         for fold, held in enumerate(folds.moments):
-            others = sum(folds.moments[:fold] + folds.moments[fold + 1 :], Moments.of_nothing(len(held.mean)))
+            others = folds.moments_without(fold)
             problems = {intercept: NormalEquations(others, intercept) for intercept in (True, False)}
             for index, params in enumerate(candidates):
                 errors[index, fold] = self.solve(problems[params.get("fit_intercept", True)], params).squared_error(held)

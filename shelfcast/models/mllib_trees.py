@@ -1,9 +1,9 @@
-"""MLlib's tree ensembles behind this library's model interface."""
+"""MLlib's forests behind this library's model interface."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.examples import FEATURES, PREDICTION
@@ -22,14 +22,14 @@ def with_vector(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MllibTrees:
-    """An ensemble whose size is bounded by its settings, so that MLlib can broadcast it."""
+    """A forest whose size is bounded by its settings, so that MLlib can broadcast it."""
 
-    model: GBTRegressionModel | RandomForestRegressionModel
+    model: RandomForestRegressionModel
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the ``prediction``, without a shuffle."""
         return self.model.transform(with_vector(table)).select(*table.columns, PREDICTION)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ensemble in MLlib's format."""
+        """Write the forest in MLlib's format."""
         self.model.write().session(spark).save(f"{folder}/trees")

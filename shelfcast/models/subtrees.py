@@ -100,14 +100,21 @@ def grow(x, y, trees: int, tries: int, min_leaf: int, max_depth: int | None, ran
 
 def _descend(nodes: np.ndarray, x: np.ndarray) -> Iterator[np.ndarray]:
     """The node that each tree and row has reached, at depth 0, 1 and so on."""
-    feature, child, threshold = (np.ascontiguousarray(nodes[name]) for name in ("feature", "child", "threshold"))
-    at = np.repeat(np.flatnonzero(nodes["root"]), len(x))
-    moving = np.arange(len(at))
-    while len(moving):
+    feature, threshold, is_split = nodes["feature"].astype(np.intp), nodes["threshold"].copy(), nodes["child"] > 0
+    left, roots, values = np.arange(len(nodes)) + nodes["child"], np.flatnonzero(nodes["root"]), x.ravel()
+    at = node = roots.repeat(len(x))
+    moving, row_start = np.arange(len(at)), np.tile(np.arange(len(x)) * x.shape[1], len(roots))
+    yield at
+    while len(going := np.flatnonzero(is_split.take(node))):
+        moving, row_start, node = moving.take(going), row_start.take(going), node.take(going)
+        at[moving] = node = left.take(node) + (values.take(row_start + feature.take(node)) > threshold.take(node))
         yield at
-        moving = moving[child[at[moving]] > 0]
-        node = at[moving]
-        at[moving] = node + child[node] + (x[moving % len(x), feature[node]] > threshold[node])
+
+
+def leaves(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The leaf that each row of ``x`` falls into: one row per tree."""
+    *_, at = _descend(nodes, x)
+    return at.reshape(np.count_nonzero(nodes["root"]), len(x))
 
 
 def predict(nodes: np.ndarray, x: np.ndarray, depths=(None,)) -> dict[int | None, np.ndarray]:

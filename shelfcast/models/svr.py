@@ -6,7 +6,8 @@ a weighted sum of the kernel at a bounded set of landmarks (Williams and Seeger,
 row counts in the loss. That is exact for the linear kernel, and for the cubic one up to about
 sixteen features; the radial one is approximated.
 
-Each pass sums the losses and gradients of all candidates and folds at once.
+Each pass sums the losses and gradients of all candidates and folds at once. Kernel values are
+recomputed block by block, since storing them would multiply the table's size.
 """
 
 from collections.abc import Generator, Sequence
@@ -14,29 +15,36 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.examples import FEATURES, FOLD, LABEL, PREDICTION, Examples, Folds, in_fixed_layout
+from shelfcast.models.examples import (
+    BLOCK_ROWS,
+    FEATURES,
+    FOLD,
+    LABEL,
+    NO_FOLD,
+    Examples,
+    Folds,
+    in_fixed_layout,
+    predict_by_block,
+)
 from shelfcast.models.family import Family, Params
 from shelfcast.models.quasi_newton import minimize
-from shelfcast.operators.moments import as_matrix, combine, map_batches, merge_in_tree, summarize
+from shelfcast.operators.blocks import as_matrix, map_batches, merge_in_tree
+from shelfcast.operators.moments import combine, summarize
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import ROW_ID
 
 KERNELS = ("rbf", "linear", "poly")
 LANDMARKS = 1024
-# Kernel values are recomputed block by block, since storing them would multiply the table's size.
-BLOCK_ROWS = 1024
 PARTITION_ROWS = 500
 # The corners of the loss are rounded over this share of a typical error.
 SMOOTHING = 0.02
 MAX_REFINEMENTS = 12
 LANDMARK_RANK_TOLERANCE = 1e-9
-NO_FOLD = -1
 
 
 def kernel_values(kernel: str, gamma: float, rows: np.ndarray, landmarks: np.ndarray, product=np.inner) -> np.ndarray:
@@ -71,13 +79,10 @@ class KernelModel:
         def product(rows, others):
             return np.einsum("ij,kj->ik", rows, others)
 
-        @F.arrow_udf("double")
-        def evaluate(features: pa.Array) -> pa.Array:
-            blocks = (as_matrix(features[start : start + BLOCK_ROWS]) for start in range(0, len(features), BLOCK_ROWS))
-            sums = [(kernel_values(kernel, gamma, rows, landmarks, product) * weights).sum(axis=1) for rows in blocks]
-            return pa.array(np.concatenate([np.empty(0), *sums]) + intercept)
+        def evaluate(rows: np.ndarray) -> np.ndarray:
+            return (kernel_values(kernel, gamma, rows, landmarks, product) * weights).sum(axis=1) + intercept
 
-        return table.withColumn(PREDICTION, evaluate(FEATURES))
+        return predict_by_block(table, evaluate)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as JSON."""
@@ -196,9 +201,8 @@ def _cached_blocks(examples: Examples) -> RDD:
                 part = batch[start : start + BLOCK_ROWS]
                 yield as_matrix(part[FEATURES]), part[LABEL].to_numpy(), part[FOLD].to_numpy()
 
-    table = examples.table if FOLD in examples.table.columns else examples.table.withColumn(FOLD, F.lit(0))
     cores = examples.spark.sparkContext.defaultParallelism
-    rows = in_fixed_layout(table.select(ROW_ID, FEATURES, LABEL, FOLD), examples.rows, max(PARTITION_ROWS, examples.rows / cores))
+    rows = in_fixed_layout(examples.with_fold(), examples.rows, max(PARTITION_ROWS, examples.rows / cores))
     return map_batches(rows, to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -4,45 +4,13 @@ Moments of disjoint sets of rows add up to those of their union, so one scan ser
 and every candidate of a search, and a stream can be summarised batch by batch.
 """
 
-import math
-import pickle
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No process merges more partial results than this.
-MERGE_FAN_IN = 64
-
-
-def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays, one matrix row each."""
-    arrays = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-
-
-def map_batches(table: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> RDD:
-    """The Python objects that ``convert`` makes of each partition's non-empty Arrow batches."""
-
-    def pickled(batches):
-        for item in convert(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch({"item": [pickle.dumps(item)]})
-
-    return table.mapInArrow(pickled, "item binary").rdd.map(lambda row: pickle.loads(row.item))
-
-
-def merge_in_tree(partials: RDD, merge: Callable):
-    """Merge partial results in as many stages as their number calls for; None if there are none."""
-
-    def merge_present(left, right):
-        return right if left is None else left if right is None else merge(left, right)
-
-    depth = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), MERGE_FAN_IN)))
-    return partials.treeAggregate(None, merge_present, merge_present, depth)
+from shelfcast.operators.blocks import as_matrix, map_batches, merge_in_tree
 
 
 def summarize(matrix: np.ndarray) -> tuple:

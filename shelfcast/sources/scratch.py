@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib checkpoint long iterations in the shared folder."""
+    """Let long iterations checkpoint in the shared folder."""
     with _lock:
         folder = shared_folder(spark)
         if not spark.sparkContext.getCheckpointDir():
