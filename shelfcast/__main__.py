@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfcast clean | train | run | score``."""
+"""The command line: ``python -m shelfcast profile | clean | train | run | score``."""
 
 import argparse
 import json
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from shelfcast.models.catalog import FAMILIES
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans.cleaning import clean_csv_folder, cleaned_splits
+from shelfcast.plans.profiles import profile_csv_folder
 from shelfcast.plans.submission import submit_csv_folder
 from shelfcast.plans.training import score_table, train_and_predict
 from shelfcast.session import start_session
@@ -23,6 +24,11 @@ def _training_options(args: argparse.Namespace) -> dict:
     return {name: getattr(args, name) for name in names}
 
 
+def profile(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Report the damage and the gaps in raw CSV files, and which columns could explain the gaps."""
+    return {"reports": profile_csv_folder(spark, args.input, args.output)}
+
+
 def clean(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Turn raw CSV files into imputed, all-numeric train and test tables."""
     splits = clean_csv_folder(spark, args.input, args.output, share_codes=args.share_codes)
@@ -67,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
+    add_command(profile, RAW_FILES_HELP)
     add_command(clean, RAW_FILES_HELP).add_argument("--share-codes", action="store_true", help="code test like train")
     add_command(train, "output location of the clean command", training)
     add_command(run, RAW_FILES_HELP, training)

@@ -247,7 +247,8 @@ class GradientBoosting(Family):
 
     def fold_errors(self, folds: Folds, candidates: Sequence[Params]) -> np.ndarray:
         """Fewer trees are a prefix of more, so each shape is fitted once per fold."""
-        shapes = [one if one.penalty > NEGLIGIBLE_PENALTY else one._replace(penalty=0) for one in map(_shape, candidates)]
+        shapes = [_shape(params) for params in candidates]
+        shapes = [shape if shape.penalty > NEGLIGIBLE_PENALTY else shape._replace(penalty=0) for shape in shapes]
         lengths = [params["max_iter"] for params in candidates]
         problems = {
             (shape, fold): _Problem.of(shape, max(lengths), folds.moments_without(fold), fold)

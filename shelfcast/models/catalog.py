@@ -44,9 +44,9 @@ class Predictor:
 
     def predict(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Row number, identifiers, ``keep`` and the ``prediction``, which is null if a feature is not finite."""
-        require_numbers(table, list(dict.fromkeys([*self.roles.identifiers, *self.roles.features])), "The table to score")
-        kept = [ROW_ID, *self.roles.identifiers, *keep]
-        rows = table.select(*kept, self.scaler.vector().alias(FEATURES), all_finite(self.roles.features).alias("_complete"))
+        require_numbers(table, [*self.roles.identifiers, *self.roles.features], "The table to score")
+        kept, is_complete = [ROW_ID, *self.roles.identifiers, *keep], all_finite(self.roles.features)
+        rows = table.select(*kept, self.scaler.vector().alias(FEATURES), is_complete.alias("_complete"))
         return self.model.predict(rows).select(*kept, F.when(F.col("_complete"), F.col(PREDICTION)).alias(PREDICTION))
 
     def score(self, table: DataFrame) -> DataFrame:

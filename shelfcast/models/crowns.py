@@ -26,6 +26,7 @@ TASK_ROWS = 100_000
 # Bounds a crown, and so all that is collected or broadcast, whatever the number of rows.
 MAX_REGIONS = 4096
 PIECE = ["crown", "region", "shard"]
+REGIONS_SCHEMA = "crown int, region int, depth int, mean double, shards int"
 
 
 class Region(NamedTuple):
@@ -44,7 +45,8 @@ def _leaves(model: RandomForestRegressionModel) -> list[Region]:
     for crown, text in enumerate(re.split(r"^ *Tree \d+.*\n", model.toDebugString, flags=re.MULTILINE)[1:]):
         margin = len(text) - len(text.lstrip(" "))
         leaves = re.findall(r"^( *)Predict: (\S+)", text, flags=re.MULTILINE)
-        regions += [Region(crown, index, len(indent) - margin, float(mean)) for index, (indent, mean) in enumerate(leaves)]
+        for index, (indent, mean) in enumerate(leaves):
+            regions.append(Region(crown, index, len(indent) - margin, float(mean)))
     return regions
 
 
@@ -77,16 +79,17 @@ class Crowns:
         return cls(model, [one._replace(shards=math.ceil(rows[one[:2]] / TASK_ROWS)) for one in crowns.regions])
 
     def _explode(self, table: DataFrame) -> DataFrame:
-        leaves = vector_to_array("_leaves").cast("array<int>")
-        return self.model.transform(with_vector(table)).select(*table.columns, F.posexplode(leaves).alias("crown", "region"))
+        regions = F.posexplode(vector_to_array("_leaves").cast("array<int>")).alias("crown", "region")
+        return self.model.transform(with_vector(table)).select(*table.columns, regions)
 
     def count_rows(self, table: DataFrame) -> dict[tuple[int, int], int]:
         """The table's rows in each crown and region."""
-        return {(crown, region): rows for crown, region, rows in self._explode(table).groupBy("crown", "region").count().collect()}
+        counts = self._explode(table).groupBy("crown", "region").count()
+        return {(crown, region): rows for crown, region, rows in counts.collect()}
 
     def route(self, table: DataFrame, shard_by: str) -> DataFrame:
         """One copy of each row per crown, with its ``region``, that region's ``depth`` and a ``shard``."""
-        regions = small_table(table.sparkSession, self.regions, "crown int, region int, depth int, mean double, shards int")
+        regions = small_table(table.sparkSession, self.regions, REGIONS_SCHEMA)
         shard = F.pmod(F.xxhash64("crown", shard_by), F.col("shards")).cast("int")
         routed = self._explode(table).join(F.broadcast(regions), ["crown", "region"])
         return routed.select(*table.columns, "crown", "region", shard.alias("shard"), "depth")

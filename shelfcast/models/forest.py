@@ -88,7 +88,8 @@ def _grow_piece(rows: pa.Table, settings: _Settings) -> tuple[np.ndarray, np.nda
 
 def _by_piece(routed: DataFrame, rows: int, *keys: str) -> GroupedData:
     """Group for work that is heavy per row, so the tasks are set by rows and cores, not by bytes."""
-    tasks = max(2 * routed.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / (10 * crown_settings.TASK_ROWS)))
+    cores = routed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, math.ceil(rows / (10 * crown_settings.TASK_ROWS)))
     return routed.repartition(tasks, *keys, *PIECE).groupBy(*keys, *PIECE)
 
 
@@ -125,12 +126,15 @@ class DeepForest:
         parts = rows.groupBy(*PIECE, "slice").cogroup(copies.groupBy(*PIECE, "slice"))
         # One part per crown, added in sorted order so that equal rows get equal sums to the last bit.
         total = F.aggregate(F.array_sort(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
-        predictions = parts.applyInArrow(sum_trees, f"{ROW_ID} bigint, part double").groupBy(ROW_ID)
-        return table.join(predictions.agg((total / self.trees).alias(PREDICTION)), ROW_ID).select(*table.columns, PREDICTION)
+        by_row = parts.applyInArrow(sum_trees, f"{ROW_ID} bigint, part double").groupBy(ROW_ID)
+        predictions = by_row.agg((total / self.trees).alias(PREDICTION))
+        return table.join(predictions, ROW_ID).select(*table.columns, PREDICTION)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the crowns, and the subtrees as Parquet."""
-        run_jobs(spark, lambda: self.crowns.save(spark, folder), lambda: self.subtrees.write.parquet(f"{folder}/subtrees"))
+        run_jobs(
+            spark, lambda: self.crowns.save(spark, folder), lambda: self.subtrees.write.parquet(f"{folder}/subtrees")
+        )
         write_json(spark, f"{folder}/forest.json", {"trees": self.trees})
 
 
@@ -184,10 +188,10 @@ def _deep_fold_errors(folds: Folds, candidates: Sequence[_Settings]) -> np.ndarr
     def predict_held_out(rows: pa.Table) -> pa.Table:
         is_held = rows[FOLD].to_numpy() == rows["held_fold"].to_numpy()
         held, crown, depth = rows.filter(is_held), rows["crown"][0].as_py(), rows["depth"][0].as_py()
-        shares = dict.fromkeys(names, np.empty(0))
+        shares, cut_offs = dict.fromkeys(names, np.empty(0)), {one.depth_under(depth) for one in candidates}
         for min_leaf in {one.min_leaf for one in candidates} if held.num_rows else ():
             nodes, _ = _grow_piece(rows.filter(~is_held), largest._replace(min_leaf=min_leaf))
-            by_depth = subtrees.predict(nodes, as_matrix(held[FEATURES]), {one.depth_under(depth) for one in candidates})
+            by_depth = subtrees.predict(nodes, as_matrix(held[FEATURES]), cut_offs)
             for name, one in zip(names, candidates):
                 if one.min_leaf == min_leaf:
                     shares[name] = by_depth[one.depth_under(depth)][: one.trees_under(crown)].sum(axis=0) / one.trees
@@ -252,14 +256,15 @@ class RandomForest(Family):
         settings = _Settings.of(self.settings(params), examples.width)
 
         def measure(key: tuple, rows: pa.Table) -> pa.Table:
-            gains = _grow_piece(rows, settings)[1]
+            gains, first_tree = _grow_piece(rows, settings)[1], key[0].as_py() * TREES_PER_CROWN
             tree, feature = np.nonzero(gains)
-            return pa.table({"tree": tree + key[0].as_py() * TREES_PER_CROWN, "feature": feature, "gain": gains[tree, feature]})
+            return pa.table({"tree": first_tree + tree, "feature": feature, "gain": gains[tree, feature]})
 
         with pinned(examples.table, examples.rows, PARTITION_ROWS) as table:
             crowns, pieces = _pieces(examples.with_rows(table, examples.rows), settings)
-            below = pieces.applyInArrow(measure, "tree bigint, feature bigint, gain double").groupBy("tree", "feature")
-            below, above = run_jobs(examples.spark, below.agg(F.sum("gain").alias("gain")).toArrow, lambda: crowns.gains(table))
+            measured = pieces.applyInArrow(measure, "tree bigint, feature bigint, gain double")
+            summed = measured.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+            below, above = run_jobs(examples.spark, summed.toArrow, lambda: crowns.gains(table))
         gains = np.repeat(above, TREES_PER_CROWN, axis=0)[: settings.trees]
         gains[below["tree"].to_numpy(), below["feature"].to_numpy()] += below["gain"].to_numpy()
         splitting = gains[gains.sum(axis=1) > 0]

@@ -136,7 +136,8 @@ class LinearFamily(Family):
             others = folds.moments_without(fold)
             problems = {intercept: NormalEquations(others, intercept) for intercept in (True, False)}
             for index, params in enumerate(candidates):
-                errors[index, fold] = self.solve(problems[params.get("fit_intercept", True)], params).squared_error(held)
+                model = self.solve(problems[params.get("fit_intercept", True)], params)
+                errors[index, fold] = model.squared_error(held)
         return errors
 
     def load(self, spark: SparkSession, folder: str) -> LinearModel:

@@ -31,7 +31,7 @@ def _direction(gradient: np.ndarray, history: deque, inverse_curvature: np.ndarr
     return direction
 
 
-def minimize(evaluate: Callable[[np.ndarray], Generator], point: np.ndarray, inverse_curvature: np.ndarray) -> Generator:
+def minimize(evaluate: Callable[..., Generator], point: np.ndarray, inverse_curvature: np.ndarray) -> Generator:
     """Descend a convex objective from ``point``; returns the last point and its evaluation.
 
     ``evaluate`` is a generator too, which returns an object with ``value`` and ``gradient``.

@@ -14,6 +14,7 @@ from shelfcast.sources.tables import ROW_ID, data_columns, require_columns
 
 def require_numbers(table: DataFrame, names: Sequence[str], description: str) -> None:
     """Fail, naming them, if columns are absent or not numeric."""
+    names = list(dict.fromkeys(names))
     require_columns(table, [ROW_ID, *names], description)
     numeric = set(data_columns(table, NumericType))
     others = [name for name in names if name not in numeric]
@@ -33,9 +34,9 @@ class Roles:
     def of(cls, train: DataFrame, test: DataFrame | None = None, identifiers: Sequence[str] = ()) -> "Roles":
         """The last train column is the target; all before it, identifiers too, are features."""
         *features, target = data_columns(train)
-        require_numbers(train, list(dict.fromkeys([*identifiers, *features, target])), "The train table")
+        require_numbers(train, [*identifiers, *features, target], "The train table")
         if test is not None:
-            require_numbers(test, list(dict.fromkeys([*identifiers, *features])), "The test table")
+            require_numbers(test, [*identifiers, *features], "The test table")
         return cls(tuple(features), target, tuple(identifiers))
 
     @property
@@ -52,8 +53,9 @@ class Roles:
         return table.where(all_finite(self.columns))
 
     def unusable(self, table: DataFrame) -> DataFrame:
-        """The other rows, each with the names of its ``bad_columns``."""
-        return table.where(~all_finite(self.columns)).withColumn("bad_columns", non_finite_columns(self.columns))
+        """The other rows, each with the names of its ``bad_columns``. A table to score needs no target."""
+        columns = self.columns if self.target in table.columns else self.features
+        return table.where(~all_finite(columns)).withColumn("bad_columns", non_finite_columns(columns))
 
     def describe(self, table: DataFrame) -> DataFrame:
         """Per column its role and its values that would block training, and the rows that remain."""

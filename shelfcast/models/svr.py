@@ -149,7 +149,8 @@ def _search(basis: _Basis, problem: _Problem) -> Generator:
         return _Evaluation(value, penalised * at + problem.c * slope, loss, held_out_error)
 
     for _ in range(MAX_REFINEMENTS):
-        point, reached = yield from minimize(evaluate, point, 1 / (penalised + problem.c * basis.spreads / typical_error))
+        curvature = penalised + problem.c * basis.spreads / typical_error
+        point, reached = yield from minimize(evaluate, point, 1 / curvature)
         if reached.loss / basis.rows > typical_error / 8:
             break
         typical_error = max(reached.loss / basis.rows, typical_error / 64)
@@ -274,4 +275,5 @@ class SupportVectorRegression(Family):
 
     def load(self, spark: SparkSession, folder: str) -> KernelModel:
         saved = read_json(spark, f"{folder}/kernel.json")
-        return KernelModel(**{**saved, "landmarks": np.array(saved["landmarks"]), "weights": np.array(saved["weights"])})
+        arrays = {name: np.array(saved[name]) for name in ("landmarks", "weights")}
+        return KernelModel(**{**saved, **arrays})

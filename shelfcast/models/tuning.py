@@ -97,7 +97,9 @@ class FoldScores:
         return small_table(spark, rows, f"fold int, fold_rows bigint, {measures}")
 
 
-def cross_validate(family: Family, examples: Examples, params: Params | None = None, folds: int = REPORTING_FOLDS) -> FoldScores:
+def cross_validate(
+    family: Family, examples: Examples, params: Params | None = None, folds: int = REPORTING_FOLDS
+) -> FoldScores:
     """Score one setting on all examples, with one fit per fold for both scores."""
     folded = examples.folds(folds)
     errors = family.fold_errors(folded, [family.settings(params)])[0]

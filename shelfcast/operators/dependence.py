@@ -41,19 +41,21 @@ def crosstab(table: DataFrame, row: str, column: str) -> DataFrame:
     return joined.select(row, column, "n", "row_total", "column_total")
 
 
-def row_shares(table: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
-    """How the target's categories share the rows of each predictor value, empty cells included."""
+def row_shares(table: DataFrame, target: str, predictors: Sequence[str], empty_cells: bool = True) -> DataFrame:
+    """How the target's categories share the rows of each predictor value.
+
+    ``empty_cells`` lists every category under every value, so it suits a target with few of them.
+    """
     row = ["predictor", "predictor_value"]
     texts = table.select(target, *(F.col(name).cast("string") for name in predictors))
     cells = materialize(_count_cells(texts.unpivot(target, list(predictors), *row), *row, target))
-    categories = Lookup.store(cells.select("predictor", target).distinct(), ["predictor"])
-    totals = cells.groupBy(*row).agg(F.sum("n").alias("row_total"))
-    return (
-        categories.attach(totals)
-        .join(cells, [*row, target], "left")
-        .fillna(0, ["n"])
-        .select(*row, target, "n", (F.col("n") / F.col("row_total")).alias("share"))
-    )
+    if empty_cells:
+        categories = Lookup.store(cells.select("predictor", target).distinct(), ["predictor"])
+        totals = cells.groupBy(*row).agg(F.sum("n").alias("row_total"))
+        cells = categories.attach(totals).join(cells, [*row, target], "left").fillna(0, ["n"])
+    else:
+        cells = _margin(cells, row, "row_total").attach(cells)
+    return cells.select(*row, target, "n", (F.col("n") / F.col("row_total")).alias("share"))
 
 
 def _cell_terms(rows: DataFrame, column_totals: Lookup, strata: Sequence[str], predictors: Sequence[str]) -> DataFrame:

@@ -58,10 +58,8 @@ def pearson_scores(table: DataFrame, features: Sequence[str], target: str) -> Da
     x, y = F.col("x") - F.get(origin, F.col("position")), F.col("y") - origin[0]
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    scores = cells.groupBy("position").agg(
-        F.count("*").alias("n"), F.when(varies & (correlation != 0), F.least(F.abs(correlation), F.lit(1.0))).alias("score")
-    )
-    return _for_all_features(scores, features)
+    score = F.when(varies & (correlation != 0), F.least(F.abs(correlation), F.lit(1.0)))
+    return _for_all_features(cells.groupBy("position").agg(F.count("*").alias("n"), score.alias("score")), features)
 
 
 def f_scores(pearson: DataFrame) -> DataFrame:
@@ -116,8 +114,8 @@ def mutual_info_scores(table: DataFrame, features: Sequence[str], target: str) -
     joint = binned.groupBy("position", *bins).count().repartition("position")
     share = F.col("count") / margin()
     terms = joint.withColumn("term", share * F.ln(F.col("count") * margin() / (margin("x_bin") * margin("y_bin"))))
-    scores = terms.groupBy("position").agg(F.sum("count").alias("n"), F.greatest(F.sum("term"), F.lit(0.0)).alias("score"))
-    return _for_all_features(scores, features)
+    score = F.greatest(F.sum("term"), F.lit(0.0))
+    return _for_all_features(terms.groupBy("position").agg(F.sum("count").alias("n"), score.alias("score")), features)
 
 
 def features_to_keep(features: int) -> int:
@@ -127,14 +125,15 @@ def features_to_keep(features: int) -> int:
 
 def top_features(scores: Mapping[str, DataFrame], keep: int) -> DataFrame:
     """Each method's best features by ``rank``. Near-equal scores tie, and the later column wins."""
-    listed = [table.select(F.lit(name).alias("method"), "feature", "position", "score") for name, table in scores.items()]
+    listed = [table.drop("n").withColumn("method", F.lit(name)) for name, table in scores.items()]
     method = Window.partitionBy("method")
     by_score = method.orderBy(F.desc("score"), F.desc("position"))
     falls = F.col("score") < F.lag("score").over(by_score) * (1 - TIE_TOLERANCE)
+    rank = F.row_number().over(method.orderBy("tier", F.desc("position")))
     return (
         reduce(DataFrame.unionByName, listed)
         .withColumn("falls", falls)
         .withColumn("tier", F.count_if("falls").over(by_score))
-        .select("method", F.row_number().over(method.orderBy("tier", F.desc("position"))).alias("rank"), "feature", "score")
+        .select("method", rank.alias("rank"), "feature", "score")
         .where(F.col("rank") <= keep)
     )

@@ -4,13 +4,15 @@ The reports read the source columns of ``Imputer.fill_with_sources``, so one pas
 filled table accounts for every stage.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfcast.operators.group_values import LEVEL
-from shelfcast.operators.imputation import MISSING, Imputer, source_column
+from shelfcast.operators.imputation import MISSING, Imputer, Step, source_column
 from shelfcast.sources.tables import data_columns
 
 FIRST_STAGE = 1
@@ -56,6 +58,35 @@ def fill_counts(imputer: Imputer, filled: DataFrame) -> DataFrame:
     return _one_row_each(filled, entries)
 
 
+def backtest(table: DataFrame, fills: Mapping[str, Sequence[Step]], is_hidden: Column) -> DataFrame:
+    """How well each level restores known values that the imputer was not shown.
+
+    Per ``target`` and ``source``: the ``hidden_rows`` that it answered, how many it got exactly,
+    and the mean absolute error of a numeric column. Source 'missing' counts the unanswered ones.
+    """
+    truths = {f"_true_{column}": F.when(is_hidden, F.col(column)) for column in fills}
+    masked = table.withColumns({**truths, **{column: F.when(~is_hidden, F.col(column)) for column in fills}})
+    numeric = data_columns(table, NumericType)
+
+    def attempt(column: str) -> Column:
+        truth, guess = F.col(f"_true_{column}"), F.col(column)
+        error = F.abs(guess - truth) if column in numeric else F.lit(None)
+        return F.struct(
+            F.lit(column).alias("target"),
+            F.col(source_column(column)).alias("source"),
+            truth.isNotNull().alias("was_hidden"),
+            (guess == truth).alias("is_exact"),
+            error.cast("double").alias("error"),
+        )
+
+    attempts = Imputer.fit(masked, fills).fill_with_sources(masked).select(F.inline(F.array(*map(attempt, fills))))
+    return (
+        attempts.where("was_hidden")
+        .groupBy("target", "source")
+        .agg(F.count("*").alias("hidden_rows"), F.count_if("is_exact").alias("exact_rows"), F.avg("error").alias("mae"))
+    )
+
+
 def conflicting_keys(imputer: Imputer) -> DataFrame | None:
     """The keys for which a mode had several values to choose from; None without such a step."""
     reports = [

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sql_text import double_literal, quoted
 from shelfcast.functions.missing import is_finite_sql
+from shelfcast.functions.sql_text import double_literal, quoted
 from shelfcast.operators.moments import Moments
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import require_columns
@@ -44,8 +44,8 @@ class Scaler:
     @classmethod
     def from_moments(cls, features: Sequence[str], moments: Moments) -> "Scaler":
         """Read the scaling off moments whose leading columns are the features."""
-        deviations = np.sqrt(np.diag(moments.scatter) / max(moments.rows, 1))
-        return cls(list(features), moments.rows, moments.mean[: len(features)].tolist(), deviations[: len(features)].tolist())
+        deviations, width = np.sqrt(np.diag(moments.scatter) / max(moments.rows, 1)), len(features)
+        return cls(list(features), moments.rows, moments.mean[:width].tolist(), deviations[:width].tolist())
 
     @property
     def scales(self) -> list[float]:

@@ -117,7 +117,9 @@ class _SplitCleaner:
         return CleanedSplit(self.spark, self.folder)
 
 
-def clean_table(table: DataFrame, location: str, recipe: Recipe = retail.RECIPE, target: str | None = None) -> CleanedSplit:
+def clean_table(
+    table: DataFrame, location: str, recipe: Recipe = retail.RECIPE, target: str | None = None
+) -> CleanedSplit:
     """Clean one table from its own statistics and publish it at ``location``.
 
     A labelled table names its ``target``, which must be there and is written last.

@@ -48,7 +48,9 @@ def univariate_scores(table: DataFrame, roles: Roles) -> dict[str, DataFrame]:
 
 def rank_features(table: DataFrame, roles: Roles) -> DataFrame:
     """The best features of each of the four methods, by rank."""
-    scores, forest = run_jobs(table.sparkSession, lambda: univariate_scores(table, roles), lambda: forest_scores(table, roles))
+    scores, forest = run_jobs(
+        table.sparkSession, lambda: univariate_scores(table, roles), lambda: forest_scores(table, roles)
+    )
     return _computed(top_features({**scores, "forest": forest}, features_to_keep(len(roles.features))))
 
 

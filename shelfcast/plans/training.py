@@ -6,7 +6,7 @@ A run is published under ``<location>/<model name>`` as a folder with::
     best_params.json, candidates.json                             the search
     metrics.json                                                  in-sample and five-fold scores
     rankings.json                                                 feature rankings, on request
-    unusable/                                                     train rows left out, and why
+    unusable/train, unusable/test                                 rows not fitted or not scored, and why
     train_predictions/, test_predictions/                         CSV: identifiers and prediction
     scored/                                                       the same with row numbers, as Parquet
 """
@@ -166,10 +166,11 @@ def train_and_predict(
         if rank_features or select_features:
             rankings = trainer.rank_features(select=select_features).orderBy("method", "rank")
             write_json(spark, f"{folder}/rankings.json", [row.asDict() for row in rankings.collect()])
-        search, _ = run_jobs(
+        search, *_ = run_jobs(
             spark,
             lambda: trainer.tune(grid, validation_share),
-            lambda: trainer.roles.unusable(train).write.parquet(f"{folder}/unusable"),
+            lambda: trainer.roles.unusable(train).write.parquet(f"{folder}/unusable/{TRAIN}"),
+            lambda: trainer.roles.unusable(test).write.parquet(f"{folder}/unusable/{TEST}"),
         )
         search.save(spark, folder)
 

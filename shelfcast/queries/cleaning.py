@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_jobs
 from shelfcast.functions.missing import zero_to_null
 from shelfcast.functions.numbers import parse_hand_keyed
-from shelfcast.operators.fill_reports import missing_by_stage
+from shelfcast.operators.fill_reports import backtest, missing_by_stage
 from shelfcast.operators.imputation import Imputer, source_column
 from shelfcast.operators.precision import choose_float_type, integers_to_floats
 from shelfcast.operators.profiling import stack_splits
+from shelfcast.operators.splitting import stable_holdout
 from shelfcast.plans.cleaning import clean_csv_lines, clean_table
 from shelfcast.plans.retail import FAT, ITEM, PRICE, RECIPE, SALES, SIZE, VISIBILITY, WEIGHT, YEAR
 from shelfcast.sources.scratch import new_output_location
 from shelfcast.sources.tables import ROW_ID, read_table
 from shelfcast.sources.versions import Versions
 
+HIDDEN_SHARE = 0.125
+
 
 def clean_train_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw labelled table, filled, relabelled, coded and written for the trainer."""
@@ -61,6 +64,12 @@ def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fill rule can be trusted: its errors on known values that were hidden from it."""
+    table = RECIPE.mark_missing(read_table(spark, data_dir, "shelf_train"))
+    return backtest(table, RECIPE.fills, stable_holdout(HIDDEN_SHARE))
+
+
 def fill_test_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows repaired from saved train statistics, so that no test row affects another."""
     saved = Versions(spark, new_output_location(spark, "fills"))

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries in ``cleaning``."""
 
-from shelfcast.plans.retail import COLUMN_TYPES
+from shelfcast.plans.retail import COLUMN_TYPES, PREDICTORS
 from shelfcast.queries.common_sql import (
     CLEANING_STEPS,
     DOUBLE_COLUMNS,
@@ -48,6 +48,20 @@ SELECT row_id, outlet_size, outlet_size_source AS size_source, item_weight, item
     item_visibility, item_visibility_source AS visibility_source
 FROM train{_LAST}"""
 
+# One digest in eight starts with 0 or 1.
+_IS_HIDDEN = "md5('holdout:42:' || row_id) < '2'"
+_MASKS = ", ".join(f"if({_IS_HIDDEN}, NULL, {name}) AS {name}" for name in PREDICTORS)
+_MASKED_CHAIN = fill_chain("masked", f"(SELECT * REPLACE ({_MASKS}) FROM truth)", CLEANING_STEPS)
+
+FILL_ACCURACY = f"WITH truth AS MATERIALIZED {marked('shelf_train')}, {_MASKED_CHAIN} " + union_all(
+    f"""SELECT '{name}' AS target, {name}_source AS source, count(*) AS hidden_rows,
+            count(*) FILTER (guess.{name} = truth.{name}) AS exact_rows,
+            {f'avg(abs(guess.{name} - truth.{name}))' if name in DOUBLE_COLUMNS else 'NULL::DOUBLE'} AS mae
+        FROM masked{_LAST} guess JOIN truth USING (row_id)
+        WHERE {_IS_HIDDEN} AND truth.{name} IS NOT NULL GROUP BY source"""
+    for name in PREDICTORS
+)
+
 FILL_TEST_FROM_TRAIN = f"""
 WITH {_TRAIN_CHAIN}, {fill_chain('test', marked('shelf_test', labelled=False), CLEANING_STEPS, teacher='train')}
 FROM {relabelled(f'test{_LAST}')}"""
@@ -65,7 +79,8 @@ FIX_FAT_CONTENT = f"SELECT row_id, item_identifier, {RELABELLED_FAT} AS item_fat
 
 
 def _needs_double(columns: list[str]) -> str:
-    losses = [f"(isfinite({name}) AND abs({name} - {name}::FLOAT) > 1e-5)" for name in DOUBLE_COLUMNS if name in columns]
+    doubles = [name for name in DOUBLE_COLUMNS if name in columns]
+    losses = [f"(isfinite({name}) AND abs({name} - {name}::FLOAT) > 1e-5)" for name in doubles]
     return " OR ".join([*losses, "outlet_establishment_year::FLOAT::HUGEINT <> outlet_establishment_year"])
 
 

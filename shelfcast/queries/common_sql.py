@@ -85,7 +85,8 @@ def fill_chain(name: str, table: str, steps: list[tuple], teacher: str | None =
     """
     chain = [f"{name}0 AS MATERIALIZED {with_sources(table)}"]
     for index, step in enumerate(steps):
-        chain.append(f"{name}{index + 1} AS MATERIALIZED {filled(f'{name}{index}', f'{teacher or name}{index}', *step)}")
+        after_step = filled(f"{name}{index}", f"{teacher or name}{index}", *step)
+        chain.append(f"{name}{index + 1} AS MATERIALIZED {after_step}")
     return ",\n".join(chain)
 
 
@@ -137,7 +138,8 @@ def coded(table: str, teacher: str) -> str:
     ]
     joins = [
         f"""LEFT JOIN (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code
-            FROM (SELECT DISTINCT {name} AS v FROM {teacher} WHERE {name} IS NOT NULL)) d{index} ON t.{name} = d{index}.v"""
+            FROM (SELECT DISTINCT {name} AS v FROM {teacher} WHERE {name} IS NOT NULL)) d{index}
+            ON t.{name} = d{index}.v"""
         for index, name in enumerate(TEXT_COLUMNS)
     ]
     year = "t.outlet_establishment_year::DOUBLE AS outlet_establishment_year"

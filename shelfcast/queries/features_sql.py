@@ -43,7 +43,8 @@ SELECT row_id, if({_position('holdout')} * 100 < 35 * count(*) OVER (), 'validat
 FROM model_train"""
 
 APPROX_STABLE_SPLIT = """
-SELECT row_id, if(('0x' || left(md5('holdout:42:' || row_id), 15))::BIGINT / 16 ** 15 < 0.35, 'validation', 'fit') AS subset
+SELECT row_id,
+    if(('0x' || left(md5('holdout:42:' || row_id), 15))::BIGINT / 16 ** 15 < 0.35, 'validation', 'fit') AS subset
 FROM model_train"""
 
 KFOLD_ASSIGN = f"""

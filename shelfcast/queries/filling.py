@@ -117,7 +117,8 @@ def median_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     filled, and only the overall median has to be computed.
     """
     table = _marked(spark, data_dir)
-    levels = [MEDIAN_LEVELS[level] for level in ("pair", "item", "outlet", "global")]
+    counted = ("pair", "item", "outlet")
+    levels = [MEDIAN_LEVELS[level] for level in (*counted, "global")]
     groups = group_values.value_ranges(table, VISIBILITY, levels)
     has_median = group_values.has_keys(levels) & group_values.has_support(levels)
 
@@ -129,7 +130,7 @@ def median_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
         before.alias("missing_before"),
         filled.alias("filled_count"),
         (before - filled).alias("missing_after"),
-        *(F.count_if((F.col(LEVEL) == name) & has_median).alias(f"{name}_medians") for name in ("pair", "item", "outlet")),
+        *(F.count_if((F.col(LEVEL) == name) & has_median).alias(f"{name}_medians") for name in counted),
     )
     overall = group_values.medians(table, VISIBILITY, [MEDIAN_LEVELS["global"]]).select(VALUE)
     return counts.withColumn("global_median", overall.scalar())

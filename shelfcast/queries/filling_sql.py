@@ -15,7 +15,8 @@ from shelfcast.queries.common_sql import (
 )
 
 _TRAIN = marked("shelf_train")
-_HAND_KEYED = f"(SELECT * REPLACE (nullif({hand_keyed_number('item_visibility')}, 0) AS item_visibility) FROM shelf_text)"
+_HAND_KEYED = f"""(SELECT * REPLACE (nullif({hand_keyed_number('item_visibility')}, 0) AS item_visibility)
+    FROM shelf_text)"""
 _UNANIMOUS_CHAIN = fill_chain("t", _TRAIN, [unanimous_step(column) for column in PREDICTORS])
 _LEVELS = {
     "pair": ["item_identifier", "outlet_identifier"],
@@ -77,7 +78,8 @@ GROUP_MEDIANS = union_all(
 )
 
 FILL_HIERARCHICAL_MEDIAN = f"""
-WITH {_median_chain(_TRAIN, 'pair', 'outlet')} SELECT row_id, item_visibility, item_visibility_source AS source FROM t1"""
+WITH {_median_chain(_TRAIN, 'pair', 'outlet')}
+SELECT row_id, item_visibility, item_visibility_source AS source FROM t1"""
 
 FILL_FIVE_LEVEL_MEDIAN = f"""
 WITH {_median_chain(_HAND_KEYED, *_LEVELS)} SELECT row_id, item_visibility, item_visibility_source AS source FROM t1"""

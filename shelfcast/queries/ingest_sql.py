@@ -32,7 +32,8 @@ def _unpadded(text: str) -> str:
 
 
 def _integer(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({_unpadded(text)}, '[+-]?[0-9]+') THEN try_cast({_unpadded(text)} AS BIGINT) END"
+    digits = _unpadded(text)
+    return f"CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') THEN try_cast({digits} AS BIGINT) END"
 
 
 def _typed(name: str, kind: str) -> str:
@@ -83,5 +84,6 @@ SELECT file_name, position, column_name,
 FROM cells GROUP BY file_name, position, column_name"""
 
 CLEAN_TABLE_SINK = (
-    f"SELECT row_id, {', '.join(f'if(isnan({name}), NULL, {name}) AS {name}' for name in COLUMN_TYPES)} FROM model_train"
+    f"SELECT row_id, {', '.join(f'if(isnan({name}), NULL, {name}) AS {name}' for name in COLUMN_TYPES)}"
+    " FROM model_train"
 )

@@ -54,6 +54,12 @@ def crosstab_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependence.row_shares(_train(spark, data_dir), retail.SIZE, retail.PREDICTORS[retail.SIZE])
 
 
+def weight_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of the weights that occur within each fat label, item type and price."""
+    predictors = retail.PREDICTORS[retail.WEIGHT]
+    return dependence.row_shares(_train(spark, data_dir), retail.WEIGHT, predictors, empty_cells=False)
+
+
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each outlet type, whether outlet size depends on the location type."""
     return dependence.chi_square_within(_train(spark, data_dir), retail.OUTLET_TYPE, retail.LOCATION, retail.SIZE)

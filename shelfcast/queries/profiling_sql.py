@@ -58,6 +58,13 @@ CROSSTAB_ROW_SHARE = union_all(
     for predictor in PREDICTORS["outlet_size"]
 )
 
+WEIGHT_ROW_SHARE = f"WITH {_TRAIN} " + union_all(
+    f"""SELECT '{predictor}' AS predictor, {predictor}::VARCHAR AS predictor_value, item_weight, count(*) AS n,
+            count(*) / sum(count(*)) OVER (PARTITION BY {predictor}) AS share
+        FROM train WHERE {predictor} IS NOT NULL AND item_weight IS NOT NULL GROUP BY {predictor}, item_weight"""
+    for predictor in PREDICTORS["item_weight"]
+)
+
 FLOAT32_LOSS_PROFILE = union_all(
     f"""SELECT '{split}' AS split_name, '{name}' AS column_name, max(abs({name} - {name}::FLOAT)) AS max_loss,
         coalesce(max_loss <= 1e-5, true) AS fits_float FROM {table} WHERE isfinite({name})"""

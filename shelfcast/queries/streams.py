@@ -58,6 +58,6 @@ def stream_ridge_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor, rows = job.predictor(), []
     if predictor:
         scaler, model = predictor.scaler, predictor.model
-        terms = [*zip(scaler.features, scaler.means, scaler.scales, model.weights), ("intercept", None, None, model.intercept)]
-        rows = [(*term, scaler.rows) for term in terms]
+        terms = zip(scaler.features, scaler.means, scaler.scales, model.weights)
+        rows = [(*term, scaler.rows) for term in [*terms, ("intercept", None, None, model.intercept)]]
     return small_table(spark, rows, "term string, mean double, scale double, weight double, n bigint")

@@ -58,7 +58,7 @@ class CleanFeed:
         imputer = Imputer.load(self.spark, self.fills.latest())
 
         def append(batch: DataFrame, number: int) -> None:
-            publish_once(self.rows, number, lambda folder: FEED_RECIPE.repair(batch, imputer, MESSAGE_ID).write.parquet(folder))
+            publish_once(self.rows, number, FEED_RECIPE.repair(batch, imputer, MESSAGE_ID).write.parquet)
 
         messages = first_deliveries(feed.select(MESSAGE_ID, ROW_ID, *DATA_COLUMNS), MESSAGE_ID)
         return for_each_batch(messages, staged(self.spark, append), self.location, trigger)
@@ -131,7 +131,9 @@ def _weight_entries(tallies: DataFrame) -> DataFrame:
     """Per item, its most frequent weight among those that some row still has."""
     counted = F.when(F.col("rows") > 0, F.struct(-F.col("rows"), WEIGHT))
     return tallies.groupBy(ITEM).agg(
-        F.min(counted)[WEIGHT].alias(WEIGHT), F.sum("rows").alias("known_rows"), F.count(counted).alias("distinct_weights")
+        F.min(counted)[WEIGHT].alias(WEIGHT),
+        F.sum("rows").alias("known_rows"),
+        F.count(counted).alias("distinct_weights"),
     )
 
 

@@ -61,7 +61,9 @@ class KeyedTable:
         """The rows now, or as they were before a version; ``matching`` keeps only some keys' rows."""
 
         def narrowed(table: DataFrame) -> DataFrame:
-            return table if matching is None else table.join(matching, matching.columns, "left_semi").select(*table.columns)
+            if matching is None:
+                return table
+            return table.join(matching, matching.columns, "left_semi").select(*table.columns)
 
         snapshot, folders = self._since_snapshot(before)
         rows = self.spark.read.parquet(snapshot)

@@ -45,7 +45,9 @@ class RidgeRefit:
     batch's unusable rows. Earlier rows are never read again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, params: Params | None = None, identifiers: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, params: Params | None = None, identifiers: Sequence[str] = ()
+    ):
         self.spark, self.location, self.identifiers = spark, location, identifiers
         self.family = Ridge()
         self.params = self.family.settings(params)

@@ -100,7 +100,7 @@ def publish_once(versions: Versions, number: int, write: Callable[[str], None])
             write(folder)
 
 
-def read_appended(versions: Versions, schema, part: str = "") -> DataFrame:
-    """The rows of all published versions together, or of one subfolder of each."""
-    folders = [f"{folder}/{part}" for folder in versions.published().values()]
-    return versions.spark.read.schema(schema).parquet(*folders) if folders else versions.spark.createDataFrame([], schema)
+def read_appended(versions: Versions, schema: str) -> DataFrame:
+    """The rows of all published versions together."""
+    spark, folders = versions.spark, versions.published().values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -144,7 +144,8 @@ def tree(x, y, weight, others, depth, min_leaf, tries, random, gains):
         gains[feature] += gain
         for side in (np.less_equal, np.greater):
             mine, theirs = side(x[:, feature], threshold), side(others[:, feature], threshold)
-            prediction[theirs] = tree(x[mine], y[mine], weight[mine], others[theirs], depth - 1, min_leaf, tries, random, gains)
+            rows = x[mine], y[mine], weight[mine]
+            prediction[theirs] = tree(*rows, others[theirs], depth - 1, min_leaf, tries, random, gains)
     return prediction
 
 
@@ -169,6 +170,33 @@ def boosted(x, y, others, iterations, depth, learning_rate):
     return fitted[len(y) :]
 
 
+def _best_penalised_split(x, residual, rows, penalty):
+    def explained(part):
+        return residual[part].sum() ** 2 / (len(part) + penalty)
+
+    masks = [column <= value for column in x[rows].T for value in np.unique(column)]
+    halves = [(rows[mask], rows[~mask]) for mask in masks if 20 <= mask.sum() <= len(rows) - 20]
+    scored = [(explained(left) + explained(right) - explained(rows), (left, right)) for left, right in halves]
+    return max(scored, key=lambda split: split[0], default=(0.0, ()))
+
+
+def boosted_best_first(x, y, iterations, max_leaves, max_depth, penalty, learning_rate=0.1):
+    """The fitted values of boosted trees that always split their most promising leaf next."""
+    fitted = np.full(len(y), y.mean())
+    for _ in range(iterations):
+        residual, leaves = y - fitted, [(np.arange(len(y)), 0)]
+        while len(leaves) < max_leaves:
+            splits = [_best_penalised_split(x, residual, rows, penalty) for rows, _ in leaves]
+            gains = [gain * (depth < max_depth) for (gain, _), (_, depth) in zip(splits, leaves)]
+            if max(gains) <= 0:
+                break
+            _, depth = leaves.pop(np.argmax(gains))
+            leaves += [(rows, depth + 1) for rows in splits[np.argmax(gains)][1]]
+        for rows, _ in leaves:
+            fitted[rows] += learning_rate * residual[rows].sum() / (len(rows) + penalty)
+    return fitted
+
+
 def chi_square(table: np.ndarray) -> tuple[int, float]:
     """Degrees of freedom and statistic of a dense table."""
     dof = (table.shape[0] - 1) * (table.shape[1] - 1)

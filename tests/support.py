@@ -1,12 +1,30 @@
-"""Helpers for comparing tables."""
+"""Helpers for comparing tables, changing settings and stopping jobs."""
 
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
+from shelfcast.sources import files, versions
+
+
+class Stopped(Exception):
+    """Stands in for the end of a process."""
+
+
+def stop_before_publishing(output: str):
+    """Within this context a job stops after writing a version of the named output, but before publishing it."""
+
+    def write_marker(spark, path, text):
+        if f"/{output}/{versions.MARKERS}/" in path:
+            raise Stopped(path)
+        files.write_text(spark, path, text)
+
+    return mock.patch.object(versions, "write_text", write_marker)
+
 
 @contextmanager
 def settings(spark, values):
@@ -37,7 +55,9 @@ def _order(row):
 
 
 def rows_of(table) -> list[tuple]:
-    """The rows of a Spark or Arrow table as sorted tuples."""
+    """The rows of a list, or of a Spark or Arrow table, as sorted tuples."""
+    if isinstance(table, list):
+        return sorted(table, key=_order)
     arrow = table if isinstance(table, pa.Table) else table.toArrow()
     return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=_order)
 
@@ -50,7 +70,7 @@ def _same(got, wanted, tolerance):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both hold the same rows in any order; doubles may differ by the relative tolerance."""
-    actual, expected = (sorted(rows, key=_order) if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
+    actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), (got, wanted)

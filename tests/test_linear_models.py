@@ -53,7 +53,8 @@ def test_least_squares_weights(spark, odd_dir, sample, nonnegative):
     expected = terms(sample, *brute_force.least_squares(sample.x, sample.y, nonnegative=nonnegative))
     result = query(spark, odd_dir)
     assert_same_rows(result, [(*term, len(sample.y)) for term in expected])
-    assert {row.term for row in result.collect() if row.weight == 0} == {name for name, weight in expected if weight == 0}
+    at_zero = {row.term for row in result.collect() if row.weight == 0}
+    assert at_zero == {name for name, weight in expected if weight == 0}
 
 
 def test_ridge_weights_at_every_penalty(spark, odd_dir, sample):
@@ -74,7 +75,11 @@ def test_bayesian_ridge_weights_and_precisions(spark, odd_dir, sample):
 
 @pytest.mark.parametrize(
     ("family", "query", "every"),
-    [("ridge", training.grid_search_ridge, 1), ("linreg", training.grid_search_linear, 1), ("bayes", training.grid_search_bayesian, 61)],
+    [
+        ("ridge", training.grid_search_ridge, 1),
+        ("linreg", training.grid_search_linear, 1),
+        ("bayes", training.grid_search_bayesian, 61),
+    ],
 )
 def test_search_scores(spark, odd_dir, sample, family, query, every):
     rows = [row.asDict() for row in query(spark, odd_dir).collect()]
@@ -111,9 +116,11 @@ def test_saved_model_scores(spark, odd_dir, sample, query):
 
 def test_raw_tables_to_predictions(spark, odd_dir):
     both = f"WITH {repaired('train', marked('shelf_train'))}, {repaired('test', marked('shelf_test', labelled=False))}"
-    train, test = (run_sql(f"{both} FROM {coded(split, 'train')} ORDER BY row_id", odd_dir).to_pandas() for split in ("train", "test"))
+    statements = [f"{both} FROM {coded(split, 'train')} ORDER BY row_id" for split in ("train", "test")]
+    train, test = (run_sql(statement, odd_dir).to_pandas() for statement in statements)
     sample, raw = Sample.of(train), run_sql("FROM shelf_test ORDER BY row_id", odd_dir).to_pandas()
-    assert_same_rows(training.raw_to_submission(spark, odd_dir), predicted_rows(sample, test, *tuned(sample, "ridge"), raw), 1e-8)
+    expected = predicted_rows(sample, test, *tuned(sample, "ridge"), raw)
+    assert_same_rows(training.raw_to_submission(spark, odd_dir), expected, 1e-8)
 
 
 def test_streamed_ridge_equals_batch_ridge(spark, odd_dir, sample):
@@ -177,7 +184,8 @@ def test_fit_on_selected_features(spark, sample_dir):
 )
 def test_copies_share_weight_and_constants_get_none(spark, family, params, sign, expected):
     rows = [(x, float(x), x + 1e12, 0.1, sign * y) for x, y in enumerate([2.0, 4.0, 5.0, 4.0, 5.0])]
-    table = spark.createDataFrame([*rows, (9, float("inf"), 1.0, 1.0, 1.0)], "row_id long, x double, far double, c double, y double")
+    rows.append((9, float("inf"), 1.0, 1.0, 1.0))
+    table = spark.createDataFrame(rows, "row_id long, x double, far double, c double, y double")
     examples = Examples.prepare(table, Roles.of(table))
     model = FAMILIES[family].fit(examples, params)
     assert (*np.divide(model.weights, examples.scaler.scales), model.intercept) == pytest.approx(expected, abs=1e-4)

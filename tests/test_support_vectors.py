@@ -38,7 +38,8 @@ def test_kernels_predict_like_the_exact_solution(spark, odd_dir):
         predicted = rows.set_index("row_id").prediction[sample.frame.row_id[held]].to_numpy()
         exact = exact_predictions(sample, fit, held, kernel)
         assert len(rows) == len(held)
-        assert np.abs(predicted - sample.y[held]).mean() == pytest.approx(np.abs(exact - sample.y[held]).mean(), rel=0.03)
+        error, exact_error = (np.abs(values - sample.y[held]).mean() for values in (predicted, exact))
+        assert error == pytest.approx(exact_error, rel=0.03)
         assert np.corrcoef(predicted, exact)[0, 1] > 0.99
 
 
@@ -48,7 +49,8 @@ def test_search_scores_equal_separate_exact_fits(spark, tiny_dir):
     assert len(result) == 150 and sum(row.is_best for row in result) == 1
     for row in result[::13]:
         folds = sample.folds(10, sample.holdout()[1])
-        errors = [rmse(exact_predictions(sample, fit, held, row.kernel, row.c, row.epsilon) - sample.y[held]) for fit, held in folds]
+        settings = row.kernel, row.c, row.epsilon
+        errors = [rmse(exact_predictions(sample, fit, held, *settings) - sample.y[held]) for fit, held in folds]
         assert row.mean_rmse == pytest.approx(np.mean(errors), rel=0.01)
 
 
