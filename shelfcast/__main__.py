@@ -10,7 +10,7 @@ from shelfcast.models.catalog import FAMILIES
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans.cleaning import clean_csv_folder, cleaned_splits
 from shelfcast.plans.profiles import profile_csv_folder
-from shelfcast.plans.submission import submit_csv_folder
+from shelfcast.plans.submission import score_raw_table, submit_csv_folder
 from shelfcast.plans.training import score_table, train_and_predict
 from shelfcast.session import start_session
 from shelfcast.sources.csv_lines import TEST, TRAIN
@@ -49,8 +49,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Predict an all-numeric table with a saved model."""
-    score_table(spark.read.parquet(args.input), args.models, args.model, args.output)
+    """Predict a table with a saved model."""
+    job = score_raw_table if args.raw else score_table
+    job(spark.read.parquet(args.input), args.models, args.model, args.output)
     return {"folder": Versions(spark, args.output).latest()}
 
 
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add_command(run, RAW_FILES_HELP, training)
     scoring = add_command(score, "Parquet table with row_id and the model's features", model)
     scoring.add_argument("--models", required=True, help="output location of the train or run command")
+    scoring.add_argument("--raw", action="store_true", help="first fill and code the rows as the run command learned")
     return parser
 
 

@@ -21,20 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import histogram_trees
-from shelfcast.models.examples import FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, in_fixed_layout, predict_by_block
+from shelfcast.models.examples import FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, predict_by_block
 from shelfcast.models.family import Family, Params
 from shelfcast.models.histogram_trees import MIN_LEAF_ROWS, Shape
 from shelfcast.models.subtrees import NODE, leaves
 from shelfcast.operators.blocks import CachedState, as_matrix, finish_by_key, map_batches
 from shelfcast.operators.moments import Moments
+from shelfcast.operators.ranking import ends_a_bin, running_totals
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import ROW_ID
 
-# A feature has as many bins as the square root of the rows, within these limits.
-MIN_BINS, MAX_BINS = 32, 255
-# The edges of the bins are quantiles of about this many rows.
-QUANTILE_ROWS = 200_000
 # One row in ten is set aside to tell when more trees stop helping, if that leaves enough of them.
 MONITORED_ONE_IN = 10
 MIN_ROWS_TO_STOP_EARLY = 100
@@ -46,6 +43,8 @@ MAX_GROWING = 12
 NEGLIGIBLE_PENALTY = MIN_LEAF_ROWS / 1000
 PARTITION_ROWS = 10_000
 FITS_PER_TASK = 40
+# A cell of a histogram is two integers.
+CELL_BYTES = 16
 # The cached residuals are rewritten once this many finished trees are missing from them.
 SETTLE_TREES = 10
 
@@ -133,21 +132,21 @@ class _Fit:
 
 
 def _bin_edges(examples: Examples) -> list[np.ndarray]:
-    """Per feature, the upper edges of its bins. A feature with few values has a bin for each."""
-    bins = min(max(math.isqrt(examples.rows), MIN_BINS), MAX_BINS)
-    is_drawn = F.pmod(F.xxhash64(ROW_ID), F.lit(math.ceil(examples.rows / QUANTILE_ROWS))) == 0
-    values, quantiles = F.collect_set("x"), F.percentile("x", [(cut + 1) / bins for cut in range(bins)])
-    tops = (
-        examples.table.where(is_drawn)
-        .select(F.posexplode(FEATURES).alias("feature", "x"))
-        .groupBy("feature")
-        .agg(F.when(F.size(values) <= bins, values).otherwise(quantiles))
-    )
-    return [np.append(np.unique(edges)[:-1], np.inf) for _, edges in sorted(tops.collect())]
-
-
-def _first_state(examples: Examples, fits: Sequence[_Fit], edges: Sequence[np.ndarray]) -> RDD:
-    """Blocks of (bins, folds, monitored) rows, each with its residuals under a share of the fits."""
+    """Per feature, the upper edges of its bins, at exact quantiles of all rows.
+
+    No value weighs more than one bin, which leaves bins for the rare values between frequent ones.
+    """
+    bins = examples.bins
+    counts = examples.table.select(F.posexplode(FEATURES).alias("feature", "x")).groupBy("feature", "x").count()
+    weight = F.least("count", F.lit(math.ceil(examples.rows / bins)))
+    ranked = running_totals(counts, ["feature"], ["x"], weight)
+    tops = ranked.where(ends_a_bin(bins, F.col("before"), weight, F.col("total"))).select("feature", "x").toArrow()
+    features, values = (column.to_numpy() for column in tops.columns)
+    return [np.append(np.sort(values[features == feature])[:-1], np.inf) for feature in range(examples.width)]
+
+
+def _binned_blocks(examples: Examples, edges: Sequence[np.ndarray], stops_early: bool) -> RDD:
+    """Blocks of (bins, folds, monitored) arrays, each paired with its labels."""
     first_bins = np.cumsum([0, *map(len, edges)])
 
     def to_blocks(batches):
@@ -156,16 +155,20 @@ def _first_state(examples: Examples, fits: Sequence[_Fit], edges: Sequence[np.nd
             bins = (np.column_stack(bins) + first_bins[:-1]).astype(np.min_scalar_type(first_bins[-1]))
             yield (bins, np.asarray(batch[FOLD]), np.asarray(batch["monitored"])), np.asarray(batch[LABEL])
 
-    def with_residuals(numbers: range) -> RDD:
-        scales = {number: (fits[number].problem.baseline, fits[number].problem.unit) for number in numbers}
+    monitored = (F.pmod(F.xxhash64(F.lit(SEED), ROW_ID), F.lit(MONITORED_ONE_IN)) == 0) & stops_early
+    return map_batches(examples.for_many_passes(PARTITION_ROWS).withColumn("monitored", monitored), to_blocks)
+
+
+def _with_residuals(blocks: RDD, problems: Sequence[_Problem]) -> RDD:
+    """Pair the blocks with their residuals by fit. Many fits are dealt over several copies of the blocks."""
+
+    def copy_for(numbers: range) -> RDD:
+        scales = {number: (problems[number].baseline, problems[number].unit) for number in numbers}
         return blocks.mapValues(lambda y: {key: np.float32((y - mean) / unit) for key, (mean, unit) in scales.items()})
 
-    monitored = (F.pmod(F.xxhash64(F.lit(SEED), ROW_ID), F.lit(MONITORED_ONE_IN)) == 0) & fits[0].stops_early
-    rows = in_fixed_layout(examples.with_fold().withColumn("monitored", monitored), examples.rows, PARTITION_ROWS)
-    blocks = map_batches(rows, to_blocks)
-    idle_cores = blocks.context.defaultParallelism // blocks.getNumPartitions()
-    shares = max(math.ceil(len(fits) / FITS_PER_TASK), min(len(fits), idle_cores))
-    return blocks.context.union([with_residuals(range(share, len(fits), shares)) for share in range(shares)])
+    cores_per_partition = blocks.context.defaultParallelism // blocks.getNumPartitions()
+    copies = max(math.ceil(len(problems) / FITS_PER_TASK), min(len(problems), cores_per_partition))
+    return blocks.context.union([copy_for(range(copy, len(problems), copies)) for copy in range(copies)])
 
 
 def _settle(state: CachedState, fits: Mapping[int, _Fit]) -> None:
@@ -182,7 +185,7 @@ def _settle(state: CachedState, fits: Mapping[int, _Fit]) -> None:
         fit.settled = fit.scored
 
 
-def _grow_one_level(blocks: RDD, fits: Mapping[int, _Fit], bin_features: np.ndarray) -> None:
+def _grow_one_level(blocks: RDD, fits: Mapping[int, _Fit], bin_features: np.ndarray, row_partitions: int) -> None:
     """One pass over the rows, which scores the finished trees and deepens the growing ones."""
     unsettled = {number: (_joined(fit.trees[fit.settled :]), fit.problem.fold) for number, fit in fits.items()}
     growing = {number: fit.growing for number, fit in fits.items()}
@@ -204,19 +207,21 @@ def _grow_one_level(blocks: RDD, fits: Mapping[int, _Fit], bin_features: np.ndar
     def deepen(number: int, total: tuple) -> tuple:
         return total[0], *histogram_trees.deepen(growing[number], total[1], bin_features, shapes[number])
 
-    for number, outcome in finish_by_key(blocks.flatMap(tally), len(fits), add, deepen).items():
+    cells = row_partitions * len(bin_features) * sum(int(nodes["open"].sum()) + 1 for nodes in growing.values())
+    for number, outcome in finish_by_key(blocks.flatMap(tally), len(fits), cells * CELL_BYTES, add, deepen).items():
         fits[number].record(*outcome)
 
 
 def _boost(examples: Examples, problems: Sequence[_Problem], edges: Sequence[np.ndarray]) -> list[_Fit]:
     """Fit all problems side by side."""
-    fits = [_Fit(problem, stops_early=examples.rows >= MIN_ROWS_TO_STOP_EARLY) for problem in problems]
+    stops_early = examples.rows >= MIN_ROWS_TO_STOP_EARLY
+    fits, blocks = [_Fit(problem, stops_early) for problem in problems], _binned_blocks(examples, edges, stops_early)
     bin_features = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
-    with CachedState(examples.spark, _first_state(examples, fits, edges)) as state:
+    with CachedState(examples.spark, _with_residuals(blocks, problems)) as state:
         while going := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
             if sum(fit.scored - fit.settled for fit in going.values()) >= SETTLE_TREES:
                 _settle(state, going)
-            _grow_one_level(state.current, going, bin_features)
+            _grow_one_level(state.current, going, bin_features, blocks.getNumPartitions())
     return fits
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.examples import Examples
-from shelfcast.models.mllib_trees import MAX_BINS, MAX_DEPTH, VECTOR, with_vector
+from shelfcast.models.mllib_trees import MAX_DEPTH, VECTOR, with_vector
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import small_table
@@ -69,7 +69,7 @@ class Crowns:
             maxDepth=MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH),
             minInstancesPerNode=region_rows,
             featureSubsetStrategy=str(tries),
-            maxBins=MAX_BINS,
+            maxBins=examples.bins,
             seed=SEED,
         ).fit(with_vector(examples.table))
         crowns = cls(model, _leaves(model))

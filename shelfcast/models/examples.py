@@ -24,6 +24,9 @@ NO_FOLD = -1
 # Models that expand a row into many values work on this many rows at a time.
 BLOCK_ROWS = 1024
 
+# A feature has as many bins as the square root of the rows, within these limits.
+MIN_BINS, MAX_BINS = 32, 255
+
 # A fixed layout has small partitions until there are this many, and then large ones.
 MANY_PARTITIONS = 256
 LARGE_PARTITION_ROWS = 1_000_000
@@ -93,6 +96,11 @@ class Examples:
         """The number of features."""
         return len(self.scaler.features)
 
+    @property
+    def bins(self) -> int:
+        """How many bins a tree should cut each feature into."""
+        return min(max(math.isqrt(self.rows), MIN_BINS), MAX_BINS)
+
     @cached_property
     def moments(self) -> Moments:
         """The moments of the features and, last, the label."""
@@ -102,9 +110,11 @@ class Examples:
         """Other rows under the same scaling."""
         return replace(self, table=table, rows=rows, known_moments=None)
 
-    def with_fold(self) -> DataFrame:
-        """The row number, features, label and fold; undivided rows are all in fold 0."""
-        return self.table.select(ROW_ID, FEATURES, LABEL, FOLD if FOLD in self.table.columns else F.lit(0).alias(FOLD))
+    def for_many_passes(self, min_partition_rows: int) -> DataFrame:
+        """Row number, features, label and fold, in no more partitions than keep the cores busy and fit memory."""
+        fold = FOLD if FOLD in self.table.columns else F.lit(0).alias(FOLD)
+        partition_rows = max(min_partition_rows, self.rows / self.spark.sparkContext.defaultParallelism)
+        return in_fixed_layout(self.table.select(ROW_ID, FEATURES, LABEL, fold), self.rows, partition_rows)
 
     def holdout(
         self, share: float = splitting.VALIDATION_SHARE, seed: int = splitting.SEED

@@ -27,7 +27,7 @@ from shelfcast.models import subtrees
 from shelfcast.models.crowns import PIECE, Crowns
 from shelfcast.models.examples import FEATURES, FOLD, LABEL, PREDICTION, Examples, Folds, pinned
 from shelfcast.models.family import Family, Model, Params
-from shelfcast.models.mllib_trees import MAX_BINS, PARTITION_ROWS, VECTOR, MllibTrees, with_vector
+from shelfcast.models.mllib_trees import PARTITION_ROWS, VECTOR, MllibTrees, with_vector
 from shelfcast.operators.blocks import as_matrix
 from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.splitting import SEED
@@ -156,7 +156,7 @@ def _fit_shallow(examples: Examples, settings: _Settings) -> MllibTrees:
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
         featureSubsetStrategy=str(settings.tries),
-        maxBins=MAX_BINS,
+        maxBins=examples.bins,
         seed=SEED,
     )
     return MllibTrees(forest.fit(with_vector(examples.table)))

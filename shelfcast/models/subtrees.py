@@ -19,12 +19,15 @@ def _draw_features(ranks, row, size, start, tries, random) -> np.ndarray:
     """``tries`` random features per node; if all are constant there, the draw goes on to one that is not."""
     width = ranks.shape[1]
     drawn = random.random((len(size), width)).argsort(axis=1)
-    if tries < width:
-        differs = np.packbits(ranks.take(row, axis=0) != np.repeat(ranks[row[start]], size, axis=0), axis=1)
-        varies = np.unpackbits(np.bitwise_or.reduceat(differs, start), axis=1, count=width)
-        first = np.take_along_axis(varies, drawn, axis=1).argmax(axis=1)
-        late = first >= tries
-        drawn[late, 0] = drawn[late, first[late]]
+    # Most nodes are cleared by their first and last row alone.
+    ends = [ranks.take(drawn[:, :tries] + row[end, None] * width) for end in (start, start + size - 1)]
+    doubtful = np.equal(*ends).all(axis=1)
+    if tries < width and doubtful.any():
+        values, runs = ranks[row[np.repeat(doubtful, size)]], np.cumsum(size[doubtful]) - size[doubtful]
+        varies = np.minimum.reduceat(values, runs) < np.maximum.reduceat(values, runs)
+        first = np.take_along_axis(varies, drawn[doubtful], axis=1).argmax(axis=1)
+        late = np.flatnonzero(doubtful)[first >= tries]
+        drawn[late, 0] = drawn[late, first[first >= tries]]
     return drawn[:, :tries]
 
 

@@ -19,17 +19,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.examples import (
-    BLOCK_ROWS,
-    FEATURES,
-    FOLD,
-    LABEL,
-    NO_FOLD,
-    Examples,
-    Folds,
-    in_fixed_layout,
-    predict_by_block,
-)
+from shelfcast.models.examples import BLOCK_ROWS, FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, predict_by_block
 from shelfcast.models.family import Family, Params
 from shelfcast.models.quasi_newton import minimize
 from shelfcast.operators.blocks import as_matrix, map_batches, merge_in_tree
@@ -202,9 +192,7 @@ def _cached_blocks(examples: Examples) -> RDD:
                 part = batch[start : start + BLOCK_ROWS]
                 yield as_matrix(part[FEATURES]), part[LABEL].to_numpy(), part[FOLD].to_numpy()
 
-    cores = examples.spark.sparkContext.defaultParallelism
-    rows = in_fixed_layout(examples.with_fold(), examples.rows, max(PARTITION_ROWS, examples.rows / cores))
-    return map_batches(rows, to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    return map_batches(examples.for_many_passes(PARTITION_ROWS), to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _draw_landmarks(examples: Examples) -> np.ndarray:

@@ -18,8 +18,8 @@ from shelfcast.sources.scratch import enable_checkpoints
 
 # No process merges more partial results of one key than this.
 MERGE_FAN_IN = 64
-# Up to this many partial results in all are merged without a shuffle.
-MAX_COLLECTED_PARTIALS = 256
+# Partial results of at most this size in all are merged without a shuffle.
+MAX_COLLECTED_BYTES = 32 * 2**20
 CHECKPOINT_EVERY = 10
 
 
@@ -49,14 +49,14 @@ def merge_in_tree(partials: RDD, merge: Callable):
     return partials.treeAggregate(None, merge_present, merge_present, depth)
 
 
-def finish_by_key(partials: RDD, keys: int, merge: Callable, finish: Callable) -> dict:
+def finish_by_key(partials: RDD, keys: int, total_bytes: int, merge: Callable, finish: Callable) -> dict:
     """``finish(key, total)`` for each of the ``keys`` keys of (key, partial result) pairs.
 
-    Every partition may hold every key, so keys are salted with the partition's number, and each
-    stage of merging strips a part of the salt.
+    ``total_bytes`` bounds the size of all partitions' results. Every partition may hold every key,
+    so keys are salted with the partition's number, and each stage of merging strips some salt.
     """
     salts = partitions = partials.getNumPartitions()
-    if partitions <= MERGE_FAN_IN and keys * partitions <= MAX_COLLECTED_PARTIALS:
+    if partitions <= MERGE_FAN_IN and total_bytes <= MAX_COLLECTED_BYTES:
         return {key: finish(key, total) for key, total in partials.reduceByKeyLocally(merge).items()}
 
     def with_less_salt(pair: tuple) -> tuple:

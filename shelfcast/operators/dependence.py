@@ -47,7 +47,9 @@ def row_shares(table: DataFrame, target: str, predictors: Sequence[str], empty_c
     ``empty_cells`` lists every category under every value, so it suits a target with few of them.
     """
     row = ["predictor", "predictor_value"]
-    texts = table.select(target, *(F.col(name).cast("string") for name in predictors))
+    # Adding zero turns -0.0 into 0.0, which would otherwise print as another category.
+    numbers = table.withColumns({name: F.col(name) + 0 for name in data_columns(table, FractionalType)})
+    texts = numbers.select(target, *(F.col(name).cast("string") for name in predictors))
     cells = materialize(_count_cells(texts.unpivot(target, list(predictors), *row), *row, target))
     if empty_cells:
         categories = Lookup.store(cells.select("predictor", target).distinct(), ["predictor"])

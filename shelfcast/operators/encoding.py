@@ -71,7 +71,7 @@ class Dictionary:
     def _store(cls, codes: DataFrame, columns: Sequence[str], folder: str | None) -> "Dictionary":
         folder = folder or scratch_path(codes.sparkSession)
         parts = {column: F.col("column_name") == column for column in columns}
-        stored, sizes = store_measured(codes, parts, f"{folder}/codes")
+        stored, sizes = store_measured(codes, parts, ["value", "code"], f"{folder}/codes")
         write_json(codes.sparkSession, f"{folder}/sizes.json", sizes)
         return cls(stored, sizes)
 

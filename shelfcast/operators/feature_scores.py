@@ -7,19 +7,19 @@ the same size for ten features as for a thousand.
 
 import math
 import sys
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.missing import is_finite_sql
 from shelfcast.functions.sql_text import double_array, double_literal, quoted
-from shelfcast.operators.ranking import values_at_cuts
+from shelfcast.operators.lookups import Lookup
+from shelfcast.operators.ranking import ends_a_bin, values_at_cuts
 from shelfcast.sources.tables import across_cores, small_table
 
-BINS = 16
+BINS = 2**4
 ORIGIN_PEEK_ROWS = 20
 PERFECT_FIT = 1e-12
 MIN_KEPT = 10
@@ -76,19 +76,23 @@ def f_scores(pearson: DataFrame) -> DataFrame:
     return pearson.withColumn("score", score)
 
 
-def _ends_a_bin(before: Column, rows: Column, total: Column) -> Column:
-    """Whether the rows that follow these ones start in a later bin than these do."""
-    return F.call_function("div", BINS * (before + rows), total) > F.call_function("div", BINS * before, total)
+def _bin_edges(cells: DataFrame) -> Lookup:
+    """Per position, the exact largest values of the at most ``BINS`` equal-frequency bins of x and of y."""
+    values = cells.unpivot("position", ["x", "y"], "side", "value")
+    ends = values_at_cuts(values, ["position", "side"], "value", partial(ends_a_bin, BINS))
+    edges = [F.expr(f"sort_array(collect_list(value) FILTER (WHERE side = '{side}')) AS {side}_edges") for side in "xy"]
+    return Lookup.store(ends.groupBy("position").agg(*edges), ["position"])
 
 
-def _bin_edges(cells: DataFrame) -> dict[tuple[int, str], list[float]]:
-    """Per position and side, the exact largest value of each of at most ``BINS`` equal-frequency bins."""
-    values = cells.unpivot("position", ["x", "y"], "side", "value")
-    ends = values_at_cuts(values, ["position", "side"], "value", _ends_a_bin)
-    edges = defaultdict(list)
-    for position, side, value in ends.select("position", "side", "value").collect():
-        edges[position, side].append(value)
-    return edges
+def _with_bins(cells: DataFrame) -> DataFrame:
+    """Add ``x_bin`` and ``y_bin``, the number of edges below each value, by binary search."""
+    binned = _bin_edges(cells).attach(cells).withColumns({"x_bin": F.lit(0), "y_bin": F.lit(0)})
+    step = BINS
+    while step := step // 2:
+        for side in "xy":
+            is_above = f"{side} > get({side}_edges, {side}_bin + {step - 1})"
+            binned = binned.withColumn(f"{side}_bin", F.expr(f"{side}_bin + if({is_above}, {step}, 0)"))
+    return binned
 
 
 def mutual_info_scores(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -97,21 +101,12 @@ def mutual_info_scores(table: DataFrame, features: Sequence[str], target: str) -
     Equal values share a bin, so the score sees non-linear signal and ignores any increasing
     transformation of either side.
     """
-    cells = _cells(table, features, target)
-    edges = _bin_edges(cells)
-    names = {side: [f"{side}_edge_{index}" for index in range(BINS)] for side in "xy"}
-    padded = [
-        (position, *(edge for side in "xy" for edge in (edges[position, side] + [math.inf] * BINS)[:BINS]))
-        for position in range(1, len(features) + 1)
-    ]
-    schema = ", ".join(["position int", *(f"{name} double" for side in "xy" for name in names[side])])
-    bins = [F.expr(" + ".join(f"int({side} > {name})" for name in names[side])).alias(f"{side}_bin") for side in "xy"]
-    binned = cells.join(F.broadcast(small_table(table.sparkSession, padded, schema)), "position")
+    binned = _with_bins(_cells(table, features, target))
 
     def margin(*keys: str) -> Column:
         return F.sum("count").over(Window.partitionBy("position", *keys)).cast("double")
 
-    joint = binned.groupBy("position", *bins).count().repartition("position")
+    joint = binned.groupBy("position", "x_bin", "y_bin").count().repartition("position")
     share = F.col("count") / margin()
     terms = joint.withColumn("term", share * F.ln(F.col("count") * margin() / (margin("x_bin") * margin("y_bin"))))
     score = F.greatest(F.sum("term"), F.lit(0.0))

@@ -1,61 +1,65 @@
-"""What an imputer learned and did.
-
-The reports read the source columns of ``Imputer.fill_with_sources``, so one pass over the
-filled table accounts for every stage.
-"""
+"""What an imputer learned and did, and how well it does."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shelfcast.operators.group_values import LEVEL
-from shelfcast.operators.imputation import MISSING, Imputer, Step, source_column
-from shelfcast.sources.tables import data_columns
+from shelfcast.operators.imputation import GIVEN, Imputer, Step, source_column
+from shelfcast.sources.tables import data_columns, small_table
 
 FIRST_STAGE = 1
 
 
-def _one_row_each(filled: DataFrame, entries: list[dict]) -> DataFrame:
-    """Evaluate all entries, which mix constants with aggregates, in a single pass."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in entry.items())) for entry in entries]
-    return filled.agg(F.array(*structs).alias("entries")).select(F.inline("entries"))
-
-
-def missing_by_stage(imputer: Imputer, filled: DataFrame) -> DataFrame:
-    """The number of gaps in each column at the start, which is stage 1, and after each stage."""
-    stages = {FIRST_STAGE, *(one.step.stage for steps in imputer.columns.values() for one in steps)}
-    sources = set(map(source_column, imputer.columns))
-    entries = []
-    for column in (name for name in data_columns(filled) if name not in sources):
-        never_filled = F.count_if(F.col(column).isNull())
-        for stage in sorted(stages):
-            later = [name for one in imputer.columns.get(column, ()) if one.step.stage > stage for name in one.sizes]
-            missing = F.count_if(F.col(source_column(column)).isin(MISSING, *later)) if later else never_filled
-            entries.append({"stage": stage, "column_name": column, "missing_rows": missing})
-    return _one_row_each(filled, entries)
-
-
-def fill_counts(imputer: Imputer, filled: DataFrame) -> DataFrame:
-    """Per column and level: the groups it knows, the gaps it filled and the gaps left after it."""
-    entries = []
-    for column, steps in imputer.columns.items():
-        source = F.col(source_column(column))
-        sizes = [(name, size) for one in steps for name, size in one.sizes.items()]
-        for index, (name, size) in enumerate(sizes):
-            later = [later_name for later_name, _ in sizes[index + 1 :]]
-            entries.append(
-                {
-                    "target": column,
-                    "level": name,
-                    "map_size": F.lit(size.rows).cast("bigint"),
-                    "filled_rows": F.count_if(source == name),
-                    "remaining_rows": F.count_if(source.isin(MISSING, *later)),
-                }
-            )
-    return _one_row_each(filled, entries)
+@dataclass(frozen=True)
+class FillTally:
+    """The ``gaps`` left in every column, and the rows of each filled column by their source."""
+
+    spark: SparkSession
+    imputer: Imputer
+    gaps: Mapping[str, int]
+    sources: Mapping[str, Counter]
+
+    @classmethod
+    def of(cls, imputer: Imputer, filled: DataFrame) -> "FillTally":
+        """Count the result of ``fill_with_sources`` in one pass, with one group per combination of sources."""
+        names = [source_column(column) for column in imputer.columns]
+        columns = [name for name in data_columns(filled) if name not in names]
+        gaps = [F.count_if(F.isnull(column)).alias(column) for column in columns]
+        groups = filled.groupBy(*names).agg(F.count("*").alias("_rows"), *gaps).collect()
+        sources = {column: Counter() for column in imputer.columns}
+        for group in groups:
+            for column, rows in sources.items():
+                rows[group[source_column(column)]] += group["_rows"]
+        totals = {column: sum(group[column] for group in groups) for column in columns}
+        return cls(filled.sparkSession, imputer, totals, sources)
+
+    def _gaps_after(self, stage: int, column: str) -> int:
+        later = [name for one in self.imputer.columns.get(column, ()) if one.step.stage > stage for name in one.sizes]
+        return self.gaps[column] + sum(self.sources[column][name] for name in later)
+
+    def missing_by_stage(self) -> DataFrame:
+        """The number of gaps in each column at the start, which is stage 1, and after each stage."""
+        stages = sorted({FIRST_STAGE, *(one.step.stage for steps in self.imputer.columns.values() for one in steps)})
+        rows = [(stage, column, self._gaps_after(stage, column)) for column in self.gaps for stage in stages]
+        return small_table(self.spark, rows, "stage int, column_name string, missing_rows bigint")
+
+    def fill_counts(self) -> DataFrame:
+        """Per column and level: the groups it knows, the gaps it filled and the gaps left after it."""
+        rows = []
+        for column, sources in self.sources.items():
+            remaining = sources.total() - sources[GIVEN]
+            for step in self.imputer.columns[column]:
+                for level, size in step.sizes.items():
+                    remaining -= sources[level]
+                    rows.append((column, level, size.rows, sources[level], remaining))
+        schema = "target string, level string, map_size bigint, filled_rows bigint, remaining_rows bigint"
+        return small_table(self.spark, rows, schema)
 
 
 def backtest(table: DataFrame, fills: Mapping[str, Sequence[Step]], is_hidden: Column) -> DataFrame:

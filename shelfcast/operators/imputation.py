@@ -20,7 +20,7 @@ from shelfcast.operators import group_values
 from shelfcast.operators.group_values import LEVEL, VALUE, Level, key_columns
 from shelfcast.operators.lookups import Lookup, Size, store_measured
 from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import ROW_ID, require_columns
 
 GIVEN, MISSING = "given", "missing"
@@ -73,8 +73,13 @@ class LearnedStep:
             for level in self.step.levels
         }
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the step fills without a shuffle."""
+        return all(lookup.is_small for lookup in self.lookups.values())
 
-def _fill(rows: DataFrame, column: str, steps: Sequence[LearnedStep], keys_from: DataFrame | None = None) -> DataFrame:
+
+def _fill(rows: DataFrame, column: str, steps: Sequence[LearnedStep]) -> DataFrame:
     """Fill the column from the steps' lookups and add its source column."""
     joined = rows
     offers: dict[str, Column] = {GIVEN: F.col(column)}
@@ -84,7 +89,7 @@ def _fill(rows: DataFrame, column: str, steps: Sequence[LearnedStep], keys_from:
                 continue
             if lookup.keys:
                 offer = f"_offer_{len(offers)}"
-                joined = lookup.attach(joined, rows if keys_from is None else keys_from).withColumnRenamed(VALUE, offer)
+                joined = lookup.attach(joined, keys_from=rows).withColumnRenamed(VALUE, offer)
                 offers[name] = F.col(offer)
             else:
                 offers[name] = F.lit(lookup.table.first()[VALUE]).cast(lookup.table.schema[VALUE].dataType)
@@ -101,19 +106,25 @@ def _step_path(folder: str, column: str, index: int) -> str:
     return f"{folder}/{column}/step_{index}"
 
 
+def _after_step(rows: DataFrame, column: str, step: LearnedStep) -> DataFrame:
+    """The rows that the next step learns from. Only the gaps go through a shuffle, and only once."""
+    if step.is_small:
+        return _fill(rows, column, [step]).select(*rows.columns)
+    is_gap = F.col(column).isNull()
+    return rows.where(~is_gap).unionByName(materialize(_fill(rows.where(is_gap), column, [step]).select(*rows.columns)))
+
+
 def _learn_column(table: DataFrame, column: str, steps: Sequence[Step], folder: str) -> list[LearnedStep]:
-    """Learn a column's steps in order. Between steps only the gaps go through the joins."""
-    narrow = table.select(ROW_ID, *_step_keys(steps), column)
-    gaps = filled = narrow.where(F.col(column).isNull())
-    rows = known = narrow.where(F.col(column).isNotNull())
+    """Learn a column's steps in order."""
+    rows = table.select(ROW_ID, *_step_keys(steps), column)
     learned: list[LearnedStep] = []
     for index, step in enumerate(steps):
         if learned:
-            filled = _fill(filled, column, learned[-1:], keys_from=gaps).drop(source_column(column))
-            rows = known.unionByName(filled)
+            rows = _after_step(rows, column, learned[-1])
         values = STATISTICS[step.statistic](rows, column, step.levels).sortWithinPartitions(LEVEL)
         levels = {level.name: F.col(LEVEL) == level.name for level in step.levels}
-        learned.append(LearnedStep(step, *store_measured(values, levels, _step_path(folder, column, index))))
+        stored = store_measured(values, levels, [*key_columns(step.levels), VALUE], _step_path(folder, column, index))
+        learned.append(LearnedStep(step, *stored))
     return learned
 
 
@@ -179,15 +190,14 @@ class Imputer:
         for column, steps in self.columns.items():
             keys = _step_keys([one.step for one in steps])
             require_columns(table, [key, column, *keys])
-            if all(lookup.is_small for one in steps for lookup in one.lookups.values()):
+            if all(one.is_small for one in steps):
                 result = _fill(result, column, steps)
                 continue
             source = source_column(column)
             gaps = table.where(F.col(column).isNull()).select(key, *keys, column)
             patch = _fill(gaps, column, steps).select(key, F.col(column).alias("_patch"), source)
-            result = result.join(patch, key, "left").withColumns(
-                {column: F.coalesce(column, "_patch"), source: F.coalesce(source, F.lit(GIVEN))}
-            ).drop("_patch")
+            patched = {column: F.coalesce(column, "_patch"), source: F.coalesce(source, F.lit(GIVEN))}
+            result = result.join(patch, key, "left").withColumns(patched).drop("_patch")
         return result.select(*table.columns, *map(source_column, self.columns))
 
     def fill(self, table: DataFrame, key: str = ROW_ID) -> DataFrame:

@@ -41,10 +41,10 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def store_measured(
-    table: DataFrame, parts: dict[str, Column], path: str | None = None
+    table: DataFrame, parts: dict[str, Column], columns: Sequence[str], path: str | None = None
 ) -> tuple[DataFrame, dict[str, Size]]:
-    """Write a table and, in the same pass, measure the rows that meet each named condition."""
-    row_bytes = _row_bytes(table)
+    """Write a table and, in the same pass, measure these columns of the rows that meet each named condition."""
+    row_bytes = _row_bytes(table.select(*columns))
     metrics = []
     for index, condition in enumerate(parts.values()):
         metrics.append(F.count_if(condition).alias(f"rows_{index}"))
@@ -66,7 +66,7 @@ class Lookup:
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Write the table to scratch space and measure it."""
-        stored, sizes = store_measured(table, {"all": F.lit(True)})
+        stored, sizes = store_measured(table, {"all": F.lit(True)}, table.columns)
         return cls(stored, keys, sizes["all"])
 
     @property

@@ -68,6 +68,11 @@ def split_by_group_size(table: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     return marked.where(F.isnull("_hits")).drop("_hits"), marked.where(F.isnotnull("_hits")).drop("_hits")
 
 
+def ends_a_bin(bins: int, before: Column, rows: Column, total: Column) -> Column:
+    """Whether the rows that follow these ones start in a later one of ``bins`` equal-frequency bins."""
+    return F.call_function("div", bins * (before + rows), total) > F.call_function("div", bins * before, total)
+
+
 def _slice(value: Column) -> Column:
     """Numbers the logarithmic slices in the order of their values; all doubles fill under 300,000."""
     magnitude = F.floor((F.least(F.log2(F.abs(value)), F.lit(DOUBLINGS)) + DOUBLINGS) * SLICES_PER_DOUBLING)

@@ -42,6 +42,10 @@ class CleanedSplit:
         """The cleaned rows, as read back from the CSV files."""
         return read_numeric_csv(self.spark, f"{self.folder}/table")
 
+    def imputer(self) -> Imputer:
+        """The fills that were learned from this split."""
+        return Imputer.load(self.spark, f"{self.folder}/fills")
+
     def dictionary(self) -> Dictionary:
         """The codes that were learned from this split."""
         return Dictionary.load(self.spark, f"{self.folder}/dictionary")
@@ -97,6 +101,10 @@ class _SplitCleaner:
         )
         return {"float_type": float_type, "categories": sorted(categories, key=lambda row: row["column_name"])}
 
+    def _count_fills(self) -> dict:
+        tally = fill_reports.FillTally.of(self.imputer, self.filled)
+        return {"missing_by_stage": _records(tally.missing_by_stage()), "fills": _records(tally.fill_counts())}
+
     def _write_conflicts(self) -> dict:
         conflicts = fill_reports.conflicting_keys(self.imputer)
         if conflicts is not None:
@@ -106,8 +114,7 @@ class _SplitCleaner:
     def write(self, dictionary: Dictionary | None = None) -> CleanedSplit:
         sections = run_jobs(
             self.spark,
-            lambda: {"missing_by_stage": _records(fill_reports.missing_by_stage(self.imputer, self.filled))},
-            lambda: {"fills": _records(fill_reports.fill_counts(self.imputer, self.filled))},
+            self._count_fills,
             lambda: {"mixed_groups": _mixed_groups_left(self.imputer, self.filled)},
             lambda: self._write_table(dictionary),
             self._write_conflicts,

@@ -11,7 +11,7 @@ from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans import retail
 from shelfcast.plans.cleaning import CleanedSplit, cleaned_splits, scan_csv_lines, split_rows, write_cleaned_splits
 from shelfcast.plans.recipe import Recipe
-from shelfcast.plans.training import TrainingRun, train_and_predict
+from shelfcast.plans.training import TrainingRun, score_table, train_and_predict
 from shelfcast.sources.csv_lines import TEST, TRAIN, CsvLayout, read_lines
 from shelfcast.sources.files import exists, read_json, write_json
 from shelfcast.sources.versions import Versions
@@ -60,6 +60,18 @@ def submit_tables(
     return train_and_predict(*tables, location, model, validation_share, originals=raw, **training_options)
 
 
+def score_raw_table(
+    raw: DataFrame, run_location: str, model: str, location: str, recipe: Recipe = retail.RECIPE
+) -> DataFrame:
+    """Predict later raw rows with the train fills, codes and model that ``submit_tables`` saved.
+
+    Nothing is learned from these rows, so a row gets the same prediction in any delivery.
+    """
+    train = cleaned_splits(raw.sparkSession, f"{run_location}/cleaned")[TRAIN]
+    numeric = train.dictionary().encode(recipe.repair(raw, train.imputer()))
+    return score_table(numeric, run_location, model, location, original=raw)
+
+
 def submit_parquet(
     spark: SparkSession,
     train_path: str,

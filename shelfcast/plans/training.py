@@ -123,6 +123,11 @@ def model_versions(spark: SparkSession, location: str, model: str) -> Versions:
     return Versions(spark, f"{location}/{family_named(model).name}")
 
 
+def _with_identifiers_of(original: DataFrame, scored: DataFrame, roles: Roles) -> DataFrame:
+    identifiers = original.select(ROW_ID, *roles.identifiers)
+    return scored.drop(*roles.identifiers).join(identifiers, ROW_ID).select(*scored.columns)
+
+
 def _predict_splits(
     predictor: Predictor, tables: Mapping[str, DataFrame], originals: Mapping[str, DataFrame], folder: str
 ) -> dict:
@@ -132,7 +137,7 @@ def _predict_splits(
     def predict(split: str) -> DataFrame:
         scored = predictor.predict(tables[split], keep=[roles.target] if split == TRAIN else [])
         if split in originals:
-            scored = scored.drop(*roles.identifiers).join(originals[split].select(ROW_ID, *roles.identifiers), ROW_ID)
+            scored = _with_identifiers_of(originals[split], scored, roles)
         stored = materialize(scored, f"{folder}/scored/{split}")
         write_predictions(stored, roles, f"{folder}/{split}_predictions")
         return stored
@@ -199,11 +204,17 @@ def load_predictor(spark: SparkSession, location: str, model: str) -> Predictor:
     return Predictor.load(spark, model_versions(spark, location, model).latest())
 
 
-def score_table(table: DataFrame, model_location: str, model: str, location: str) -> DataFrame:
-    """The scoring job: predict a table from saved files alone, and publish the predictions as CSV."""
+def score_table(
+    table: DataFrame, model_location: str, model: str, location: str, original: DataFrame | None = None
+) -> DataFrame:
+    """The scoring job: predict a table from saved files alone, and publish the predictions as CSV.
+
+    The identifiers of ``original``, if given, are written in place of the coded ones.
+    """
     spark = table.sparkSession
     predictor = load_predictor(spark, model_location, model)
-    scored = materialize(predictor.predict(table))
+    scored = predictor.predict(table)
+    scored = materialize(scored if original is None else _with_identifiers_of(original, scored, predictor.roles))
     with Versions(spark, location).publish() as folder:
         write_predictions(scored, predictor.roles, folder)
     return scored.withColumnRenamed(PREDICTION, predictor.roles.target)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_jobs
 from shelfcast.functions.missing import zero_to_null
 from shelfcast.functions.numbers import parse_hand_keyed
-from shelfcast.operators.fill_reports import backtest, missing_by_stage
+from shelfcast.operators.fill_reports import FillTally, backtest
 from shelfcast.operators.imputation import Imputer, source_column
 from shelfcast.operators.precision import choose_float_type, integers_to_floats
 from shelfcast.operators.profiling import stack_splits
@@ -47,7 +47,7 @@ def _filled_train(spark: SparkSession, data_dir: str) -> tuple[Imputer, DataFram
 
 def null_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each train column at the start and after each of the five fill stages."""
-    return missing_by_stage(*_filled_train(spark, data_dir))
+    return FillTally.of(*_filled_train(spark, data_dir)).missing_by_stage()
 
 
 def fill_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

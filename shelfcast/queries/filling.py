@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import group_values
-from shelfcast.operators.fill_reports import conflicting_keys, fill_counts
+from shelfcast.operators.fill_reports import FillTally, conflicting_keys
 from shelfcast.operators.group_values import LEVEL, SUPPORT, VALUE, by_each
 from shelfcast.operators.imputation import GIVEN, MISSING, Imputer, Step, source_column
 from shelfcast.plans import retail
@@ -68,7 +68,7 @@ def deterministic_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each unanimous map, the gaps it fills and the gaps left after it."""
     table = _marked(spark, data_dir)
     imputer = Imputer.fit(table, UNANIMOUS_FILLS)
-    return fill_counts(imputer, imputer.fill_with_sources(table)).withColumnRenamed("level", "predictor")
+    return FillTally.of(imputer, imputer.fill_with_sources(table)).fill_counts().withColumnRenamed("level", "predictor")
 
 
 def fill_global_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ def _text_and_number(column: str, value: str, prefix: str) -> str:
     return f"{text}::VARCHAR AS {prefix}_text, {number}::DOUBLE AS {prefix}_number"
 
 
+def _as_text(column: str) -> str:
+    return column if column in TEXT_COLUMNS else f"replace(({column} + 0)::VARCHAR, 'inf', 'Infinity')"
+
+
 NULL_COUNTS = union_all(
     f"""SELECT '{split}' AS split_name, '{name}' AS column_name, count(*) - count({name}) AS missing_rows,
         count(*) AS total_rows FROM {marked(table, labelled=split == 'train')}"""
@@ -59,7 +63,7 @@ CROSSTAB_ROW_SHARE = union_all(
 )
 
 WEIGHT_ROW_SHARE = f"WITH {_TRAIN} " + union_all(
-    f"""SELECT '{predictor}' AS predictor, {predictor}::VARCHAR AS predictor_value, item_weight, count(*) AS n,
+    f"""SELECT '{predictor}' AS predictor, {_as_text(predictor)} AS predictor_value, item_weight, count(*) AS n,
             count(*) / sum(count(*)) OVER (PARTITION BY {predictor}) AS share
         FROM train WHERE {predictor} IS NOT NULL AND item_weight IS NOT NULL GROUP BY {predictor}, item_weight"""
     for predictor in PREDICTORS["item_weight"]

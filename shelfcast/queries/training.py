@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.family import Grid
 from shelfcast.operators.profiling import stack_splits
-from shelfcast.plans.submission import submit_parquet
+from shelfcast.plans.submission import score_raw_table, submit_parquet, submit_tables
 from shelfcast.plans.training import Trainer, model_versions, publish_predictor, score_table, train_and_predict
 from shelfcast.sources.scratch import new_output_location
 from shelfcast.sources.tables import read_table
@@ -96,6 +96,14 @@ def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submit_parquet(spark, train, test, new_output_location(spark, "submission")).predictions("test")
 
 
+def score_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw test rows as predicted from the saved train fills, codes and ridge model alone."""
+    train, test = read_table(spark, data_dir, "shelf_train"), read_table(spark, data_dir, "shelf_test")
+    saved = new_output_location(spark, "submission")
+    submit_tables(train, test, saved, "ridge")
+    return score_raw_table(test, saved, "ridge", new_output_location(spark, "raw_scores"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test table as predicted by a separate job that has only the saved ridge model."""
     models = new_output_location(spark, "models")

@@ -63,7 +63,8 @@ def numeric(spark, tiny_dir):
 
 
 def test_profile_reports_files_and_gaps(command, raw, raw_folder, tmp_path):
-    reports = {name: pd.read_parquet(path) for name, path in command("profile", raw_folder, tmp_path)["reports"].items()}
+    paths = command("profile", raw_folder, tmp_path)["reports"]
+    reports = {name: pd.read_parquet(path) for name, path in paths.items()}
     files = reports["files"].set_index("file_name")
     assert files.full_lines["train.csv"] == len(raw["train"]) and not files.accepted["train_nameless.csv"]
     gaps = reports["gaps"].set_index(["split_name", "column_name"]).missing_rows
@@ -98,10 +99,13 @@ def test_clean_then_train_then_score(command, raw, raw_folder, tiny_dir, tmp_pat
     assert len(read_csv_parts(scored["folder"])) == len(pd.read_parquet(other))
 
 
-def test_run_predicts_under_the_original_identifiers(command, raw, raw_folder, tmp_path):
+def test_run_predicts_under_the_original_identifiers(command, raw, raw_folder, tiny_dir, tmp_path):
     finished = command("run", raw_folder, tmp_path, "--model", "linreg", "--validation-share", 0.5)
     predictions = read_csv_parts(f"{finished['folder']}/test_predictions")
     assert sorted(predictions[ITEM].dropna()) == sorted(raw["test"][ITEM].dropna())
+    later = f"{tiny_dir}/shelf_test.parquet"
+    scored = command("score", later, tmp_path / "scores", "--models", tmp_path, "--model", "linreg", "--raw")
+    assert sorted(read_csv_parts(scored["folder"])[ITEM].dropna()) == sorted(predictions[ITEM].dropna())
 
 
 def test_a_bad_command_exits_with_its_reason(spark, tmp_path, capsys):

@@ -9,7 +9,7 @@ from shelfcast.models.examples import Examples
 from shelfcast.models.roles import Roles
 from shelfcast.plans.retail import IDENTIFIERS, OUTLET, SALES
 from shelfcast.queries import features, regression, streams, training
-from shelfcast.queries.cleaning_sql import repaired
+from shelfcast.queries.cleaning_sql import FILL_TEST_FROM_TRAIN, repaired
 from shelfcast.queries.common_sql import coded, marked
 from tests import brute_force
 from tests.brute_force import Sample, rmse
@@ -114,13 +114,20 @@ def test_saved_model_scores(spark, odd_dir, sample, query):
     assert_same_rows(query(spark, odd_dir), predicted_rows(sample, test, *brute_force.ridge(sample.x, sample.y, 1)))
 
 
-def test_raw_tables_to_predictions(spark, odd_dir):
-    both = f"WITH {repaired('train', marked('shelf_train'))}, {repaired('test', marked('shelf_test', labelled=False))}"
+@pytest.mark.parametrize(
+    ("query", "repaired_test"),
+    [
+        pytest.param(training.raw_to_submission, repaired("test", marked("shelf_test", labelled=False)), id="own"),
+        pytest.param(training.score_raw_rows, f"test AS ({FILL_TEST_FROM_TRAIN})", id="saved"),
+    ],
+)
+def test_raw_tables_to_predictions(spark, odd_dir, query, repaired_test):
+    both = f"WITH {repaired('train', marked('shelf_train'))}, {repaired_test}"
     statements = [f"{both} FROM {coded(split, 'train')} ORDER BY row_id" for split in ("train", "test")]
     train, test = (run_sql(statement, odd_dir).to_pandas() for statement in statements)
     sample, raw = Sample.of(train), run_sql("FROM shelf_test ORDER BY row_id", odd_dir).to_pandas()
     expected = predicted_rows(sample, test, *tuned(sample, "ridge"), raw)
-    assert_same_rows(training.raw_to_submission(spark, odd_dir), expected, 1e-8)
+    assert_same_rows(query(spark, odd_dir), expected, 1e-8)
 
 
 def test_streamed_ridge_equals_batch_ridge(spark, odd_dir, sample):

@@ -41,7 +41,8 @@ def test_two_by_two_tables_are_corrected_and_flat_ones_are_independent(spark):
     rows = [(name, str(a), float(b)) for name, a, b, n in cells for _ in range(n)]
     rows += [("plain", None, 1.0), ("plain", "0", None), (None, "0", 1.0)]
     frame = pd.DataFrame(rows, columns=["kind", "a", "b"])
-    table = small_table(spark, [(i, *row) for i, row in enumerate(rows)], "row_id long, kind string, a string, b double")
+    numbered = [(index, *row) for index, row in enumerate(rows)]
+    table = small_table(spark, numbered, "row_id long, kind string, a string, b double")
     expected = [(name, *dense_test(group, "a", "b")) for name, group in frame.groupby("kind")]
     assert_same_rows(dependence.chi_square_within(table, "kind", "a", "b"), expected)
 

@@ -85,7 +85,7 @@ def test_holdouts_and_folds_are_exact_at_any_size(spark, count):
 def test_partial_results_merge_in_stages(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     partials = spark.sparkContext.parallelize([(value % 3, value) for value in range(30)], 7)
-    totals = blocks.finish_by_key(partials, 3, operator.add, lambda key, total: total - key)
+    totals = blocks.finish_by_key(partials, 3, 1000, operator.add, lambda key, total: total - key)
     assert totals == {key: sum(range(key, 30, 3)) - key for key in range(3)}
 
 
@@ -115,6 +115,10 @@ def test_rows_stay_in_the_jvm_and_spread_over_tasks(spark, tiny_dir, capsys, que
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_the_sample_of_mixed_groups_is_cut_before_the_shuffle(spark, tiny_dir, capsys):
+    assert "row_number(), 10, Partial" in plan_of(profiling.mixed_group_report(spark, tiny_dir), capsys)
+
+
 def test_scans_read_only_the_columns_in_use(spark, tiny_dir, capsys):
     plan = plan_of(filling.key_lookup(spark, tiny_dir), capsys)
     assert "ReadSchema: struct<row_id:bigint,item_identifier:string,item_weight:double>" in plan

@@ -1,5 +1,7 @@
 """The primal support vector fits against the exact dual solution."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,6 +56,20 @@ def test_search_scores_equal_separate_exact_fits(spark, tiny_dir):
         assert row.mean_rmse == pytest.approx(np.mean(errors), rel=0.01)
 
 
+def test_whole_job_predicts_like_the_exact_solution_of_its_best_candidate(spark, tiny_dir):
+    sample, everything = read_sample(tiny_dir), slice(None)
+    folds, grid = sample.folds(10, sample.holdout()[1]), training.SHORT_GRIDS["svr"]
+
+    def mean_rmse(settings):
+        return np.mean([rmse(exact_predictions(sample, fit, held, *settings) - sample.y[held]) for fit, held in folds])
+
+    best = min(itertools.product(grid["kernel"], grid["c"]), key=mean_rmse)
+    result = training.train_predict_svr(spark, tiny_dir).toPandas().set_index(["split_name", "row_id"])
+    predicted = result.item_outlet_sales["train"][sample.frame.row_id]
+    assert np.corrcoef(predicted, exact_predictions(sample, everything, everything, *best))[0, 1] > 0.999
+    assert np.abs(predicted - sample.y).mean() < np.abs(np.median(sample.y) - sample.y).mean()
+
+
 @pytest.mark.parametrize("slope", [0.0, 3.0])
 def test_outliers_do_not_move_an_exact_line(spark, slope):
     rows = [(i, float(i), slope * i + 5 + (1e6 if i % 20 == 3 else 0)) for i in range(200)]

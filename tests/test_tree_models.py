@@ -10,7 +10,7 @@ from shelfcast.models.catalog import FAMILIES
 from shelfcast.models.examples import Examples
 from shelfcast.models.mllib_trees import MllibTrees
 from shelfcast.models.roles import Roles
-from shelfcast.queries import features, regression
+from shelfcast.queries import features, regression, training
 from tests import brute_force
 from tests.brute_force import Sample, rmse
 
@@ -49,19 +49,40 @@ def test_forest_predicts_like_a_plain_one(spark, sample_dir, sample, plain_error
     assert set(result.row_id) == set(sample.frame.row_id[held]) and len(result) == len(held)
     assert rmse(result.prediction - result.item_outlet_sales) == pytest.approx(rmse(plain_errors["rf"]), rel=0.04)
     assert result.prediction.between(sample.y[fit].min(), sample.y[fit].max()).all()
-    assert result.equals(regression.random_forest(spark, sample_dir).toPandas().sort_values("row_id", ignore_index=True))
+    rerun = regression.random_forest(spark, sample_dir).toPandas()
+    assert result.equals(rerun.sort_values("row_id", ignore_index=True))
+
+
+def test_boosting_predicts_like_plain_boosting(spark, sample_dir, sample, plain_errors):
+    result = regression.gradient_boosting(spark, sample_dir).toPandas()
+    assert sorted(result.row_id) == sorted(sample.frame.row_id[sample.holdout()[1]])
+    assert rmse(result.prediction - result.item_outlet_sales) == pytest.approx(rmse(plain_errors["hgb"]), rel=0.04)
 
 
 def test_families_rank_like_plain_ones(spark, sample_dir, sample, plain_errors):
     result = {row.family: row for row in regression.compare_model_families(spark, sample_dir).collect()}
     for name, errors in plain_errors.items():
         tolerance = 0.08 if name in ("rf", "hgb") else 1e-8
-        assert (result[name].rmse, result[name].mae) == pytest.approx((rmse(errors), np.abs(errors).mean()), rel=tolerance)
+        expected = rmse(errors), np.abs(errors).mean()
+        assert (result[name].rmse, result[name].mae) == pytest.approx(expected, rel=tolerance)
         assert (result[name].fit_rows, result[name].validation_rows) == tuple(map(len, sample.holdout()))
     assert [row["rank"] for row in sorted(result.values(), key=lambda row: row.rmse)] == [1, 2, 3, 4, 5, 6]
     assert max(result["rf"].rmse, result["hgb"].rmse) < result["linreg"].rmse
 
 
+@pytest.mark.parametrize("query", [training.train_predict_forest, training.train_predict_boosting])
+def test_whole_job_beats_least_squares_and_agrees_with_plain_trees(spark, tiny_dir, query):
+    sample = Sample.of(pd.read_parquet(f"{tiny_dir}/model_train.parquet"))
+    test = pd.read_parquet(f"{tiny_dir}/model_test.parquet")
+    predicted = query(spark, tiny_dir).toPandas().set_index(["split_name", "row_id"]).item_outlet_sales
+    weights, intercept = brute_force.ridge(sample.x, sample.y)
+    assert rmse(predicted["train"][sample.frame.row_id] - sample.y) < rmse(sample.x @ weights + intercept - sample.y)
+    complete = test[np.isfinite(test).all(axis=1)]
+    assert len(predicted["test"]) == len(test) and set(predicted["test"].dropna().index) == set(complete.row_id)
+    plain = brute_force.forest(sample.x, sample.y, sample.scaled(complete), trees=50, depth=10, min_leaf=4, tries=5)[0]
+    assert np.corrcoef(predicted["test"][complete.row_id], plain)[0, 1] > 0.9
+
+
 def test_importances_match_a_plain_forest(spark, sample_dir, sample):
     result = features.forest_importance(spark, sample_dir).orderBy("position").toPandas()
     expected = brute_force.forest(sample.x, sample.y, sample.x[:1], trees=60, depth=30, min_leaf=2, tries=3)[1]
@@ -122,7 +143,10 @@ def test_large_shallow_forests_go_to_mllib(spark, monkeypatch, tmp_path):
 @pytest.mark.parametrize(
     ("name", "grid"),
     [
-        ("rf", {"n_estimators": [15, 30], "max_depth": [2, None], "min_samples_leaf": [1, 30], "max_features": ["all"]}),
+        (
+            "rf",
+            {"n_estimators": [15, 30], "max_depth": [2, None], "min_samples_leaf": [1, 30], "max_features": ["all"]},
+        ),
         ("hgb", {"max_iter": [2, 12], "max_leaf_nodes": [4], "learning_rate": [0.3]}),
     ],
 )
