@@ -32,6 +32,7 @@ from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import ROW_ID
 
+MIN_BINS, MAX_BINS = 32, 255
 # One row in ten is set aside to tell when more trees stop helping, if that leaves enough of them.
 MONITORED_ONE_IN = 10
 MIN_ROWS_TO_STOP_EARLY = 100
@@ -131,12 +132,17 @@ class _Fit:
         return BoostedTrees(self.problem.baseline, nodes)
 
 
-def _bin_edges(examples: Examples) -> list[np.ndarray]:
+def _bin_count(rows: int, fits: int) -> int:
+    """The histograms of a wide search would dwarf a small table, so there the bins follow the square-root rule."""
+    return MAX_BINS if fits <= FITS_PER_TASK else min(max(math.isqrt(rows), MIN_BINS), MAX_BINS)
+
+
+def _bin_edges(examples: Examples, fits: int = 1) -> list[np.ndarray]:
     """Per feature, the upper edges of its bins, at exact quantiles of all rows.
 
     No value weighs more than one bin, which leaves bins for the rare values between frequent ones.
     """
-    bins = examples.bins
+    bins = _bin_count(examples.rows, fits)
     counts = examples.table.select(F.posexplode(FEATURES).alias("feature", "x")).groupBy("feature", "x").count()
     weight = F.least("count", F.lit(math.ceil(examples.rows / bins)))
     ranked = running_totals(counts, ["feature"], ["x"], weight)
@@ -260,7 +266,8 @@ class GradientBoosting(Family):
             for shape in dict.fromkeys(shapes)
             for fold in range(folds.count)
         }
-        fits = dict(zip(problems, _boost(folds.examples, list(problems.values()), _bin_edges(folds.examples))))
+        edges = _bin_edges(folds.examples, len(problems))
+        fits = dict(zip(problems, _boost(folds.examples, list(problems.values()), edges)))
         return np.array(
             [
                 [fits[shape, fold].held_out_errors[: length + 1][-1] for fold in range(folds.count)]

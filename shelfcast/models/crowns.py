@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.examples import Examples
-from shelfcast.models.mllib_trees import MAX_DEPTH, VECTOR, with_vector
+from shelfcast.models.mllib_trees import MAX_BINS, MAX_DEPTH, VECTOR, with_vector
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import small_table
@@ -58,9 +58,12 @@ class Crowns:
     regions: Sequence[Region]
 
     @classmethod
-    def grow(cls, examples: Examples, count: int, tries: int, min_leaf: int, max_depth: int | None) -> "Crowns":
-        """Grow crowns whose regions hold from a quarter to about half of a task's rows, or of a small table's."""
-        region_rows = max(min(examples.rows, TASK_ROWS) // 4, math.ceil(examples.rows / MAX_REGIONS), min_leaf)
+    def grow(
+        cls, examples: Examples, count: int, tries: int, min_leaf: int, max_depth: int | None, parts: int
+    ) -> "Crowns":
+        """Grow crowns whose regions hold at least a quarter of a task's rows, or one of a small table's ``parts``."""
+        small = min(examples.rows // parts, TASK_ROWS // 4)
+        region_rows = max(small, math.ceil(examples.rows / MAX_REGIONS), min_leaf)
         model = RandomForestRegressor(
             featuresCol=VECTOR,
             predictionCol="",
@@ -69,7 +72,7 @@ class Crowns:
             maxDepth=MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH),
             minInstancesPerNode=region_rows,
             featureSubsetStrategy=str(tries),
-            maxBins=examples.bins,
+            maxBins=MAX_BINS,
             seed=SEED,
         ).fit(with_vector(examples.table))
         crowns = cls(model, _leaves(model))

@@ -24,9 +24,6 @@ NO_FOLD = -1
 # Models that expand a row into many values work on this many rows at a time.
 BLOCK_ROWS = 1024
 
-# A feature has as many bins as the square root of the rows, within these limits.
-MIN_BINS, MAX_BINS = 32, 255
-
 # A fixed layout has small partitions until there are this many, and then large ones.
 MANY_PARTITIONS = 256
 LARGE_PARTITION_ROWS = 1_000_000
@@ -96,11 +93,6 @@ class Examples:
         """The number of features."""
         return len(self.scaler.features)
 
-    @property
-    def bins(self) -> int:
-        """How many bins a tree should cut each feature into."""
-        return min(max(math.isqrt(self.rows), MIN_BINS), MAX_BINS)
-
     @cached_property
     def moments(self) -> Moments:
         """The moments of the features and, last, the label."""

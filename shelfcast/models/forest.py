@@ -27,7 +27,7 @@ from shelfcast.models import subtrees
 from shelfcast.models.crowns import PIECE, Crowns
 from shelfcast.models.examples import FEATURES, FOLD, LABEL, PREDICTION, Examples, Folds, pinned
 from shelfcast.models.family import Family, Model, Params
-from shelfcast.models.mllib_trees import PARTITION_ROWS, VECTOR, MllibTrees, with_vector
+from shelfcast.models.mllib_trees import MAX_BINS, PARTITION_ROWS, VECTOR, MllibTrees, with_vector
 from shelfcast.operators.blocks import as_matrix
 from shelfcast.operators.lookups import Lookup
 from shelfcast.operators.splitting import SEED
@@ -36,6 +36,9 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import ROW_ID
 
 TREES_PER_CROWN = 10
+# A crown cuts off no less than one in this many rows of a small table. Importances are decided in
+# the top splits, so for them the crown must be free to make lopsided ones.
+CROWN_PARTS, IMPORTANCE_CROWN_PARTS = 4, 32
 # Subtrees are stored in chunks of this many bytes, so that no row of their table is large.
 CHUNK_BYTES = 32 * 1024
 SUBTREES_SCHEMA = "crown int, region int, shard int, chunk int, nodes binary"
@@ -49,6 +52,8 @@ class _Settings(NamedTuple):
     max_depth: int | None
     min_leaf: int
     tries: int
+    per_crown: int = TREES_PER_CROWN
+    parts: int = CROWN_PARTS
 
     @classmethod
     def of(cls, params: Params, width: int) -> "_Settings":
@@ -58,14 +63,17 @@ class _Settings(NamedTuple):
 
     @property
     def crowns(self) -> int:
-        return math.ceil(self.trees / TREES_PER_CROWN)
+        return math.ceil(self.trees / self.per_crown)
 
     def trees_under(self, crown: int) -> int:
-        return min(max(self.trees - crown * TREES_PER_CROWN, 0), TREES_PER_CROWN)
+        return min(max(self.trees - crown * self.per_crown, 0), self.per_crown)
 
     def depth_under(self, depth: int) -> int | None:
         return None if self.max_depth is None else self.max_depth - depth
 
+    def grow_crowns(self, examples: Examples) -> Crowns:
+        return Crowns.grow(examples, self.crowns, self.tries, self.min_leaf, self.max_depth, self.parts)
+
     def suits_mllib(self, rows: int) -> bool:
         bounded = self.max_depth is not None and self.trees * 2 ** (self.max_depth + 1) <= MLLIB_MAX_NODES
         return bounded and rows >= MLLIB_MIN_ROWS
@@ -94,7 +102,7 @@ def _by_piece(routed: DataFrame, rows: int, *keys: str) -> GroupedData:
 
 
 def _pieces(examples: Examples, settings: _Settings) -> tuple[Crowns, GroupedData]:
-    crowns = Crowns.grow(examples, settings.crowns, settings.tries, settings.min_leaf, settings.max_depth)
+    crowns = settings.grow_crowns(examples)
     routed = crowns.route(examples.table.select(ROW_ID, FEATURES, LABEL), shard_by=ROW_ID)
     return crowns, _by_piece(routed, examples.rows * settings.crowns)
 
@@ -156,7 +164,7 @@ def _fit_shallow(examples: Examples, settings: _Settings) -> MllibTrees:
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
         featureSubsetStrategy=str(settings.tries),
-        maxBins=examples.bins,
+        maxBins=MAX_BINS,
         seed=SEED,
     )
     return MllibTrees(forest.fit(with_vector(examples.table)))
@@ -178,11 +186,11 @@ def _deep_fold_errors(folds: Folds, candidates: Sequence[_Settings]) -> np.ndarr
     depths = [one.max_depth for one in candidates if one.max_depth is not None]
     deepest = max(depths) if len(depths) == len(candidates) else None
     largest = max(candidates, key=lambda one: one.trees)._replace(max_depth=deepest)
+    strictest = largest._replace(min_leaf=max(one.min_leaf for one in candidates), max_depth=min(depths, default=None))
     names = [f"candidate_{index}" for index in range(len(candidates))]
 
     def route(fold: int) -> DataFrame:
-        min_leaf = max(one.min_leaf for one in candidates)
-        crowns = Crowns.grow(folds.without(fold), largest.crowns, largest.tries, min_leaf, min(depths, default=None))
+        crowns = strictest.grow_crowns(folds.without(fold))
         return crowns.route(folds.examples.table, shard_by=ROW_ID).withColumn("held_fold", F.lit(fold))
 
     def predict_held_out(rows: pa.Table) -> pa.Table:
@@ -246,17 +254,21 @@ class RandomForest(Family):
             errors.update(zip(group, group_errors))
         return np.array([errors[settings] for settings in listed])
 
-    def importances(self, examples: Examples, params: Params | None = None) -> np.ndarray:
+    def importances(
+        self, examples: Examples, params: Params | None = None, trees_per_crown: int = TREES_PER_CROWN
+    ) -> np.ndarray:
         """Each feature's share of a tree's squared-error reduction, averaged over the trees.
 
         Only the gains leave the tasks; the subtrees are not kept. All are 0 if no tree splits.
+        Fewer ``trees_per_crown`` give steadier shares for a larger shuffle.
         """
         if not examples.rows:
             return np.zeros(examples.width)
         settings = _Settings.of(self.settings(params), examples.width)
+        settings = settings._replace(per_crown=trees_per_crown, parts=IMPORTANCE_CROWN_PARTS)
 
         def measure(key: tuple, rows: pa.Table) -> pa.Table:
-            gains, first_tree = _grow_piece(rows, settings)[1], key[0].as_py() * TREES_PER_CROWN
+            gains, first_tree = _grow_piece(rows, settings)[1], key[0].as_py() * trees_per_crown
             tree, feature = np.nonzero(gains)
             return pa.table({"tree": first_tree + tree, "feature": feature, "gain": gains[tree, feature]})
 

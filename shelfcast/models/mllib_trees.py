@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.examples import FEATURES, PREDICTION
 
 VECTOR = "_vector"
+# Thresholds are chosen among this many quantiles of each feature.
+MAX_BINS = 255
 MAX_DEPTH = 30
 PARTITION_ROWS = 20_000
 

@@ -11,7 +11,7 @@ import numpy as np
 
 HISTORY = 10
 MAX_EVALUATIONS = 200
-# The search ends when the next step promises less than this share of the objective.
+# The search ends when the next step promises less than this share of the objective's scale.
 TOLERANCE = 1e-5
 SUFFICIENT_DECREASE = 1e-4
 
@@ -34,14 +34,14 @@ def _direction(gradient: np.ndarray, history: deque, inverse_curvature: np.ndarr
 def minimize(evaluate: Callable[..., Generator], point: np.ndarray, inverse_curvature: np.ndarray) -> Generator:
     """Descend a convex objective from ``point``; returns the last point and its evaluation.
 
-    ``evaluate`` is a generator too, which returns an object with ``value`` and ``gradient``.
+    ``evaluate`` is a generator too, which returns an object with ``value``, ``gradient`` and ``scale``.
     """
     history = deque(maxlen=HISTORY)
     here = yield from evaluate(point)
     direction, length = _direction(here.gradient, history, inverse_curvature), 1.0
     for _ in range(MAX_EVALUATIONS):
         slope = here.gradient @ direction
-        if -slope <= TOLERANCE * here.value:
+        if -slope <= TOLERANCE * here.scale:
             break
         there = yield from evaluate(point + length * direction)
         if there.value > here.value + SUFFICIENT_DECREASE * length * slope:

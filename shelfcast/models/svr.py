@@ -93,7 +93,8 @@ class _Problem(NamedTuple):
 class _Evaluation(NamedTuple):
     value: float
     gradient: np.ndarray
-    loss: float
+    scale: float
+    capped_loss: float
     held_out_error: float
 
 
@@ -126,29 +127,30 @@ class _Basis:
 
 
 def _search(basis: _Basis, problem: _Problem) -> Generator:
-    """Yields (point, smoothing width) and is sent (loss, its gradient, held-out error).
+    """Yields (point, smoothing width) and is sent (gradient, loss, capped loss, held-out error).
 
-    If the errors turn out far smaller than assumed, the search goes on with sharper corners.
+    If most errors turn out far smaller than assumed, the search goes on with sharper corners. That,
+    and when to stop, is decided on errors capped at the assumed size, so that outliers have no say.
     """
     penalised = np.append(np.ones(len(basis.spreads) - 1), 0.0)
     point, typical_error = (1 - penalised) * basis.label_mean, basis.label_spread
 
     def evaluate(at: np.ndarray) -> Generator:
-        loss, slope, held_out_error = yield at, SMOOTHING * typical_error
-        value = penalised @ np.square(at) / 2 + problem.c * loss
-        return _Evaluation(value, penalised * at + problem.c * slope, loss, held_out_error)
+        slope, loss, capped, held_out_error = yield at, SMOOTHING * typical_error
+        penalty, gradient = penalised @ np.square(at) / 2, penalised * at + problem.c * slope
+        return _Evaluation(penalty + problem.c * loss, gradient, penalty + problem.c * capped, capped, held_out_error)
 
     for _ in range(MAX_REFINEMENTS):
         curvature = penalised + problem.c * basis.spreads / typical_error
         point, reached = yield from minimize(evaluate, point, 1 / curvature)
-        if reached.loss / basis.rows > typical_error / 8:
+        if reached.capped_loss / basis.rows > typical_error / 8:
             break
-        typical_error = max(reached.loss / basis.rows, typical_error / 64)
+        typical_error = max(reached.capped_loss / basis.rows, typical_error / 64)
     return point, reached.held_out_error
 
 
 def _block_sums(block: tuple, request: tuple) -> np.ndarray:
-    """One column per model: the gradient of its weights, then of its intercept, its loss, its held-out error."""
+    """One column per model: the gradient of its weights and intercept, its loss, capped loss and held-out error."""
     features, labels, folds = block
     kernel, gamma, landmarks, weights, intercepts, epsilons, widths, held_folds = request
     values = kernel_values(kernel, gamma, features, landmarks)
@@ -158,7 +160,8 @@ def _block_sums(block: tuple, request: tuple) -> np.ndarray:
     steepness = np.minimum(excess / widths, 1)
     slopes = np.copysign(steepness, errors)
     losses = steepness * (excess - steepness * widths / 2)
-    return np.vstack([values.T @ slopes, slopes.sum(axis=0), losses.sum(axis=0), np.square(errors * held).sum(axis=0)])
+    per_row = slopes, losses, np.minimum(losses, widths / SMOOTHING), np.square(errors * held)
+    return np.vstack([values.T @ slopes, *(terms.sum(axis=0) for terms in per_row)])
 
 
 def _evaluate_all(blocks: RDD, bases: dict, asked: dict) -> dict:
@@ -177,9 +180,9 @@ def _evaluate_all(blocks: RDD, bases: dict, asked: dict) -> dict:
     )
     answers = {}
     for (key, problems), sums in zip(groups.items(), totals):
-        basis, (pulls, losses, held_out_errors) = bases[key], sums[-3:]
-        slopes = np.vstack([basis.to_weights.T @ (sums[:-3] - np.outer(basis.centre, pulls)), pulls])
-        answers.update(zip(problems, zip(losses, slopes.T, held_out_errors)))
+        basis, (pulls, *measures) = bases[key], sums[-4:]
+        slopes = np.vstack([basis.to_weights.T @ (sums[:-4] - np.outer(basis.centre, pulls)), pulls])
+        answers.update(zip(problems, zip(slopes.T, *measures)))
     return answers
 
 

@@ -19,7 +19,7 @@ from shelfcast.sources.scratch import enable_checkpoints
 # No process merges more partial results of one key than this.
 MERGE_FAN_IN = 64
 # Partial results of at most this size in all are merged without a shuffle.
-MAX_COLLECTED_BYTES = 32 * 2**20
+MAX_COLLECTED_BYTES = 64 * 2**20
 CHECKPOINT_EVERY = 10
 
 

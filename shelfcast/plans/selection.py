@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_jobs
 from shelfcast.models.examples import Examples
-from shelfcast.models.forest import RandomForest
+from shelfcast.models.forest import TREES_PER_CROWN, RandomForest
 from shelfcast.models.roles import Roles
 from shelfcast.operators.feature_scores import (
     f_scores,
@@ -29,9 +29,12 @@ def _computed(scores: DataFrame) -> DataFrame:
     return scores.sparkSession.createDataFrame(scores.toArrow(), scores.schema)
 
 
-def forest_scores(table: DataFrame, roles: Roles, max_depth: int | None = None) -> DataFrame:
+def forest_scores(
+    table: DataFrame, roles: Roles, max_depth: int | None = None, trees_per_crown: int = TREES_PER_CROWN
+) -> DataFrame:
     """Each feature's importance in a forest of the usable rows, as its ``score``."""
-    importances = RandomForest().importances(Examples.prepare(table, roles), {**PROBE_FOREST, "max_depth": max_depth})
+    params = {**PROBE_FOREST, "max_depth": max_depth}
+    importances = RandomForest().importances(Examples.prepare(table, roles), params, trees_per_crown)
     rows = [(name, index + 1, score) for index, (name, score) in enumerate(zip(roles.features, importances.tolist()))]
     return small_table(table.sparkSession, rows, "feature string, position int, score double")
 

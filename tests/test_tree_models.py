@@ -83,6 +83,23 @@ def test_whole_job_beats_least_squares_and_agrees_with_plain_trees(spark, tiny_d
     assert np.corrcoef(predicted["test"][complete.row_id], plain)[0, 1] > 0.9
 
 
+@pytest.mark.parametrize(
+    ("name", "query", "count", "plain"),
+    [
+        ("rf", training.grid_search_forest, 144, lambda *rows: brute_force.forest(*rows, 40, 10, 4, 5)[0]),
+        ("hgb", training.grid_search_boosting, 243, lambda *rows: brute_force.boosted(*rows, 40, 8, 0.1)),
+    ],
+)
+def test_full_search_scores_every_candidate(spark, tiny_dir, name, query, count, plain):
+    rows, defaults = query(spark, tiny_dir).collect(), tuple(FAMILIES[name].defaults.values())
+    scores = {row[: len(defaults)]: row.mean_rmse for row in rows}
+    assert len(scores) == count and [row.mean_rmse for row in rows if row.is_best] == [min(scores.values())]
+    sample = Sample.of(pd.read_parquet(f"{tiny_dir}/model_train.parquet"))
+    x, y = sample.x, sample.y
+    errors = [rmse(plain(x[fit], y[fit], x[held]) - y[held]) for fit, held in sample.folds(10, sample.holdout()[1])]
+    assert scores[defaults] == pytest.approx(np.mean(errors), rel=0.1)
+
+
 def test_importances_match_a_plain_forest(spark, sample_dir, sample):
     result = features.forest_importance(spark, sample_dir).orderBy("position").toPandas()
     expected = brute_force.forest(sample.x, sample.y, sample.x[:1], trees=60, depth=30, min_leaf=2, tries=3)[1]
