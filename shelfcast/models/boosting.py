@@ -38,6 +38,9 @@ MONITORED_ONE_IN = 10
 MIN_ROWS_TO_STOP_EARLY = 100
 # Boosting stops when this many trees cut that error by less than this share, per tree and unit of learning rate.
 PATIENCE, MIN_RELATIVE_GAIN = 10, 0.005
+# A few monitored rows can stall by chance, so a fit goes on until its learning rates add up to this.
+# Only then has it taken in nine tenths of even the plainest effect.
+MIN_TOTAL_RATE = 2.5
 # At most this many trees grow at once, and their learning rates add up to little more than one.
 MAX_GROWING = 12
 # A search scores a penalty as 0 if it moves no leaf by a thousandth of its value.
@@ -105,9 +108,10 @@ class _Fit:
 
     @property
     def has_stalled(self) -> bool:
-        if not self.stops_early or self.scored < PATIENCE:
+        rate = self.problem.shape.learning_rate
+        if not self.stops_early or self.scored < max(PATIENCE, MIN_TOTAL_RATE / rate):
             return False
-        wanted = 1 - MIN_RELATIVE_GAIN * PATIENCE * self.problem.shape.learning_rate
+        wanted = 1 - MIN_RELATIVE_GAIN * PATIENCE * rate
         return min(self.monitored_errors[-PATIENCE:]) >= wanted * min(self.monitored_errors[:-PATIENCE])
 
     @property
