@@ -1,8 +1,9 @@
 """A generative model of noisy voters, which turns their votes into the probability of a hidden label.
 
 Given the label, a voter depends on at most one other voter, so voters that echo each other are not
-counted twice. The dependencies are the Chow-Liu forest of conditional mutual information. Everything is
-fitted by expectation-maximisation on the counts of distinct ballots; known labels, if any, anchor it.
+counted twice. The dependencies are the Chow-Liu forest of conditional mutual information, admitted one at
+a time so that they explain only what the label cannot. Everything is fitted by expectation-maximisation
+on the counts of distinct ballots; known labels, if any, anchor it.
 """
 
 from dataclasses import dataclass
@@ -13,8 +14,8 @@ from shelfcast.llm.learning import sigmoid
 
 MAX_ROUNDS = 200
 TOLERANCE = 1e-6
-# Before any evidence, a voter is taken to be right this often.
-PRIOR_ACCURACY = 0.8
+# Before any evidence, a voter is taken to be right this often, and label 1 to have this share.
+PRIOR_ACCURACY, PRIOR_SHARE = 0.8, 0.01
 NO_PARENT = -1
 
 
@@ -48,20 +49,24 @@ class LabelModel:
         """
         votes = _votes(ballots, len(says_one))
         belief = np.where(votes @ np.where(says_one, 1, -1) > 0, PRIOR_ACCURACY, 0.0)
-        for _ in range(MAX_ROUNDS):
-            held = np.where(np.isnan(labels), belief, labels)
-            model = cls._estimate(votes, counts * np.stack([1 - held, held]), says_one)
-            belief, before = model.posterior(ballots), belief
-            if np.abs(belief - before).max(initial=0) < TOLERANCE:
+        for dependencies in range(len(says_one)):
+            for _ in range(MAX_ROUNDS):
+                held = np.where(np.isnan(labels), belief, labels)
+                weights = counts * np.stack([1 - held, held])
+                model = cls._estimate(votes, weights, says_one, dependencies)
+                belief, before = model.posterior(ballots), belief
+                if np.abs(belief - before).max(initial=0) < TOLERANCE:
+                    break
+            if np.array_equal(cls._estimate(votes, weights, says_one, dependencies + 1).parents, model.parents):
                 break
         return model
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, says_one: np.ndarray) -> "LabelModel":
-        """The best model if ``weights[label, ballot]`` texts had each label and ballot."""
+    def _estimate(cls, votes: np.ndarray, weights: np.ndarray, says_one: np.ndarray, dependencies: int) -> "LabelModel":
+        """The best model with at most so many ``dependencies``, if ``weights[label, ballot]`` counts the texts."""
         texts, cast = weights.sum(axis=1), weights @ votes
         together = np.stack([(votes.T * weight) @ votes for weight in weights])
-        parents = _chow_liu_forest(_information(texts, cast, together), np.log(texts.sum() + 2))
+        parents = _chow_liu_forest(_information(texts, cast, together), np.log(texts.sum() + 2), dependencies)
 
         # Each voter that ever votes gets one more vote, split by the prior accuracy.
         agrees = np.stack([~says_one, says_one])
@@ -74,7 +79,7 @@ class LabelModel:
         covariance = (together - expected).sum(axis=0)
         spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
         accuracies = (smoothed * agrees).sum(axis=0) / smoothed.sum(axis=0)
-        prior = (texts[1] + 0.5) / (texts.sum() + 1)
+        prior = (texts[1] + PRIOR_SHARE) / (texts.sum() + 1)
         return cls(prior, parents, rates, accuracies, covariance / np.outer(spread, spread))
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
@@ -100,13 +105,13 @@ def _information(texts: np.ndarray, cast: np.ndarray, together: np.ndarray) -> n
     return (joint - entropy_term(first, total - first, second, total - second)).sum(axis=0)
 
 
-def _chow_liu_forest(gains: np.ndarray, cost: float) -> np.ndarray:
-    """Each voter's parent in the maximum spanning tree, without the edges that gain less than they ``cost``."""
-    parents, placed = np.full(len(gains), NO_PARENT), np.arange(len(gains)) == 0
+def _chow_liu_forest(gains: np.ndarray, cost: float, edges: int) -> np.ndarray:
+    """Each voter's parent by the best ``edges`` of the maximum spanning tree that gain more than they ``cost``."""
+    voters = np.arange(len(gains))
+    parents, placed = np.full(len(gains), NO_PARENT), voters == 0
     while not placed.all():
         open_gains = np.where(placed[:, None] & ~placed, gains, -np.inf)
         parent, child = np.unravel_index(open_gains.argmax(), gains.shape)
-        placed[child] = True
-        if gains[parent, child] > cost:
-            parents[child] = parent
-    return parents
+        parents[child], placed[child] = parent, True
+    gained = np.where(parents == NO_PARENT, 0, gains[parents, voters])
+    return np.where((gained > cost) & np.isin(voters, np.argsort(-gained)[:edges]), parents, NO_PARENT)

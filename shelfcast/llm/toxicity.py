@@ -30,6 +30,7 @@ MAX_VOTERS = 18
 MINED_VOTERS = 5
 MAX_MINED_WORDS = 5_000
 MAX_FEATURE_WORDS = 20_000
+UNKNOWN = -1
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,13 @@ class ToxicityClassifier:
 
         ballot = from_text(panel.ballots, "int")
         ballots = materialize(documents.select("doc_id", ballot.alias("ballot")))
-        tally = ballots.join(known, "doc_id", "left").groupBy("ballot", "label").count().toArrow()
-        tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
-        seen, counts, given = (tally[name].to_numpy() for name in ("ballot", "count", "label"))
+        ballots = ballots.join(known, "doc_id", "left")
+        tally = ballots.groupBy("ballot", "label").count().orderBy("ballot", "label").toArrow()
+        seen, given, counts = (column.to_numpy() for column in tally.columns)
         label_model = LabelModel.fit(seen, counts, given, np.array([voter.says_toxic for voter in panel.voters]))
 
-        chosen = _training_rows(ballots, label_model, seen, counts, max_training_rows, seed)
+        posterior = np.where(np.isnan(given), label_model.posterior(seen), given)
+        chosen = _training_rows(ballots, tally.append_column("posterior", [posterior]), max_training_rows, seed)
         # The ballot tells apart rows that share an id.
         sample = materialize(texts.join(F.broadcast(chosen), "doc_id").where(ballot == F.col("ballot")))
         found = telling_words(sample, *_label_counts(sample), min_lift=5, limit=MAX_FEATURE_WORDS)
@@ -104,22 +106,18 @@ def _label_counts(examples: DataFrame) -> tuple[int, int]:
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    words = telling_words(labelled, *_label_counts(labelled), min_lift=20, limit=MAX_MINED_WORDS, max_family_share=0.5)
+    words = telling_words(labelled, *_label_counts(labelled), min_lift=20, limit=MAX_MINED_WORDS)
     return [Voter(f"mined_{number + 1}", keys=words[number::MINED_VOTERS]) for number in range(MINED_VOTERS)]
 
 
-def _training_rows(
-    ballots: DataFrame, model: LabelModel, seen: np.ndarray, counts: np.ndarray, max_rows: int, seed: int
-) -> DataFrame:
-    """Sampled ids with their ``posterior``, its side as ``label``, and a ``weight`` that undoes the balancing."""
+def _training_rows(ballots: DataFrame, tally: pa.Table, max_rows: int, seed: int) -> DataFrame:
+    """Sampled ballots with their ``posterior``, its side as ``label``, and a ``weight`` that undoes the balancing."""
     per_side = max(1, max_rows // 2)
-    documents = np.bincount(model.posterior(seen) >= 0.5, counts, 2)
+    documents = np.bincount(tally["posterior"].to_numpy() >= 0.5, tally["count"].to_numpy(), 2)
     sampled = np.clip(documents, 1, per_side)
     weights = documents / sampled * sampled.sum() / max(documents.sum(), 1)
-    distinct = np.unique(seen)
-    posterior = model.posterior(distinct)
-    side = (posterior >= 0.5).astype(np.int32)
-    beliefs = pa.table({"ballot": distinct, "posterior": posterior, "label": side, "weight": weights[side]})
-    judged = ballots.dropna().join(F.broadcast(ballots.sparkSession.createDataFrame(beliefs)), "ballot")
+    posteriors = F.broadcast(ballots.sparkSession.createDataFrame(tally).fillna({"label": UNKNOWN}))
+    judged = ballots.dropna(subset="doc_id").fillna({"label": UNKNOWN}).join(posteriors, ["ballot", "label"])
+    judged = judged.select("doc_id", "ballot", "posterior", (F.col("posterior") >= 0.5).cast("int").alias("label"))
     clean, toxic = (first_by_hash(judged.where(F.col("label") == label), per_side, seed) for label in (0, 1))
-    return clean.union(toxic).distinct()
+    return clean.union(toxic).distinct().withColumn("weight", F.get(F.lit(weights.tolist()), "label"))

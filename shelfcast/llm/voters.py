@@ -38,6 +38,8 @@ TOXIC_PATTERNS = {
 }
 # Documents fall into families by their lowest shingle hash, so that near copies mostly share one.
 FAMILIES = 8
+# Up to this share of them stray into other families.
+STRAY_SHARE = 0.2
 CLEAN = FAMILIES
 # A word's key is its hash without the low bits, which leaves room for the family.
 KEY_SHIFT = 4
@@ -117,15 +119,12 @@ class Panel:
         return ballots
 
 
-def telling_words(
-    examples: DataFrame, toxic: int, clean: int, min_lift: float, limit: int, max_family_share: float = 1.0
-) -> np.ndarray:
+def telling_words(examples: DataFrame, toxic: int, clean: int, min_lift: float, limit: int) -> np.ndarray:
     """The keys of the ``limit`` words that most often mark the ``examples`` (text, label) with label 1.
 
     ``toxic`` and ``clean`` are the numbers of examples of each label. A word must be ``min_lift`` times
     as common among the former, and too often so for chance. Copies of one toxic text would make all its
-    words look telling, so a word's largest family does not count, and may hold at most
-    ``max_family_share`` of its toxic examples.
+    words look telling, so a word's largest family does not count.
     """
     if not toxic or not clean:
         return np.empty(0, np.uint64)
@@ -133,10 +132,10 @@ def telling_words(
     *in_family, in_clean = [F.sum(F.expr(f"if(family = {family}, texts, 0)")) for family in range(FAMILIES + 1)]
     counts = [sum(in_family).alias("toxic"), F.greatest(*in_family).alias("largest"), in_clean.alias("clean")]
     words = tallies.groupBy("word").agg(*counts).withColumn("evidence", F.col("toxic") - F.col("largest"))
+    unrelated = F.greatest(F.col("evidence") - STRAY_SHARE * F.col("largest"), F.lit(0.0))
     words = words.where(
         (F.col("evidence") >= math.log(FALSE_ALARM) / math.log(min(toxic / (toxic + clean), 0.5)))
-        & (F.col("evidence") / toxic >= min_lift * F.col("clean") / clean)
-        & (F.col("largest") <= max_family_share * F.col("toxic"))
+        & (unrelated / toxic >= min_lift * F.col("clean") / clean)
     )
     best = words.orderBy(F.desc("evidence"), "word").select("word").take(limit)
     return np.array([row.word for row in best], np.uint64)
