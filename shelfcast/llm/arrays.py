@@ -1,21 +1,10 @@
-"""NumPy helpers for hashes and for ragged data, which is held as one flat array and the bounds of its runs."""
+"""NumPy helpers for ragged data, which is held as one flat array and the bounds of its runs."""
 
 from itertools import pairwise
 
 import numpy as np
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one map of 64-bit values in which every bit affects all others."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> 30
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
-
-
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import distinct_in_runs, is_new, run_numbers, scramble
+from shelfcast.functions.hashing import scramble
+from shelfcast.llm.arrays import distinct_in_runs, is_new, run_numbers
 from shelfcast.llm.cells import bucket_of, to_cells, unpack
 from shelfcast.llm.tables import shuffle_partitions
 from shelfcast.llm.words import BETWEEN_SPACES, ROW_BYTES, Words, shingles, text_chunks, whole_text

@@ -3,7 +3,7 @@
 Features of whole candidate segments (``personal_segments``) are scored by the field, which chooses
 boundaries and kinds together (``semi_markov``). It adds to the base patterns what they cannot see:
 national phone numbers, disguised e-mail addresses, social security numbers, dates of birth, announced
-names and street addresses. The model has a fixed size of one megabyte, and tagging needs no shuffle.
+names and street addresses. The model has a fixed size of four megabytes, and tagging needs no shuffle.
 """
 
 import random

@@ -64,6 +64,7 @@ def annotate(excerpt: str, chance: random.Random) -> tuple[str, list[Span]]:
     # Kinds with more ways to be written are drawn more often.
     (kind,) = chance.choices(list(DETAILS), ["|".join(ways).count("|") for ways in DETAILS.values()])
     lead, detail = (_fill(chance.choice(ways.split("|")), chance) for ways in DETAILS[kind])
-    text = excerpt[:place] + lead + detail + chance.choice([" ", " ", ", ", ". ", "\n"]) + excerpt[place:]
+    lead = chance.choice(["", "", "", "\n\n"]) + lead
+    text = excerpt[:place] + lead + detail + chance.choice([" ", " ", ", ", ". ", "\n", "\n\n"]) + excerpt[place:]
     start, end = place + len(lead), place + len(lead) + len(detail)
     return text, [Span(kind, start, end, False), *(s for s in base_spans(text) if s.end <= start or s.start >= end)]

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from shelfcast.llm.arrays import scramble
+from shelfcast.functions.hashing import scramble
 from shelfcast.llm.semi_markov import FEATURE_BITS, MAX_ENTITY_TOKENS, Segments
 from shelfcast.llm.spans import Span
 

@@ -11,11 +11,13 @@ import numpy as np
 
 from shelfcast.llm.learning import Adam
 
-FEATURE_BITS = 15
+FEATURE_BITS = 17
 MAX_ENTITY_TOKENS = 14
 # For training, the tokens are cut into rows of this length, which are worked on side by side.
 ROW_TOKENS = 48
 BATCH_ROWS = 48
+# A feature of fewer rows keeps the weight 0, since it could only memorise them.
+MIN_FEATURE_ROWS = 8
 EPOCHS = 4
 MIN_STEPS = 80
 RATE = 0.15
@@ -53,9 +55,12 @@ class SemiMarkovModel:
         generator = np.random.default_rng(seed)
         rows = segments.starts // ROW_TOKENS
         filled = np.unique(rows)
+        occurrences = np.unique(rows[:, None] << FEATURE_BITS | segments.features) % 2**FEATURE_BITS
+        is_learned = np.bincount(occurrences, minlength=2**FEATURE_BITS) >= MIN_FEATURE_ROWS
         for _ in range(max(MIN_STEPS, EPOCHS * len(filled) // BATCH_ROWS) if len(filled) else 0):
             batch = np.isin(rows, generator.permutation(filled)[:BATCH_ROWS])
-            optimiser.step(model._gradients(segments.take(batch), types[batch]))
+            slopes, pair_slopes = model._gradients(segments.take(batch), types[batch])
+            optimiser.step([slopes * is_learned[:, None], pair_slopes])
         return model
 
     def scores(self, segments: Segments) -> np.ndarray:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelfcast.llm.arrays import bounds_of, is_new, ranges, run_numbers, scramble
+from shelfcast.functions.hashing import scramble
+from shelfcast.llm.arrays import bounds_of, is_new, ranges, run_numbers
 
 CHUNK_BYTES = 2**19
 # What a row costs beyond its text, so that a chunk of tiny texts is bounded too.

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.arrays import bounds_of, ranges, run_numbers, scramble
+from shelfcast.functions.hashing import scramble
+from shelfcast.llm.arrays import bounds_of, ranges, run_numbers
 from shelfcast.llm.words import ALPHANUMERIC, Words, shingles
 
 # The shift table has this many slots per block, so that few foreign blocks shorten a shift.
