@@ -1,56 +1,46 @@
 """Gradient-boosted squared-error trees with a limit on leaves and a penalty on their values.
 
-MLlib's booster has neither setting, and scans the table once per level of every tree of every
-model. Here tasks tally residuals by leaf and feature bin, Spark sums the tallies by model, and
-splits are chosen from the sums, so every row counts in every split. Two things save passes:
-
-* All candidates and folds of a search are tallied in the same pass.
-* A tree starts one pass after the previous one, on the residuals of the older trees as far as
-  they have grown. Those are always at least a level deeper, so the model is close to one grown
-  tree by tree, and a tree costs one pass however deep it is.
+MLlib's booster has neither setting. Here tasks tally residuals by leaf and feature bin, Spark sums
+the tallies by model, and splits are chosen from the sums, so every row counts in every split. A pass
+over the rows deepens a tree by one level, for a bounded wave of models at once.
+
+If one task can hold the rows there is nothing to sum, so a task makes all passes of a model itself
+and the models are spread over the tasks instead. Tallies are whole numbers: the trees are the same.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfcast.functions.hashing import scramble
 from shelfcast.models import histogram_trees
-from shelfcast.models.examples import FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, predict_by_block
+from shelfcast.models.binned import BinnedRows, LabelScale, task_rows
+from shelfcast.models.examples import FOLD, LABEL, NO_FOLD, Examples, Folds, predict_by_block
 from shelfcast.models.family import Family, Params
-from shelfcast.models.histogram_trees import MIN_LEAF_ROWS, Shape
+from shelfcast.models.histogram_trees import Shape
 from shelfcast.models.subtrees import NODE, leaves
-from shelfcast.operators.blocks import CachedState, as_matrix, finish_by_key, map_batches
-from shelfcast.operators.moments import Moments
-from shelfcast.operators.ranking import ends_a_bin, running_totals
+from shelfcast.operators.blocks import CachedState, finish_by_key
 from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.tables import ROW_ID
 
-MIN_BINS, MAX_BINS = 32, 255
-# One row in ten is set aside to tell when more trees stop helping, if that leaves enough of them.
+# To stop early, one row in ten is set aside to tell when more trees stop helping.
 MONITORED_ONE_IN = 10
-MIN_ROWS_TO_STOP_EARLY = 100
-# Boosting stops when this many trees cut that error by less than this share, per tree and unit of learning rate.
-PATIENCE, MIN_RELATIVE_GAIN = 10, 0.005
-# A few monitored rows can stall by chance, so a fit goes on until its learning rates add up to this.
+# That error can stall by chance, so a fit goes on until its learning rates add up to this.
 # Only then has it taken in nine tenths of even the plainest effect.
 MIN_TOTAL_RATE = 2.5
-# At most this many trees grow at once, and their learning rates add up to little more than one.
-MAX_GROWING = 12
-# A search scores a penalty as 0 if it moves no leaf by a thousandth of its value.
-NEGLIGIBLE_PENALTY = MIN_LEAF_ROWS / 1000
-PARTITION_ROWS = 10_000
-FITS_PER_TASK = 40
+# Each model of a wave caches one residual per row.
+FITS_PER_WAVE = 10
+TASKS_PER_CORE = 4
 # A cell of a histogram is two integers.
 CELL_BYTES = 16
-# The cached residuals are rewritten once this many finished trees are missing from them.
-SETTLE_TREES = 10
+# The cached residuals are rewritten once a model has this many finished trees that are missing from them.
+SETTLE_TREES = 3
 
 
 @dataclass(frozen=True)
@@ -76,26 +66,72 @@ def _joined(trees: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class _Problem(NamedTuple):
-    """One model to fit on the rows outside ``fold``. Residuals count in ``unit`` from ``baseline``."""
+    """One model to fit on the rows outside ``fold``."""
 
     shape: Shape
     max_trees: int
+    patience: int | None
+    trees_at_once: int
+    scale: LabelScale
     fold: int
-    baseline: float
-    unit: float
 
     @classmethod
-    def of(cls, shape: Shape, max_trees: int, fitted: Moments, fold: int = NO_FOLD) -> "_Problem":
-        spread = math.sqrt(fitted.scatter[-1, -1] / fitted.rows) or 1.0
-        return cls(shape, max_trees, fold, float(fitted.mean[-1]), spread / 2**16)
+    def of(cls, params: Params, scale: LabelScale, fold: int = NO_FOLD) -> "_Problem":
+        rate, max_leaves = params["learning_rate"], params["max_leaf_nodes"]
+        if rate <= 0 or min(params["max_iter"], params["trees_at_once"], max_leaves - 1) < 1:
+            raise ValueError("Boosting needs a positive learning_rate, max_iter and trees_at_once, and two leaves")
+        depth = min(params["max_depth"] or max_leaves, max_leaves - 1)
+        shape = Shape(rate, depth, max_leaves, params["l2_regularization"])
+        return cls(shape, params["max_iter"], params["patience"], params["trees_at_once"], scale, fold)
+
+
+class _Rows(NamedTuple):
+    """A block of rows. Their bins are numbered through all features."""
+
+    bins: np.ndarray
+    folds: np.ndarray
+    set_aside: np.ndarray
+
+    @classmethod
+    def of(cls, block: np.ndarray, bin_features: np.ndarray) -> "_Rows":
+        first_bins = np.unique(bin_features, return_index=True)[1].astype(np.min_scalar_type(len(bin_features)))
+        set_aside = scramble(block[ROW_ID].astype(np.uint64) + SEED) % MONITORED_ONE_IN == 0
+        return cls(block["bins"] + first_bins, block[FOLD].copy(), set_aside)
+
+    def steps(self, trees: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row's prediction."""
+        return trees["value"].take(leaves(trees, self.bins))
+
+
+class _Pass(NamedTuple):
+    """What a pass needs of one model: the finished trees that its residuals lack, and the growing ones."""
+
+    problem: _Problem
+    unsettled: np.ndarray
+    growing: np.ndarray
+
+    def tally(self, rows: _Rows, residuals: np.ndarray, bin_count: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The monitored and held-out errors after each unsettled tree, and the tallies of the growing ones."""
+        held = rows.folds == self.problem.fold
+        monitored = rows.set_aside & ~held & (self.problem.patience is not None)
+        errors = np.empty((2, 0))
+        if len(self.unsettled):
+            by_trees = residuals - rows.steps(self.unsettled).cumsum(axis=0)
+            errors = np.array([np.square(by_trees[:, chosen]).sum(axis=1) for chosen in (monitored, held)])
+            residuals = by_trees[-1]
+        fitted = np.flatnonzero(~(held | monitored))
+        return errors, histogram_trees.tally(self.growing, rows.bins.take(fitted, axis=0), residuals[fitted], bin_count)
+
+    def deepen(self, total: tuple, bin_features: np.ndarray) -> tuple:
+        """From the sum of all tallies: the errors, the trees that are now finished, and the growing ones."""
+        return total[0], *histogram_trees.deepen(self.growing, total[1], bin_features, self.problem.shape)
 
 
 @dataclass
 class _Fit:
-    """How far one model has come. The errors are those after no trees, one tree, and so on."""
+    """How far one model has come. The errors are those after one tree, two trees, and so on."""
 
     problem: _Problem
-    stops_early: bool
     growing: np.ndarray = field(default_factory=lambda: histogram_trees.new_tree(0))
     trees: list[np.ndarray] = field(default_factory=list)
     settled: int = 0
@@ -104,149 +140,133 @@ class _Fit:
 
     @property
     def scored(self) -> int:
-        return max(len(self.monitored_errors) - 1, 0)
+        return len(self.monitored_errors)
 
     @property
     def has_stalled(self) -> bool:
-        rate = self.problem.shape.learning_rate
-        if not self.stops_early or self.scored < max(PATIENCE, MIN_TOTAL_RATE / rate):
+        patience = self.problem.patience
+        if patience is None or self.scored <= max(patience, MIN_TOTAL_RATE / self.problem.shape.learning_rate):
             return False
-        wanted = 1 - MIN_RELATIVE_GAIN * PATIENCE * rate
-        return min(self.monitored_errors[-PATIENCE:]) >= wanted * min(self.monitored_errors[:-PATIENCE])
+        return min(self.monitored_errors[-patience:]) >= min(self.monitored_errors[:-patience])
 
     @property
     def is_done(self) -> bool:
-        cannot_split = self.scored > 0 and len(self.trees[0]) == 1
+        cannot_split = self.scored > 0 and len(self.trees[self.scored - 1]) == 1
         return cannot_split or self.has_stalled or self.scored == self.problem.max_trees
 
+    def next_pass(self) -> _Pass:
+        return _Pass(self.problem, _joined(self.trees[self.settled :]), self.growing)
+
+    def settle(self) -> np.ndarray:
+        """The scored trees that the residuals still lack, which the caller now takes off them."""
+        trees, self.settled = self.trees[self.settled : self.scored], self.scored
+        return _joined(trees)
+
     def record(self, errors: np.ndarray, finished: list[np.ndarray], growing: np.ndarray) -> None:
         """Take in the outcome of a pass, and start another tree if there is room."""
-        self.monitored_errors[self.settled :], self.held_out_errors[self.settled :] = errors * self.problem.unit**2
+        scaled = (errors * self.problem.scale.unit**2).tolist()
+        self.monitored_errors[self.settled :], self.held_out_errors[self.settled :] = scaled
         self.trees += finished
-        at_once = int(growing["root"].sum())
+        at_once = np.count_nonzero(growing["root"])
         started = len(self.trees) + at_once
-        if started < self.problem.max_trees and at_once < min(MAX_GROWING, 1 / self.problem.shape.learning_rate):
+        if started < self.problem.max_trees and at_once < self.problem.trees_at_once:
             growing = np.concatenate([growing, histogram_trees.new_tree(started)])
         self.growing = growing
 
-    def model(self, edges: Sequence[np.ndarray]) -> BoostedTrees:
+    def nodes(self, edges: Sequence[np.ndarray]) -> np.ndarray:
+        """The scored trees in terms of the features and the label, rather than bins and units."""
         nodes = _joined(self.trees[: self.scored])
         nodes["threshold"] = np.where(nodes["child"], np.concatenate(edges)[nodes["threshold"].astype(int)], 0)
-        nodes["value"] *= self.problem.unit
-        return BoostedTrees(self.problem.baseline, nodes)
+        nodes["value"] *= self.problem.scale.unit
+        return nodes
 
 
-def _bin_count(rows: int, fits: int) -> int:
-    """The histograms of a wide search would dwarf a small table, so there the bins follow the square-root rule."""
-    return MAX_BINS if fits <= FITS_PER_TASK else min(max(math.isqrt(rows), MIN_BINS), MAX_BINS)
-
-
-def _bin_edges(examples: Examples, fits: int = 1) -> list[np.ndarray]:
-    """Per feature, the upper edges of its bins, at exact quantiles of all rows.
-
-    No value weighs more than one bin, which leaves bins for the rare values between frequent ones.
-    """
-    bins = _bin_count(examples.rows, fits)
-    counts = examples.table.select(F.posexplode(FEATURES).alias("feature", "x")).groupBy("feature", "x").count()
-    weight = F.least("count", F.lit(math.ceil(examples.rows / bins)))
-    ranked = running_totals(counts, ["feature"], ["x"], weight)
-    tops = ranked.where(ends_a_bin(bins, F.col("before"), weight, F.col("total"))).select("feature", "x").toArrow()
-    features, values = (column.to_numpy() for column in tops.columns)
-    return [np.append(np.sort(values[features == feature])[:-1], np.inf) for feature in range(examples.width)]
+def _fit_in_tasks(blocks: RDD, problems: Sequence[_Problem], bin_features: np.ndarray, outcome: Callable) -> list:
+    """Send the rows to several tasks, each of which fits its share of the models."""
+    tasks = min(len(problems), TASKS_PER_CORE * blocks.context.defaultParallelism)
 
+    def fit_share(item: tuple) -> Iterator[tuple]:
+        task, block = item[0], np.concatenate(list(item[1]))
+        rows = _Rows.of(block, bin_features)
+        for number in range(task, len(problems), tasks):
+            fit = _Fit(problems[number])
+            residuals = fit.problem.scale.whole(block[LABEL])
+            while not fit.is_done:
+                one_pass = fit.next_pass()
+                fit.record(*one_pass.deepen(one_pass.tally(rows, residuals, len(bin_features)), bin_features))
+                if fit.scored > fit.settled:
+                    residuals = residuals - rows.steps(fit.settle()).sum(axis=0)
+            yield number, outcome(fit)
 
-def _binned_blocks(examples: Examples, edges: Sequence[np.ndarray], stops_early: bool) -> RDD:
-    """Blocks of (bins, folds, monitored) arrays, each paired with its labels."""
-    first_bins = np.cumsum([0, *map(len, edges)])
+    copies = blocks.flatMap(lambda block: ((task, block) for task in range(tasks))).groupByKey(tasks)
+    outcomes = copies.flatMap(fit_share).collectAsMap()
+    return [outcomes[number] for number in range(len(problems))]
 
-    def to_blocks(batches):
-        for batch in batches:
-            bins = [own.searchsorted(column) for own, column in zip(edges, as_matrix(batch[FEATURES]).T)]
-            bins = (np.column_stack(bins) + first_bins[:-1]).astype(np.min_scalar_type(first_bins[-1]))
-            yield (bins, np.asarray(batch[FOLD]), np.asarray(batch["monitored"])), np.asarray(batch[LABEL])
 
-    monitored = (F.pmod(F.xxhash64(F.lit(SEED), ROW_ID), F.lit(MONITORED_ONE_IN)) == 0) & stops_early
-    return map_batches(examples.for_many_passes(PARTITION_ROWS).withColumn("monitored", monitored), to_blocks)
+def _fit_wave(blocks: RDD, problems: Sequence[_Problem], bin_features: np.ndarray, spark: SparkSession) -> list[_Fit]:
+    """Fit some models side by side, leaving the rows where they are."""
 
+    def with_residuals(block: np.ndarray) -> tuple:
+        return _Rows.of(block, bin_features), dict(enumerate(problem.scale.whole(block[LABEL]) for problem in problems))
 
-def _with_residuals(blocks: RDD, problems: Sequence[_Problem]) -> RDD:
-    """Pair the blocks with their residuals by fit. Many fits are dealt over several copies of the blocks."""
-
-    def copy_for(numbers: range) -> RDD:
-        scales = {number: (problems[number].baseline, problems[number].unit) for number in numbers}
-        return blocks.mapValues(lambda y: {key: np.float32((y - mean) / unit) for key, (mean, unit) in scales.items()})
-
-    cores_per_partition = blocks.context.defaultParallelism // blocks.getNumPartitions()
-    copies = max(math.ceil(len(problems) / FITS_PER_TASK), min(len(problems), cores_per_partition))
-    return blocks.context.union([copy_for(range(copy, len(problems), copies)) for copy in range(copies)])
-
-
-def _settle(state: CachedState, fits: Mapping[int, _Fit]) -> None:
-    """Take the scored trees off the cached residuals, and forget the residuals of other fits."""
-    trees = {number: _joined(fit.trees[fit.settled : fit.scored]) for number, fit in fits.items()}
-
-    def subtract(item: tuple) -> tuple:
-        block, residuals = item
-        steps = {key: trees[key]["value"].take(leaves(trees[key], block[0])) for key in residuals if key in trees}
-        return block, {key: np.float32(residuals[key] - step.sum(axis=0)) for key, step in steps.items()}
-
-    state.update(subtract)
-    for fit in fits.values():
-        fit.settled = fit.scored
+    def subtracting(trees: Mapping[int, np.ndarray]) -> Callable:
+        return lambda item: (item[0], {key: item[1][key] - item[0].steps(trees[key]).sum(axis=0) for key in trees})
 
+    fits = [_Fit(problem) for problem in problems]
+    with CachedState(spark, blocks.map(with_residuals)) as state:
+        while going := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
+            if any(fit.scored - fit.settled >= SETTLE_TREES for fit in going.values()):
+                state.update(subtracting({number: fit.settle() for number, fit in going.items()}))
+            passes = {number: fit.next_pass() for number, fit in going.items()}
+            for number, outcome in _sum_and_deepen(state.current, passes, bin_features).items():
+                going[number].record(*outcome)
+    return fits
 
-def _grow_one_level(blocks: RDD, fits: Mapping[int, _Fit], bin_features: np.ndarray, row_partitions: int) -> None:
-    """One pass over the rows, which scores the finished trees and deepens the growing ones."""
-    unsettled = {number: (_joined(fit.trees[fit.settled :]), fit.problem.fold) for number, fit in fits.items()}
-    growing = {number: fit.growing for number, fit in fits.items()}
-    shapes = {number: fit.problem.shape for number, fit in fits.items()}
 
+def _sum_and_deepen(state: RDD, passes: Mapping[int, _Pass], bin_features: np.ndarray) -> dict[int, tuple]:
     def tally(item: tuple) -> Iterator[tuple]:
-        (bins, folds, monitored), residuals = item
-        for number in residuals.keys() & growing.keys():
-            trees, fold = unsettled[number]
-            by_trees = np.vstack([residuals[number], -trees["value"].take(leaves(trees, bins))]).cumsum(axis=0)
-            held, fitted = folds == fold, (folds != fold) & ~monitored
-            errors = np.array([np.square(by_trees[:, rows]).sum(axis=1) for rows in (monitored & ~held, held)])
-            tallies = histogram_trees.tally(growing[number], bins[fitted], by_trees[-1, fitted], len(bin_features))
-            yield number, (errors, tallies)
+        rows, residuals = item
+        return ((number, one.tally(rows, residuals[number], len(bin_features))) for number, one in passes.items())
 
     def add(left: tuple, right: tuple) -> tuple:
-        return left[0] + right[0], [np.add(*pair, dtype=np.int64) for pair in zip(left[1], right[1])]
+        return left[0] + right[0], [a + b for a, b in zip(left[1], right[1])]
 
     def deepen(number: int, total: tuple) -> tuple:
-        return total[0], *histogram_trees.deepen(growing[number], total[1], bin_features, shapes[number])
+        return passes[number].deepen(total, bin_features)
 
-    cells = row_partitions * len(bin_features) * sum(int(nodes["open"].sum()) + 1 for nodes in growing.values())
-    for number, outcome in finish_by_key(blocks.flatMap(tally), len(fits), cells * CELL_BYTES, add, deepen).items():
-        fits[number].record(*outcome)
+    histograms = state.getNumPartitions() * sum(np.count_nonzero(one.growing["open"]) + 1 for one in passes.values())
+    return finish_by_key(state.flatMap(tally), len(passes), histograms * len(bin_features) * CELL_BYTES, add, deepen)
 
 
-def _boost(examples: Examples, problems: Sequence[_Problem], edges: Sequence[np.ndarray]) -> list[_Fit]:
-    """Fit all problems side by side."""
-    stops_early = examples.rows >= MIN_ROWS_TO_STOP_EARLY
-    fits, blocks = [_Fit(problem, stops_early) for problem in problems], _binned_blocks(examples, edges, stops_early)
-    bin_features = np.repeat(np.arange(len(edges)), [len(own) for own in edges])
-    with CachedState(examples.spark, _with_residuals(blocks, problems)) as state:
-        while going := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
-            if sum(fit.scored - fit.settled for fit in going.values()) >= SETTLE_TREES:
-                _settle(state, going)
-            _grow_one_level(state.current, going, bin_features, blocks.getNumPartitions())
-    return fits
-
-
-def _shape(params: Params) -> Shape:
-    rate, max_leaves = params["learning_rate"], params["max_leaf_nodes"]
-    if rate <= 0 or params["max_iter"] < 1 or max_leaves < 2:
-        raise ValueError("Boosting needs a positive learning_rate and max_iter, and max_leaf_nodes of at least 2")
-    return Shape(rate, min(params["max_depth"] or max_leaves, max_leaves - 1), max_leaves, params["l2_regularization"])
+def _boost(binned: BinnedRows, problems: Sequence[_Problem], outcome: Callable[[_Fit], object]) -> list:
+    """Fit all problems, and return the ``outcome`` of each."""
+    spark = binned.blocks.sparkSession
+    bin_features = np.repeat(np.arange(len(binned.edges)), [len(own) for own in binned.edges])
+    if binned.rows <= task_rows(spark):
+        return _fit_in_tasks(binned.arrays(), problems, bin_features, outcome)
+    waves = batched(problems, FITS_PER_WAVE)
+    return [outcome(fit) for wave in waves for fit in _fit_wave(binned.arrays(), wave, bin_features, spark)]
 
 
 class GradientBoosting(Family):
-    """A sum of small trees, each fitted to what the earlier ones left unexplained."""
+    """A sum of small trees, each fitted to what the earlier ones left unexplained.
+
+    A fit stops once ``patience`` trees in a row fail to lower the error on a tenth of the rows, which it
+    sets aside; None fits ``max_iter`` trees on all rows. With ``trees_at_once`` above 1, a tree starts
+    before the earlier ones are finished. That saves passes over a large table and changes the model
+    slightly; keep it at most 1 / ``learning_rate``.
+    """
 
     name = "hgb"
-    defaults = {"learning_rate": 0.1, "max_iter": 300, "max_depth": 8, "l2_regularization": 0.0, "max_leaf_nodes": 31}
+    defaults = {
+        "learning_rate": 0.1,
+        "max_iter": 300,
+        "max_depth": 8,
+        "l2_regularization": 0.0,
+        "max_leaf_nodes": 31,
+        "patience": 10,
+        "trees_at_once": 1,
+    }
     grid = {
         "learning_rate": [0.03, 0.06, 0.1],
         "max_iter": [300, 600, 900],
@@ -254,30 +274,34 @@ class GradientBoosting(Family):
         "l2_regularization": [0.0, 0.001, 0.01],
         "max_leaf_nodes": [31, 63, 127],
     }
-    schema = "learning_rate double, max_iter int, max_depth int, l2_regularization double, max_leaf_nodes int"
+    schema = (
+        "learning_rate double, max_iter int, max_depth int, l2_regularization double, max_leaf_nodes int, "
+        "patience int, trees_at_once int"
+    )
 
     def _fit(self, examples: Examples, params: Params) -> BoostedTrees:
-        problem, edges = _Problem.of(_shape(params), params["max_iter"], examples.moments), _bin_edges(examples)
-        return _boost(examples, [problem], edges)[0].model(edges)
+        problem = _Problem.of(params, LabelScale.of(examples.moments))
+        with BinnedRows.of(examples) as binned:
+            edges = binned.edges
+            (nodes,) = _boost(binned, [problem], lambda fit: fit.nodes(edges))
+        return BoostedTrees(problem.scale.baseline, nodes)
 
     def fold_errors(self, folds: Folds, candidates: Sequence[Params]) -> np.ndarray:
-        """Fewer trees are a prefix of more, so each shape is fitted once per fold."""
-        shapes = [_shape(params) for params in candidates]
-        shapes = [shape if shape.penalty > NEGLIGIBLE_PENALTY else shape._replace(penalty=0) for shape in shapes]
-        lengths = [params["max_iter"] for params in candidates]
-        problems = {
-            (shape, fold): _Problem.of(shape, max(lengths), folds.moments_without(fold), fold)
-            for shape in dict.fromkeys(shapes)
-            for fold in range(folds.count)
-        }
-        edges = _bin_edges(folds.examples, len(problems))
-        fits = dict(zip(problems, _boost(folds.examples, list(problems.values()), edges)))
-        return np.array(
-            [
-                [fits[shape, fold].held_out_errors[: length + 1][-1] for fold in range(folds.count)]
-                for shape, length in zip(shapes, lengths)
+        """Fewer trees are a prefix of more, so candidates that differ only in ``max_iter`` share their fits.
+
+        Like the scaling, the bins come from the features of all folds.
+        """
+        longest = {"max_iter": max(params["max_iter"] for params in candidates)}
+        with folds.pinned(task_rows(folds.examples.spark)) as cached, BinnedRows.of(cached.examples) as binned:
+            scales = [LabelScale.of(cached.moments_without(fold)) for fold in range(folds.count)]
+            problems = [
+                [_Problem.of({**params, **longest}, scale, fold) for fold, scale in enumerate(scales)]
+                for params in candidates
             ]
-        )
+            distinct = list(dict.fromkeys(problem for row in problems for problem in row))
+            errors = dict(zip(distinct, _boost(binned, distinct, lambda fit: fit.held_out_errors)))
+        lengths = [params["max_iter"] for params in candidates]
+        return np.array([[errors[problem][:length][-1] for problem in row] for row, length in zip(problems, lengths)])
 
     def load(self, spark: SparkSession, folder: str) -> BoostedTrees:
         saved = read_json(spark, f"{folder}/trees.json")

@@ -1,119 +1,113 @@
-"""The top levels of a forest's trees, which cut the table into regions that fit a task.
+"""The crowns of deep trees: their top nodes, which hold too many rows for one task.
 
-MLlib grows them over all rows. Each leaf of such a crown is a region; one that is still too
-large, such as a mass of identical rows, is dealt into shards.
+Such a crowded node is split from histograms that Spark sums over all its rows, by the same rule and
+with the same random draws as a task would use. The leaves of a crown are regions that tasks finish, or
+crowded nodes that cannot be split. A crown has about four nodes for every task's worth of rows.
 """
 
 import math
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfcast.models.examples import Examples
-from shelfcast.models.mllib_trees import MAX_BINS, MAX_DEPTH, VECTOR, with_vector
-from shelfcast.operators.splitting import SEED
-from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.tables import small_table
-
-TASK_ROWS = 100_000
-# Bounds a crown, and so all that is collected or broadcast, whatever the number of rows.
-MAX_REGIONS = 4096
-PIECE = ["crown", "region", "shard"]
-REGIONS_SCHEMA = "crown int, region int, depth int, mean double, shards int"
-
-
-class Region(NamedTuple):
-    """A leaf of a crown."""
-
-    crown: int
-    region: int
-    depth: int
-    mean: float
-    shards: int = 1
-
-
-def _leaves(model: RandomForestRegressionModel) -> list[Region]:
-    """MLlib shows its nodes to Python only as indented text, with the leaves in index order."""
-    regions = []
-    for crown, text in enumerate(re.split(r"^ *Tree \d+.*\n", model.toDebugString, flags=re.MULTILINE)[1:]):
-        margin = len(text) - len(text.lstrip(" "))
-        leaves = re.findall(r"^( *)Predict: (\S+)", text, flags=re.MULTILINE)
-        for index, (indent, mean) in enumerate(leaves):
-            regions.append(Region(crown, index, len(indent) - margin, float(mean)))
-    return regions
-
-
-@dataclass(frozen=True)
-class Crowns:
-    """Several crowns, each from its own bootstrap and feature draws, and their regions."""
-
-    model: RandomForestRegressionModel
-    regions: Sequence[Region]
-
-    @classmethod
-    def grow(
-        cls, examples: Examples, count: int, tries: int, min_leaf: int, max_depth: int | None, parts: int
-    ) -> "Crowns":
-        """Grow crowns whose regions hold at least a quarter of a task's rows, or one of a small table's ``parts``."""
-        small = min(examples.rows // parts, TASK_ROWS // 4)
-        region_rows = max(small, math.ceil(examples.rows / MAX_REGIONS), min_leaf)
-        model = RandomForestRegressor(
-            featuresCol=VECTOR,
-            predictionCol="",
-            leafCol="_leaves",
-            numTrees=count,
-            maxDepth=MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH),
-            minInstancesPerNode=region_rows,
-            featureSubsetStrategy=str(tries),
-            maxBins=MAX_BINS,
-            seed=SEED,
-        ).fit(with_vector(examples.table))
-        crowns = cls(model, _leaves(model))
-        if examples.rows <= TASK_ROWS:
-            return crowns
-        rows = crowns.count_rows(examples.table)
-        return cls(model, [one._replace(shards=math.ceil(rows[one[:2]] / TASK_ROWS)) for one in crowns.regions])
-
-    def _explode(self, table: DataFrame) -> DataFrame:
-        regions = F.posexplode(vector_to_array("_leaves").cast("array<int>")).alias("crown", "region")
-        return self.model.transform(with_vector(table)).select(*table.columns, regions)
-
-    def count_rows(self, table: DataFrame) -> dict[tuple[int, int], int]:
-        """The table's rows in each crown and region."""
-        counts = self._explode(table).groupBy("crown", "region").count()
-        return {(crown, region): rows for crown, region, rows in counts.collect()}
-
-    def route(self, table: DataFrame, shard_by: str) -> DataFrame:
-        """One copy of each row per crown, with its ``region``, that region's ``depth`` and a ``shard``."""
-        regions = small_table(table.sparkSession, self.regions, REGIONS_SCHEMA)
-        shard = F.pmod(F.xxhash64("crown", shard_by), F.col("shards")).cast("int")
-        routed = self._explode(table).join(F.broadcast(regions), ["crown", "region"])
-        return routed.select(*table.columns, "crown", "region", shard.alias("shard"), "depth")
-
-    def gains(self, table: DataFrame) -> np.ndarray:
-        """Per crown and feature, the squared error of the table's labels that the crown's splits remove."""
-        rows = self.count_rows(table)
-        gains = []
-        for crown, tree in enumerate(self.model.trees):
-            sizes, means = np.array([(rows[one[:2]], one.mean) for one in self.regions if one.crown == crown]).T
-            between = sizes @ np.square(means - np.average(means, weights=sizes))
-            gains.append(between * tree.featureImportances.toArray())
-        return np.array(gains)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the crowns in MLlib's format and their regions as JSON."""
-        self.model.write().session(spark).save(f"{folder}/crowns")
-        write_json(spark, f"{folder}/regions.json", self.regions)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Crowns":
-        """The crowns saved in the folder."""
-        model = RandomForestRegressionModel.read().session(spark).load(f"{folder}/crowns")
-        return cls(model, [Region(*saved) for saved in read_json(spark, f"{folder}/regions.json")])
+
+from shelfcast.models import subtrees
+from shelfcast.models.binned import BINS, BinnedRows, LabelScale, task_rows
+from shelfcast.models.examples import FOLD, LABEL
+from shelfcast.models.subtrees import NODE, Growth
+from shelfcast.operators.blocks import finish_by_key
+from shelfcast.sources.tables import ROW_ID
+
+# A crown belongs to the ``trees`` trees from ``tree`` on. They are several only if it is a bare root.
+CROWN = np.dtype(
+    [*NODE.descr, ("tree", "i4"), ("trees", "i4"), ("key", "u8"), ("depth", "i4"), ("crowded", "?"), ("gain", "f8")]
+)
+# Trees are grown in waves of this many crowns, so that no shuffle holds more copies of a row.
+CROWNS_PER_WAVE = 16
+# One pass tallies at most this many pairs of a node and a feature.
+MAX_HISTOGRAMS = 4096
+
+
+class Sample(NamedTuple):
+    """What the trees of one forest are grown on: the rows outside ``held_fold``."""
+
+    scale: LabelScale
+    held_fold: int
+
+
+def grow_crowns(binned: BinnedRows, sample: Sample, trees: int, growth: Growth) -> Iterator[np.ndarray]:
+    """The nodes of the crowns of each wave."""
+    limit = task_rows(binned.blocks.sparkSession)
+    together = max(1, min(limit // binned.rows, math.ceil(trees / CROWNS_PER_WAVE)))
+    roots = np.zeros(math.ceil(trees / together), CROWN)
+    roots["root"], roots["tree"], roots["crowded"] = True, range(0, trees, together), binned.rows > limit
+    roots["trees"], roots["key"] = np.minimum(together, trees - roots["tree"]), roots["tree"]
+    for first in range(0, len(roots), CROWNS_PER_WAVE):
+        yield _split_crowded(roots[first : first + CROWNS_PER_WAVE], binned, sample, growth, limit)
+
+
+def trees_of(node: np.void) -> np.ndarray:
+    """The numbers of the trees that a node belongs to."""
+    return node["tree"] + np.arange(node["trees"])
+
+
+def by_leaf(crowns: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf of the crowns that rows fall into, with these rows."""
+    for leaves in subtrees.leaves(crowns, rows["bins"]):
+        order = leaves.argsort(kind="stable")
+        reached, starts = np.unique(leaves[order], return_index=True)
+        for leaf, (start, end) in zip(reached.tolist(), pairwise([*starts, len(order)])):
+            yield leaf, rows.take(order[start:end])
+
+
+def _split_crowded(nodes: np.ndarray, binned: BinnedRows, sample: Sample, growth: Growth, limit: int) -> np.ndarray:
+    width, done = len(binned.edges), 0
+    while len(opened := done + np.flatnonzero(nodes["crowded"][done:])[: max(1, MAX_HISTOGRAMS // width)]):
+        tallies = binned.arrays().flatMap(partial(_tally, nodes, set(opened.tolist()), sample))
+        tally_bytes = tallies.getNumPartitions() * len(opened) * np.zeros((3, width, BINS)).nbytes
+        splits = finish_by_key(tallies, len(opened), tally_bytes, operator.add, partial(_split, nodes, growth, limit))
+        nodes[opened] = [splits[node][0] for node in opened]
+        parents = opened[nodes["gain"][opened] > 0]
+        nodes["child"][parents] = len(nodes) + 2 * np.arange(len(parents)) - parents
+        nodes, done = np.concatenate([nodes, *(splits[node][1:] for node in parents)]), opened[-1] + 1
+    return nodes
+
+
+def _tally(nodes: np.ndarray, opened: set[int], sample: Sample, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each opened node, feature and bin: the drawn rows, their weight and their weighted labels."""
+    for node, rows in by_leaf(nodes, block[block[FOLD] != sample.held_fold]):
+        if node in opened:
+            (weights,) = subtrees.bootstrap(trees_of(nodes[node]), rows[ROW_ID])
+            width = rows["bins"].shape[1]
+            cells = (rows["bins"] + BINS * np.arange(width)).ravel()
+            totals = np.zeros((3, width * BINS), np.int64)
+            for total, amounts in zip(totals, (np.sign(weights), weights, weights * sample.scale.whole(rows[LABEL]))):
+                np.add.at(total, cells, amounts.repeat(width))
+            yield node, totals.reshape(3, width, BINS)
+
+
+def _split(nodes: np.ndarray, growth: Growth, limit: int, number: int, histograms: np.ndarray) -> np.ndarray:
+    """The node with its value and best split, followed by its two children if it has any."""
+    node = nodes[[number]]
+    rows, mass, total = histograms[:, 0].sum(axis=1)
+    node["value"] = total / mass
+    (order,) = subtrees.feature_order(node["key"], histograms.shape[1])
+    varying = np.flatnonzero(np.count_nonzero(histograms[0, order], axis=1) > 1)
+    if node["depth"][0] == growth.max_depth or not len(varying):
+        return node
+    drawn = order[: max(growth.tries, varying[0] + 1)]
+    left_rows, left_mass, left_total = histograms[:, drawn].cumsum(axis=2)
+    allowed = np.minimum(left_rows, rows - left_rows) >= growth.min_leaf
+    merits = subtrees.split_merits(left_total, left_mass, mass, total / mass, allowed)
+    winner, cut = np.unravel_index(merits.argmax(), merits.shape)
+    if not merits[winner, cut]:
+        return node
+    next_bin = (left_rows[winner] > left_rows[winner, cut]).argmax()
+    children = node.repeat(2)
+    children["root"], children["depth"], children["key"] = False, node["depth"] + 1, subtrees.child_keys(node["key"])
+    children["crowded"] = np.array([left_rows[winner, cut], rows - left_rows[winner, cut]]) > limit
+    node["feature"], node["threshold"], node["gain"] = drawn[winner], (cut + next_bin) / 2, merits[winner, cut] * mass
+    return np.concatenate([node, children])

@@ -1,289 +1,117 @@
-"""Random forests, including deep ones.
-
-MLlib holds a whole forest in one process, and a deep forest has about as many nodes per tree as
-the table has rows. So MLlib grows only the crowns of the trees; Spark shuffles each row to its
-region of every crown; and tasks finish the trees there (the scheme of Panda et al., 2009). Ten
-trees share a crown, which cuts the shuffle tenfold (Gieseke and Igel, 2018). The finished
-subtrees are a table, which rows are joined to for scoring.
-
-A shallow forest of a large table is bounded in size, and is left to MLlib entirely.
-"""
+"""Random forests. MLlib fits those whose size is bounded by their settings; see ``deep_forest`` for the others."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_jobs, run_jobs
-from shelfcast.models import crowns as crown_settings
-from shelfcast.models import subtrees
-from shelfcast.models.crowns import PIECE, Crowns
-from shelfcast.models.examples import FEATURES, FOLD, LABEL, PREDICTION, Examples, Folds, pinned
+from shelfcast.concurrency import map_jobs
+from shelfcast.models.binned import BinnedRows, LabelScale, bin_edges
+from shelfcast.models.crowns import Sample
+from shelfcast.models.deep_forest import DeepForest, gains_by_tree, held_out_errors
+from shelfcast.models.examples import LABEL, PREDICTION, Examples, Folds, pinned
 from shelfcast.models.family import Family, Model, Params
-from shelfcast.models.mllib_trees import MAX_BINS, PARTITION_ROWS, VECTOR, MllibTrees, with_vector
-from shelfcast.operators.blocks import as_matrix
-from shelfcast.operators.lookups import Lookup
-from shelfcast.operators.splitting import SEED
-from shelfcast.sources.files import exists, read_json, write_json
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import ROW_ID
-
-TREES_PER_CROWN = 10
-# A crown cuts off no less than one in this many rows of a small table. Importances are decided in
-# the top splits, so for them the crown must be free to make lopsided ones.
-CROWN_PARTS, IMPORTANCE_CROWN_PARTS = 4, 32
-# Subtrees are stored in chunks of this many bytes, so that no row of their table is large.
-CHUNK_BYTES = 32 * 1024
-SUBTREES_SCHEMA = "crown int, region int, shard int, chunk int, nodes binary"
-# MLlib takes a forest of at most this many nodes, once the table has this many rows.
-MLLIB_MAX_NODES = 2_000_000
-MLLIB_MIN_ROWS = 1_000_000
+from shelfcast.models.mllib_trees import MAX_NODES, PARTITION_ROWS, MllibTrees
+from shelfcast.models.subtrees import Growth
+from shelfcast.sources.files import exists
 
 
 class _Settings(NamedTuple):
     trees: int
-    max_depth: int | None
-    min_leaf: int
-    tries: int
-    per_crown: int = TREES_PER_CROWN
-    parts: int = CROWN_PARTS
+    growth: Growth
+    suits_mllib: bool
 
     @classmethod
     def of(cls, params: Params, width: int) -> "_Settings":
         named = {"sqrt": math.isqrt(width), "all": width}
         tries = named.get(params["max_features"]) or int(float(params["max_features"]) * width)
-        return cls(params["n_estimators"], params["max_depth"], params["min_samples_leaf"], min(max(tries, 1), width))
-
-    @property
-    def crowns(self) -> int:
-        return math.ceil(self.trees / self.per_crown)
-
-    def trees_under(self, crown: int) -> int:
-        return min(max(self.trees - crown * self.per_crown, 0), self.per_crown)
-
-    def depth_under(self, depth: int) -> int | None:
-        return None if self.max_depth is None else self.max_depth - depth
-
-    def grow_crowns(self, examples: Examples) -> Crowns:
-        return Crowns.grow(examples, self.crowns, self.tries, self.min_leaf, self.max_depth, self.parts)
-
-    def suits_mllib(self, rows: int) -> bool:
-        bounded = self.max_depth is not None and self.trees * 2 ** (self.max_depth + 1) <= MLLIB_MAX_NODES
-        return bounded and rows >= MLLIB_MIN_ROWS
-
-
-def _grow_piece(rows: pa.Table, settings: _Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Finish a crown's trees in one region. Rows and seed are fixed, so a retried task grows the same."""
-    rows = rows.sort_by(ROW_ID)
-    crown, region, shard, depth = (rows[name][0].as_py() for name in [*PIECE, "depth"])
-    return subtrees.grow(
-        as_matrix(rows[FEATURES]),
-        rows[LABEL].to_numpy(),
-        settings.trees_under(crown),
-        settings.tries,
-        settings.min_leaf,
-        settings.depth_under(depth),
-        np.random.default_rng([SEED, crown, region, shard]),
-    )
-
-
-def _by_piece(routed: DataFrame, rows: int, *keys: str) -> GroupedData:
-    """Group for work that is heavy per row, so the tasks are set by rows and cores, not by bytes."""
-    cores = routed.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2 * cores, math.ceil(rows / (10 * crown_settings.TASK_ROWS)))
-    return routed.repartition(tasks, *keys, *PIECE).groupBy(*keys, *PIECE)
-
-
-def _pieces(examples: Examples, settings: _Settings) -> tuple[Crowns, GroupedData]:
-    crowns = settings.grow_crowns(examples)
-    routed = crowns.route(examples.table.select(ROW_ID, FEATURES, LABEL), shard_by=ROW_ID)
-    return crowns, _by_piece(routed, examples.rows * settings.crowns)
-
-
-@dataclass(frozen=True)
-class DeepForest:
-    """The crowns, and the table of the subtrees beneath them."""
+        growth = Growth(min(max(tries, 1), width), params["min_samples_leaf"], params["max_depth"])
+        nodes = math.inf if growth.max_depth is None else params["n_estimators"] * 2 ** (growth.max_depth + 1)
+        return cls(params["n_estimators"], growth, params["use_mllib"] and nodes <= MAX_NODES)
 
-    crowns: Crowns
-    subtrees: DataFrame
-    trees: int
-
-    def predict(self, table: DataFrame) -> DataFrame:
-        """Add the ``prediction``: rows meet their regions' subtrees, in groups of bounded size."""
-        routed = self.crowns.route(table.select(ROW_ID, FEATURES), shard_by=FEATURES)
-        sizes = routed.groupBy(*PIECE).agg(F.ceil(F.count("*") / crown_settings.TASK_ROWS).cast("int").alias("slices"))
-        crowded = Lookup.store(sizes.where(F.col("slices") > 1), PIECE)
-        slices = F.coalesce("slices", F.lit(1))
-        rows = crowded.attach(routed).select(*PIECE, F.pmod(F.hash(ROW_ID), slices).alias("slice"), ROW_ID, FEATURES)
-        copies = crowded.attach(self.subtrees).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-
-        def sum_trees(rows: pa.Table, chunks: pa.Table) -> pa.Table:
-            sums = np.empty(0)
-            if rows.num_rows:
-                nodes = np.frombuffer(b"".join(chunks.sort_by("chunk")["nodes"].to_pylist()), subtrees.NODE)
-                sums = sum(subtrees.predict(nodes, as_matrix(rows[FEATURES]))[None])
-            return pa.table({ROW_ID: rows[ROW_ID], "part": sums})
-
-        parts = rows.groupBy(*PIECE, "slice").cogroup(copies.groupBy(*PIECE, "slice"))
-        # One part per crown, added in sorted order so that equal rows get equal sums to the last bit.
-        total = F.aggregate(F.array_sort(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
-        by_row = parts.applyInArrow(sum_trees, f"{ROW_ID} bigint, part double").groupBy(ROW_ID)
-        predictions = by_row.agg((total / self.trees).alias(PREDICTION))
-        return table.join(predictions, ROW_ID).select(*table.columns, PREDICTION)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the crowns, and the subtrees as Parquet."""
-        run_jobs(
-            spark, lambda: self.crowns.save(spark, folder), lambda: self.subtrees.write.parquet(f"{folder}/subtrees")
-        )
-        write_json(spark, f"{folder}/forest.json", {"trees": self.trees})
-
-
-def _fit_deep(examples: Examples, settings: _Settings) -> DeepForest:
-    def store_subtrees(key: tuple, rows: pa.Table) -> pa.Table:
-        data = _grow_piece(rows, settings)[0].tobytes()
-        chunks = [data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES)]
-        piece = {name: pa.repeat(value, len(chunks)) for name, value in zip(PIECE, key)}
-        return pa.table({**piece, "chunk": np.arange(len(chunks), dtype=np.int32), "nodes": chunks})
-
-    crowns, pieces = _pieces(examples, settings)
-    return DeepForest(crowns, materialize(pieces.applyInArrow(store_subtrees, SUBTREES_SCHEMA)), settings.trees)
 
+def _mllib_fold_errors(folds: Folds, candidates: Sequence[_Settings]) -> dict[tuple[_Settings, int], float]:
+    def error(job: tuple[_Settings, int]) -> float:
+        settings, fold = job
+        predicted = MllibTrees.fit(folds.without(fold).table, settings.trees, settings.growth).predict(folds.only(fold))
+        return predicted.agg(F.sum((F.col(PREDICTION) - F.col(LABEL)) ** 2)).first()[0]
 
-def _fit_shallow(examples: Examples, settings: _Settings) -> MllibTrees:
-    forest = RandomForestRegressor(
-        featuresCol=VECTOR,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        featureSubsetStrategy=str(settings.tries),
-        maxBins=MAX_BINS,
-        seed=SEED,
-    )
-    return MllibTrees(forest.fit(with_vector(examples.table)))
+    jobs = [(settings, fold) for settings in candidates for fold in range(folds.count)]
+    return dict(zip(jobs, map_jobs(folds.examples.spark, error, jobs)))
 
 
-def _shallow_fold_errors(folds: Folds, settings: _Settings) -> list[float]:
-    """One fold after another, since each forest occupies the cluster and much memory."""
-    error = F.sum((F.col(PREDICTION) - F.col(LABEL)) ** 2)
-    forests = (_fit_shallow(folds.without(fold), settings) for fold in range(folds.count))
-    return [forest.predict(folds.only(fold)).agg(error).first()[0] for fold, forest in enumerate(forests)]
+def _deep_fold_errors(folds: Folds, candidates: Sequence[_Settings]) -> dict[tuple[_Settings, int], float]:
+    """Candidates that differ only in their number of trees and their depth share one forest per fold."""
+    groups: dict[Growth, list[_Settings]] = {}
+    for settings in candidates:
+        groups.setdefault(settings.growth._replace(max_depth=None), []).append(settings)
+    scales = [LabelScale.of(folds.moments_without(fold)) for fold in range(folds.count)]
 
+    def errors(fold: int) -> dict:
+        found = {}
+        with BinnedRows.of(folds.examples, bin_edges(folds.without(fold))) as binned:
+            for group in groups.values():
+                deepest = max((one.growth for one in group), key=lambda growth: growth.max_depth or math.inf)
+                cuts = [(one.trees, one.growth.max_depth) for one in group]
+                sums = held_out_errors(binned, Sample(scales[fold], fold), deepest, cuts)
+                found |= {(settings, fold): error for settings, error in zip(group, sums)}
+        return found
 
-def _deep_fold_errors(folds: Folds, candidates: Sequence[_Settings]) -> np.ndarray:
-    """Score forests that try equally many features per split, in one shuffle for all folds.
-
-    Fewer trees are a prefix of more, and a shallower tree is a deeper one cut off, so only one
-    forest is grown per leaf size. Its subtrees predict their held-out rows at once and are not kept.
-    """
-    depths = [one.max_depth for one in candidates if one.max_depth is not None]
-    deepest = max(depths) if len(depths) == len(candidates) else None
-    largest = max(candidates, key=lambda one: one.trees)._replace(max_depth=deepest)
-    strictest = largest._replace(min_leaf=max(one.min_leaf for one in candidates), max_depth=min(depths, default=None))
-    names = [f"candidate_{index}" for index in range(len(candidates))]
-
-    def route(fold: int) -> DataFrame:
-        crowns = strictest.grow_crowns(folds.without(fold))
-        return crowns.route(folds.examples.table, shard_by=ROW_ID).withColumn("held_fold", F.lit(fold))
-
-    def predict_held_out(rows: pa.Table) -> pa.Table:
-        is_held = rows[FOLD].to_numpy() == rows["held_fold"].to_numpy()
-        held, crown, depth = rows.filter(is_held), rows["crown"][0].as_py(), rows["depth"][0].as_py()
-        shares, cut_offs = dict.fromkeys(names, np.empty(0)), {one.depth_under(depth) for one in candidates}
-        for min_leaf in {one.min_leaf for one in candidates} if held.num_rows else ():
-            nodes, _ = _grow_piece(rows.filter(~is_held), largest._replace(min_leaf=min_leaf))
-            by_depth = subtrees.predict(nodes, as_matrix(held[FEATURES]), cut_offs)
-            for name, one in zip(names, candidates):
-                if one.min_leaf == min_leaf:
-                    shares[name] = by_depth[one.depth_under(depth)][: one.trees_under(crown)].sum(axis=0) / one.trees
-        return pa.table({ROW_ID: held[ROW_ID], FOLD: held[FOLD], LABEL: held[LABEL], **shares})
-
-    routed = reduce(DataFrame.unionByName, map_jobs(folds.examples.spark, route, range(folds.count)))
-    schema = ", ".join([f"{ROW_ID} bigint, {FOLD} int, {LABEL} double", *(f"{name} double" for name in names)])
-    errors = (
-        _by_piece(routed, folds.examples.rows * largest.crowns * folds.count, "held_fold")
-        .applyInArrow(predict_held_out, schema)
-        .groupBy(ROW_ID, FOLD, LABEL)
-        .agg(*(F.expr(f"pow(sum({name}) - {LABEL}, 2) AS {name}") for name in names))
-        .groupBy(FOLD)
-        .sum(*names)
-    )
-    return np.array([row[1:] for row in sorted(errors.collect())]).T
+    return reduce(or_, map_jobs(folds.examples.spark, errors, range(folds.count)))
 
 
 class RandomForest(Family):
     """The mean of bootstrapped squared-error trees.
 
     ``max_features`` is 'sqrt', 'all' or a share of the features; ``max_depth`` None is unlimited.
+    With ``use_mllib``, MLlib fits any forest that its trees and depth keep small enough; the size of the
+    table never decides. Most forests of the full grid are too large, so it compares them all without.
     """
 
     name = "rf"
-    defaults = {"n_estimators": 200, "max_depth": 10, "min_samples_leaf": 4, "max_features": "0.5"}
+    defaults = {"n_estimators": 200, "max_depth": 10, "min_samples_leaf": 4, "max_features": "0.5", "use_mllib": True}
     grid = {
         "n_estimators": [200, 400, 800],
         "max_depth": [None, 10, 20, 30],
         "min_samples_leaf": [1, 2, 4],
         "max_features": ["sqrt", "0.3", "0.5", "all"],
+        "use_mllib": [False],
     }
-    schema = "n_estimators int, max_depth int, min_samples_leaf int, max_features string"
+    schema = "n_estimators int, max_depth int, min_samples_leaf int, max_features string, use_mllib boolean"
 
     def _fit(self, examples: Examples, params: Params) -> Model:
         settings = _Settings.of(params, examples.width)
-        fit = _fit_shallow if settings.suits_mllib(examples.rows) else _fit_deep
-        with pinned(examples.table, examples.rows, PARTITION_ROWS) as table:
-            return fit(examples.with_rows(table, examples.rows), settings)
+        if settings.suits_mllib:
+            with pinned(examples.table, examples.rows, PARTITION_ROWS) as table:
+                return MllibTrees.fit(table, settings.trees, settings.growth)
+        with BinnedRows.of(examples) as binned:
+            return DeepForest.fit(binned, LabelScale.of(examples.moments), settings.trees, settings.growth)
 
     def fold_errors(self, folds: Folds, candidates: Sequence[Params]) -> np.ndarray:
         listed = [_Settings.of(params, folds.examples.width) for params in candidates]
-        errors, deep = {}, {}
+        errors = {}
         with folds.pinned(PARTITION_ROWS) as cached:
-            for settings in dict.fromkeys(listed):
-                if settings.suits_mllib(folds.examples.rows):
-                    errors[settings] = _shallow_fold_errors(cached, settings)
-                else:
-                    deep.setdefault(settings.tries, []).append(settings)
-            scored = map_jobs(folds.examples.spark, lambda group: _deep_fold_errors(cached, group), deep.values())
-        for group, group_errors in zip(deep.values(), scored):
-            errors.update(zip(group, group_errors))
-        return np.array([errors[settings] for settings in listed])
-
-    def importances(
-        self, examples: Examples, params: Params | None = None, trees_per_crown: int = TREES_PER_CROWN
-    ) -> np.ndarray:
-        """Each feature's share of a tree's squared-error reduction, averaged over the trees.
+            for suits_mllib, score in ((True, _mllib_fold_errors), (False, _deep_fold_errors)):
+                if chosen := [settings for settings in dict.fromkeys(listed) if settings.suits_mllib == suits_mllib]:
+                    errors |= score(cached, chosen)
+        return np.array([[errors[settings, fold] for fold in range(folds.count)] for settings in listed])
 
-        Only the gains leave the tasks; the subtrees are not kept. All are 0 if no tree splits.
-        Fewer ``trees_per_crown`` give steadier shares for a larger shuffle.
-        """
+    def importances(self, examples: Examples, params: Params | None = None) -> np.ndarray:
+        """Each feature's share of a tree's squared-error reduction, averaged over the trees; all 0 if none splits."""
         if not examples.rows:
             return np.zeros(examples.width)
         settings = _Settings.of(self.settings(params), examples.width)
-        settings = settings._replace(per_crown=trees_per_crown, parts=IMPORTANCE_CROWN_PARTS)
-
-        def measure(key: tuple, rows: pa.Table) -> pa.Table:
-            gains, first_tree = _grow_piece(rows, settings)[1], key[0].as_py() * trees_per_crown
-            tree, feature = np.nonzero(gains)
-            return pa.table({"tree": first_tree + tree, "feature": feature, "gain": gains[tree, feature]})
-
-        with pinned(examples.table, examples.rows, PARTITION_ROWS) as table:
-            crowns, pieces = _pieces(examples.with_rows(table, examples.rows), settings)
-            measured = pieces.applyInArrow(measure, "tree bigint, feature bigint, gain double")
-            summed = measured.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
-            below, above = run_jobs(examples.spark, summed.toArrow, lambda: crowns.gains(table))
-        gains = np.repeat(above, TREES_PER_CROWN, axis=0)[: settings.trees]
-        gains[below["tree"].to_numpy(), below["feature"].to_numpy()] += below["gain"].to_numpy()
+        if settings.suits_mllib:
+            return self.fit(examples, params).model.featureImportances.toArray()
+        with BinnedRows.of(examples) as binned:
+            gains = gains_by_tree(binned, LabelScale.of(examples.moments), settings.trees, settings.growth)
         splitting = gains[gains.sum(axis=1) > 0]
         return (splitting / splitting.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(splitting), 1)
 
     def load(self, spark: SparkSession, folder: str) -> Model:
-        if not exists(spark, f"{folder}/forest.json"):
-            return MllibTrees(RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees"))
-        table = spark.read.schema(SUBTREES_SCHEMA).parquet(f"{folder}/subtrees")
-        return DeepForest(Crowns.load(spark, folder), table, read_json(spark, f"{folder}/forest.json")["trees"])
+        return (DeepForest if exists(spark, f"{folder}/forest.json") else MllibTrees).load(spark, folder)

@@ -28,8 +28,8 @@ class Shape(NamedTuple):
     penalty: float
 
     def step(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The values of leaves with these rows and summed residuals."""
-        return self.learning_rate * sums / np.maximum(rows + self.penalty, 1)
+        """The values of leaves with these rows and summed residuals, as whole numbers."""
+        return np.rint(self.learning_rate * sums / np.maximum(rows + self.penalty, 1))
 
 
 def new_tree(number: int) -> np.ndarray:
@@ -40,16 +40,15 @@ def new_tree(number: int) -> np.ndarray:
 
 
 def _totals(keys: np.ndarray, residuals: np.ndarray, size: int) -> list[np.ndarray]:
-    """The rows and summed residuals per key, in the narrowest integers, since they are shuffled."""
-    totals = np.bincount(keys, minlength=size), np.bincount(keys, residuals, size)
-    return [one.astype(np.min_scalar_type(-1 - int(np.abs(one).max(initial=0)))) for one in totals]
+    """The rows and summed residuals per key."""
+    return [np.bincount(keys, minlength=size), np.bincount(keys, residuals, size).astype(np.int64)]
 
 
 def tally(nodes: np.ndarray, bins: np.ndarray, residuals: np.ndarray, bin_count: int) -> list[np.ndarray]:
     """Rows and residuals per leaf, then per open leaf and bin. Each tree sees what the older ones leave."""
     at = leaves(nodes, bins)
     steps = nodes["value"].take(at)
-    unexplained, at = np.rint(residuals + steps - steps.cumsum(axis=0)).ravel(), at.ravel()
+    unexplained, at = (residuals + steps - steps.cumsum(axis=0)).ravel(), at.ravel()
     in_open = np.flatnonzero(nodes["open"].take(at))
     first_cell = (nodes["open"].cumsum() - 1) * bin_count
     cells = bins.take(in_open % len(bins), axis=0) + first_cell.take(at.take(in_open))[:, None]
@@ -96,8 +95,12 @@ def deepen(nodes: np.ndarray, tallies: list[np.ndarray], bin_features: np.ndarra
     children["open"] = (sides[0] >= 2 * MIN_LEAF_ROWS) & (children["depth"] < shape.max_depth)
     nodes["feature"][split], nodes["threshold"][split], nodes["child"][split] = bin_features[cut], cut, 1
 
-    goes_on = np.isin(nodes["tree"], nodes["tree"][opened])
-    finished = nodes.compress(~goes_on)[list(NODE.names)].astype(NODE)
-    growing = np.concatenate([nodes.compress(goes_on), children])
+    goes_on = (nodes["tree"][:, None] == nodes["tree"][opened]).any(axis=1)
+    growing = np.concatenate([nodes.compress(goes_on), children], dtype=GROWING)
     growing = _keep_best_splits(growing.take(growing["tree"].argsort(kind="stable")), shape.max_leaves)
+    if goes_on.all():
+        return [], growing
+    finished = nodes.compress(~goes_on)[list(NODE.names)].astype(NODE)
+    # A tree that found no split adds nothing.
+    finished["value"][finished["root"]] = 0
     return np.split(finished, np.flatnonzero(finished["root"]))[1:], growing

@@ -3,16 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.examples import FEATURES, PREDICTION
+from shelfcast.models.subtrees import Growth
+from shelfcast.operators.splitting import SEED
 
 VECTOR = "_vector"
 # Thresholds are chosen among this many quantiles of each feature.
-MAX_BINS = 255
-MAX_DEPTH = 30
-PARTITION_ROWS = 20_000
+MAX_BINS = 64
+# MLlib holds a forest in one process and sends it to every task, at some hundred bytes a node.
+MAX_NODES = 500_000
+PARTITION_ROWS = 5_000
 
 
 def with_vector(table: DataFrame) -> DataFrame:
@@ -26,6 +29,21 @@ class MllibTrees:
 
     model: RandomForestRegressionModel
 
+    @classmethod
+    def fit(cls, table: DataFrame, trees: int, growth: Growth) -> "MllibTrees":
+        """Fit on a table of features and labels. Its layout must be fixed for reruns to agree."""
+        forest = RandomForestRegressor(
+            featuresCol=VECTOR,
+            numTrees=trees,
+            maxDepth=growth.max_depth,
+            minInstancesPerNode=growth.min_leaf,
+            featureSubsetStrategy=str(growth.tries),
+            maxBins=MAX_BINS,
+            cacheNodeIds=True,
+            seed=SEED,
+        )
+        return cls(forest.fit(with_vector(table)))
+
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the ``prediction``, without a shuffle."""
         return self.model.transform(with_vector(table)).select(*table.columns, PREDICTION)
@@ -33,3 +51,8 @@ class MllibTrees:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the forest in MLlib's format."""
         self.model.write().session(spark).save(f"{folder}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MllibTrees":
+        """The forest saved in the folder."""
+        return cls(RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees"))

@@ -1,29 +1,69 @@
-"""The lower part of bootstrapped trees, over the bounded set of rows that one task holds.
+"""The lower part of bootstrapped trees, over the bounded set of binned rows that one task holds.
 
 All nodes of a level, across trees, are split by the same few array operations. The bootstrap
 rows are kept in one array in which each node owns a contiguous run, of length ``size``.
+
+A row's bootstrap weight is a hash of its number and the tree's, and a node's features are drawn by
+a hash of its ``key``, which stands for its path from the root. Any task thus draws the same.
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from typing import NamedTuple
 
 import numpy as np
 
+from shelfcast.functions.hashing import scramble
+from shelfcast.operators.splitting import SEED
+
 # ``child`` is the distance to the left child, which the right one follows; it is 0 in a leaf.
 NODE = np.dtype([("root", "?"), ("feature", "<i4"), ("child", "<i4"), ("threshold", "<f8"), ("value", "<f8")])
 # Trees are grown together while their candidate splits number less than this.
 BATCH_CANDIDATES = 200_000
+# The cumulative Poisson distribution of mean 1, as bounds for a 64-bit hash.
+POISSON_BOUNDS = (np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)]) * 2**64).astype(np.uint64)
+
+
+class Growth(NamedTuple):
+    """How a tree grows: the features tried per split, the fewest rows of a leaf, and the greatest depth."""
+
+    tries: int
+    min_leaf: int
+    max_depth: int | None
+
+
+def bootstrap(trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row."""
+    tree_seeds = scramble((trees + (SEED << 32)).astype(np.uint64))
+    return POISSON_BOUNDS.searchsorted(scramble(tree_seeds[:, None] + row_ids.astype(np.uint64)))
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of each node's left and right child."""
+    return scramble(scramble(keys)[:, None] + np.arange(2, dtype=np.uint64)).ravel()
+
 
+def feature_order(keys: np.ndarray, width: int) -> np.ndarray:
+    """The random order in which each node draws the features."""
+    return scramble(scramble(keys)[:, None] + np.arange(SEED, SEED + width, dtype=np.uint64)).argsort(axis=1)
 
-def _draw_features(ranks, row, size, start, tries, random) -> np.ndarray:
+
+def split_merits(left_total, left_mass, mass, mean, allowed) -> np.ndarray:
+    """The squared error that each split removes per unit of its node's weight, or 0 where it is not allowed."""
+    merits = np.square(left_total - left_mass * mean)
+    merits /= left_mass * (mass - left_mass.astype(float)) + np.where(allowed, 0, np.inf)
+    return merits
+
+
+def _draw_features(bins, row, size, start, key, tries) -> np.ndarray:
     """``tries`` random features per node; if all are constant there, the draw goes on to one that is not."""
-    width = ranks.shape[1]
-    drawn = random.random((len(size), width)).argsort(axis=1)
+    width = bins.shape[1]
+    drawn = feature_order(key, width)
     # Most nodes are cleared by their first and last row alone.
-    ends = [ranks.take(drawn[:, :tries] + row[end, None] * width) for end in (start, start + size - 1)]
+    ends = [bins.take(drawn[:, :tries] + row[end, None] * width) for end in (start, start + size - 1)]
     doubtful = np.equal(*ends).all(axis=1)
     if tries < width and doubtful.any():
-        values, runs = ranks[row[np.repeat(doubtful, size)]], np.cumsum(size[doubtful]) - size[doubtful]
+        values, runs = bins[row[np.repeat(doubtful, size)]], np.cumsum(size[doubtful]) - size[doubtful]
         varies = np.minimum.reduceat(values, runs) < np.maximum.reduceat(values, runs)
         first = np.take_along_axis(varies, drawn[doubtful], axis=1).argmax(axis=1)
         late = np.flatnonzero(doubtful)[first >= tries]
@@ -31,100 +71,90 @@ def _draw_features(ranks, row, size, start, tries, random) -> np.ndarray:
     return drawn[:, :tries]
 
 
-def _best_splits(ranks, row, weight, residual, size, mass, tries, min_leaf, random):
+def _best_splits(bins, row, weight, label, size, key, growth):
     """Per node the best feature, its rows to the left and its gain; and the rows' order by that feature."""
     start, place = np.cumsum(size) - size, np.arange(len(row))
     node = np.repeat(np.arange(len(size)), size)
-    features = _draw_features(ranks, row, size, start, tries, random)
-    # Sorting packed (node, rank, place) keys orders every node's rows by every drawn feature at once.
-    place_bits, rank_bits = len(row).bit_length(), len(ranks).bit_length()
-    keys = ranks.take(np.repeat(features.T, size, axis=1) + row * ranks.shape[1]).astype(np.int64)
-    keys <<= place_bits
-    keys |= node << (rank_bits + place_bits) | place
-    keys.sort(axis=1)
-    order = keys & (2**place_bits - 1)
-    keys >>= place_bits
-    # Residuals cancel within a node, so their running sum starts afresh at each node by itself.
-    gain = np.square(residual.take(order).cumsum(axis=1))
-    left_mass = weight.take(order).cumsum(axis=1) - (np.cumsum(mass) - mass)[node]
+    features = _draw_features(bins, row, size, start, key, growth.tries)
+    # Sorting packed (node, bin, place) keys orders every node's rows by every drawn feature at once.
+    place_bits = len(row).bit_length()
+    packed = bins.take(np.repeat(features.T, size, axis=1) + row * bins.shape[1]).astype(np.int64)
+    packed <<= place_bits
+    packed |= node << (8 + place_bits) | place
+    packed.sort(axis=1)
+    order = packed & (2**place_bits - 1)
+    packed >>= place_bits
+
+    def within_nodes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.add.reduceat(values, start)
+        ordered = values.take(order)
+        ordered[:, start[1:]] -= totals[:-1]
+        return totals, ordered.cumsum(axis=1, out=ordered)
+
+    (mass, left_mass), (total, left_total) = within_nodes(weight), within_nodes(weight * label)
     left_rows = place - start[node] + 1
-    allowed = (left_rows >= min_leaf) & (size[node] - left_rows >= min_leaf)
-    gain /= left_mass * (mass[node] - left_mass) + np.where(allowed, 0, np.inf)
-    gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
-    per_feature = np.maximum.reduceat(gain, start, axis=1)
+    allowed = np.minimum(left_rows, size[node] - left_rows) >= growth.min_leaf
+    merits = split_merits(left_total, left_mass, mass[node], (total / mass)[node], allowed)
+    merits[:, :-1] *= packed[:, 1:] != packed[:, :-1]
+    per_feature = np.maximum.reduceat(merits, start, axis=1)
     winner, best = per_feature.argmax(axis=0), per_feature.max(axis=0)
     chosen = winner[node] * len(row) + place
-    left = np.minimum.reduceat(np.where(gain.take(chosen) == best[node], left_rows, len(row)), start)
+    left = np.minimum.reduceat(np.where(merits.take(chosen) == best[node], left_rows, len(row)), start)
     return features[np.arange(len(size)), winner], left, best * mass, order.take(chosen)
 
 
-def _grow_batch(x, y, ranks, trees, tries, min_leaf, max_depth, random) -> tuple[np.ndarray, np.ndarray]:
-    draws = np.stack([np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) for _ in range(trees)])
+def _grow_batch(bins, y, draws, key, growth, first_depth) -> tuple[np.ndarray, np.ndarray]:
     tree, row = np.nonzero(draws)
-    weight, size, owner = draws[tree, row].astype(float), np.bincount(tree), np.arange(trees)
-    levels, gains = [], np.zeros((trees, x.shape[1]))
-    for depth in itertools.count():
+    weight, size, owner = draws[tree, row], np.bincount(tree), np.arange(len(draws))
+    levels, gains = [], np.zeros((len(draws), bins.shape[1]))
+    for depth in itertools.count(first_depth):
         start, label = np.cumsum(size) - size, y[row]
-        mass = np.add.reduceat(weight, start)
         level = np.zeros(len(size), NODE)
-        level["root"], level["value"] = depth == 0, np.add.reduceat(weight * label, start) / mass
+        level["root"] = not levels
+        level["value"] = np.add.reduceat(weight * label, start) / np.add.reduceat(weight, start)
         levels.append(level)
-        is_open = (size >= 2 * min_leaf) & (np.minimum.reduceat(label, start) < np.maximum.reduceat(label, start))
-        if depth == max_depth or not is_open.any():
+        is_mixed = np.minimum.reduceat(label, start) < np.maximum.reduceat(label, start)
+        is_open = is_mixed & (size >= 2 * growth.min_leaf)
+        if depth == growth.max_depth or not is_open.any():
             break
-        kept, residual = np.repeat(is_open, size), weight * (label - np.repeat(level["value"], size))
+        kept = np.repeat(is_open, size)
         row, weight, size = row[kept], weight[kept], size[is_open]
-        feature, left, gain, order = _best_splits(
-            ranks, row, weight, residual[kept], size, mass[is_open], tries, min_leaf, random
-        )
+        feature, left, gain, order = _best_splits(bins, row, weight, label[kept], size, key[is_open], growth)
         row, weight, found = row[order], weight[order], gain > 0
         if not found.any():
             break
         split, feature, cut = np.flatnonzero(is_open)[found], feature[found], (np.cumsum(size) - size + left)[found]
-        below, above = x[row[cut - 1], feature], x[row[cut], feature]
         level["feature"][split] = feature
-        level["threshold"][split] = np.minimum((below + above) / 2, np.nextafter(above, below))
+        level["threshold"][split] = bins[row[cut - 1], feature] / 2 + bins[row[cut], feature] / 2
         level["child"][split] = len(level) - split + 2 * np.arange(len(split))
         np.add.at(gains, (owner[split], feature), gain[found])
         kept = np.repeat(found, size)
-        row, weight, owner = row[kept], weight[kept], np.repeat(owner[split], 2)
+        row, weight, owner, key = row[kept], weight[kept], np.repeat(owner[split], 2), child_keys(key[split])
         size = np.column_stack([left, size - left])[found].ravel()
     return np.concatenate(levels), gains
 
 
-def grow(x, y, trees: int, tries: int, min_leaf: int, max_depth: int | None, random) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of ``trees`` squared-error trees, and each one's error reduction by feature."""
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T]).astype(np.int32)
-    batch = max(1, BATCH_CANDIDATES // (len(y) * tries))
-    counts = [min(batch, trees - first) for first in range(0, trees, batch)]
-    nodes, gains = zip(*(_grow_batch(x, y, ranks, count, tries, min_leaf, max_depth, random) for count in counts))
+def grow(bins, y, draws, keys, growth: Growth, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Squared-error trees below nodes with these ``keys`` and this ``depth``, one for each row of ``draws``.
+
+    Returns their nodes, and each tree's error reduction by feature. A tree that drew no row takes all.
+    """
+    bins, draws = np.ascontiguousarray(bins), np.where(draws.any(axis=1, keepdims=True), draws, 1)
+    step = max(1, BATCH_CANDIDATES // (len(y) * growth.tries))
+    batches = [slice(first, first + step) for first in range(0, len(keys), step)]
+    nodes, gains = zip(*(_grow_batch(bins, y, draws[batch], keys[batch], growth, depth) for batch in batches))
     return np.concatenate(nodes), np.concatenate(gains)
 
 
-def _descend(nodes: np.ndarray, x: np.ndarray) -> Iterator[np.ndarray]:
-    """The node that each tree and row has reached, at depth 0, 1 and so on."""
+def leaves(nodes: np.ndarray, x: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """The leaf that each row of ``x`` falls into, or the node that it reaches at ``depth``: one row per tree."""
     feature, threshold, is_split = nodes["feature"].astype(np.intp), nodes["threshold"].copy(), nodes["child"] > 0
     left, roots, values = np.arange(len(nodes)) + nodes["child"], np.flatnonzero(nodes["root"]), x.ravel()
     at = node = roots.repeat(len(x))
     moving, row_start = np.arange(len(at)), np.tile(np.arange(len(x)) * x.shape[1], len(roots))
-    yield at
-    while len(going := np.flatnonzero(is_split.take(node))):
+    for _ in itertools.count() if depth is None else range(depth):
+        if not len(going := np.flatnonzero(is_split.take(node))):
+            break
         moving, row_start, node = moving.take(going), row_start.take(going), node.take(going)
         at[moving] = node = left.take(node) + (values.take(row_start + feature.take(node)) > threshold.take(node))
-        yield at
-
-
-def leaves(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The leaf that each row of ``x`` falls into: one row per tree."""
-    *_, at = _descend(nodes, x)
-    return at.reshape(np.count_nonzero(nodes["root"]), len(x))
-
-
-def predict(nodes: np.ndarray, x: np.ndarray, depths=(None,)) -> dict[int | None, np.ndarray]:
-    """For each depth at which the trees are cut off, their predictions: one row per tree."""
-    values = {}
-    for depth, at in enumerate(_descend(nodes, x)):
-        if depth in depths:
-            values[depth] = nodes["value"][at].reshape(-1, len(x))
-    at_leaves = nodes["value"][at].reshape(-1, len(x))
-    return {depth: values.get(depth, at_leaves) for depth in depths}
+    return at.reshape(len(roots), len(x))

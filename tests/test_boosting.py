@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfcast.models import boosting
+from shelfcast.models.binned import TASK_ROWS_SETTING
 from shelfcast.models.boosting import GradientBoosting
 from shelfcast.models.examples import Examples
 from shelfcast.models.roles import Roles
@@ -11,6 +11,7 @@ from shelfcast.operators import blocks
 from shelfcast.sources.tables import small_table
 from tests import brute_force
 from tests.brute_force import rmse
+from tests.support import settings
 
 
 def made_up_rows(count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,40 +33,50 @@ def fitted_values(examples: Examples, params: dict) -> np.ndarray:
     return predicted.toPandas().sort_values("row_id").prediction.to_numpy()
 
 
-@pytest.fixture
-def no_early_stop(monkeypatch):
-    monkeypatch.setattr(boosting, "MIN_ROWS_TO_STOP_EARLY", 10**9)
-
-
 @pytest.mark.parametrize(("leaves", "depth", "penalty"), [(7, None, 0.0), (31, 3, 15.0)])
-def test_tree_by_tree_growth_is_exact(spark, monkeypatch, no_early_stop, leaves, depth, penalty):
-    monkeypatch.setattr(boosting, "MAX_GROWING", 1)
+def test_tree_by_tree_growth_is_exact(spark, leaves, depth, penalty):
     x, y = made_up_rows(900)
-    params = {"max_iter": 3, "max_leaf_nodes": leaves, "max_depth": depth, "l2_regularization": penalty}
-    expected = brute_force.boosted_best_first(x, y, 3, leaves, depth or leaves, penalty)
-    assert fitted_values(examples_of(spark, x, y), params) == pytest.approx(expected, abs=1e-3)
+    shape = {"max_leaf_nodes": leaves, "max_depth": depth, "l2_regularization": penalty}
+    values = fitted_values(examples_of(spark, x, y), {"max_iter": 8, "patience": None, **shape})
+    assert values == pytest.approx(brute_force.boosted_best_first(x, y, 8, leaves, depth or leaves, penalty), abs=1e-5)
 
 
-def test_overlapping_growth_is_close_to_tree_by_tree_growth(spark, no_early_stop):
+def test_overlapping_growth_is_close_to_tree_by_tree_growth(spark):
     x, y = made_up_rows(900)
     expected = brute_force.boosted_best_first(x, y, 25, 12, 8, 0.0)
-    values = fitted_values(examples_of(spark, x, y), {"max_iter": 25, "max_leaf_nodes": 12})
+    params = {"max_iter": 25, "max_leaf_nodes": 12, "patience": None, "trees_at_once": 10}
+    values = fitted_values(examples_of(spark, x, y), params)
     assert rmse(values - y) == pytest.approx(rmse(expected - y), rel=0.05)
     assert np.corrcoef(values, expected)[0, 1] > 0.995
 
 
-def test_the_model_does_not_depend_on_partitions_or_merge_order(spark, monkeypatch):
-    examples, params = examples_of(spark, *made_up_rows(900)), {"max_iter": 3, "max_depth": 3}
-    whole = GradientBoosting().fit(examples, params)
-    monkeypatch.setattr(boosting, "PARTITION_ROWS", 200)
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
-    assert np.array_equal(GradientBoosting().fit(examples, params).nodes, whole.nodes)
-
-
-def test_noise_stops_early(spark):
-    x, _ = made_up_rows(900)
-    model = GradientBoosting().fit(examples_of(spark, x, np.random.default_rng(0).normal(size=900)), {"max_depth": 3})
-    assert boosting.PATIENCE <= model.nodes["root"].sum() < 3 * boosting.PATIENCE
+def test_models_and_scores_do_not_depend_on_tasks_waves_or_merge_order(spark, monkeypatch):
+    examples, family = examples_of(spark, *made_up_rows(900)), GradientBoosting()
+    candidates = family.candidates({"max_iter": [5, 2], "max_depth": [2], "l2_regularization": range(6)})
+    whole, errors = family.fit(examples, candidates[0]), family.fold_errors(examples.folds(2), candidates)
+    with settings(spark, {TASK_ROWS_SETTING: "800"}):
+        assert family.fold_errors(examples.folds(2), candidates) == pytest.approx(errors, rel=1e-12)
+        monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
+        assert np.array_equal(family.fit(examples, candidates[0]).nodes, whole.nodes)
+
+
+def test_every_searched_setting_moves_the_score_which_is_that_of_a_separate_fit(spark):
+    family, folds = GradientBoosting(), examples_of(spark, *made_up_rows(1800)).folds(2)
+    changes = {"learning_rate": 0.06, "max_iter": 20, "max_depth": 3, "l2_regularization": 0.001, "max_leaf_nodes": 9}
+    candidates = [family.settings(), *(family.settings({name: value}) for name, value in changes.items())]
+    errors = family.fold_errors(folds, candidates)[:, 0]
+    assert len(set(errors)) == len(candidates)
+    for params, error in zip(candidates, errors):
+        predicted = family.fit(folds.without(0), params).predict(folds.only(0)).toPandas()
+        assert error == pytest.approx(np.square(predicted.prediction - predicted.label).sum(), rel=1e-6)
+
+
+@pytest.mark.parametrize("count", [90, 900])
+def test_noise_stops_early_if_and_only_if_that_is_asked_for(spark, count):
+    examples = examples_of(spark, made_up_rows(count)[0], np.random.default_rng(0).normal(size=count))
+    models = [GradientBoosting().fit(examples, {"max_iter": 80, "patience": patience}) for patience in (10, None)]
+    stopped, full = (model.nodes["root"].sum() for model in models)
+    assert 10 <= stopped < 30 and full == 80
 
 
 @pytest.mark.parametrize(("count", "is_constant"), [(1, False), (30, False), (200, True)])
