@@ -32,7 +32,7 @@ def _direction(gradient: np.ndarray, history: deque, inverse_curvature: np.ndarr
 
 
 def minimize(evaluate: Callable[..., Generator], point: np.ndarray, inverse_curvature: np.ndarray) -> Generator:
-    """Descend a convex objective from ``point``; returns the last point and its evaluation.
+    """Descend a convex objective from ``point``; returns the last point, its evaluation, and whether it converged.
 
     ``evaluate`` is a generator too, which returns an object with ``value``, ``gradient`` and ``scale``.
     """
@@ -42,7 +42,7 @@ def minimize(evaluate: Callable[..., Generator], point: np.ndarray, inverse_curv
     for _ in range(MAX_EVALUATIONS):
         slope = here.gradient @ direction
         if -slope <= TOLERANCE * here.scale:
-            break
+            return point, here, True
         there = yield from evaluate(point + length * direction)
         if there.value > here.value + SUFFICIENT_DECREASE * length * slope:
             excess = there.value - here.value - length * slope
@@ -53,4 +53,4 @@ def minimize(evaluate: Callable[..., Generator], point: np.ndarray, inverse_curv
             history.append((step, change))
         point, here = point + step, there
         direction, length = _direction(here.gradient, history, inverse_curvature), 1.0
-    return point, here
+    return point, here, False

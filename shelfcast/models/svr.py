@@ -2,14 +2,13 @@
 
 It minimises half the squared norm of the model plus C times the summed amounts by which errors
 exceed epsilon. The dual problem would need the kernel of all pairs of rows. Instead the model is
-a weighted sum of the kernel at a bounded set of landmarks (Williams and Seeger, 2001), and every
-row counts in the loss. That is exact for the linear kernel, and for the cubic one up to about
-sixteen features; the radial one is approximated.
+linear in an explicit map of the features (``kernel_maps``), and every row counts in the loss.
 
-Each pass sums the losses and gradients of all candidates and folds at once. Kernel values are
-recomputed block by block, since storing them would multiply the table's size.
+Each pass sums the losses and gradients of all candidates and folds at once. The mapped features
+are recomputed block by block, since storing them would multiply the table's size.
 """
 
+import warnings
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,67 +16,43 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.models.examples import BLOCK_ROWS, FEATURES, FOLD, LABEL, NO_FOLD, Examples, Folds, predict_by_block
 from shelfcast.models.family import Family, Params
+from shelfcast.models.kernel_maps import KERNELS, KernelMap
 from shelfcast.models.quasi_newton import minimize
 from shelfcast.operators.blocks import as_matrix, map_batches, merge_in_tree
 from shelfcast.operators.moments import combine, summarize
-from shelfcast.operators.splitting import SEED
 from shelfcast.sources.files import read_json, write_json
-from shelfcast.sources.tables import ROW_ID
 
-KERNELS = ("rbf", "linear", "poly")
-LANDMARKS = 1024
 PARTITION_ROWS = 500
 # The corners of the loss are rounded over this share of a typical error.
 SMOOTHING = 0.02
 MAX_REFINEMENTS = 12
-LANDMARK_RANK_TOLERANCE = 1e-9
 
 
-def kernel_values(kernel: str, gamma: float, rows: np.ndarray, landmarks: np.ndarray, product=np.inner) -> np.ndarray:
-    """The kernel between each row and each landmark."""
-    values = product(rows, landmarks)
-    if kernel == "rbf":
-        values *= 2 * gamma
-        values -= gamma * np.square(rows).sum(axis=1)[:, None]
-        values -= gamma * np.square(landmarks).sum(axis=1)
-        return np.exp(values, out=values)
-    if kernel == "poly":
-        values *= gamma
-        return values * values * values
-    return values
+class ConvergenceWarning(UserWarning):
+    """A fit used up its passes before it reached the optimum."""
 
 
 @dataclass(frozen=True)
 class KernelModel:
-    """An intercept plus a weighted sum of the kernel at the landmarks."""
+    """An intercept plus a weighted sum of the mapped features."""
 
-    kernel: str
-    gamma: float
-    landmarks: np.ndarray
+    kernel_map: KernelMap
     weights: np.ndarray
     intercept: float
+    converged: bool
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the ``prediction``, without a shuffle."""
-        kernel, gamma, landmarks, weights, intercept = vars(self).values()
-
-        # Unlike BLAS, einsum rounds a row the same way wherever it lies in a batch.
-        def product(rows, others):
-            return np.einsum("ij,kj->ik", rows, others)
-
-        def evaluate(rows: np.ndarray) -> np.ndarray:
-            return (kernel_values(kernel, gamma, rows, landmarks, product) * weights).sum(axis=1) + intercept
-
-        return predict_by_block(table, evaluate)
+        kernel_map, weights, intercept = self.kernel_map, self.weights, self.intercept
+        return predict_by_block(table, lambda rows: (kernel_map.row_by_row(rows) * weights).sum(axis=1) + intercept)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as JSON."""
-        plain = {**vars(self), "landmarks": self.landmarks.tolist(), "weights": self.weights.tolist()}
-        write_json(spark, f"{folder}/kernel.json", plain)
+        plain = {"kernel_map": self.kernel_map.to_json(), "weights": self.weights.tolist()}
+        write_json(spark, f"{folder}/kernel.json", {**vars(self), **plain})
 
 
 class _Problem(NamedTuple):
@@ -85,10 +60,15 @@ class _Problem(NamedTuple):
 
     kernel: str
     gamma: float
+    components: int
     c: float
     epsilon: float
     fold: int = NO_FOLD
 
+    @property
+    def map_settings(self) -> tuple:
+        return self.kernel, self.gamma, self.components
+
 
 class _Evaluation(NamedTuple):
     value: float
@@ -99,31 +79,24 @@ class _Evaluation(NamedTuple):
 
 
 class _Basis:
-    """Coordinates in which a model's norm is its length and its features are uncorrelated.
+    """Coordinates in which the mapped features are uncorrelated, and a model's norm is still its length.
 
     A point is the model's coordinates followed by its mean prediction. The curvature of the loss
     is nearly diagonal there, which is what lets a fit finish in a few dozen passes.
     """
 
-    def __init__(self, kernel: str, gamma: float, landmarks: np.ndarray, blocks: RDD):
-        self.kernel, self.gamma, self.landmarks = kernel, gamma, landmarks
-
-        def summarize_block(block):
-            return summarize(np.column_stack([kernel_values(kernel, gamma, block[0], landmarks), block[1]]))
-
-        self.rows, mean, scatter = merge_in_tree(blocks.map(summarize_block), combine)
+    def __init__(self, kernel_map: KernelMap, blocks: RDD):
+        self.kernel_map = kernel_map
+        summaries = blocks.map(lambda block: summarize(np.column_stack([kernel_map(block[0]), block[1]])))
+        self.rows, mean, scatter = merge_in_tree(summaries, combine)
         self.centre, self.label_mean = mean[:-1], mean[-1]
         self.label_spread = np.sqrt(scatter[-1, -1] / self.rows) or 1.0
-        norms, axes = np.linalg.eigh(kernel_values(kernel, gamma, landmarks, landmarks))
-        kept = norms > LANDMARK_RANK_TOLERANCE * norms.max()
-        whiten = axes[:, kept] / np.sqrt(norms[kept])
-        spreads, rotate = np.linalg.eigh(whiten.T @ scatter[:-1, :-1] @ whiten)
-        self.to_weights = whiten @ rotate
+        spreads, self.to_weights = np.linalg.eigh(scatter[:-1, :-1])
         self.spreads = np.append(np.maximum(spreads, 0), self.rows)
 
-    def model(self, point: np.ndarray) -> KernelModel:
+    def model(self, point: np.ndarray, converged: bool) -> KernelModel:
         weights = self.to_weights @ point[:-1]
-        return KernelModel(self.kernel, self.gamma, self.landmarks, weights, float(point[-1] - self.centre @ weights))
+        return KernelModel(self.kernel_map, weights, float(point[-1] - self.centre @ weights), converged)
 
 
 def _search(basis: _Basis, problem: _Problem) -> Generator:
@@ -142,18 +115,18 @@ def _search(basis: _Basis, problem: _Problem) -> Generator:
 
     for _ in range(MAX_REFINEMENTS):
         curvature = penalised + problem.c * basis.spreads / typical_error
-        point, reached = yield from minimize(evaluate, point, 1 / curvature)
-        if reached.capped_loss / basis.rows > typical_error / 8:
+        point, reached, converged = yield from minimize(evaluate, point, 1 / curvature)
+        if not reached.capped_loss or reached.capped_loss / basis.rows > typical_error / 8:
             break
         typical_error = max(reached.capped_loss / basis.rows, typical_error / 64)
-    return point, reached.held_out_error
+    return basis.model(point, converged), reached.held_out_error
 
 
 def _block_sums(block: tuple, request: tuple) -> np.ndarray:
     """One column per model: the gradient of its weights and intercept, its loss, capped loss and held-out error."""
     features, labels, folds = block
-    kernel, gamma, landmarks, weights, intercepts, epsilons, widths, held_folds = request
-    values = kernel_values(kernel, gamma, features, landmarks)
+    kernel_map, weights, intercepts, epsilons, widths, held_folds = request
+    values = kernel_map(features)
     errors = values @ weights + intercepts - labels[:, None]
     held = folds[:, None] == held_folds
     excess = np.maximum(np.abs(errors) - epsilons, 0) * ~held
@@ -166,14 +139,14 @@ def _block_sums(block: tuple, request: tuple) -> np.ndarray:
 
 def _evaluate_all(blocks: RDD, bases: dict, asked: dict) -> dict:
     """Answer every open search in one pass."""
-    groups = {key: [problem for problem in asked if problem[:2] == key] for key in bases}
+    groups = {key: [problem for problem in asked if problem.map_settings == key] for key in bases}
     groups = {key: problems for key, problems in groups.items() if problems}
     requests = []
     for key, problems in groups.items():
         basis, points = bases[key], np.column_stack([asked[problem][0] for problem in problems])
         weights = basis.to_weights @ points[:-1]
         settings = np.array([(problem.epsilon, asked[problem][1], problem.fold) for problem in problems]).T
-        requests.append((*key, basis.landmarks, weights, points[-1] - basis.centre @ weights, *settings))
+        requests.append((basis.kernel_map, weights, points[-1] - basis.centre @ weights, *settings))
     totals = merge_in_tree(
         blocks.map(lambda block: [_block_sums(block, request) for request in requests]),
         lambda left, right: [a + b for a, b in zip(left, right)],
@@ -198,19 +171,13 @@ def _cached_blocks(examples: Examples) -> RDD:
     return map_batches(examples.for_many_passes(PARTITION_ROWS), to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _draw_landmarks(examples: Examples) -> np.ndarray:
-    drawn = examples.table.select(ROW_ID, FEATURES).orderBy(F.xxhash64(F.lit(SEED), ROW_ID), ROW_ID).limit(LANDMARKS)
-    return as_matrix(drawn.toArrow()[FEATURES])
-
-
 def _solve(examples: Examples, problems: Sequence[_Problem]) -> dict[_Problem, tuple[KernelModel, float]]:
     """Fit all problems side by side, giving each one's model and held-out squared error."""
     blocks = _cached_blocks(examples)
     try:
-        kernels = dict.fromkeys(problem[:2] for problem in problems)
-        drawn = _draw_landmarks(examples) if any(kernel != "linear" for kernel, _ in kernels) else None
-        bases = {key: _Basis(*key, np.eye(examples.width) if key[0] == "linear" else drawn, blocks) for key in kernels}
-        searches = {problem: _search(bases[problem[:2]], problem) for problem in problems}
+        maps = dict.fromkeys(problem.map_settings for problem in problems)
+        bases = {key: _Basis(KernelMap.draw(*key, examples.width), blocks) for key in maps}
+        searches = {problem: _search(bases[problem.map_settings], problem) for problem in problems}
         answers, solved = dict.fromkeys(searches), {}
         while True:
             asked = {}
@@ -218,13 +185,16 @@ def _solve(examples: Examples, problems: Sequence[_Problem]) -> dict[_Problem, t
                 try:
                     asked[problem] = searches[problem].send(answer)
                 except StopIteration as finished:
-                    point, held_out_error = finished.value
-                    solved[problem] = bases[problem[:2]].model(point), held_out_error
+                    solved[problem] = finished.value
             if not asked:
-                return solved
+                break
             answers = _evaluate_all(blocks, bases, asked)
     finally:
         blocks.unpersist()
+    if unfinished := [problem for problem, (model, _) in solved.items() if not model.converged]:
+        message = f"{len(unfinished)} of {len(solved)} fit(s) did not converge, such as {unfinished[0]._asdict()}"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+    return solved
 
 
 def _problem(examples: Examples, params: Params, fold: int = NO_FOLD) -> _Problem:
@@ -234,21 +204,25 @@ def _problem(examples: Examples, params: Params, fold: int = NO_FOLD) -> _Proble
     # Scaled features have variance 1 unless constant, so their total variance is a count.
     named = {"auto": 1 / examples.width, "scale": 1 / (np.count_nonzero(examples.scaler.deviations) or 1)}
     gamma = 1.0 if params["kernel"] == "linear" else float(named.get(params["gamma"], params["gamma"]))
-    return _Problem(params["kernel"], gamma, float(params["c"]), float(params["epsilon"]), fold)
+    return _Problem(params["kernel"], gamma, params["components"], float(params["c"]), float(params["epsilon"]), fold)
 
 
 class SupportVectorRegression(Family):
-    """Epsilon-insensitive regression with a radial, linear or cubic kernel."""
+    """Epsilon-insensitive regression with a radial, linear or cubic kernel.
+
+    ``components`` is the width of the kernel's feature map: wider is closer to the kernel, and slower.
+    A fit that does not converge raises a ``ConvergenceWarning``, and its saved model says so.
+    """
 
     name = "svr"
-    defaults = {"kernel": "rbf", "c": 100.0, "epsilon": 0.1, "gamma": "auto"}
+    defaults = {"kernel": "rbf", "c": 100.0, "epsilon": 0.1, "gamma": "auto", "components": 2048}
     grid = {
         "kernel": list(KERNELS),
         "c": [1.0, 3.0, 10.0, 30.0, 100.0],
         "epsilon": [0.01, 0.05, 0.1, 0.2, 0.5],
         "gamma": ["scale", "auto"],
     }
-    schema = "kernel string, c double, epsilon double, gamma string"
+    schema = "kernel string, c double, epsilon double, gamma string, components int"
 
     def fit_many(self, examples: Examples, candidates: Sequence[Params]) -> list[KernelModel]:
         """Fit several models on all examples, sharing the passes."""
@@ -266,5 +240,5 @@ class SupportVectorRegression(Family):
 
     def load(self, spark: SparkSession, folder: str) -> KernelModel:
         saved = read_json(spark, f"{folder}/kernel.json")
-        arrays = {name: np.array(saved[name]) for name in ("landmarks", "weights")}
-        return KernelModel(**{**saved, **arrays})
+        parts = {"kernel_map": KernelMap.from_json(saved["kernel_map"]), "weights": np.array(saved["weights"])}
+        return KernelModel(**{**saved, **parts})

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.models import quasi_newton
 from shelfcast.models.examples import Examples
+from shelfcast.models.kernel_maps import KernelMap
 from shelfcast.models.roles import Roles
-from shelfcast.models.svr import SupportVectorRegression
+from shelfcast.models.svr import ConvergenceWarning, SupportVectorRegression
 from shelfcast.queries import regression, training
 from tests.brute_force import Sample, exact_svr, kernel_matrix, rmse
 
@@ -58,7 +60,7 @@ def test_search_scores_equal_separate_exact_fits(spark, tiny_dir):
 
 def test_whole_job_predicts_like_the_exact_solution_of_its_best_candidate(spark, tiny_dir):
     sample, everything = read_sample(tiny_dir), slice(None)
-    folds, grid = sample.folds(10, sample.holdout()[1]), training.SHORT_GRIDS["svr"]
+    folds, grid = sample.folds(10, sample.holdout()[1]), SupportVectorRegression.grid
 
     def mean_rmse(settings):
         return np.mean([rmse(exact_predictions(sample, fit, held, *settings) - sample.y[held]) for fit, held in folds])
@@ -77,3 +79,25 @@ def test_outliers_do_not_move_an_exact_line(spark, slope):
     examples = Examples.prepare(table, Roles.of(table))
     model = SupportVectorRegression().fit(examples, {"kernel": "linear", "c": 1000.0, "epsilon": 0.0})
     assert model.weights[0] / examples.scaler.scales[0] == pytest.approx(slope, abs=0.05)
+
+
+@pytest.mark.parametrize(
+    ("kernel", "width", "components", "tolerance"),
+    [("poly", 11, 286, 1e-12), ("poly", 60, 20_000, 0.2), ("rbf", 11, 8192, 0.04)],
+)
+def test_inner_products_of_the_mapped_features_are_the_kernel(kernel, width, components, tolerance):
+    rows = np.random.default_rng(0).normal(size=(20, width))
+    mapped = KernelMap.draw(kernel, 1 / width, components, width)(rows)
+    assert mapped.shape == (20, components)
+    assert mapped @ mapped.T == pytest.approx(kernel_matrix(kernel, rows, rows), abs=tolerance)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, tiny_dir, tmp_path, monkeypatch):
+    table = spark.read.parquet(f"{tiny_dir}/model_train.parquet")
+    examples, family = Examples.prepare(table, Roles.of(table)), SupportVectorRegression()
+    assert family.fit(examples, {"components": 64}).converged
+    monkeypatch.setattr(quasi_newton, "MAX_EVALUATIONS", 1)
+    with pytest.warns(ConvergenceWarning, match="1 of 1"):
+        family.fit(examples, {"components": 64}).save(spark, str(tmp_path))
+    saved = family.load(spark, str(tmp_path))
+    assert not saved.converged and len(saved.weights) == 64
