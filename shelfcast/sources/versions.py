@@ -24,23 +24,30 @@ class Versions:
     spark: SparkSession
     location: str
 
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in list_names(self.spark, f"{self.location}/{MARKERS}")]
+
+    def find(self, number: int) -> str | None:
+        """The folder of that version if it is published. This takes the same time however many there are."""
+        names = list_names(self.spark, f"{self.location}/{MARKERS}/{number:010d}")
+        return f"{self.location}/{names[-1]}" if names else None
+
     def published(self) -> dict[int, str]:
         """The folder of every published version, by rising number."""
-        names = list_names(self.spark, f"{self.location}/{MARKERS}")
-        return {int(name[1:].partition("-")[0]): f"{self.location}/{name}" for name in names}
+        return {number: folder for number in self._numbers() if (folder := self.find(number))}
 
     def latest(self) -> str:
         """The folder of the current version."""
-        published = self.published()
-        if not published:
+        folder = next(filter(None, map(self.find, reversed(self._numbers()))), None)
+        if folder is None:
             raise FileNotFoundError(f"Nothing has been published at {self.location}")
-        return published[max(published)]
+        return folder
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block finishes."""
         if number is None:
-            number = max(self.published(), default=-1) + 1
+            number = max(self._numbers(), default=-1) + 1
         name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.location}/{name}"
-        write_text(self.spark, f"{self.location}/{MARKERS}/{name}", "")
+        write_text(self.spark, f"{self.location}/{MARKERS}/{number:010d}/{name}", "")

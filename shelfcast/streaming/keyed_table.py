@@ -1,23 +1,26 @@
 """A stored table whose rows are inserted, replaced and removed by key.
 
-Rewriting a large table for every micro-batch would cost its whole size each time. Instead a
-version holds only the changed rows, readers lay the changes over the last full snapshot, and
-every so often a version is written as a new snapshot.
+The table is plain Parquet, partitioned by a hash of its first key column and sorted by key. A version
+adds change files to the partitions that it touches, and readers lay them over the partition's snapshot.
+A partition that has gathered enough of them gets a new snapshot. No other partition is read or written:
+each version's index says where the files of every partition are.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.sources.files import exists
+from shelfcast.sources.files import list_names, read_json, write_json
 from shelfcast.sources.versions import Versions
 from shelfcast.streaming.runs import publish_once
 
-REMOVED = "_removed"
+REMOVED, PART = "_removed", "key_part"
 SNAPSHOT_EVERY = 20
 
 
@@ -39,43 +42,36 @@ class KeyedTable:
 
     @property
     def versions(self) -> Versions:
-        """The published snapshots and changes."""
+        """The published versions, which are numbered without gaps."""
         return Versions(self.spark, self.location)
 
     def create(self, rows: DataFrame) -> None:
-        """Store the initial rows, unless the table exists."""
-        publish_once(self.versions, 0, lambda folder: rows.write.parquet(f"{folder}/snapshot"))
-
-    def _since_snapshot(self, before: int | None) -> tuple[str, list[str]]:
-        """The last snapshot's folder and those of the later changes, newest first."""
-        changes = []
-        for number, folder in reversed(self.versions.published().items()):
-            if before is not None and number >= before:
-                continue
-            if exists(self.spark, f"{folder}/snapshot"):
-                return f"{folder}/snapshot", changes
-            changes.append(f"{folder}/changes")
-        raise FileNotFoundError(f"No table has been created at {self.location}")
+        """Store the initial rows, unless the table exists.
+
+        Like a stream's state, the table keeps the number of partitions that shuffles have at this point.
+        """
+
+        def write(folder: str) -> None:
+            count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            written = self._write(rows, count, f"{folder}/snapshot")
+            parts = [{"snapshot": written.get(number), "changes": []} for number in range(count)]
+            write_json(self.spark, f"{folder}/index.json", {"schema": rows.schema.jsonValue(), "parts": parts})
+
+        publish_once(self.versions, 0, write)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now, or as they were before a version; ``matching`` keeps only some keys' rows."""
-
-        def narrowed(table: DataFrame) -> DataFrame:
-            if matching is None:
-                return table
-            return table.join(matching, matching.columns, "left_semi").select(*table.columns)
-
-        snapshot, folders = self._since_snapshot(before)
-        rows = self.spark.read.parquet(snapshot)
-        if not folders:
-            return narrowed(rows)
-        reader = self.spark.read.schema(rows.withColumn(REMOVED, F.lit(None).cast("boolean")).schema)
-        aged = [reader.parquet(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders)]
-        changes = narrowed(reduce(DataFrame.unionByName, aged))
-        if len(folders) > 1:
-            newest = F.min_by(F.struct(*rows.columns, REMOVED), "_age")
-            changes = changes.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
-        return _overlay(narrowed(rows), changes, self.key)
+        """The rows now, or as they were before a version.
+
+        ``matching`` lists values of the first key column. Only their rows are kept, and only their
+        partitions, and within these the row groups in their range, are read.
+        """
+        schema, parts = self._index(before)
+        if matching is None:
+            return self._current(schema, parts)
+        first = F.col(self.key[0])
+        touched, low, high = matching.agg(F.collect_set(self._part(len(parts))), F.min(first), F.max(first)).first()
+        rows = self._current(schema, [parts[number] for number in touched]).where(first.between(low, high))
+        return rows.join(matching, self.key[0], "left_semi").select(*rows.columns)
 
     def merge(self, changes: DataFrame, number: int) -> None:
         """Publish changed rows, one per key, as that version; a true ``_removed`` deletes the key."""
@@ -83,9 +79,54 @@ class KeyedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
 
         def write(folder: str) -> None:
-            if len(self._since_snapshot(number)[1]) + 1 < SNAPSHOT_EVERY:
-                changes.write.parquet(f"{folder}/changes")
-            else:
-                _overlay(self.read(before=number), changes, self.key).write.parquet(f"{folder}/snapshot")
+            schema, parts = self._index(number)
+            for part, path in self._write(changes, len(parts), f"{folder}/changes").items():
+                parts[part]["changes"].append(path)
+            if due := [part for part, files in enumerate(parts) if len(files["changes"]) >= SNAPSHOT_EVERY]:
+                rows = self._current(schema, [parts[part] for part in due])
+                written = self._write(rows, len(parts), f"{folder}/snapshot")
+                for part in due:
+                    parts[part] = {"snapshot": written.get(part), "changes": []}
+            write_json(self.spark, f"{folder}/index.json", {"schema": schema.jsonValue(), "parts": parts})
 
         publish_once(self.versions, number, write)
+
+    def _part(self, count: int) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(count))
+
+    def _index(self, before: int | None) -> tuple[StructType, list[dict]]:
+        folder = self.versions.latest() if before is None else self.versions.find(before - 1)
+        if folder is None:
+            raise FileNotFoundError(f"The table at {self.location} has no version {before - 1}")
+        index = read_json(self.spark, f"{folder}/index.json")
+        return StructType.fromJson(index["schema"]), index["parts"]
+
+    def _write(self, rows: DataFrame, count: int, folder: str) -> dict[int, str]:
+        """Write the rows, and give the path below the table's location of each partition that has any."""
+        dealt = rows.withColumn(PART, self._part(count)).hint("rebalance", PART)
+        dealt.sortWithinPartitions(PART, *self.key).write.partitionBy(PART).parquet(folder)
+        names = [name for name in list_names(self.spark, folder) if name.startswith(PART)]
+        return {int(name.partition("=")[2]): f"{folder}/{name}".removeprefix(f"{self.location}/") for name in names}
+
+    def _current(self, schema: StructType, parts: Sequence[Mapping]) -> DataFrame:
+        """The snapshots of these partitions with their changes laid over them."""
+
+        def scan(paths: list[str], fields: StructType) -> DataFrame:
+            reader = self.spark.read.schema(fields).option("recursiveFileLookup", True)
+            return reader.parquet(*(f"{self.location}/{path}" for path in paths))
+
+        rows = scan([part["snapshot"] for part in parts if part["snapshot"]], schema)
+        layers = defaultdict(list)
+        for part in parts:
+            for layer, path in enumerate(part["changes"]):
+                layers[layer].append(path)
+        if not layers:
+            return rows
+        flagged = rows.withColumn(REMOVED, F.lit(None).cast("boolean")).schema
+        stacked = [scan(paths, flagged).withColumn("_layer", F.lit(layer)) for layer, paths in layers.items()]
+        changes = reduce(DataFrame.unionByName, stacked)
+        if len(layers) > 1:
+            others = F.struct(*(name for name in flagged.names if name not in self.key))
+            changes = changes.groupBy(*self.key).agg(F.max_by(others, "_layer").alias("newest"))
+            changes = changes.select(*self.key, "newest.*")
+        return _overlay(rows, changes, self.key)

@@ -57,11 +57,11 @@ class RidgeRefit:
         """The last column of the stream is the target."""
         roles = Roles.of(rows, identifiers=self.identifiers)
 
-        def refit(batch: DataFrame, folder: str) -> None:
+        def refit(batch: DataFrame, earlier: str | None, folder: str) -> None:
             roles.unusable(batch).write.parquet(f"{folder}/unusable")
             moments = moments_of(roles.usable(batch), roles.values(), len(roles.columns))
-            if self.versions.published():
-                moments = Moments.from_json(read_json(self.spark, f"{self.versions.latest()}/moments.json")) + moments
+            if earlier:
+                moments = Moments.from_json(read_json(self.spark, f"{earlier}/moments.json")) + moments
             write_json(self.spark, f"{folder}/moments.json", moments.to_json())
             if moments.rows:
                 scaler = Scaler.from_moments(roles.features, moments)
@@ -69,7 +69,7 @@ class RidgeRefit:
                 Predictor(self.family, roles, scaler, self.params, model).save(self.spark, folder)
 
         def handle(batch: DataFrame, number: int) -> None:
-            publish_once(self.versions, number, lambda folder: refit(batch, folder))
+            publish_once(self.versions, number, lambda folder: refit(batch, self.versions.find(number - 1), folder))
 
         return for_each_batch(rows, handle, self.location, trigger)
 

@@ -95,7 +95,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 def publish_once(versions: Versions, number: int, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a new folder and publish it as that version, unless that has been done."""
-    if number not in versions.published():
+    if versions.find(number) is None:
         with versions.publish(number) as folder:
             write(folder)
 

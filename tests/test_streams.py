@@ -96,3 +96,18 @@ def test_keyed_table_inserts_replaces_and_removes_across_snapshots(spark, tmp_pa
         table.merge(small_table(spark, changes, "key string, value int, _removed boolean"), number)
     assert_same_rows(table.read(), [("a", 2), ("c", 3), (None, 1)])
     assert_same_rows(table.read(before=2), [("b", 0), (None, 1)])
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.create(spark.range(1000).selectExpr("id", "0 AS value"))
+    untouched = set(table.read().inputFiles())
+    for number in (1, 2, 3):
+        table.merge(small_table(spark, [(7, number)], "id long, value int"), number)
+    found = table.read(matching=small_table(spark, [(7,)], "id long"))
+    written = {path.parent.name for path in tmp_path.glob("v000000000[123]*/*/*/*.parquet")}
+    assert len(written) == 1 and {path.split("/")[-2] for path in found.inputFiles()} == written
+    assert len(untouched) == 8 and len(untouched & set(table.read().inputFiles())) == 7
+    assert_same_rows(found, [(7, 3)])
+    assert_same_rows(table.read(), [(key, 3 * (key == 7)) for key in range(1000)])
