@@ -10,10 +10,12 @@ from shelfcast.models.catalog import FAMILIES
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans.cleaning import clean_csv_folder, cleaned_splits
 from shelfcast.plans.profiles import profile_csv_folder
-from shelfcast.plans.submission import score_raw_table, submit_csv_folder
-from shelfcast.plans.training import score_table, train_and_predict
+from shelfcast.plans.submission import score_csv_folder, score_raw_table, submit_csv_folder
+from shelfcast.plans.training import score_table, train_and_predict, train_from_csv
 from shelfcast.session import start_session
 from shelfcast.sources.csv_lines import TEST, TRAIN
+from shelfcast.sources.csv_tables import read_plain_csv
+from shelfcast.sources.files import list_names
 from shelfcast.sources.versions import Versions
 
 RAW_FILES_HELP = "folder of CSV files; those whose name starts with 'train' are labelled"
@@ -37,8 +39,12 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Tune and fit a model on cleaned tables, and predict both of them."""
-    splits = cleaned_splits(spark, args.input)
-    finished = train_and_predict(splits[TRAIN].table(), splits[TEST].table(), args.output, **_training_options(args))
+    if args.test:
+        finished = train_from_csv(spark, args.input, args.test, args.output, **_training_options(args))
+    else:
+        splits = cleaned_splits(spark, args.input)
+        tables = splits[TRAIN].table(), splits[TEST].table()
+        finished = train_and_predict(*tables, args.output, **_training_options(args))
     return {"folder": finished.folder, **finished.report()}
 
 
@@ -49,9 +55,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Predict a table with a saved model."""
-    job = score_raw_table if args.raw else score_table
-    job(spark.read.parquet(args.input), args.models, args.model, args.output)
+    """Predict CSV files or a Parquet table with a saved model."""
+    is_csv = any(".csv" in name.lower() for name in list_names(spark, args.input))
+    if is_csv and args.raw:
+        score_csv_folder(spark, args.input, args.models, args.model, args.output)
+    else:
+        table = read_plain_csv(spark, args.input) if is_csv else spark.read.parquet(args.input)
+        job = score_raw_table if args.raw else score_table
+        job(table, args.models, args.model, args.output)
     return {"folder": Versions(spark, args.output).latest()}
 
 
@@ -76,9 +87,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command(profile, RAW_FILES_HELP)
     add_command(clean, RAW_FILES_HELP).add_argument("--share-codes", action="store_true", help="code test like train")
-    add_command(train, "output location of the clean command", training)
+    trainer = add_command(train, "output location of the clean command, or a numeric CSV table with --test", training)
+    trainer.add_argument("--test", help="numeric CSV table to predict; the target is the input's last column")
     add_command(run, RAW_FILES_HELP, training)
-    scoring = add_command(score, "Parquet table with row_id and the model's features", model)
+    scoring = add_command(score, "a .csv file, a folder of them, or a Parquet table with row_id", model)
     scoring.add_argument("--models", required=True, help="output location of the train or run command")
     scoring.add_argument("--raw", action="store_true", help="first fill and code the rows as the run command learned")
     return parser

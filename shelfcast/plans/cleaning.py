@@ -23,7 +23,7 @@ from shelfcast.operators.precision import choose_float_type, integers_to_floats
 from shelfcast.operators.profiling import mixed_groups
 from shelfcast.plans import retail
 from shelfcast.plans.recipe import Recipe
-from shelfcast.sources.csv_lines import TEST, TRAIN, CsvFiles, CsvLayout, read_lines
+from shelfcast.sources.csv_lines import TEST, TRAIN, CsvFiles, CsvLayout, accepted_rows, read_lines, rejected_lines
 from shelfcast.sources.csv_tables import read_numeric_csv, write_numeric_csv
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import materialize, scratch_scope
@@ -143,15 +143,15 @@ def _target_last(table: DataFrame, target: str) -> DataFrame:
 
 
 def write_cleaned_splits(
-    train: DataFrame, test: DataFrame, folder: str, recipe: Recipe, target: str, share_codes: bool
+    train: DataFrame, test: DataFrame | None, folder: str, recipe: Recipe, target: str, share_codes: bool
 ) -> dict[str, CleanedSplit]:
-    """Clean both splits into ``<folder>/train`` and ``<folder>/test``, each from its own rows.
+    """Clean the splits into ``<folder>/train`` and ``<folder>/test``, each from its own rows.
 
     With ``share_codes`` the test split is coded with the train dictionary, so that one text has
     one code; otherwise each split ranks its own values.
     """
     spark = train.sparkSession
-    tables = {TRAIN: _target_last(train, target), TEST: test.drop(target)}
+    tables = {TRAIN: _target_last(train, target)} | ({} if test is None else {TEST: test.drop(target)})
     with scratch_scope(spark):
         cleaners = map_jobs(spark, lambda split: _SplitCleaner(tables[split], recipe, f"{folder}/{split}"), tables)
         dictionary = cleaners[0].learn_codes() if share_codes else None
@@ -165,14 +165,10 @@ def cleaned_splits(spark: SparkSession, location: str) -> Mapping[str, CleanedSp
 
 
 def scan_csv_lines(lines: DataFrame, layout: CsvLayout, folder: str) -> DataFrame:
-    """Parse the lines into ``<folder>/rows``, keeping what was rejected in ``<folder>/rejects``."""
-    files = CsvFiles(lines, layout)
-    rows, _ = run_jobs(
-        lines.sparkSession,
-        lambda: materialize(files.rows(), f"{folder}/rows"),
-        lambda: files.rejects().write.parquet(f"{folder}/rejects"),
-    )
-    return rows
+    """The typed rows of the lines, which are parsed into ``<folder>/lines``; rejects go to ``<folder>/rejects``."""
+    outcomes = materialize(CsvFiles(lines, layout).outcomes(), f"{folder}/lines")
+    rejected_lines(outcomes).write.parquet(f"{folder}/rejects")
+    return accepted_rows(outcomes)
 
 
 def split_rows(rows: DataFrame, split: str) -> DataFrame:

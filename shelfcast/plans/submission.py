@@ -11,9 +11,10 @@ from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans import retail
 from shelfcast.plans.cleaning import CleanedSplit, cleaned_splits, scan_csv_lines, split_rows, write_cleaned_splits
 from shelfcast.plans.recipe import Recipe
-from shelfcast.plans.training import TrainingRun, score_table, train_and_predict
+from shelfcast.plans.training import TrainingRun, load_predictor, score_table, train_and_predict, write_scores
 from shelfcast.sources.csv_lines import TEST, TRAIN, CsvLayout, read_lines
 from shelfcast.sources.files import exists, read_json, write_json
+from shelfcast.sources.tables import ROW_ID
 from shelfcast.sources.versions import Versions
 
 
@@ -60,18 +61,6 @@ def submit_tables(
     return train_and_predict(*tables, location, model, validation_share, originals=raw, **training_options)
 
 
-def score_raw_table(
-    raw: DataFrame, run_location: str, model: str, location: str, recipe: Recipe = retail.RECIPE
-) -> DataFrame:
-    """Predict later raw rows with the train fills, codes and model that ``submit_tables`` saved.
-
-    Nothing is learned from these rows, so a row gets the same prediction in any delivery.
-    """
-    train = cleaned_splits(raw.sparkSession, f"{run_location}/cleaned")[TRAIN]
-    numeric = train.dictionary().encode(recipe.repair(raw, train.imputer()))
-    return score_table(numeric, run_location, model, location, original=raw)
-
-
 def submit_parquet(
     spark: SparkSession,
     train_path: str,
@@ -102,3 +91,61 @@ def submit_csv_folder(
         rows = scan_csv_lines(read_lines(spark, source), layout, folder)
     train, test = split_rows(rows, TRAIN), split_rows(rows, TEST)
     return submit_tables(train, test, location, model, validation_share, target=layout.target, **options)
+
+
+def learn_from_raw_table(
+    train: DataFrame,
+    location: str,
+    model: str = "ridge",
+    *,
+    recipe: Recipe = retail.RECIPE,
+    target: str = retail.SALES,
+    **training_options,
+) -> TrainingRun:
+    """Save the fills, codes and tuned model of a raw train table as ``submit_tables`` does, predicting nothing."""
+    family_named(model)
+    with Versions(train.sparkSession, f"{location}/cleaned").publish() as folder:
+        cleaned = write_cleaned_splits(train, None, folder, recipe, target, share_codes=False)
+    return train_and_predict(cleaned[TRAIN].table(), None, location, model, **training_options)
+
+
+def _like_train(raw: DataFrame, run_location: str, recipe: Recipe) -> DataFrame:
+    """Raw rows repaired and coded with what a run learned from its train table."""
+    train = cleaned_splits(raw.sparkSession, f"{run_location}/cleaned")[TRAIN]
+    return train.dictionary().encode(recipe.repair(raw, train.imputer()))
+
+
+def score_raw_table(
+    raw: DataFrame, run_location: str, model: str, location: str, recipe: Recipe = retail.RECIPE
+) -> DataFrame:
+    """Predict later raw rows with the train fills, codes and model of a saved run.
+
+    Nothing is learned from these rows, so a row gets the same prediction in any delivery.
+    """
+    return score_table(_like_train(raw, run_location, recipe), run_location, model, location, original=raw)
+
+
+def score_csv_lines(
+    lines: DataFrame,
+    run_location: str,
+    model: str,
+    location: str,
+    recipe: Recipe = retail.RECIPE,
+    layout: CsvLayout = retail.CSV_LAYOUT,
+) -> DataFrame:
+    """The same for the lines of raw CSV files, of which those of train files are ignored.
+
+    The published version holds ``predictions`` as CSV and the ``rejects``. The result also says which
+    line of which file each prediction is for.
+    """
+    predictor = load_predictor(lines.sparkSession, run_location, model)
+    with Versions(lines.sparkSession, location).publish() as folder:
+        rows = scan_csv_lines(lines.where(~F.col("file_name").startswith(TRAIN)), layout, folder)
+        raw = split_rows(rows, TEST).drop(layout.target)
+        scored = write_scores(predictor, _like_train(raw, run_location, recipe), f"{folder}/predictions", raw)
+    return rows.select("line_id", "file_name").join(scored.withColumnRenamed(ROW_ID, "line_id"), "line_id")
+
+
+def score_csv_folder(spark: SparkSession, source: str, run_location: str, model: str, location: str) -> DataFrame:
+    """The same for a CSV file or a folder of them."""
+    return score_csv_lines(read_lines(spark, source), run_location, model, location)

@@ -11,6 +11,7 @@ A run is published under ``<location>/<model name>`` as a folder with::
     scored/                                                       the same with row numbers, as Parquet
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -29,7 +30,7 @@ from shelfcast.operators.metrics import regression_errors
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans import retail, selection
 from shelfcast.sources.csv_lines import TEST, TRAIN
-from shelfcast.sources.csv_tables import write_csv
+from shelfcast.sources.csv_tables import read_plain_csv, write_csv
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import ROW_ID
@@ -117,6 +118,22 @@ class TrainingRun:
         """The best settings and the scores."""
         return {name: read_json(self.spark, f"{self.folder}/{name}.json") for name in ("best_params", "metrics")}
 
+    def report_table(self) -> DataFrame:
+        """The same as one row per fold, with the searched settings of the winner as JSON."""
+        about, candidates = (read_json(self.spark, f"{self.folder}/{name}.json") for name in ("about", "candidates"))
+        best, metrics = self.report().values()
+        searched = {name: best[name] for name in family_named(about["family"]).grid}
+        folds, in_sample = FoldScores(**metrics["folds"]).table(self.spark), metrics["in_sample"]
+        return folds.select(
+            F.lit(about["family"]).alias("family"),
+            "fold",
+            F.lit(len(candidates)).alias("candidates"),
+            F.lit(json.dumps(searched)).alias("best_params"),
+            F.lit(in_sample["n"]).cast("bigint").alias("n"),
+            *(F.lit(in_sample[name]).cast("double").alias(f"train_{name}") for name in ("r2", "rmse", "mae")),
+            *folds.drop("fold").columns,
+        )
+
 
 def model_versions(spark: SparkSession, location: str, model: str) -> Versions:
     """Where the models of one family are published."""
@@ -131,11 +148,13 @@ def _with_identifiers_of(original: DataFrame, scored: DataFrame, roles: Roles) -
 def _predict_splits(
     predictor: Predictor, tables: Mapping[str, DataFrame], originals: Mapping[str, DataFrame], folder: str
 ) -> dict:
-    """Write both splits' predictions, and return the in-sample metrics."""
+    """Return the in-sample metrics. If there is a test table, also write both splits' predictions."""
     roles = predictor.roles
 
     def predict(split: str) -> DataFrame:
         scored = predictor.predict(tables[split], keep=[roles.target] if split == TRAIN else [])
+        if TEST not in tables:
+            return scored
         if split in originals:
             scored = _with_identifiers_of(originals[split], scored, roles)
         stored = materialize(scored, f"{folder}/scored/{split}")
@@ -148,7 +167,7 @@ def _predict_splits(
 
 def train_and_predict(
     train: DataFrame,
-    test: DataFrame,
+    test: DataFrame | None,
     location: str,
     model: str = "ridge",
     validation_share: float = VALIDATION_SHARE,
@@ -159,40 +178,58 @@ def train_and_predict(
     select_features: bool = False,
     originals: Mapping[str, DataFrame] | None = None,
 ) -> TrainingRun:
-    """Run the whole job on two all-numeric tables and publish its outputs together.
+    """Run the whole job on all-numeric tables and publish its outputs together.
 
+    Without a ``test`` table the model is saved and scored, but no predictions are written.
     ``rank_features`` reports the four rankings and keeps all features; ``select_features`` also
     trains on their union alone. ``originals`` gives, per split, a table whose identifiers are
     written in place of the coded ones.
     """
     spark = train.sparkSession
     trainer = Trainer(train, test, model, identifiers)
+    tables = {TRAIN: train} | ({} if test is None else {TEST: test})
     with model_versions(spark, location, model).publish() as folder, scratch_scope(spark):
-        if rank_features or select_features:
-            rankings = trainer.rank_features(select=select_features).orderBy("method", "rank")
-            write_json(spark, f"{folder}/rankings.json", [row.asDict() for row in rankings.collect()])
-        search, *_ = run_jobs(
-            spark,
-            lambda: trainer.tune(grid, validation_share),
-            lambda: trainer.roles.unusable(train).write.parquet(f"{folder}/unusable/{TRAIN}"),
-            lambda: trainer.roles.unusable(test).write.parquet(f"{folder}/unusable/{TEST}"),
-        )
-        search.save(spark, folder)
+
+        def set_aside(split: str) -> None:
+            trainer.roles.unusable(tables[split]).write.parquet(f"{folder}/unusable/{split}")
 
         def refit_and_predict() -> dict:
             predictor = trainer.refit()
-            tables = {TRAIN: train, TEST: test}
             return run_jobs(
                 spark,
                 lambda: _predict_splits(predictor, tables, originals or {}, folder),
                 lambda: predictor.save(spark, folder),
             )[0]
 
+        if rank_features or select_features:
+            rankings = trainer.rank_features(select=select_features).orderBy("method", "rank")
+            write_json(spark, f"{folder}/rankings.json", [row.asDict() for row in rankings.collect()])
+        search, _ = run_jobs(
+            spark, lambda: trainer.tune(grid, validation_share), lambda: map_jobs(spark, set_aside, tables)
+        )
+        search.save(spark, folder)
         in_sample, folds = run_jobs(spark, refit_and_predict, trainer.cross_validate)
-        write_json(spark, f"{folder}/metrics.json", {"in_sample": in_sample, "five_fold": folds.summary()})
+        metrics = {"in_sample": in_sample, "five_fold": folds.summary(), "folds": vars(folds)}
+        write_json(spark, f"{folder}/metrics.json", metrics)
     return TrainingRun(spark, folder, trainer.roles)
 
 
+def train_from_csv(
+    spark: SparkSession,
+    train_source: str,
+    test_source: str,
+    location: str,
+    model: str = "ridge",
+    validation_share: float = VALIDATION_SHARE,
+    **options,
+) -> TrainingRun:
+    """The same job for two plain numeric CSV tables, as ``read_plain_csv`` reads them."""
+    family_named(model)
+    with scratch_scope(spark):
+        train, test = map_jobs(spark, lambda source: read_plain_csv(spark, source), [train_source, test_source])
+        return train_and_predict(train, test, location, model, validation_share, **options)
+
+
 def publish_predictor(spark: SparkSession, predictor: Predictor, location: str) -> None:
     """Save a predictor under its family's name, replacing the one published there before."""
     with model_versions(spark, location, predictor.family.name).publish() as folder:
@@ -204,17 +241,18 @@ def load_predictor(spark: SparkSession, location: str, model: str) -> Predictor:
     return Predictor.load(spark, model_versions(spark, location, model).latest())
 
 
-def score_table(
-    table: DataFrame, model_location: str, model: str, location: str, original: DataFrame | None = None
-) -> DataFrame:
-    """The scoring job: predict a table from saved files alone, and publish the predictions as CSV.
-
-    The identifiers of ``original``, if given, are written in place of the coded ones.
-    """
-    spark = table.sparkSession
-    predictor = load_predictor(spark, model_location, model)
+def write_scores(predictor: Predictor, table: DataFrame, folder: str, original: DataFrame | None = None) -> DataFrame:
+    """Predict a table and write the predictions as CSV, under the identifiers of ``original`` if it is given."""
     scored = predictor.predict(table)
     scored = materialize(scored if original is None else _with_identifiers_of(original, scored, predictor.roles))
-    with Versions(spark, location).publish() as folder:
-        write_predictions(scored, predictor.roles, folder)
+    write_predictions(scored, predictor.roles, folder)
     return scored.withColumnRenamed(PREDICTION, predictor.roles.target)
+
+
+def score_table(
+    table: DataFrame, model_location: str, model: str, location: str, original: DataFrame | None = None
+) -> DataFrame:
+    """The scoring job: predict a table from saved files alone, and publish what ``write_scores`` writes."""
+    predictor = load_predictor(table.sparkSession, model_location, model)
+    with Versions(table.sparkSession, location).publish() as folder:
+        return write_scores(predictor, table, folder, original)

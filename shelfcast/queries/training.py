@@ -1,19 +1,21 @@
 """Searching for settings, and the training and scoring jobs as a whole."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.family import Grid
+from shelfcast.concurrency import map_jobs
+from shelfcast.models.catalog import FAMILIES
 from shelfcast.operators.profiling import stack_splits
-from shelfcast.plans.submission import score_raw_table, submit_parquet, submit_tables
+from shelfcast.plans.submission import learn_from_raw_table, score_csv_lines, score_raw_table, submit_parquet
 from shelfcast.plans.training import Trainer, model_versions, publish_predictor, score_table, train_and_predict
 from shelfcast.sources.scratch import new_output_location
 from shelfcast.sources.tables import read_table
 
-# Short grids for routine runs of the costly families; the searches below cover the full ones.
+# Short grids for routine runs of the two tree families; the searches below cover the full ones.
 SHORT_GRIDS = {
     "rf": {"n_estimators": [200], "max_depth": [10, 20], "min_samples_leaf": [4], "max_features": ["0.5"]},
-    "hgb": {"learning_rate": [0.1], "max_iter": [300], "max_leaf_nodes": [31, 63]},
-    "svr": {"kernel": ["rbf", "linear"], "c": [10.0, 100.0], "epsilon": [0.1], "gamma": ["scale"]},
+    "hgb": {"learning_rate": [0.03], "max_iter": [300], "max_leaf_nodes": [31, 63], "patience": [None]},
 }
 
 
@@ -24,9 +26,9 @@ def _search(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     return search.table(spark)
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, model: str, grid: Grid | None = None) -> DataFrame:
+def _train_and_predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     train, test = read_table(spark, data_dir, "model_train"), read_table(spark, data_dir, "model_test")
-    run = train_and_predict(train, test, new_output_location(spark, "training"), model, grid=grid)
+    run = train_and_predict(train, test, new_output_location(spark, "training"), model, grid=SHORT_GRIDS.get(model))
     return stack_splits({split: run.predictions(split) for split in ("train", "test")})
 
 
@@ -77,17 +79,27 @@ def train_predict_bayesian(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_predict_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as predicted by a random forest of tuned depth."""
-    return _train_and_predict(spark, data_dir, "rf", SHORT_GRIDS["rf"])
+    return _train_and_predict(spark, data_dir, "rf")
 
 
 def train_predict_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as predicted by boosted trees of tuned size."""
-    return _train_and_predict(spark, data_dir, "hgb", SHORT_GRIDS["hgb"])
+    return _train_and_predict(spark, data_dir, "hgb")
 
 
 def train_predict_svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as predicted by support vector regression with tuned kernel and penalty."""
-    return _train_and_predict(spark, data_dir, "svr", SHORT_GRIDS["svr"])
+    return _train_and_predict(spark, data_dir, "svr")
+
+
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the six families: its best settings, their in-sample scores, and their scores on five folds."""
+    train, location = read_table(spark, data_dir, "model_train"), new_output_location(spark, "training")
+
+    def report(model: str) -> DataFrame:
+        return train_and_predict(train, None, location, model, grid=SHORT_GRIDS.get(model)).report_table()
+
+    return reduce(DataFrame.unionByName, map_jobs(spark, report, FAMILIES))
 
 
 def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +111,19 @@ def raw_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw test rows as predicted from the saved train fills, codes and ridge model alone."""
     train, test = read_table(spark, data_dir, "shelf_train"), read_table(spark, data_dir, "shelf_test")
-    saved = new_output_location(spark, "submission")
-    submit_tables(train, test, saved, "ridge")
+    saved = new_output_location(spark, "saved_run")
+    learn_from_raw_table(train, saved, "ridge")
     return score_raw_table(test, saved, "ridge", new_output_location(spark, "raw_scores"))
 
 
+def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the raw test files as predicted from a run that was learned from the raw train table."""
+    train, lines = read_table(spark, data_dir, "shelf_train"), read_table(spark, data_dir, "csv_lines")
+    saved = new_output_location(spark, "saved_run")
+    learn_from_raw_table(train, saved, "ridge")
+    return score_csv_lines(lines, saved, "ridge", new_output_location(spark, "csv_scores"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test table as predicted by a separate job that has only the saved ridge model."""
     models = new_output_location(spark, "models")

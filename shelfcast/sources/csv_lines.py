@@ -44,6 +44,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select((F.col("read_order") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 
+def accepted_rows(outcomes: DataFrame) -> DataFrame:
+    """The typed rows among the ``CsvFiles.outcomes``."""
+    return outcomes.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def rejected_lines(outcomes: DataFrame) -> DataFrame:
+    """The rejected lines among the ``CsvFiles.outcomes``."""
+    return outcomes.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
+
+
 def _split_name() -> Column:
     return F.when(F.col("file_name").startswith(TRAIN), TRAIN).otherwise(TEST)
 
@@ -99,14 +109,15 @@ class CsvFiles:
         )
 
     def _classified(self) -> DataFrame:
-        """Every line after a header, with its ``fields`` and its ``line_class``."""
-        records = self.headers.attach(across_cores(self.lines)).where(F.col("line_id") != F.col("header_id"))
+        """Every line with its ``fields`` and its ``line_class``."""
         # Generating the fields, rather than projecting them, keeps Catalyst from copying the
         # parser into every later filter and so running it several times per line.
+        records = self.headers.attach(across_cores(self.lines))
         records = records.withColumn("fields", F.explode(F.array(split_record(F.col("line")))))
         surplus = F.size("fields") - F.size("header")
         line_class = (
-            F.when(F.col("line") == "", "empty")
+            F.when(F.col("line_id") == F.col("header_id"), "header")
+            .when(F.col("line") == "", "empty")
             .when(F.col("fields").isNull(), "bad_quote")
             .when(surplus > 0, "long")
             .when(surplus < 0, "short")
@@ -117,8 +128,12 @@ class CsvFiles:
     def _accepted(self) -> DataFrame:
         return self._classified().where(F.col("accepted") & F.col("line_class").isin(*ACCEPTED_CLASSES))
 
-    def rows(self) -> DataFrame:
-        """One typed row per accepted line. Absent fields, tokens and unreadable numbers are null."""
+    def outcomes(self) -> DataFrame:
+        """What becomes of each line, from one parse: typed values, or a ``reason`` for rejection and the ``line``.
+
+        Absent fields, tokens and unreadable numbers are null. All lines of a rejected file are rejected.
+        Empty lines and the headers of accepted files are not errors, and are left out.
+        """
 
         def typed(field: StructField) -> Column:
             text = F.get("fields", F.col(f"place_of_{field.name}") - 1)
@@ -126,24 +141,30 @@ class CsvFiles:
                 return parse_integer(text)
             return parse_decimal(text) if isinstance(field.dataType, FractionalType) else token_to_null(text)
 
-        columns = [typed(field).try_cast(field.dataType).alias(field.name) for field in self.layout.fields]
-        return self._accepted().select("line_id", "file_name", _split_name().alias("split_name"), *columns)
-
-    def rejects(self) -> DataFrame:
-        """The lines that give no row, with the reason; all lines of a rejected file are among them.
-
-        Empty lines and the headers of accepted files are not errors, and are left out.
-        """
         lacking = F.array_intersect(_names(self.layout.required), F.split("missing_columns", ","))
-        file_reason = F.concat(F.lit("file lacks "), F.array_join(lacking, ", ")).alias("reason")
-        of_files = self.headers.attach(self.lines).where(~F.col("accepted"))
-        line_reason = (
-            F.when(F.col("line_class") == "bad_quote", "invalid quoting")
+        reason = (
+            F.when(~F.col("accepted"), F.concat(F.lit("file lacks "), F.array_join(lacking, ", ")))
+            .when(F.col("line_class") == "bad_quote", "invalid quoting")
             .when(F.col("line_class") == "long", "more fields than the header")
-            .alias("reason")
         )
-        of_lines = self._classified().where("accepted").select(*self.lines.columns, line_reason).dropna(subset="reason")
-        return of_files.select(*self.lines.columns, file_reason).unionByName(of_lines)
+        is_rejected = F.col("reason").isNotNull()
+        judged = self._classified().withColumn("reason", reason)
+        return judged.where(is_rejected | F.col("line_class").isin(*ACCEPTED_CLASSES)).select(
+            "line_id",
+            "file_name",
+            _split_name().alias("split_name"),
+            *(typed(field).try_cast(field.dataType).alias(field.name) for field in self.layout.fields),
+            F.when(is_rejected, F.col("line")).alias("line"),
+            "reason",
+        )
+
+    def rows(self) -> DataFrame:
+        """One typed row per accepted line."""
+        return accepted_rows(self.outcomes())
+
+    def rejects(self) -> DataFrame:
+        """The lines that give no row, with the reason."""
+        return rejected_lines(self.outcomes())
 
     def audit(self) -> DataFrame:
         """Per file: the columns it lacks, whether it is accepted, and its lines by class."""

@@ -1,17 +1,25 @@
-"""CSV tables that read back exactly as they were written."""
+"""Numeric CSV tables: those that read back exactly as they were written, and plain ones from other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from shelfcast.functions.csv_fields import token_to_null
 from shelfcast.functions.missing import nan_to_null
+from shelfcast.functions.numbers import parse_decimal
+from shelfcast.functions.sql_text import quoted
 from shelfcast.sources.files import read_json, write_json
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import ROW_ID, data_columns, require_columns
 from shelfcast.sources.versions import Versions
 
 # RFC 4180 quoting, and no trimming: padding is part of an identifier.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 COLUMNS_FILE = "_columns.json"
+# What Spark calls a first column without a name, and what it is called as a feature.
+UNNAMED, ROW_INDEX = "_c0", "row_index"
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -36,6 +44,41 @@ def read_numeric_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(folder)
 
 
+def read_plain_csv(spark: SparkSession, source: str) -> DataFrame:
+    """A numeric table from one CSV file, or from a folder of them with equal headers.
+
+    The header alone says what the columns are; names are lower-cased, with underscores for other signs.
+    A first column without a name is a unique row index. It numbers the rows and is also kept as the
+    column ``row_index``. Otherwise a column ``row_id`` numbers them, or they are numbered as they are read.
+    Empty fields and missing-value tokens are null. Any other text is an error that names its columns.
+    """
+    options = {**CSV_OPTIONS, "mode": "FAILFAST"}
+    fields = spark.read.options(**options).csv(source)
+    names = [re.sub(r"\W", "_", name.strip().lower()) for name in fields.columns]
+    has_index = names[0] == UNNAMED
+    # With the header's own names as its schema, Spark checks every file against it.
+    header = ", ".join(f"{quoted('' if name == UNNAMED else name)} string" for name in fields.columns)
+    fields = spark.read.schema(header).options(**options, enforceSchema=False).csv(source)
+    fields = fields.toDF(*([ROW_INDEX, *names[1:]] if has_index else names))
+
+    columns = data_columns(fields)
+    numbering = ROW_INDEX if has_index else ROW_ID
+    row_id = F.col(numbering).try_cast("bigint") if numbering in fields.columns else F.monotonically_increasing_id()
+    is_text = {name: token_to_null(F.col(name)).isNotNull() & _number(name).isNull() for name in columns}
+    is_text[numbering] = F.col(ROW_ID).isNull()
+    seen, checks = Observation(), [F.bool_or(found).alias(name) for name, found in is_text.items()]
+    checked = fields.withColumn(ROW_ID, row_id).observe(seen, *checks)
+    table = materialize(checked.select(ROW_ID, *(_number(name).alias(name) for name in columns)))
+    if wrong := [name for name, found in seen.get.items() if found]:
+        raise ValueError(f"{source} has the non-numeric column(s) {', '.join(wrong)}")
+    return table
+
+
+def _number(name: str) -> Column:
+    infinite = F.when(F.col(name).rlike(r"(?i)\A[+-]?inf(inity)?\z"), F.col(name).try_cast("double"))
+    return F.coalesce(parse_decimal(F.col(name)), infinite)
+
+
 def publish_numeric_csv(table: DataFrame, location: str) -> None:
     """Replace whatever table was published at the location before."""
     with Versions(table.sparkSession, location).publish() as folder:

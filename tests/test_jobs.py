@@ -3,7 +3,9 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from shelfcast.operators.imputation import Step
 from shelfcast.plans.cleaning import clean_table
 from shelfcast.plans.recipe import Recipe
 from shelfcast.plans.retail import COLUMN_TYPES, FEATURES, IDENTIFIERS, ITEM, OUTLET, PRICE, SALES, WEIGHT
-from shelfcast.plans.submission import submit_tables
+from shelfcast.plans.submission import learn_from_raw_table, score_raw_table, submit_tables
 from shelfcast.plans.training import Trainer
 from shelfcast.sources.csv_lines import read_lines
-from shelfcast.sources.csv_tables import publish_numeric_csv, read_published_csv
+from shelfcast.sources.csv_tables import CSV_OPTIONS, publish_numeric_csv, read_plain_csv, read_published_csv
 from shelfcast.sources.tables import read_table, small_table
 from shelfcast.sources.versions import Versions
+from tests import brute_force
 from tests.support import Stopped, assert_same_rows, settings, stop_before_publishing
 
 SMALL_RECIPE = Recipe(("shop", "area"), {"area": [Step("mode", by_each("shop"))]})
@@ -108,6 +111,59 @@ def test_run_predicts_under_the_original_identifiers(command, raw, raw_folder, t
     assert sorted(read_csv_parts(scored["folder"])[ITEM].dropna()) == sorted(predictions[ITEM].dropna())
 
 
+def test_raw_csv_files_score_like_the_same_rows_as_a_table(spark, command, raw, tiny_dir, tmp_path):
+    learn_from_raw_table(read_table(spark, tiny_dir, "shelf_train"), f"{tmp_path}/run")
+    rows = raw["test"].replace(r"[\r\n]", " ", regex=True).replace("", None).head(200)
+    (source := tmp_path / "delivery").mkdir()
+    rows[:100].assign(Note="x", **{SALES: 1.0}).iloc[:, ::-1].to_csv(source / "a.csv", index=False)
+    rows[100:].drop(columns=WEIGHT).to_csv(source / "b.csv", index=False)
+    rows.to_csv(source / "train.csv", index=False)
+    # This damaged file is made up for the test.
+    (source / "c.csv").write_text(f'{ITEM},{OUTLET}\n"FD1,OUT1\n')
+
+    folder = command("score", source, tmp_path / "scores", "--models", tmp_path / "run", "--raw")["folder"]
+    table = spark.createDataFrame(pa.Table.from_pandas(rows.reset_index(names="row_id")))
+    table = table.withColumn(WEIGHT, F.when(F.col("row_id") < 100, F.col(WEIGHT)))
+    expected = score_raw_table(table, f"{tmp_path}/run", "ridge", f"{tmp_path}/expected").drop("row_id")
+    assert_same_rows(spark.read.options(**CSV_OPTIONS).csv(f"{folder}/predictions", expected.schema), expected)
+    assert list(pd.read_parquet(f"{folder}/rejects").reason) == ["invalid quoting"]
+    assert expected.dropna(subset=SALES).count() > 150
+
+
+def test_plain_numeric_csv_files_are_trained_on_ranked_and_scored(command, tiny_dir, tmp_path):
+    frames = {split: pd.read_parquet(f"{tiny_dir}/model_{split}.parquet") for split in ("train", "test")}
+    frames["train"].drop(columns="row_id").rename(columns=str.title).to_csv(tmp_path / "train.csv", index=False)
+    frames["test"].iloc[:, :0:-1].to_csv(tmp_path / "test.csv", index=False, na_rep="NA")
+    options = "--test", tmp_path / "test.csv", "--grid", '{"alpha": [2]}', "--rank-features"
+    folder = Path(command("train", tmp_path / "train.csv", tmp_path / "models", *options)["folder"])
+
+    sample = brute_force.Sample.of(frames["train"])
+    weights, intercept = brute_force.ridge(sample.x, sample.y, 2)
+    expected = np.sort(sample.scaled(frames["test"]) @ weights + intercept)
+    scored = command("score", tmp_path / "test.csv", tmp_path / "scores", "--models", tmp_path / "models")["folder"]
+    for predictions in (folder / "test_predictions", scored):
+        assert np.sort(read_csv_parts(predictions)[SALES].astype(float)) == pytest.approx(expected, nan_ok=True)
+
+    rankings = pd.read_json(folder / "rankings.json").groupby("method").feature.agg(list)
+    correlations = frames["train"][sample.features].corrwith(frames["train"][SALES]).abs()
+    assert rankings["pearson"] == rankings["f"] == list(correlations.nlargest(10).index)
+    assert rankings["forest"][0] == PRICE and len(rankings["mutual_info"]) == 10
+    assert json.loads((folder / "features.json").read_text()) == list(FEATURES)
+
+
+def test_a_plain_csv_table_keeps_its_index_and_names_its_faults(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",Net Weight,y\n7,1e-3,-inf\n3,,NaN\n")
+    table = read_plain_csv(spark, str(tmp_path))
+    assert table.columns == ["row_id", "row_index", "net_weight", "y"]
+    assert_same_rows(table, [(7, 7.0, 0.001, -np.inf), (3, 3.0, None, None)])
+    (tmp_path / "b.csv").write_text(",Net Weight,y\n8,9kg,1\n")
+    with pytest.raises(ValueError, match="non-numeric column.s. net_weight$"):
+        read_plain_csv(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text(",y,Net Weight\n8,9,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_plain_csv(spark, str(tmp_path))
+
+
 def test_a_bad_command_exits_with_its_reason(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["run", str(tmp_path), str(tmp_path), "--model", "lasso"])

@@ -1,18 +1,24 @@
 """Forests and boosted trees against plainly grown ones, on rows that they have not seen."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import crowns, forest, subtrees
+from shelfcast.models import subtrees
+from shelfcast.models.binned import TASK_ROWS_SETTING
 from shelfcast.models.catalog import FAMILIES
+from shelfcast.models.crowns import CROWNS_PER_WAVE
+from shelfcast.models.deep_forest import DeepForest
 from shelfcast.models.examples import Examples
 from shelfcast.models.mllib_trees import MllibTrees
 from shelfcast.models.roles import Roles
 from shelfcast.queries import features, regression, training
 from tests import brute_force
 from tests.brute_force import Sample, rmse
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -84,20 +90,41 @@ def test_whole_job_beats_least_squares_and_agrees_with_plain_trees(spark, tiny_d
 
 
 @pytest.mark.parametrize(
-    ("name", "query", "count", "plain"),
+    ("name", "query", "count", "distinct", "plain"),
     [
-        ("rf", training.grid_search_forest, 144, lambda *rows: brute_force.forest(*rows, 40, 10, 4, 5)[0]),
-        ("hgb", training.grid_search_boosting, 243, lambda *rows: brute_force.boosted(*rows, 40, 8, 0.1)),
+        (
+            "rf",
+            training.grid_search_forest,
+            144,
+            54,
+            {
+                (200, 10, 4, "0.5"): lambda *rows: brute_force.forest(*rows, 40, 10, 4, 5)[0],
+                (800, None, 1, "sqrt"): lambda *rows: brute_force.forest(*rows, 40, 99, 1, 3)[0],
+                (400, 20, 2, "all"): lambda *rows: brute_force.forest(*rows, 30, 20, 2, 11)[0],
+            },
+        ),
+        (
+            "hgb",
+            training.grid_search_boosting,
+            243,
+            9,
+            {
+                (0.1, 300, 8, 0.0, 31): lambda *rows: brute_force.boosted(*rows, 40, 8, 0.1),
+                (0.03, 900, None, 0.01, 127): lambda *rows: brute_force.boosted(*rows, 120, 8, 0.03),
+            },
+        ),
     ],
 )
-def test_full_search_scores_every_candidate(spark, tiny_dir, name, query, count, plain):
-    rows, defaults = query(spark, tiny_dir).collect(), tuple(FAMILIES[name].defaults.values())
-    scores = {row[: len(defaults)]: row.mean_rmse for row in rows}
+def test_full_search_scores_every_candidate(spark, tiny_dir, name, query, count, distinct, plain):
+    rows = query(spark, tiny_dir).collect()
+    scores = {row[: len(next(iter(plain)))]: row.mean_rmse for row in rows}
     assert len(scores) == count and [row.mean_rmse for row in rows if row.is_best] == [min(scores.values())]
+    assert len(set(scores.values())) >= distinct
     sample = Sample.of(pd.read_parquet(f"{tiny_dir}/model_train.parquet"))
-    x, y = sample.x, sample.y
-    errors = [rmse(plain(x[fit], y[fit], x[held]) - y[held]) for fit, held in sample.folds(10, sample.holdout()[1])]
-    assert scores[defaults] == pytest.approx(np.mean(errors), rel=0.1)
+    x, y, folds = sample.x, sample.y, sample.folds(10, sample.holdout()[1])
+    for candidate, predict in plain.items():
+        errors = [rmse(predict(x[fit], y[fit], x[held]) - y[held]) for fit, held in folds]
+        assert scores[candidate] == pytest.approx(np.mean(errors), rel=0.1)
 
 
 def test_importances_match_a_plain_forest(spark, sample_dir, sample):
@@ -105,7 +132,7 @@ def test_importances_match_a_plain_forest(spark, sample_dir, sample):
     expected = brute_force.forest(sample.x, sample.y, sample.x[:1], trees=60, depth=30, min_leaf=2, tries=3)[1]
     assert list(result.feature) == sample.features
     assert result.importance.sum() == pytest.approx(1)
-    assert result.importance.to_numpy() == pytest.approx(expected, abs=0.035)
+    assert result.importance.to_numpy() == pytest.approx(expected, abs=0.02)
 
 
 def test_union_holds_each_scorers_choice(spark, sample_dir):
@@ -119,58 +146,127 @@ def test_union_holds_each_scorers_choice(spark, sample_dir):
 
 def test_subtrees_split_like_the_plain_tree():
     random = np.random.default_rng(0)
-    x, y = random.integers(0, 40, (300, 4)).astype(float), random.normal(size=300)
-    nodes, gains = subtrees.grow(x, y, 1, 4, 5, 4, np.random.default_rng(1))
-    draws = np.bincount(np.random.default_rng(1).integers(300, size=300), minlength=300)
-    drawn, plain_gains = draws > 0, np.zeros(4)
-    for depth, predicted in subtrees.predict(nodes, x, (2, None)).items():
+    x, y = random.integers(0, 40, (300, 4), np.uint8), random.integers(-(10**6), 10**6, 300)
+    draws = subtrees.bootstrap(np.arange(1), np.arange(300))
+    nodes, gains = subtrees.grow(x, y, draws, np.zeros(1, np.uint64), subtrees.Growth(4, 5, 4))
+    drawn, plain_gains, x = draws[0] > 0, np.zeros(4), x.astype(float)
+    for depth in (2, None):
         plain_gains[:] = 0
-        expected = brute_force.tree(x[drawn], y[drawn], draws[drawn], x, depth or 4, 5, 4, random, plain_gains)
-        assert predicted[0] == pytest.approx(expected)
+        expected = brute_force.tree(x[drawn], 1.0 * y[drawn], draws[0, drawn], x, depth or 4, 5, 4, random, plain_gains)
+        assert nodes["value"][subtrees.leaves(nodes, x, depth)[0]] == pytest.approx(expected)
     assert gains[0] == pytest.approx(plain_gains)
 
 
-def test_a_mass_of_equal_rows_is_sharded_and_scored_alike(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(crowns, "TASK_ROWS", 100)
-    examples = made_up_examples(spark, copies=400)
-    model = FAMILIES["rf"].fit(examples, {"n_estimators": 25, "max_features": "all"})
-    assert max(region.shards for region in model.crowns.regions) >= 4
-    result = model.predict(examples.table).toPandas()
-    assert sorted(result.row_id) == list(range(1000)) and rmse(result.prediction - result.label) < 0.8
-    assert result.prediction[result.row_id >= 600].nunique() == 1
-
-
-def test_constant_features_and_targets_have_no_importance(spark):
-    examples = made_up_examples(spark)
-    step, slope, constant = FAMILIES["rf"].importances(examples, {"n_estimators": 20})
+def test_every_tree_has_a_bootstrap_of_its_own():
+    draws = subtrees.bootstrap(np.arange(20), np.arange(-5000, 5000))
+    assert (draws.mean(), draws.var(), np.mean(draws == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.01)
+    assert np.corrcoef(draws) == pytest.approx(np.eye(20), abs=0.05)
+
+
+def test_small_tasks_change_neither_trees_nor_importances_nor_search_scores(spark, as_if_large):
+    examples, family = made_up_examples(spark, copies=400), FAMILIES["rf"]
+    candidates = family.candidates({"n_estimators": [18, 3], "max_depth": [None, 1], "use_mllib": [False]})
+
+    def outcomes():
+        model = family.fit(examples, candidates[0])
+        predicted = model.predict(examples.table).orderBy("row_id").toPandas().prediction.to_numpy()
+        errors = family.fold_errors(examples.folds(2), candidates)
+        return model, predicted, family.importances(examples, candidates[0]), errors
+
+    _, *whole = outcomes()
+    with settings(spark, {TASK_ROWS_SETTING: "110"}):
+        model, *split_up = outcomes()
+    for found, expected in zip(split_up, whole):
+        assert found == pytest.approx(expected, rel=1e-12)
+    assert len(set(whole[0][600:])) == 1
+    assert [crowns["root"].sum() for crowns in model.crowns] == [CROWNS_PER_WAVE, 2]
+    assert any((crowns["crowded"] & (crowns["child"] == 0)).any() for crowns in model.crowns)
+
+
+def test_a_rare_strong_group_is_found_as_by_a_plain_forest(spark, sample_dir, tmp_path):
+    frame = pd.read_parquet(f"{sample_dir}/model_train.parquet")
+    rare = np.random.default_rng(0).random(len(frame)) < 0.01
+    frame.loc[rare, "outlet_type"] = 9.0
+    frame.loc[rare, "item_outlet_sales"] *= 20
+    frame.to_parquet(tmp_path / "model_train.parquet")
+    altered = Sample.of(frame)
+    (fit, held), x, y = altered.holdout(), altered.x, altered.y
+    importances = features.forest_importance(spark, str(tmp_path)).orderBy("position").toPandas().importance
+    assert importances.to_numpy() == pytest.approx(brute_force.forest(x, y, x[:1], 80, 30, 2, 3)[1], abs=0.05)
+    result = regression.random_forest(spark, str(tmp_path)).toPandas()
+    plain = brute_force.forest(x[fit], y[fit], x[held], 60, 10, 4, 5)[0]
+    assert rmse(result.prediction - result.item_outlet_sales) == pytest.approx(rmse(plain - y[held]), rel=0.15)
+
+
+@pytest.mark.parametrize("use_mllib", [True, False])
+def test_constant_features_and_targets_have_no_importance(spark, use_mllib):
+    examples, params = made_up_examples(spark), {"n_estimators": 20, "use_mllib": use_mllib}
+    step, slope, constant = FAMILIES["rf"].importances(examples, params)
     assert step > slope > constant == 0
     flat = examples.with_rows(examples.table.withColumn("label", F.lit(3.0)), examples.rows)
-    assert not FAMILIES["rf"].importances(flat, {"n_estimators": 20}).any()
+    assert not FAMILIES["rf"].importances(flat, params).any()
 
 
-def test_large_shallow_forests_go_to_mllib(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(forest, "MLLIB_MIN_ROWS", 100)
+@pytest.mark.parametrize(("max_depth", "kind"), [(4, MllibTrees), (None, DeepForest)])
+def test_the_settings_alone_choose_the_learner(spark, tmp_path, max_depth, kind):
     examples, family = made_up_examples(spark), FAMILIES["rf"]
-    params = family.settings({"n_estimators": 5, "max_depth": 4, "max_features": "all"})
-    family.fit(examples, params).save(spark, str(tmp_path))
-    assert isinstance(family.load(spark, str(tmp_path)), MllibTrees)
+    params = family.settings({"n_estimators": 5, "max_depth": max_depth, "max_features": "all"})
+    model = family.fit(examples, params)
+    model.save(spark, str(tmp_path))
+    loaded = family.load(spark, str(tmp_path))
+    assert isinstance(loaded, kind)
+    assert_same_rows(loaded.predict(examples.table), model.predict(examples.table), tolerance=0)
     assert family.fold_errors(examples.folds(2), [params]).sum() / examples.rows < 0.5
 
 
 @pytest.mark.parametrize(
-    ("name", "grid"),
+    ("name", "grid", "tolerance"),
     [
-        (
-            "rf",
-            {"n_estimators": [15, 30], "max_depth": [2, None], "min_samples_leaf": [1, 30], "max_features": ["all"]},
-        ),
-        ("hgb", {"max_iter": [2, 12], "max_leaf_nodes": [4], "learning_rate": [0.3]}),
+        ("rf", {"n_estimators": [15, 30], "max_depth": [2, None], "min_samples_leaf": [1, 30]}, 1e-9),
+        ("rf", {"n_estimators": [15, 30], "max_depth": [2, None], "max_features": ["all"], "use_mllib": [False]}, 1e-9),
+        # Boosting bins all folds together, which moves the thresholds of continuous features a little.
+        ("hgb", {"max_iter": [2, 12], "max_leaf_nodes": [4], "learning_rate": [0.3]}, 0.25),
     ],
 )
-def test_shared_search_fits_score_like_separate_fits(spark, name, grid):
+def test_shared_search_fits_score_like_separate_fits(spark, name, grid, tolerance):
     family, folds = FAMILIES[name], made_up_examples(spark).folds(2)
     candidates = family.candidates(grid)
     errors = family.fold_errors(folds, candidates)
+    assert len(set(errors[:, 0])) >= len(candidates) - 2
+    assert family.fold_errors(folds, candidates[:1])[0] == pytest.approx(errors[0], rel=1e-12)
     for index in (0, -1):
         predicted = family.fit(folds.without(0), candidates[index]).predict(folds.only(0)).toPandas()
-        assert errors[index, 0] == pytest.approx(np.square(predicted.prediction - predicted.label).sum(), rel=0.25)
+        expected = np.square(predicted.prediction - predicted.label).sum()
+        assert errors[index, 0] == pytest.approx(expected, rel=tolerance)
+
+
+def test_the_training_report_agrees_with_plain_fits_of_its_best_settings(spark, tiny_dir):
+    sample = Sample.of(pd.read_parquet(f"{tiny_dir}/model_train.parquet"))
+    x, y, everything = sample.x, sample.y, slice(None)
+
+    def plain(family, best, fit, held):
+        if family == "rf":
+            return brute_force.forest(x[fit], y[fit], x[held], 40, best["max_depth"], best["min_samples_leaf"], 5)[0]
+        if family == "hgb":
+            return brute_force.boosted(x[fit], y[fit], x[held], best["max_iter"], 8, best["learning_rate"])
+        if family == "svr":
+            gram, others = (brute_force.kernel_matrix(best["kernel"], x[rows], x[fit]) for rows in (fit, held))
+            dual, intercept, _ = brute_force.exact_svr(gram, y[fit], best["c"], best["epsilon"])
+            return others @ dual + intercept
+        line = {"linreg": brute_force.least_squares, "ridge": brute_force.ridge, "bayes": brute_force.bayesian_ridge}
+        weights, intercept, *_ = line[family](x[fit], y[fit], **best)
+        return x[held] @ weights + intercept
+
+    report = training.training_report(spark, tiny_dir).toPandas().sort_values("fold")
+    counts = {"linreg": 4, "ridge": 16, "bayes": 243, "rf": 2, "hgb": 2, "svr": 150}
+    assert len(report) == 30 and dict(zip(report.family, report.candidates)) == counts
+    for family, rows in report.groupby("family"):
+        first, folds = rows.iloc[0], sample.folds(5)
+        best, tolerance = json.loads(first.best_params), y.std() * (0.07 if family in ("rf", "hgb", "svr") else 1e-6)
+        errors = plain(family, best, everything, everything) - y
+        assert first.train_rmse == pytest.approx(rmse(errors), abs=tolerance)
+        assert first.train_mae == pytest.approx(np.abs(errors).mean(), abs=tolerance)
+        expected = [rmse(plain(family, best, fit, held) - y[held]) for fit, held in folds]
+        assert list(rows.rmse) == pytest.approx(expected, abs=tolerance)
+        assert list(rows.r2) == pytest.approx([1 - one**2 / y[held].var() for one, (_, held) in zip(rows.rmse, folds)])
+        assert (first.n, first.rmse_mean, first.r2_std) == pytest.approx((len(y), rows.rmse.mean(), np.std(rows.r2)))
