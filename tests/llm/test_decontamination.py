@@ -48,7 +48,8 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("part_bytes", [2**20, 700])
 def test_overlaps_equal_a_plain_search_in_one_part_or_many(spark, part_bytes):
     chance = random.Random(1)
-    passages = [prose(chance, words, 40) for words in (1, 2, 3, 5, 8, 12, 13, 14, 30, 60)] + ["Ärger: x_y İ", "ho " * 20]
+    passages = [prose(chance, words, 40) for words in (1, 2, 3, 5, 8, 12, 13, 14, 30, 60)]
+    passages += ["Ärger: x_y İ", "ho " * 20]
     items = [*enumerate(passages), (100, passages[8]), (9, passages[9]), (9, "of its own"), (None, "no id"), (7, None)]
     texts = [None, "", "?!", "ÄRGER x-Y İ", "ärger x y İ", "NO ID", "of its", "own", "ho " * 50_000, passages[8]]
     for _ in range(80):
@@ -71,7 +72,8 @@ def test_exactly_a_twentieth_contaminates_and_other_columns_survive(spark):
 
 def test_empty_tables(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert_same_rows(find_overlaps(documents(spark, ["a"]), benchmark(spark, [])).select(RESULTS), [(0, 1, 0, [], False)])
+    unmatched = find_overlaps(documents(spark, ["a"]), benchmark(spark, []))
+    assert_same_rows(unmatched.select(RESULTS), [(0, 1, 0, [], False)])
 
 
 def test_shifts_skip_most_words_and_a_hash_clash_is_no_occurrence(monkeypatch):

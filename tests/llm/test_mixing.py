@@ -59,11 +59,13 @@ def test_sources_come_near_their_reshared_targets(spark, rows, scale):
         taken[row.source] += row.taken
     targets = plain_targets(sizes, [5, 2, 1], scale)
     assert len(amounts) == len(rows) and taken == pytest.approx(targets, abs=2 * 16)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in amounts)
+    for row in amounts:
+        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
 
 
 def test_blocks_are_equal_and_fill_the_quotas(spark, rows):
-    mix = mix_sources(small_table(spark, rows, SCHEMA), named_weights({"hot": 9, None: 1}), 0.7, shards=3, block_words=50)
+    weights = named_weights({"hot": 9, None: 1})
+    mix = mix_sources(small_table(spark, rows, SCHEMA), weights, 0.7, shards=3, block_words=50)
     pieces = mix.pieces().toPandas().fillna({"source": "none"})
     blocks = pieces.groupby(["source", "shard", "block"]).words.sum()
     assert set(blocks) == {50} and pieces.words.sum() == sum(row.taken for row in mix.amounts().collect())

@@ -104,7 +104,10 @@ def test_held_out_examples_get_their_boundaries_and_kinds(tagger):
     [
         ("Please ask Dr. Jane Doe about it.", [("name", "Jane Doe")]),
         ("My number is (555) 010-4477 until May", [("phone", "(555) 010-4477")]),
-        ("was born on 03/04/1975 and moved to 12 Elm Street then", [("birthdate", "03/04/1975"), ("address", "12 Elm Street")]),
+        (
+            "was born on 03/04/1975 and moved to 12 Elm Street then",
+            [("birthdate", "03/04/1975"), ("address", "12 Elm Street")],
+        ),
         ("😀 mail jdoe [at] example [dot] com soon", [("email", "jdoe [at] example [dot] com")]),
         ("it lists 000-12-3456 as well", [("ssn", "000-12-3456")]),
         ("version 2.4.1 came out on 03/04/1975 and cost $129.99 at 10:30", []),

@@ -31,9 +31,10 @@ def made_up_text(chance, good):
 @pytest.fixture(scope="module")
 def classifier(spark):
     chance = random.Random(0)
-    table = documents(spark, [made_up_text(chance, row % 3) for row in range(600)] + [None, "x"], [*range(600), 1, None])
+    texts = [made_up_text(chance, row % 3) for row in range(600)]
+    table = with_clashing_columns(documents(spark, [*texts, None, "x"], [*range(600), 1, None]))
     labels = [(row, int(row % 3 > 0)) for row in range(2, 900)] + [(None, 1), (0, None), (3, 1), (4, 1), (5, 7)]
-    return QualityClassifier.fit(*map(with_clashing_columns, (table, label_table(spark, labels))), max_training_rows=400)
+    return QualityClassifier.fit(table, with_clashing_columns(label_table(spark, labels)), max_training_rows=400)
 
 
 def test_held_out_texts_are_told_apart(classifier):

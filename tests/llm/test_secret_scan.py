@@ -44,7 +44,8 @@ def with_crc32(prefix, body="Example" * 4 + "00"):
 
 def wallet_key():
     data = bytes.fromhex("0488ade4") + bytes(74)
-    return encoded(int.from_bytes(data + hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]), checksums.BASE58, 111)
+    checksum = hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
+    return encoded(int.from_bytes(data + checksum), checksums.BASE58, 111)
 
 
 PIECES = "token|TOKEN|toKen|secre|Secret|passwd|passWord|api_key|ApiKey|AKIA|akia|QRSTUVW|09afbe12|f|=|:| |'|\"|é|😀|#"

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows
 
 def plain_search(query_ids, vectors, k):
     for query in query_ids:
-        scores = [(sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors.keys() - {query}]
+        others = vectors.keys() - {query}
+        scores = [(sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in others]
         for rank, (score, other) in enumerate(sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:k], 1):
             yield query, rank, other, score
 
@@ -28,7 +29,8 @@ def vector_table(spark, rows):
 
 def clustered(count):
     generator = np.random.default_rng(0)
-    return generator.integers(-500, 500, (40, 6))[generator.integers(40, size=count)] + generator.integers(-9, 9, (count, 6))
+    centres = generator.integers(-500, 500, (40, 6))
+    return centres[generator.integers(40, size=count)] + generator.integers(-9, 9, (count, 6))
 
 
 def test_children_nest_cover_and_lie_apart():
@@ -65,8 +67,8 @@ def test_ties_copies_and_huge_scores_in_one_block_or_many(spark, block_values):
 
 def test_unusable_and_repeated_rows_with_fewer_candidates_than_asked(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
-    rows = [(0, [0.5, -0.3]), (0, [0.5, -0.3]), (1, [0.1, 0.1]), (1, [1.0, 1.0]), (None, [1.0]), *enumerate(unusable, 2)]
-    table = small_table(spark, rows, "vec_id long, embedding array<float>")
+    rows = [(0, [0.5, -0.3]), (0, [0.5, -0.3]), (1, [0.1, 0.1]), (1, [1.0, 1.0]), (None, [1.0])]
+    table = small_table(spark, [*rows, *enumerate(unusable, 2)], "vec_id long, embedding array<float>")
     table = with_clashing_columns(table.withColumn("vector", quantize("embedding", 4)))
     assert_same_rows(top_inner_products(table, table, 5), [(0, 1, 1, 0), (1, 1, 0, 0)])
 

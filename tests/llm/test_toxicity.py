@@ -54,7 +54,8 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
 
 def test_word_lists_and_patterns_vote():
     panel = Panel(standard_voters())
-    ballots = panel.ballots(pa.array(["You are such an IDIOT!", "shut up, CRÉTIN", "thanks", "idiotic scumble", "sh*t"]))
+    texts = ["You are such an IDIOT!", "shut up, CRÉTIN", "thanks", "idiotic scumble", "sh*t"]
+    ballots = panel.ballots(pa.array(texts))
     names = [{voter.name for bit, voter in enumerate(panel.voters) if ballot >> bit & 1} for ballot in ballots]
     assert names == [{"insult", "name_calling"}, {"dismissal", "foreign_insult"}, {"courtesy"}, set(), {"masked_word"}]
 
