@@ -86,12 +86,14 @@ def mix_sources(
     shards: int = 8,
     block_words: int = 128,
     seed: int = 0,
+    keep: Sequence[str] = ("*",),
 ) -> Mix:
     """Plan a mix of ``scale`` times the words of the documents (doc_id, text, source).
 
     ``weights`` comes from ``named_weights`` or ``repeating_weights``. No word is used more than
     ``max_repeats`` times; what a source cannot supply is shared among the others by weight, and the
     mix falls short only if all of them run out. The result depends on the rows and the seed alone.
+    Only the columns in ``keep`` are shuffled and returned; a plan without ``text`` is far cheaper.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken.
     Repeated rows and rows without an id are documents like any other. Equal quotients go to the
@@ -101,7 +103,7 @@ def mix_sources(
         raise ValueError("max_repeats, shards and block_words must be positive, and scale not negative")
     band_bits = (BANDS_PER_PARTITION * shuffle_partitions(documents.sparkSession)).bit_length()
     rows = documents.select(
-        F.struct("*").alias("document"),
+        F.struct(*keep).alias("document"),
         # Inside an array a null source joins with itself.
         F.array(F.col("source").cast("string")).alias("ring"),
         F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(WORD))).cast("long").alias("size"),

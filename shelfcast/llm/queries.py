@@ -107,15 +107,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_manifest(spark, read_table(spark, data_dir, "documents"))
 
 
-def standard_mix(documents: DataFrame) -> Mix:
+def standard_mix(documents: DataFrame, **settings) -> Mix:
     """One and a half times the documents' words, with sources weighing 5, 2 and 1 in turn and used at most twice."""
-    return mix_sources(documents, repeating_weights([5, 2, 1]), scale=1.5, max_repeats=2, shards=SHARDS)
+    return mix_sources(documents, repeating_weights([5, 2, 1]), scale=1.5, max_repeats=2, shards=SHARDS, **settings)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
-    amounts = standard_mix(read_table(spark, data_dir, "documents").select("doc_id", "text", "source")).amounts()
-    return amounts.select("doc_id", "size", "source_size", "target", "taken")
+    return standard_mix(read_table(spark, data_dir, "documents"), keep=["doc_id"]).amounts()
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
