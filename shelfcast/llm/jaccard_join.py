@@ -2,7 +2,8 @@
 
 1. Documents that provably link with nothing are set aside (``loners``).
 2. Equal sets are merged, so any number of exact copies costs one set.
-3. The sets are put into a global order (``shingle_order``) and sent to the homes of their prefixes.
+3. The sets are put into a global order (``shingle_order``). Those that differ only in shingles of their
+   own are merged too, and the rest are sent to the homes of their prefixes.
 4. Each home's sets are joined through a trie (``prefix_tree``). A crowded home is cut into blocks, and
    every pair of blocks is a task of its own, so memory stays bounded. Tasks return link counts and a
    spanning forest, never the pairs.
@@ -11,7 +12,6 @@
 Shingles are compared by hash: two sets of 1,000 words miscount their overlap once in 7e10 comparisons.
 """
 
-import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -27,7 +27,7 @@ from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.loners import screen, shingle_sets
 from shelfcast.llm.prefix_tree import OrderedSet, tree_join
-from shelfcast.llm.shingle_order import order_sets
+from shelfcast.llm.shingle_order import digest_of, order_sets
 from shelfcast.llm.tables import join_side
 from shelfcast.llm.words import from_text
 from shelfcast.operators.lookups import Lookup
@@ -65,10 +65,11 @@ def jaccard_join(
         by_set = rows.where(F.col("digest").isNotNull()).groupBy("digest")
         sets = by_set.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
         ordered = materialize(order_sets(sets, shingle_count, ratio))
+        rows, ordered = _merge_twins(rows.drop("shingles"), ordered)
         tiles = _deal_into_tiles(ordered, block_shingles).repartition(*TILE).sortWithinPartitions(*TILE, "digest")
         forests = materialize(tiles.mapInArrow(partial(_join_tiles, ratio), "digest binary, root binary, links long"))
 
-        linked = Lookup.store(_describe_sets(rows, forests), ["digest"]).attach(rows.drop("shingles"))
+        linked = Lookup.store(_describe_sets(rows, forests), ["digest"]).attach(rows)
         linked = linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id"), F.zeroifnull("n_links"))
         loners = screened.where("is_loner").drop("is_loner").selectExpr("*", "doc_id AS component_id", "0L AS n_links")
         return materialize(loners.union(linked), result_path)
@@ -98,7 +99,7 @@ def _suspect_sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFram
     def describe(chunk: pa.Array) -> list[tuple]:
         hashes, bounds = shingle_sets(chunk, width)
         sets = [hashes[start:end] for start, end in pairwise(bounds.tolist())]
-        return [(len(s), hashlib.sha256(s).digest()[:16] if len(s) else None, s.tobytes()) for s in sets]
+        return [(len(s), digest_of(s) if len(s) else None, s.tobytes()) for s in sets]
 
     suspects = join_side(screened.where("NOT is_loner").select("doc_id", "is_loner"))
     texts = texts.join(suspects, "doc_id", "left").where("NOT is_loner OR doc_id IS NULL")
@@ -106,6 +107,14 @@ def _suspect_sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFram
     return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
 
 
+def _merge_twins(rows: DataFrame, ordered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with one digest for all twins, which from here on count as copies of one set."""
+    renamed = Lookup.store(ordered.select("digest", "twin_digest"), ["digest"]).attach(rows)
+    rows = renamed.select("doc_id", "n_shingles", F.coalesce("twin_digest", "digest").alias("digest"))
+    same = [F.first(name).alias(name) for name in ("size", "tokens", "prefix_homes")]
+    return rows, ordered.groupBy(F.col("twin_digest").alias("digest")).agg(F.sum("copies").alias("copies"), *same)
+
+
 def _deal_into_tiles(ordered: DataFrame, block_shingles: int) -> DataFrame:
     """Each set once for every pair of blocks that it belongs to, in each of its homes."""
     routed = ordered.withColumn("home", F.explode(F.array_distinct("prefix_homes")))

@@ -8,6 +8,7 @@ Shingles are counted by a short fingerprint. A clash gives two of them the same
 is still one order for all sets, and that is all that the join relies on.
 """
 
+import hashlib
 import math
 from fractions import Fraction
 from itertools import pairwise
@@ -23,7 +24,12 @@ from shelfcast.llm.tables import shuffle_partitions
 BLOCK_SHINGLES = 2**20
 # A token is a shingle's rarity level in the top byte, and 56 bits of its hash.
 LEVELS_PER_DOUBLING = 4
-ORDERED_SETS = "digest binary, copies long, size long, tokens binary, prefix_homes array<int>"
+ORDERED_SETS = "digest binary, twin_digest binary, copies long, size long, tokens binary, prefix_homes array<int>"
+
+
+def digest_of(content: bytes | np.ndarray) -> bytes:
+    """A 128-bit name for some bytes."""
+    return hashlib.sha256(content).digest()[:16]
 
 
 def order_sets(sets: DataFrame, shingle_count: int, threshold: Fraction) -> DataFrame:
@@ -33,6 +39,9 @@ def order_sets(sets: DataFrame, shingle_count: int, threshold: Fraction) -> Data
     reach the threshold have their first common token in both their prefixes. ``prefix_homes`` gives
     the home of each prefix token: the lowest label of any set that holds it. Near copies have few
     distinct homes, and every linked pair has one in common. Sets with an empty prefix are left out.
+
+    Twins are linked sets of one size that differ only in shingles of their own, like the pages made from
+    one template. They have the same partners, and they share a ``twin_digest``.
     """
     blocks = max(shuffle_partitions(sets.sparkSession), math.ceil(shingle_count / BLOCK_SHINGLES))
     block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int")
@@ -79,14 +88,17 @@ def _order(threshold: Fraction, sets: pa.Table, answers: pa.Table) -> pa.Table:
     levels, homes = unpack(answers["levels"], np.uint8)[which], unpack(answers["homes"], np.int32)[which]
     tokens = levels.astype(np.uint64) << 56 | hashes >> 8
 
-    shared_tokens, prefix_homes = [], []
+    shared_tokens, prefix_homes, twin_digests = [], [], []
     for start, end in pairwise(bounds.tolist()):
         order = start + np.argsort(tokens[start:end])
-        private = np.count_nonzero(levels[start:end] == 0)
+        private = int(np.count_nonzero(levels[start:end] == 0))
         shared_tokens.append(tokens[order[private:]].tobytes())
         prefix_homes.append(homes[order[private : len(order) - math.ceil(threshold * len(order)) + 1]])
+        twins_link = len(order) - private >= threshold * (len(order) + private)
+        twin_digests.append(digest_of(b"%d:%b" % (private, shared_tokens[-1]) if twins_link else hashes[start:end]))
     ordered = {
         "digest": sets["digest"],
+        "twin_digest": pa.array(twin_digests, pa.binary()),
         "copies": sets["copies"],
         "size": np.diff(bounds),
         "tokens": pa.array(shared_tokens, pa.binary()),

@@ -77,6 +77,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[4:]])
 
 
+def test_a_flood_of_pages_from_one_template_is_joined_as_one_set(spark):
+    template = prose(random.Random(1), 80)
+    flood = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{template} page', id) AS text")
+    # Were the pages compared with each other, blocks of one set would make half a billion tasks.
+    found = jaccard_join(flood.union(documents(spark, [template], [-1])), block_shingles=1)
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(-1, 30_000, 30_001)])
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
