@@ -1,7 +1,9 @@
 """What the small learned models share: labels, bounded samples and an optimiser."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,8 +15,21 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 
 def first_by_hash(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    """A seeded sample of at most ``count`` rows, which does not depend on their order or partitions."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(count)
+    """A seeded sample of at most ``count`` rows, which does not depend on their order or partitions.
+
+    Every partition sends its own first rows to one task, so a large table should be ``thinned`` first.
+    """
+    return rows.orderBy(_draw(rows, seed)).limit(count)
+
+
+def thinned(rows: DataFrame, total: int, count: int, seed: int) -> DataFrame:
+    """Of ``total`` rows, the first ``count`` by hash and, as a margin of ten deviations, a few more."""
+    share = (count + 10 * math.sqrt(count) + 100) / max(total, 1)
+    return rows.where(_draw(rows, seed) / 2.0**64 + 0.5 <= share)
+
+
+def _draw(rows: DataFrame, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *rows.columns)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.learning import first_by_hash
+from shelfcast.llm.learning import first_by_hash, thinned
 from shelfcast.llm.personal_examples import annotate
 from shelfcast.llm.personal_patterns import BASE_KINDS, base_spans
 from shelfcast.llm.personal_segments import TRIGGER, Tokens
@@ -42,7 +42,8 @@ class PersonalDataTagger:
         are used several times, and an empty one trains on the made-up details alone.
         """
         start = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - EXCERPT_CHARACTERS // 3, F.lit(1))
-        excerpts = documents.select(whole_text()).select(F.substring("text", start, EXCERPT_CHARACTERS).alias("text"))
+        texts = thinned(documents.select("text"), documents.count(), examples, seed).select(whole_text())
+        excerpts = texts.select(F.substring("text", start, EXCERPT_CHARACTERS).alias("text"))
         sample = [row.text for row in first_by_hash(excerpts.distinct(), examples, seed).collect()] or [""]
         chance = random.Random(seed)
         return cls.fit([annotate(sample[number % len(sample)], chance) for number in range(examples)], seed)

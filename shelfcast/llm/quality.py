@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.learning import first_by_hash, known_labels
+from shelfcast.llm.learning import first_by_hash, known_labels, thinned
 from shelfcast.llm.network import Network
 from shelfcast.llm.random_indexing import POOLED_WIDTH, WordVectors
 from shelfcast.llm.words import from_text
@@ -38,6 +38,7 @@ class QualityClassifier:
         """
         vectors = WordVectors.fit(documents, seed)
         usable = known_labels(labels).join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+        usable = thinned(usable, usable.count(), max_training_rows, seed)
         chosen = F.broadcast(first_by_hash(usable, max_training_rows, seed))
         pooled = from_text(lambda texts: list(vectors.pool(texts)), "array<double>").alias("pooled")
         examples = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", pooled)
