@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.label_model import NO_PARENT, LabelModel
-from shelfcast.llm.learning import first_by_hash, known_labels
+from shelfcast.llm.learning import first_by_hash, known_labels, thinned
 from shelfcast.llm.tables import join_side
 from shelfcast.llm.voters import Panel, Vocabulary, Voter, standard_voters, telling_words
 from shelfcast.llm.word_regression import WordRegression
@@ -76,7 +76,8 @@ class ToxicityClassifier:
         posterior = np.where(np.isnan(given), label_model.posterior(seen), given)
         chosen = _training_rows(ballots, tally.append_column("posterior", [posterior]), max_training_rows, seed)
         # The ballot tells apart rows that share an id.
-        sample = materialize(texts.join(F.broadcast(chosen), "doc_id").where(ballot == F.col("ballot")))
+        sample = materialize(texts.join(F.broadcast(chosen), "doc_id").withColumn("recast", ballot))
+        sample = sample.where("recast = ballot")
         found = telling_words(sample, *_label_counts(sample), min_lift=5, limit=MAX_FEATURE_WORDS)
         regression = WordRegression.fit(sample, Vocabulary(panel.vocabulary.keys, found), max_training_rows, seed)
         return cls(regression, panel.voters, label_model)
@@ -119,5 +120,6 @@ def _training_rows(ballots: DataFrame, tally: pa.Table, max_rows: int, seed: int
     posteriors = F.broadcast(ballots.sparkSession.createDataFrame(tally).fillna({"label": UNKNOWN}))
     judged = ballots.dropna(subset="doc_id").fillna({"label": UNKNOWN}).join(posteriors, ["ballot", "label"])
     judged = judged.select("doc_id", "ballot", "posterior", (F.col("posterior") >= 0.5).cast("int").alias("label"))
-    clean, toxic = (first_by_hash(judged.where(F.col("label") == label), per_side, seed) for label in (0, 1))
+    sides = (thinned(judged.where(F.col("label") == side), int(documents[side]), per_side, seed) for side in (0, 1))
+    clean, toxic = (first_by_hash(side, per_side, seed) for side in sides)
     return clean.union(toxic).distinct().withColumn("weight", F.get(F.lit(weights.tolist()), "label"))
