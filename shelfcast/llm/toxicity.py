@@ -27,7 +27,9 @@ from shelfcast.sources.tables import small_table
 
 # This bounds the distinct ballots, whose counts are collected.
 MAX_VOTERS = 18
-MINED_VOTERS = 5
+# Mined words are dealt into some lists that vote on one word; further voters want several from any list.
+MINED_LISTS, MINED_COUNTS = 3, (2, 3)
+MINED_VOTERS = MINED_LISTS + len(MINED_COUNTS)
 MAX_MINED_WORDS = 5_000
 MAX_FEATURE_WORDS = 20_000
 UNKNOWN = -1
@@ -107,8 +109,9 @@ def _label_counts(examples: DataFrame) -> tuple[int, int]:
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    words = telling_words(labelled, *_label_counts(labelled), min_lift=20, limit=MAX_MINED_WORDS)
-    return [Voter(f"mined_{number + 1}", keys=words[number::MINED_VOTERS]) for number in range(MINED_VOTERS)]
+    words = telling_words(labelled, *_label_counts(labelled), min_lift=10, limit=MAX_MINED_WORDS)
+    lists = [Voter(f"mined_list_{number + 1}", keys=words[number::MINED_LISTS]) for number in range(MINED_LISTS)]
+    return lists + [Voter(f"{count}_mined_words", keys=words, min_words=count) for count in MINED_COUNTS]
 
 
 def _training_rows(ballots: DataFrame, tally: pa.Table, max_rows: int, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ A voter either casts its one vote, for toxic or for clean, or abstains.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ CLEAN_WORDS = {
     "courtesy": "thanks thank please kindly grateful appreciate welcome danke merci gracias",
     "formal": "therefore however furthermore according respectively licensed copyright",
 }
-# Patterns of the lower-cased text that vote for toxic.
+# Patterns, in RE2 syntax and in any case, that vote for toxic.
 TOXIC_PATTERNS = {
     "name_calling": r"\byou(?:'re| are) (?:such an?|nothing but|a complete|a total|an absolute)\b",
     "dismissal": r"\b(?:shut up|get lost|go to hell|drop dead|screw you|nobody (?:likes|wants) you)\b",
@@ -41,45 +41,63 @@ FAMILIES = 8
 # Up to this share of them stray into other families.
 STRAY_SHARE = 0.2
 CLEAN = FAMILIES
-# A word's key is its hash without the low bits, which leaves room for the family.
-KEY_SHIFT = 4
+# The forms of a word share their first bytes, so a stem can be learned from far fewer examples.
+STEM_BYTES = (4, 6)
+# A word's key is made of hashes of its stems and of itself, with room to shift a family in.
+KEY_BITS = (26, 16, 18)
+KEY_SHIFT = 64 - sum(KEY_BITS)
 # The chance at which a neutral word may pass for a telling one.
 FALSE_ALARM = 1e-5
-TALLY_WORDS = 2**21
+TALLY_WORDS = 2**22
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A key for every lower-cased word of the texts, and the bounds of the texts."""
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC, keep_case=True)
-    return words.hashes() >> KEY_SHIFT, words.bounds
+    keys = np.zeros(len(words.starts), np.uint64)
+    stems = [replace(words, ends=np.minimum(words.ends, words.starts + size)) for size in STEM_BYTES]
+    for part, bits in zip([*stems, words], KEY_BITS, strict=True):
+        keys = keys << bits | part.hashes() >> (64 - bits) | 1
+    return keys, words.bounds
+
+
+def with_stems(keys: np.ndarray) -> np.ndarray:
+    """A row of the words' own keys, and for each length of stem a row of the keys that stand for their stems."""
+    cut_off = np.cumsum([0, *reversed(KEY_BITS[1:])], dtype=np.uint64)[:, None]
+    return keys >> cut_off << cut_off
 
 
 class Vocabulary:
-    """Sorted word keys, behind a bit filter that turns most other words away without a search."""
+    """Sorted keys of words and stems, behind a filter that turns most other stems away without a search."""
 
-    FILTER_MASK = np.uint64(2**18 - 1)
+    FILTER_BITS = 18
 
     def __init__(self, *keys: np.ndarray):
         self.keys = np.unique(np.concatenate([np.empty(0, np.uint64), *keys]))
-        self._filter = np.zeros(self.FILTER_MASK + 1, bool)
-        self._filter[self.keys & self.FILTER_MASK] = True
+        self._filter = np.zeros(2**self.FILTER_BITS, bool)
+        self._filter[self._slots(self.keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> (64 - KEY_SHIFT - self.FILTER_BITS)).view(np.int64)
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence of one of the words, the number of the text and that of the word."""
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every occurrence of one of the words or stems, the numbers of the text, of the word and of the key."""
         keys, bounds = word_keys(texts)
-        places = np.flatnonzero(self._filter[(keys & self.FILTER_MASK).view(np.int64)])
-        words = np.minimum(np.searchsorted(self.keys, keys[places]), len(self.keys) - 1)
-        found = self.keys[words] == keys[places]
-        return np.searchsorted(bounds, places[found], side="right") - 1, words[found]
+        places = np.flatnonzero(self._filter[self._slots(keys)])
+        keys, places = np.broadcast_arrays(with_stems(keys[places]), places)
+        numbers = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[numbers] == keys
+        return np.searchsorted(bounds, places[found], side="right") - 1, places[found], numbers[found]
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes if a text holds a word with one of the ``keys`` or matches the RE2 ``pattern``."""
+    """Votes if ``min_words`` words of a text, or their stems, have one of the ``keys``, or if ``pattern`` matches."""
 
     name: str
     says_toxic: bool = True
     keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    min_words: int = 1
     pattern: str | None = None
 
     @classmethod
@@ -103,15 +121,16 @@ class Panel:
     def __init__(self, voters: Sequence[Voter]):
         self.voters = list(voters)
         self.vocabulary = Vocabulary(*(voter.keys for voter in voters))
-        self._word_ballots = np.zeros(len(self.vocabulary.keys), np.int32)
-        for bit, voter in enumerate(voters):
-            self._word_ballots[np.searchsorted(self.vocabulary.keys, voter.keys)] |= 1 << bit
+        self._listed_by = np.array([np.isin(self.vocabulary.keys, voter.keys) for voter in voters])
 
     def ballots(self, texts: pa.Array) -> np.ndarray:
         """The ballot of each text."""
         ballots = np.zeros(len(texts), np.int32)
-        text, word = self.vocabulary.find(texts)
-        np.bitwise_or.at(ballots, text, self._word_ballots[word])
+        text, word, key = self.vocabulary.find(texts)
+        for bit, voter in enumerate(self.voters):
+            own = np.flatnonzero(self._listed_by[bit, key])
+            own = own[np.unique(word[own], return_index=True)[1]]
+            ballots[np.bincount(text[own], minlength=len(texts)) >= voter.min_words] |= 1 << bit
         patterns = {bit: f"(?i:{voter.pattern})" for bit, voter in enumerate(self.voters) if voter.pattern}
         matching = np.flatnonzero(pc.match_substring_regex(texts, "|".join(patterns.values())))
         for bit, pattern in patterns.items():
@@ -120,7 +139,7 @@ class Panel:
 
 
 def telling_words(examples: DataFrame, toxic: int, clean: int, min_lift: float, limit: int) -> np.ndarray:
-    """The keys of the ``limit`` words that most often mark the ``examples`` (text, label) with label 1.
+    """The keys of the ``limit`` words and stems that most often mark the ``examples`` (text, label) with label 1.
 
     ``toxic`` and ``clean`` are the numbers of examples of each label. A word must be ``min_lift`` times
     as common among the former, and too often so for chance. Copies of one toxic text would make all its
@@ -133,31 +152,34 @@ def telling_words(examples: DataFrame, toxic: int, clean: int, min_lift: float,
     counts = [sum(in_family).alias("toxic"), F.greatest(*in_family).alias("largest"), in_clean.alias("clean")]
     words = tallies.groupBy("word").agg(*counts).withColumn("evidence", F.col("toxic") - F.col("largest"))
     unrelated = F.greatest(F.col("evidence") - STRAY_SHARE * F.col("largest"), F.lit(0.0))
-    words = words.where(
-        (F.col("evidence") >= math.log(FALSE_ALARM) / math.log(min(toxic / (toxic + clean), 0.5)))
-        & (unrelated / toxic >= min_lift * F.col("clean") / clean)
-    )
+    min_support = math.log(FALSE_ALARM) / math.log(min(toxic / (toxic + clean), 0.5))
+    # Behind a huge family, strays and unrelated texts cannot be told apart, so some credit is always left.
+    is_supported = F.greatest(unrelated, STRAY_SHARE * F.col("evidence")) >= min_support
+    words = words.where(is_supported & (unrelated / toxic >= min_lift * F.col("clean") / clean))
     best = words.orderBy(F.desc("evidence"), "word").select("word").take(limit)
     return np.array([row.word for row in best], np.uint64)
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a partition's texts hold each word, by family for toxic texts and together for clean ones."""
+    """How many of a partition's texts hold each word, by family for toxic texts and together for clean ones.
+
+    A stem counts once for each of its words that a text holds.
+    """
 
     def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, texts = np.unique(np.concatenate(held), return_counts=True)
-        word, family = np.divmod(pairs, 2**KEY_SHIFT)
+        entries, texts = np.unique(np.concatenate(held), return_counts=True)
+        word, family = np.divmod(entries, 2**KEY_SHIFT)
         return pa.record_batch({"word": word.view(np.int64), "family": family.astype(np.int32), "texts": texts})
 
     held = []
     for chunk in text_chunks(batches):
         keys, bounds = word_keys(chunk["text"])
-        triples, triple_bounds = shingles(keys, bounds, 3)
+        pairs, pair_bounds = shingles(keys, bounds, 2)
         lowest = np.full(chunk.num_rows, np.iinfo(np.uint64).max)
-        np.minimum.at(lowest, run_numbers(triple_bounds), triples)
+        np.minimum.at(lowest, run_numbers(pair_bounds), pairs)
         families = np.where(chunk["label"].to_numpy() == 1, lowest % FAMILIES, CLEAN)
         keys, bounds = distinct_in_runs(keys, bounds)
-        held.append(keys << KEY_SHIFT | np.repeat(families, np.diff(bounds)))
+        held.append((with_stems(keys) << KEY_SHIFT | np.repeat(families, np.diff(bounds))).ravel())
         if sum(map(len, held)) >= TALLY_WORDS:
             yield tally(held)
             held = []

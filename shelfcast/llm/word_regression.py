@@ -19,7 +19,7 @@ PENALTY = 0.02
 
 @dataclass(frozen=True)
 class WordRegression:
-    """A weight for the square root of the count of each word of the ``vocabulary``."""
+    """A weight for the square root of the count of each word and stem of the ``vocabulary``."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -56,7 +56,7 @@ class WordRegression:
 
 def _features(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse row for each text: the bounds of the rows, the words, and the square roots of their counts."""
-    text, word = vocabulary.find(texts)
+    text, _, word = vocabulary.find(texts)
     pairs, counts = np.unique(text << 32 | word, return_counts=True)
     text, word = np.divmod(pairs, 2**32)
     return np.searchsorted(text, np.arange(len(texts) + 1)), word, np.sqrt(counts)

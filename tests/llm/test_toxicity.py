@@ -62,7 +62,7 @@ def test_word_lists_and_patterns_vote():
 
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark, unsupervised):
     assert accuracy(unsupervised, made_up_texts(1, 500, KNOWN)) > 0.99
-    unknown, plain = unsupervised.regression.probabilities(pa.array(["zorba zorba", "zorbo zorbo"]))
+    unknown, plain = unsupervised.regression.probabilities(pa.array(["zorba zorba", "quux quux"]))
     assert unknown > 10 * plain
     assert unsupervised.voter_report(spark).where("voter = 'insult'").first().accuracy > 0.95
 
@@ -75,6 +75,13 @@ def test_labels_supply_a_vocabulary_and_copies_of_one_toxic_text_do_not_spoil_it
     assert accuracy(classifier, made_up_texts(3, 500, UNKNOWN)) > 0.99
 
 
+def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
+    forms = [f"zorb{number}" for number in range(1000)]
+    labels = small_table(spark, [(row, int(row % 5 == 0)) for row in range(60)], "doc_id long, label int")
+    classifier = ToxicityClassifier.fit(documents(spark, made_up_texts(5, 300, forms[:500])), labels)
+    assert accuracy(classifier, made_up_texts(6, 500, forms[500:])) > 0.99
+
+
 def test_odd_rows_are_scored_and_the_whole_text_counts(spark, unsupervised):
     long = prose(random.Random(4), 200_000)
     table = documents(spark, [None, "", long, f"{long} STUPID idiot", f"{long} STUPID idiot"], [1, None, 2, 3, 3])
