@@ -17,7 +17,7 @@ from shelfcast.llm.checksums import has_crc32_suffix, has_jwt_header, is_base58c
 from shelfcast.llm.spans import SPANS, Span, in_order, masked
 from shelfcast.llm.words import from_text
 
-# The keyword of a rule that has no literal start. It stands for any sixteen lower-case hex digits.
+# The keyword for any sixteen lower-case hex digits. The automaton also reads each text with these digits as '#'.
 HEX_RUN = "#" * 16
 _HEX_AS_HASHES = bytes(ord("#") if chr(byte) in "0123456789abcdef" else ord(" ") for byte in range(256))
 
@@ -69,7 +69,7 @@ class SecretScanner:
         self._rules = list(rules)
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self._automaton = ahocorasick.Automaton()
-        for keyword in {HEX_RUN}.union(*(rule.keywords for rule in rules)):
+        for keyword in {keyword for rule in rules for keyword in rule.keywords}:
             users = [number for number, rule in enumerate(rules) if keyword in rule.keywords]
             self._automaton.add_word(keyword, (len(keyword), users))
         self._automaton.make_automaton()
@@ -102,7 +102,6 @@ class SecretScanner:
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
         """Where keywords start, each with the number of a rule to try there."""
         one_byte_each = text.encode("ascii", "replace")
-        for last, (length, users) in self._automaton.iter(one_byte_each.lower().decode()):
-            yield from ((last + 1 - length, number) for number in users)
-        for run in re.finditer(HEX_RUN.encode() + b"#*", one_byte_each.translate(_HEX_AS_HASHES)):
-            yield from ((run.start(), number) for number in self._automaton.get(HEX_RUN)[1])
+        for view in (one_byte_each.lower(), one_byte_each.translate(_HEX_AS_HASHES)):
+            for last, (length, users) in self._automaton.iter(view.decode()):
+                yield from ((last + 1 - length, number) for number in users)
