@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from shelfcast.concurrency import map_jobs
 from shelfcast.operators.lookups import Lookup, Size, store_measured
-from shelfcast.operators.ranking import running_totals
+from shelfcast.operators.ranking import row_numbers
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import data_columns, require_columns
@@ -31,7 +31,7 @@ def category_counts(table: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def rank_categories(counts: DataFrame) -> DataFrame:
     """Add each value's 0-based ``position`` in its column, and the column's ``cardinality``."""
-    ranked = running_totals(counts, ["column_name"], ["value"], F.lit(1))
+    ranked = row_numbers(counts, "column_name", ["value"])
     return ranked.withColumnsRenamed({"before": "position", "total": "cardinality"})
 
 

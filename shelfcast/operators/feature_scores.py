@@ -26,11 +26,12 @@ MIN_KEPT = 10
 TIE_TOLERANCE = 1e-10
 
 
-def _cells(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+def _cells(table: DataFrame, features: Sequence[str], target: str, finite: bool = True) -> DataFrame:
     labelled = table.where(is_finite_sql(target))
     rows = across_cores(labelled.selectExpr(f"{double_array(features)} AS xs", f"double({quoted(target)}) AS y"))
     cells = rows.select(F.posexplode("xs").alias("index", "x"), "y")
-    return cells.where(is_finite_sql("x")).select((F.col("index") + 1).alias("position"), "x", "y")
+    wanted = F.expr(is_finite_sql("x")).eqNullSafe(True) == finite
+    return cells.where(wanted).select((F.col("index") + 1).alias("position"), "x", "y")
 
 
 def _for_all_features(scores: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -76,17 +77,32 @@ def f_scores(pearson: DataFrame) -> DataFrame:
     return pearson.withColumn("score", score)
 
 
-def _bin_edges(cells: DataFrame) -> Lookup:
-    """Per position, the exact largest values of the at most ``BINS`` equal-frequency bins of x and of y."""
+def _first_alike(table: DataFrame, features: Sequence[str], target: str) -> list[int]:
+    """For each feature, the position of the first one whose gaps leave the same values of the target."""
+    fingerprint = F.sum(F.xxhash64("y").cast("decimal(20)"))
+    gaps = dict(_cells(table, features, target, finite=False).groupBy("position").agg(fingerprint).collect())
+    firsts: dict = {}
+    return [firsts.setdefault(gaps.get(position), position) for position in range(1, len(features) + 1)]
+
+
+def _bin_edges(cells: DataFrame, first_alike: Sequence[int]) -> Lookup:
+    """Per position, the exact largest values of the at most ``BINS`` equal-frequency bins of x and of y.
+
+    Those of y are found once for all features with the same gaps.
+    """
     values = cells.unpivot("position", ["x", "y"], "side", "value")
+    values = values.where((F.col("side") == "x") | F.col("position").isin(set(first_alike)))
     ends = values_at_cuts(values, ["position", "side"], "value", partial(ends_a_bin, BINS))
+    users = [row for user, first in enumerate(first_alike, 1) for row in ((user, "x", user), (first, "y", user))]
+    users = small_table(cells.sparkSession, users, "position int, side string, user int")
     edges = [F.expr(f"sort_array(collect_list(value) FILTER (WHERE side = '{side}')) AS {side}_edges") for side in "xy"]
-    return Lookup.store(ends.groupBy("position").agg(*edges), ["position"])
+    by_user = ends.join(F.broadcast(users), ["position", "side"]).groupBy(users["user"].alias("position"))
+    return Lookup.store(by_user.agg(*edges), ["position"])
 
 
-def _with_bins(cells: DataFrame) -> DataFrame:
+def _with_bins(cells: DataFrame, edges: Lookup) -> DataFrame:
     """Add ``x_bin`` and ``y_bin``, the number of edges below each value, by binary search."""
-    binned = _bin_edges(cells).attach(cells).withColumns({"x_bin": F.lit(0), "y_bin": F.lit(0)})
+    binned = edges.attach(cells).withColumns({"x_bin": F.lit(0), "y_bin": F.lit(0)})
     step = BINS
     while step := step // 2:
         for side in "xy":
@@ -101,7 +117,8 @@ def mutual_info_scores(table: DataFrame, features: Sequence[str], target: str) -
     Equal values share a bin, so the score sees non-linear signal and ignores any increasing
     transformation of either side.
     """
-    binned = _with_bins(_cells(table, features, target))
+    cells = _cells(table, features, target)
+    binned = _with_bins(cells, _bin_edges(cells, _first_alike(table, features, target)))
 
     def margin(*keys: str) -> Column:
         return F.sum("count").over(Window.partitionBy("position", *keys)).cast("double")

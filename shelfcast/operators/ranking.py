@@ -55,6 +55,22 @@ def running_totals(table: DataFrame, by: Sequence[str], order: Sequence[str], we
     )
 
 
+def row_numbers(table: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+    """``running_totals`` where every row weighs 1 and the groups are few and not null, with one shuffle less.
+
+    The rows are numbered as they are written in sorted ranges, so no window has to shuffle them again.
+    """
+    in_ranges = table.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
+    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    ranges = materialize(in_ranges.withColumns(numbers))
+    pieces = ranges.groupBy("_range", by).agg(F.count("*").alias("_rows"), F.min("_number").alias("_first"))
+    group = Window.partitionBy(by)
+    shift = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows") - F.col("_first")
+    shifts = pieces.select("_range", by, shift.alias("_shift"), F.sum("_rows").over(group).alias("total"))
+    before = (F.col("_number") + F.col("_shift")).alias("before")
+    return ranges.join(F.broadcast(shifts), ["_range", by]).select(*table.columns, before, "total")
+
+
 def split_by_group_size(table: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit a task, and those of the hot groups if there are any.
 
