@@ -148,13 +148,19 @@ def grow(bins, y, draws, keys, growth: Growth, depth: int = 0) -> tuple[np.ndarr
 
 def leaves(nodes: np.ndarray, x: np.ndarray, depth: int | None = None) -> np.ndarray:
     """The leaf that each row of ``x`` falls into, or the node that it reaches at ``depth``: one row per tree."""
-    feature, threshold, is_split = nodes["feature"].astype(np.intp), nodes["threshold"].copy(), nodes["child"] > 0
-    left, roots, values = np.arange(len(nodes)) + nodes["child"], np.flatnonzero(nodes["root"]), x.ravel()
+    feature, is_split = nodes["feature"].astype(np.intp), nodes["child"] > 0
+    # A leaf leads back to itself, so the rows that have arrived need to be set aside only now and then.
+    left, threshold = np.arange(len(nodes)) + nodes["child"], np.where(is_split, nodes["threshold"], np.inf)
+    roots, values = np.flatnonzero(nodes["root"]), x.ravel()
     at = node = roots.repeat(len(x))
     moving, row_start = np.arange(len(at)), np.tile(np.arange(len(x)) * x.shape[1], len(roots))
     for _ in itertools.count() if depth is None else range(depth):
-        if not len(going := np.flatnonzero(is_split.take(node))):
+        going = is_split.take(node)
+        if 2 * np.count_nonzero(going) <= len(node):
+            at[moving], kept = node, np.flatnonzero(going)
+            moving, row_start, node = moving.take(kept), row_start.take(kept), node.take(kept)
+        if not len(node):
             break
-        moving, row_start, node = moving.take(going), row_start.take(going), node.take(going)
-        at[moving] = node = left.take(node) + (values.take(row_start + feature.take(node)) > threshold.take(node))
+        node = left.take(node) + (values.take(row_start + feature.take(node)) > threshold.take(node))
+    at[moving] = node
     return at.reshape(len(roots), len(x))
