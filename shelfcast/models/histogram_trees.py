@@ -47,14 +47,16 @@ def _totals(keys: np.ndarray, residuals: np.ndarray, size: int) -> list[np.ndarr
 def tally(nodes: np.ndarray, bins: np.ndarray, residuals: np.ndarray, bin_count: int) -> list[np.ndarray]:
     """Rows and residuals per leaf, then per open leaf and bin. Each tree sees what the older ones leave."""
     at = leaves(nodes, bins)
-    unexplained = np.vstack([residuals, -nodes["value"].take(at[:-1])])
-    unexplained, at = (unexplained.cumsum(axis=0) if len(at) > 1 else unexplained).ravel(), at.ravel()
+    unexplained = np.full(at.shape, residuals, float)
+    for tree in range(1, len(at)):
+        unexplained[tree] = unexplained[tree - 1] - nodes["value"].take(at[tree - 1])
+    unexplained, at = unexplained.ravel(), at.ravel()
     in_open = np.flatnonzero(nodes["open"].take(at))
     first_cell = (nodes["open"].cumsum() - 1) * bin_count
     cells = first_cell.take(at.take(in_open)).repeat(bins.shape[1])
     cells += bins.take(in_open, axis=0, mode="wrap").ravel()
     weights = unexplained.take(in_open).repeat(bins.shape[1])
-    return _totals(at, unexplained, len(nodes)) + _totals(cells, weights, first_cell[-1] + bin_count)
+    return _totals(at, unexplained, len(nodes)) + _totals(cells, weights, nodes["open"].sum() * bin_count)
 
 
 def _best_cuts(totals: np.ndarray, histograms: np.ndarray, bin_features: np.ndarray, penalty: float) -> tuple:
