@@ -1,5 +1,6 @@
 """MLlib's forests behind this library's model interface."""
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,16 @@ MAX_BINS = 64
 # MLlib holds a forest in one process and sends it to every task, at some hundred bytes a node.
 MAX_NODES = 500_000
 PARTITION_ROWS = 5_000
+# The heap that one fit may need. No more fits run at a time than there is room for.
+FIT_BYTES = 2**30
+HISTOGRAM_MEGABYTES = 128
+
+_room_by_heap: dict[int, threading.Semaphore] = {}
+
+
+def _room_to_fit(spark: SparkSession) -> threading.Semaphore:
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return _room_by_heap.setdefault(heap, threading.Semaphore(max(1, heap // FIT_BYTES)))
 
 
 def with_vector(table: DataFrame) -> DataFrame:
@@ -39,10 +50,12 @@ class MllibTrees:
             minInstancesPerNode=growth.min_leaf,
             featureSubsetStrategy=str(growth.tries),
             maxBins=MAX_BINS,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES,
             cacheNodeIds=True,
             seed=SEED,
         )
-        return cls(forest.fit(with_vector(table)))
+        with _room_to_fit(table.sparkSession):
+            return cls(forest.fit(with_vector(table)))
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the ``prediction``, without a shuffle."""
