@@ -68,7 +68,10 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
 
 def _hash_turns(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its ``position`` and the hashes of position and content, which add up along a prefix."""
-    keys = turns.select(*TURN_KEY).distinct().withColumns({"band": F.shiftright("turn", BAND_BITS), "turns": F.lit(1)})
+    # Turns without a number are ordered by their content, so that is what spreads them over bands.
+    by_content = F.when(F.col("turn") == LAST_TURN, F.conv(F.hex(F.substring("content", 1, 2)), 16, 10).cast("long"))
+    band = F.shiftright("turn", BAND_BITS) + F.zeroifnull(by_content)
+    keys = turns.select(*TURN_KEY).distinct().withColumns({"band": band, "turns": F.lit(1)})
     placed = with_totals_before(keys, ["conv_id"], ["turn", "content"], ["turns"])
     hashes = [F.xxhash64(F.lit(lane), "turns_before", "content").cast("decimal(20)").alias(lane) for lane in LANES]
     return placed.select(*TURN_KEY, "band", F.col("turns_before").alias("position"), *hashes)
