@@ -62,6 +62,13 @@ def test_an_endless_conversation_comes_in_parts_and_absorbs_its_snapshot(spark):
     assert "".join(row.text for row in parts) == chatml(turns)
 
 
+def test_unnumbered_turns_fill_whole_parts_in_one_order(spark):
+    table = log(spark, [(1, None, "user", str(number)) for number in range(250)] + [(1, 9, "system", "first")])
+    parts = format_conversations(table, part_turns=100).orderBy("part").collect()
+    assert [row.n_turns for row in parts] == [100, 100, 51]
+    assert "".join(row.text for row in parts) == format_conversations(table).first().text
+
+
 def test_empty_log(spark):
     assert format_conversations(log(spark, [])).collect() == []
 

@@ -63,12 +63,13 @@ def test_base_spans_equal_those_of_the_plain_patterns(text):
         ("github", with_crc32("ghp_")),
         ("npm", with_crc32("npm_")),
         ("wallet", wallet_key()),
+        ("age", "AGE-SECRET-KEY-1" + "Q" * 52 + "8H00W3"),
         ("jwt", base64.urlsafe_b64encode(b'{"alg":"HS256"}').decode() + ".e30." + "x" * 20),
     ],
 )
 def test_one_wrong_character_fails_the_validation(kind, secret):
     assert SCANNER.spans(f"é {secret}, ") == [(kind, 2, 2 + len(secret), False)]
-    assert SCANNER.spans(secret[:5] + "Z" + secret[6:]) == []
+    assert SCANNER.spans(secret[:18] + "Z" + secret[19:]) == []
 
 
 def test_checksums_accept_published_examples():
