@@ -1,7 +1,7 @@
 """Passes over a table held as NumPy blocks, for the models that MLlib does not have.
 
 Tasks reduce their blocks to partial results whose size depends on the model, never on the rows.
-These are the only RDDs of the library: an iterative fit makes hundreds of passes, and an RDD keeps
+The library uses RDDs only for such blocks: an iterative fit makes hundreds of passes, and an RDD keeps
 its blocks cached as arrays and needs no planning per pass.
 """
 
