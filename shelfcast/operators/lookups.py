@@ -1,7 +1,8 @@
 """Joining rows to a lookup table of any size, however unevenly their keys are spread.
 
 A lookup is measured while it is written. A small one is broadcast. A large one is joined by a
-shuffle in which the rows of the most frequent keys, null included, are salted over many tasks.
+shuffle in which the rows of the most frequent keys, null included, are salted over as many
+tasks as their number calls for.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql_text import quoted
-from shelfcast.operators.skew import KEY_HASH, hot_key_hashes
+from shelfcast.operators.skew import SAMPLE_HITS, hot_key_hashes
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import small_table
 
 BROADCAST_SETTING = "spark.shelfcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
-# A key outside the most frequent thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 1024
+# Per shuffle partition, this many keys may be salted, and one key be cut into this many pieces.
+# Any key beyond them has less than a quarter of the rows of an average partition.
+PIECES_PER_PARTITION = 4
 WORD_BYTES = 8
 
 
@@ -33,7 +35,7 @@ class Size(NamedTuple):
 def _row_bytes(table: DataFrame) -> Column:
     total = F.lit(WORD_BYTES * 2 * (len(table.columns) + 1))
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             total += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind == "array<string>":
             total += F.coalesce(F.octet_length(F.array_join(name, " " * 2 * WORD_BYTES, "")), F.lit(0))
@@ -83,17 +85,27 @@ class Lookup:
         keys = list(self.keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, "left")
-        salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        is_hot = self._is_hot(rows if keys_from is None else keys_from)
-        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        hot = self._hot_keys(rows if keys_from is None else keys_from)
+        if not hot:
+            return rows.join(self.table, keys, "left")
+
+        def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+            counts = F.broadcast(small_table(table.sparkSession, hot, "_hot_hash long, _salts int"))
+            marked = table.join(counts, self._key_hash() == F.col("_hot_hash"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot_hash", "_salts")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+        copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
-    def _is_hot(self, rows: DataFrame) -> Column:
-        """A condition for the rows' hottest keys that means the same on both sides of the join."""
+    def _key_hash(self) -> Column:
+        """A hash of the keys that means the same on both sides of the join."""
         kinds = dict(self.table.dtypes)
-        key_hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(key)} AS {kinds[key]})" for key in self.keys))
-        hottest = hot_key_hashes(rows, F.expr(key_hash)).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        listed = ", ".join(f"{row[KEY_HASH]}L" for row in hottest)
-        return F.expr(f"{key_hash} IN ({listed})") if hottest else F.lit(False)
+        return F.xxhash64(*(F.col(quoted(key)).try_cast(kinds[key]) for key in self.keys))
+
+    def _hot_keys(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """The hashes of the rows' hottest keys, each with its number of salts."""
+        pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hottest = hot_key_hashes(rows, self._key_hash()).orderBy(F.desc("count")).take(pieces)
+        return [(key_hash, min(pieces, PIECES_PER_PARTITION * hits // SAMPLE_HITS)) for key_hash, hits in hottest]

@@ -35,9 +35,17 @@ def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spark, as_if_large, h
     assert joined.value.equals((-joined.key).where(joined.key < 6000))
 
 
-def test_a_lookup_is_broadcast_by_its_measured_size(spark, capsys):
+def test_more_hot_keys_than_are_salted_all_find_their_values(spark, as_if_large):
+    lookup = Lookup.store(spark.range(90).selectExpr("id AS key", "-id AS value"), ["key"])
+    joined = lookup.attach(spark.range(10_000).selectExpr("int(sqrt(id)) AS key", "id"))
+    keys = [math.isqrt(row) for row in range(10_000)]
+    assert_same_rows(joined, [(key, row, -key if key < 90 else None) for row, key in enumerate(keys)])
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, capsys, kind):
     def lookup(length: int) -> Lookup:
-        return Lookup.store(spark.range(40).withColumn("note", F.repeat(F.lit("x"), length)), ["id"])
+        return Lookup.store(spark.range(40).withColumn("note", F.repeat(F.lit("x"), length).cast(kind)), ["id"])
 
     assert "BroadcastHashJoin" in plan_of(lookup(10).attach(spark.range(9)), capsys)
     assert not lookup(2**20).is_small
