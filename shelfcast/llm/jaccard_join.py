@@ -4,10 +4,11 @@
 2. Equal sets are merged, so any number of exact copies costs one set.
 3. The sets are put into a global order (``shingle_order``). Those that differ only in shingles of their
    own are merged too, and the rest are sent to the homes of their prefixes.
-4. Each home's sets are joined through a trie (``prefix_tree``). A crowded home is cut into blocks, and
-   every pair of blocks is a task of its own, so memory stays bounded. Tasks return link counts and a
-   spanning forest, never the pairs.
-5. The forests are united (``components``).
+4. A crowded home is cut into blocks, and a pair of blocks is a task of its own, so memory stays bounded.
+   Near copies that provably link, since they lie close to one centre, need not meet (``crowds``).
+5. Each task joins its sets through a trie (``prefix_tree``). It returns link counts and a spanning forest,
+   never the pairs.
+6. The forests are united (``components``).
 
 Shingles are compared by hash: two sets of 1,000 words miscount their overlap once in 7e10 comparisons.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.crowds import TILE, crowded_homes, deal_into_tiles, find_circles, whole_homes
 from shelfcast.llm.loners import screen, shingle_sets
 from shelfcast.llm.prefix_tree import OrderedSet, tree_join
 from shelfcast.llm.shingle_order import digest_of, order_sets
@@ -33,20 +35,17 @@ from shelfcast.llm.words import from_text
 from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.scratch import materialize, scratch_path, scratch_scope
 
-# A set counts as at least this many shingles, which bounds the number of sets in a block.
-MIN_SET_WEIGHT = 512
-TILE = ("home", "low_block", "high_block")
-
 
 def jaccard_join(
-    documents: DataFrame, threshold: float = 0.8, width: int = 5, block_shingles: int = 2**19
+    documents: DataFrame, threshold: float = 0.8, width: int = 5, block_shingles: int = 2**19, count_links: bool = True
 ) -> DataFrame:
     """One row for each row of ``documents``: doc_id, n_shingles, component_id and n_links.
 
     Words lie between ASCII white space, with A to Z lower-cased. A document's set is its distinct
     shingles of ``width`` words, or its whole sequence if that is shorter. Two documents link if their
     Jaccard similarity is at least ``threshold``. ``component_id`` is the smallest id that links lead to,
-    the document's own included. A task holds two blocks of about ``block_shingles`` shingles.
+    the document's own included. A task holds two blocks of about ``block_shingles`` shingles. Without
+    ``count_links`` there is no ``n_links``, and the same components need fewer comparisons.
 
     A null or blank text has an empty set and links with nothing. Every row is a document of its own, so
     repeated rows link with each other; a row without an id links as usual but never names a component.
@@ -65,14 +64,20 @@ def jaccard_join(
         by_set = rows.where(F.col("digest").isNotNull()).groupBy("digest")
         sets = by_set.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
         ordered = materialize(order_sets(sets, shingle_count, ratio))
-        rows, ordered = _merge_twins(rows.drop("shingles"), ordered)
-        tiles = _deal_into_tiles(ordered, block_shingles).repartition(*TILE).sortWithinPartitions(*TILE, "digest")
-        forests = materialize(tiles.mapInArrow(partial(_join_tiles, ratio), "digest binary, root binary, links long"))
+        rows, merged = _merge_twins(rows.drop("shingles"), ordered)
+        crowded = crowded_homes(merged, block_shingles)
+        if crowded.size.rows:
+            circles = find_circles(ordered, crowded, ratio, all_linked=count_links)
+            forests = _forests(deal_into_tiles(merged, circles, block_shingles), ratio)
+            forests = forests.unionByName(circles.table.withColumnRenamed("circle", "root"))
+        else:
+            forests = _forests(whole_homes(merged), ratio)
 
         linked = Lookup.store(_describe_sets(rows, forests), ["digest"]).attach(rows)
         linked = linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id"), F.zeroifnull("n_links"))
         loners = screened.where("is_loner").drop("is_loner").selectExpr("*", "doc_id AS component_id", "0L AS n_links")
-        return materialize(loners.union(linked), result_path)
+        result = loners.union(linked)
+        return materialize(result if count_links else result.drop("n_links"), result_path)
 
 
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
@@ -81,7 +86,7 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Rows that share an id stay or go together, and their equal texts stay once. Rows without an id stay.
     """
     is_first = F.col("doc_id") == F.col("component_id")
-    by_id = jaccard_join(documents, **settings).groupBy("doc_id")
+    by_id = jaccard_join(documents, count_links=False, **settings).groupBy("doc_id")
     fates = by_id.agg(F.max(is_first).alias("stays"), F.count("*").alias("rows")).where("NOT stays OR rows > 1")
     fates = join_side(fates.where(F.col("doc_id").isNotNull()))
     rows = documents.select(F.struct("*").alias("document"), "doc_id")
@@ -115,16 +120,10 @@ def _merge_twins(rows: DataFrame, ordered: DataFrame) -> tuple[DataFrame, DataFr
     return rows, ordered.groupBy(F.col("twin_digest").alias("digest")).agg(F.sum("copies").alias("copies"), *same)
 
 
-def _deal_into_tiles(ordered: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set once for every pair of blocks that it belongs to, in each of its homes."""
-    routed = ordered.withColumn("home", F.explode(F.array_distinct("prefix_homes")))
-    blocks = F.ceil(F.sum(F.greatest("size", F.lit(MIN_SET_WEIGHT))) / block_shingles)
-    crowded = routed.groupBy("home").agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1")
-    routed = Lookup.store(crowded, ["home"]).attach(routed).fillna({"blocks": 1})
-    routed = routed.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    routed = routed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return routed.withColumns(tile).drop("blocks", "other")
+def _forests(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored spanning forests of all tiles."""
+    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "digest")
+    return materialize(tiles.mapInArrow(partial(_join_tiles, threshold), "digest binary, root binary, links long"))
 
 
 def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +131,17 @@ def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
     for (home, *blocks), tile in groupby(rows, itemgetter(*TILE)):
         members = list(tile)
         stored, probes = (np.flatnonzero([row["block"] == block for row in members]) for block in blocks)
-        if len(members) > 1 and len(stored) and len(probes):
-            yield from _spanning_forest(members, _links(members, stored, probes, home, threshold))
+        circles = _circle_numbers(members)
+        if circles.any() and len(stored) and len(probes):
+            links = _links(members, stored, probes, home, threshold)
+            unsettled = ((member, found[circles[found] != circles[member]]) for member, found in links)
+            yield from _spanning_forest(members, unsettled)
+
+
+def _circle_numbers(members: list[dict]) -> np.ndarray:
+    """For each member, the place of the first one of its circle, or its own place if it is in none."""
+    firsts = {}
+    return np.array([firsts.setdefault(row["circle"] or place, place) for place, row in enumerate(members)])
 
 
 def _links(

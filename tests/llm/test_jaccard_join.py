@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import jaccard_join as join_module
 from shelfcast.llm import loners, queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -85,6 +86,34 @@ def test_a_flood_of_pages_from_one_template_is_joined_as_one_set(spark):
     assert_same_rows(found.groupBy("component_id", "n_links").count(), [(-1, 30_000, 30_001)])
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_with_outliers_equal_all_pairs(spark, count_links):
+    chance = random.Random(5)
+    first = prose(chance, 150)
+    # Two crowds whose fringes touch, and in each the whole range from exact copies to unlinked texts.
+    originals = [first, edited(chance, first, 5), prose(chance, 40)]
+    texts = [edited(chance, chance.choice(originals), chance.randrange(7)) for _ in range(700)]
+    found = jaccard_join(documents(spark, texts), block_shingles=25_000, count_links=count_links)
+    assert_same_rows(found, [row if count_links else row[:3] for row in plain_join(range(len(texts)), texts)])
+
+
+@pytest.mark.parametrize(("count_links", "edits"), [(True, 2), (False, 4)])
+def test_the_members_of_a_crowd_are_not_compared_with_each_other(spark, monkeypatch, count_links, edits):
+    chance = random.Random(6)
+    original = prose(chance, 200)
+    texts = [original, *(edited(chance, original, edits) for _ in range(1500))]
+    blocks, forests = [], join_module._forests
+
+    def counting_blocks(tiles, threshold):
+        blocks.append(tiles.where("high_block > 0").count())
+        return forests(tiles, threshold)
+
+    monkeypatch.setattr(join_module, "_forests", counting_blocks)
+    found = jaccard_join(documents(spark, texts), block_shingles=25_000, count_links=count_links)
+    assert_same_rows(found.drop("doc_id", "n_shingles").distinct(), [(0, 1500) if count_links else (0,)])
+    assert blocks == [0]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
