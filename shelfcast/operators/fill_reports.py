@@ -5,17 +5,30 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shelfcast.operators.group_values import LEVEL
-from shelfcast.operators.imputation import GIVEN, Imputer, Step, source_column
+from shelfcast.operators.imputation import GIVEN, MISSING, Imputer, Step, source_column
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import data_columns, small_table
 
 FIRST_STAGE = 1
 
 
+def _counts(imputer: Imputer, filled: DataFrame) -> list[Column]:
+    """Two aggregates with a field per column: its ``gaps``, and its rows by their ``sources``."""
+
+    def by_source(column: str) -> Column:
+        names = [GIVEN, MISSING, *(name for step in imputer.columns[column] for name in step.sizes)]
+        return F.struct(*(F.count_if(F.col(source_column(column)) == name).alias(name) for name in names)).alias(column)
+
+    columns = data_columns(filled.drop(*map(source_column, imputer.columns)))
+    gaps = F.struct(*(F.count_if(F.isnull(column)).alias(column) for column in columns))
+    return [gaps.alias("gaps"), F.struct(*map(by_source, imputer.columns)).alias("sources")]
+
+
 @dataclass(frozen=True)
 class FillTally:
     """The ``gaps`` left in every column, and the rows of each filled column by their source."""
@@ -27,17 +40,20 @@ class FillTally:
 
     @classmethod
     def of(cls, imputer: Imputer, filled: DataFrame) -> "FillTally":
-        """Count the result of ``fill_with_sources`` in one pass, with one group per combination of sources."""
-        names = [source_column(column) for column in imputer.columns]
-        columns = [name for name in data_columns(filled) if name not in names]
-        gaps = [F.count_if(F.isnull(column)).alias(column) for column in columns]
-        groups = filled.groupBy(*names).agg(F.count("*").alias("_rows"), *gaps).collect()
-        sources = {column: Counter() for column in imputer.columns}
-        for group in groups:
-            for column, rows in sources.items():
-                rows[group[source_column(column)]] += group["_rows"]
-        totals = {column: sum(group[column] for group in groups) for column in columns}
-        return cls(filled.sparkSession, imputer, totals, sources)
+        """Count the result of ``fill_with_sources`` in one pass."""
+        return cls._from_counts(filled.sparkSession, imputer, *filled.agg(*_counts(imputer, filled)).first())
+
+    @classmethod
+    def while_storing(cls, imputer: Imputer, filled: DataFrame) -> tuple[DataFrame, "FillTally"]:
+        """Write the result of ``fill_with_sources`` to scratch space, and count it without a pass of its own."""
+        seen = Observation()
+        stored = materialize(filled.observe(seen, *_counts(imputer, filled)))
+        return stored, cls._from_counts(filled.sparkSession, imputer, **seen.get)
+
+    @classmethod
+    def _from_counts(cls, spark: SparkSession, imputer: Imputer, gaps: Row, sources: Row) -> "FillTally":
+        by_source = {column: Counter(sources[column].asDict()) for column in imputer.columns}
+        return cls(spark, imputer, gaps.asDict(), by_source)
 
     def _gaps_after(self, stage: int, column: str) -> int:
         later = [name for one in self.imputer.columns.get(column, ()) if one.step.stage > stage for name in one.sizes]

@@ -82,7 +82,8 @@ class _SplitCleaner:
         self.spark, self.folder = table.sparkSession, folder
         self.imputer = recipe.fit(table, f"{folder}/fills")
         # The codes, the reports and the output all read the filled rows; the joins run once.
-        self.filled = materialize(self.imputer.fill_with_sources(recipe.mark_missing(table)))
+        filled = self.imputer.fill_with_sources(recipe.mark_missing(table))
+        self.filled, self.tally = fill_reports.FillTally.while_storing(self.imputer, filled)
         self.repaired = recipe.relabel(self.filled.select(*table.columns))
         self.own_codes: Dictionary | None = None
 
@@ -102,8 +103,8 @@ class _SplitCleaner:
         return {"float_type": float_type, "categories": sorted(categories, key=lambda row: row["column_name"])}
 
     def _count_fills(self) -> dict:
-        tally = fill_reports.FillTally.of(self.imputer, self.filled)
-        return {"missing_by_stage": _records(tally.missing_by_stage()), "fills": _records(tally.fill_counts())}
+        reports = {"missing_by_stage": self.tally.missing_by_stage(), "fills": self.tally.fill_counts()}
+        return {name: _records(report) for name, report in reports.items()}
 
     def _write_conflicts(self) -> dict:
         conflicts = fill_reports.conflicting_keys(self.imputer)

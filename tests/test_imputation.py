@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.operators.encoding import Dictionary
+from shelfcast.operators.fill_reports import FillTally
 from shelfcast.operators.group_values import Level, by_each
 from shelfcast.operators.imputation import Imputer, Step
 from shelfcast.sources.tables import small_table
@@ -96,3 +97,13 @@ def test_extending_a_dictionary_moves_no_code(spark):
     assert_same_rows(dictionary.encode(new), [(0, 2.0), (1, 2.0), (2, 1.0), (3, None)])
     twice = dictionary.extend(new).extend(new)
     assert_same_rows(twice.table, [("a", value, code) for code, value in enumerate("bdac")])
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_fills_are_counted_while_they_are_stored(spark, copies):
+    rows = enumerate([("a", 1.0), ("a", 1.0), ("a", None), (None, None)] * copies)
+    table = small_table(spark, [(number, *row) for number, row in rows], "row_id long, key string, x double")
+    imputer = Imputer.fit(table, {"x": [Step("mode", by_each("key"))]})
+    stored, tally = FillTally.while_storing(imputer, imputer.fill_with_sources(table))
+    assert stored.count() == 4 * copies and tally.gaps == {"key": copies, "x": copies}
+    assert tally.sources == {"x": {"given": 2 * copies, "key": copies, "missing": copies}}
