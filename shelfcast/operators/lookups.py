@@ -37,11 +37,17 @@ def _row_bytes(table: DataFrame) -> Column:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             total += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind == "array<string>":
-            total += F.coalesce(F.octet_length(F.array_join(name, " " * 2 * WORD_BYTES, "")), F.lit(0))
+        elif kind.startswith("array<"):
+            total += F.zeroifnull(F.octet_length(F.col(name).cast("string")) + 3 * WORD_BYTES * F.array_size(name))
     return total
 
 
+def _row_hash(table: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes no maps, so they enter as text."""
+    columns = [(F.col(quoted(name)), kind) for name, kind in table.dtypes]
+    return F.hash(*(column.cast("string") if "map<" in kind else column for column, kind in columns))
+
+
 def store_measured(
     table: DataFrame, parts: dict[str, Column], columns: Sequence[str], path: str | None = None
 ) -> tuple[DataFrame, dict[str, Size]]:
@@ -95,7 +101,7 @@ class Lookup:
             return marked.withColumn("_salt", salt).drop("_hot_hash", "_salts")
 
         salts = F.coalesce("_salts", F.lit(1))
-        salted = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+        salted = with_salt(rows, F.pmod(_row_hash(rows), salts))
         copies = with_salt(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 

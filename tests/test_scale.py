@@ -42,10 +42,17 @@ def test_more_hot_keys_than_are_salted_all_find_their_values(spark, as_if_large)
     assert_same_rows(joined, [(key, row, -key if key < 90 else None) for row, key in enumerate(keys)])
 
 
-@pytest.mark.parametrize("kind", ["string", "binary"])
-def test_a_lookup_is_broadcast_by_its_measured_size(spark, capsys, kind):
+def test_rows_with_maps_and_dotted_names_are_salted_too(spark, as_if_large):
+    lookup = Lookup.store(small_table(spark, [(7, "seven")], "key int, value string"), ["key"])
+    joined = lookup.attach(spark.range(2000).selectExpr("7 AS key", "map(1, id) AS `a.b`"))
+    tasks = joined.select("value", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.value.tolist() == ["seven"] * 2000 and tasks.task.value_counts().max() < 1000
+
+
+@pytest.mark.parametrize("note", ["{}", "binary({})", "array({})", "array(struct({}))"])
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, capsys, note):
     def lookup(length: int) -> Lookup:
-        return Lookup.store(spark.range(40).withColumn("note", F.repeat(F.lit("x"), length).cast(kind)), ["id"])
+        return Lookup.store(spark.range(40).withColumn("note", F.expr(note.format(f"repeat('x', {length})"))), ["id"])
 
     assert "BroadcastHashJoin" in plan_of(lookup(10).attach(spark.range(9)), capsys)
     assert not lookup(2**20).is_small
