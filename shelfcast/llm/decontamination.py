@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.tables import unpack_document, with_totals_before
 from shelfcast.llm.words import ALPHANUMERIC, ROW_BYTES, Words, from_text, whole_text
 from shelfcast.llm.wu_manber import WindowSearch
+from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.scratch import materialize
 
 HITS = "n_words long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
@@ -43,7 +44,7 @@ def find_overlaps(
     first_part, *other_parts = _benchmark_parts(benchmark, part_bytes)
     found = rows.withColumn("hits", _search(first_part, window)).select("document", "text", "hits.*")
     if other_parts:
-        found = _add_hits(found, [_stored_hits(rows, part, window) for part in other_parts])
+        found = _add_hits(found, rows, [_stored_hits(rows, part, window) for part in other_parts])
     found = found.withColumn("n_hit", _covered_words(F.col("hit_spans")))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return unpack_document(found.withColumn("contaminated", contaminated).drop("text"))
@@ -104,12 +105,14 @@ def _stored_hits(rows: DataFrame, part: DataFrame, window: int) -> DataFrame:
     return materialize(rows.select(_digest(), F.inline(hits)).distinct())
 
 
-def _add_hits(found: DataFrame, stored: list[DataFrame]) -> DataFrame:
+def _add_hits(found: DataFrame, rows: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Unite what was ``found`` in the rows with their stored hits. Many copies of a text are spread over tasks."""
     lists = ("hit_spans", "item_ids")
     gathered = [F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists]
-    more = reduce(DataFrame.union, stored).groupBy("digest").agg(*gathered)
+    more = Lookup.store(reduce(DataFrame.union, stored).groupBy("digest").agg(*gathered), ["digest"])
+    joined = more.attach(found.select("*", _digest()), keys_from=rows.select(_digest()))
     united = {name: F.coalesce(F.array_sort(F.array_union(name, f"more_{name}")), name) for name in lists}
-    return found.select("*", _digest()).join(more, "digest", "left").withColumns(united).select(*found.columns)
+    return joined.withColumns(united).select(*found.columns)
 
 
 def _covered_words(spans: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.decontamination import decontaminate, find_overlaps
@@ -96,3 +97,11 @@ def test_query_on_sample_tables(spark, odd_dir):
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_overlaps(spark, odd_dir), expected)
+
+
+def test_copies_of_one_text_are_spread_over_tasks_when_the_benchmark_has_parts(spark, as_if_large):
+    items = small_table(spark, [(1, "one two"), (2, "three four"), (3, "five")], "item_id long, text string")
+    copies = with_clashing_columns(spark.range(2000).selectExpr("id AS doc_id", "'one two three four five' AS text"))
+    found = find_overlaps(copies, items, part_bytes=100)
+    found = found.select("n_hit", F.spark_partition_id().alias("task")).toPandas()
+    assert found.n_hit.tolist() == [5] * 2000 and found.task.value_counts().max() < 1000
