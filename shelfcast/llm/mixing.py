@@ -7,7 +7,8 @@
 3. The seed lays each source's documents out in a ring of blocks and selects the block to start from.
    Each shard takes its quota of the following blocks, around the ring again if need be.
 
-Only tables with a row per source, or per source and shard, are ever ordered as a whole.
+Only tables with a row per source, or per source and shard, are ever ordered as a whole. A ring is cut
+into many bands, which are ordered one by one, so a source may hold any share of the documents.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import band_totals, shuffle_partitions, unpack_document, with_totals_before
+from shelfcast.operators.lookups import Lookup
 from shelfcast.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,31 +42,35 @@ class Mix:
     """A planned mix. ``quotas`` has the number of ``blocks`` for every ``source`` and ``shard``."""
 
     quotas: DataFrame
-    placed: DataFrame
+    rows: DataFrame
+    bands: DataFrame
+    max_repeats: int
     block_words: int
 
-    def _with_taken(self) -> DataFrame:
-        taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use.end - use.start)
-        return self.placed.withColumn("taken", taken)
-
     def amounts(self) -> DataFrame:
         """Every document with its ``size``, its source's ``source_size`` and ``target``, and the words ``taken``.
 
         These replace any columns of the same names.
         """
-        return unpack_document(self._with_taken().select("document", "size", "source_size", "target", "taken"))
+        return unpack_document(self._placed(self.rows).select("document", "size", "source_size", "target", "taken"))
 
     def documents(self) -> DataFrame:
         """The mix as whole documents with their own columns, one row for every use.
 
         A source's selection may begin and end inside a document; these two are rounded to whole uses.
+        Only their two bands are shuffled. The documents of any other band are all used equally often,
+        and are copied where they lie.
         """
-        copies = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int")
-        return self._with_taken().select(F.inline(F.array_repeat("document", copies)))
+        rows = self._selection_ends().attach(self.rows.where("has_words"))
+        at_an_end = F.expr("band IN (start_band, stop_band)")
+        whole = rows.where(~at_an_end).selectExpr("document", "laps + int(band < stop_band) - int(band < start_band)")
+        rounded = self._placed(rows.where(at_an_end)).selectExpr("document", "round(taken / size)")
+        counted = whole.union(rounded).toDF("document", "copies")
+        return counted.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
     def pieces(self) -> DataFrame:
         """The exact content of the blocks: shard, source, block, doc_id, first_word (from 0) and words."""
-        uses = self.placed.select("source", "document.doc_id", "shard_ends", F.inline("uses"))
+        uses = self._placed(self.rows).select("source", "document.doc_id", "shard_ends", F.inline("uses"))
         blocks = F.expr(f"sequence(start DIV {self.block_words}, (end - 1) DIV {self.block_words})")
         start = F.greatest("start", F.col("block") * self.block_words)
         end = F.least("end", (F.col("block") + 1) * self.block_words)
@@ -77,6 +83,22 @@ class Mix:
             (end - start).alias("words"),
         )
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows of some whole bands with their ``uses`` and the words ``taken``."""
+        placed = with_totals_before(rows, ["ring"], ["draw"], ["size"], self.bands)
+        taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use.end - use.start)
+        return placed.withColumn("uses", _uses(self.max_repeats)).withColumn("taken", taken)
+
+    def _selection_ends(self) -> Lookup:
+        """For each ring, the bands in which its selection starts and stops, and how often it passes the ring's end."""
+        reach = F.sum("size").over(Window.partitionBy("ring").orderBy("band"))
+        bands = self.bands.where("size > 0").withColumns({"reach": reach, "stop": F.expr("skipped + selected")})
+        ends = bands.groupBy("ring", F.expr("stop DIV source_size").alias("laps")).agg(
+            F.expr("min(band) FILTER (WHERE reach > skipped)").alias("start_band"),
+            F.expr("min(band) FILTER (WHERE reach > stop % source_size)").alias("stop_band"),
+        )
+        return Lookup.store(ends, ["ring"])
+
 
 def mix_sources(
     documents: DataFrame,
@@ -93,7 +115,7 @@ def mix_sources(
     ``weights`` comes from ``named_weights`` or ``repeating_weights``. No word is used more than
     ``max_repeats`` times; what a source cannot supply is shared among the others by weight, and the
     mix falls short only if all of them run out. The result depends on the rows and the seed alone.
-    Only the columns in ``keep`` are shuffled and returned; a plan without ``text`` is far cheaper.
+    Only the columns in ``keep`` are returned; ``amounts`` shuffles them, so it is far cheaper without ``text``.
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken.
     Repeated rows and rows without an id are documents like any other. Equal quotients go to the
@@ -107,6 +129,7 @@ def mix_sources(
         # Inside an array a null source joins with itself.
         F.array(F.col("source").cast("string")).alias("ring"),
         F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(WORD))).cast("long").alias("size"),
+        F.col("text").cast("string").rlike(WORD).alias("has_words"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     ).withColumn("band", F.shiftright("draw", 64 - band_bits))
     totals = materialize(band_totals(rows, ["ring"], ["size"]))
@@ -114,10 +137,8 @@ def mix_sources(
     sources = totals.groupBy(F.col("ring")[0].alias("source")).agg(F.sum("size").alias("source_size"))
     sources = _with_targets(sources.withColumn("weight", weights), scale, max_repeats)
     quotas = materialize(apportion(sources, shards, block_words))
-    selections = _select_blocks(quotas, max_repeats, block_words, seed)
-
-    placed = with_totals_before(rows, ["ring"], ["draw"], ["size"], totals.join(selections, "ring"))
-    return Mix(quotas.select("source", "shard", "blocks"), placed.withColumn("uses", _uses(max_repeats)), block_words)
+    bands = totals.join(_select_blocks(quotas, max_repeats, block_words, seed), "ring")
+    return Mix(quotas.select("source", "shard", "blocks"), rows, bands, max_repeats, block_words)
 
 
 def _with_targets(sources: DataFrame, scale: float, max_repeats: int) -> DataFrame:

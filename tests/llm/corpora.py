@@ -10,7 +10,7 @@ from shelfcast.sources.tables import small_table
 # Names that the operators use for their results and working columns.
 CLASHING_NAMES = (
     "score spans size taken target shard slot bucket draw band ring document original hits digest label "
-    "ballot rows bytes n_words contaminated component_id is_loner stays part content _salt a.b"
+    "ballot rows bytes n_words contaminated component_id is_loner stays part content has_words laps _salt a.b"
 ).split()
 
 

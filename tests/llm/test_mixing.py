@@ -84,12 +84,33 @@ def test_only_the_seed_and_the_rows_decide(spark, rows):
         assert amounts(with_clashing_columns(table).repartition(5), 1) == first != amounts(table, 2)
 
 
+def rounded_uses(mix):
+    uses = Counter()
+    for row in mix.amounts().where("size > 0").collect():
+        uses[row.doc_id] += int(row.taken / row.size + 0.5)
+    return uses
+
+
 def test_whole_documents_come_as_often_as_they_are_taken(spark, rows):
     table = with_clashing_columns(small_table(spark, rows[1:], SCHEMA))
     mix = mix_sources(table, named_weights({"a": 50}, default=1), scale=0.6)
-    copies = Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in mix.amounts().collect() if row.size})
-    assert mix.documents().dtypes == table.dtypes
-    assert Counter(row.doc_id for row in mix.documents().collect()) == copies and set(copies.values()) == {0, 1, 2}
+    mixed, copies = mix.documents(), rounded_uses(mix)
+    assert mixed.dtypes == table.dtypes
+    assert Counter(row.doc_id for row in mixed.collect()) == copies and set(copies.values()) == {0, 1, 2}
+
+
+@pytest.mark.parametrize("scale", [0.02, 1.0, 2.4])
+def test_whole_documents_on_several_laps_without_broadcasts(spark, rows, as_if_large, scale):
+    table = with_clashing_columns(small_table(spark, rows, SCHEMA))
+    mix = mix_sources(table, repeating_weights([5, 2, 1]), scale, max_repeats=3, block_words=16, seed=7)
+    assert Counter(row.doc_id for row in mix.documents().collect()) == rounded_uses(mix)
+
+
+def test_most_whole_documents_are_not_shuffled(spark):
+    table = spark.range(5000).selectExpr("id AS doc_id", "'three short words' AS text", "string(id % 3) AS source")
+    ids = [row.doc_id for row in queries.standard_mix(table).documents().collect()]
+    unmoved = ids[: int(0.95 * len(ids))]
+    assert len(ids) == pytest.approx(7500, abs=50) and unmoved == sorted(unmoved)
 
 
 @pytest.mark.parametrize("wordless", [[], [(1, None, None), (2, "", "a")]])
