@@ -3,10 +3,12 @@
 from unittest import mock
 
 import numpy as np
+import pytest
 
-from shelfcast.models import histogram_trees
+from shelfcast.models import boosting, histogram_trees
 from shelfcast.models.binned import TASK_ROWS_SETTING
 from shelfcast.models.boosting import GradientBoosting
+from shelfcast.models.subtrees import leaves
 from tests.support import settings
 from tests.test_boosting import examples_of, made_up_rows
 
@@ -18,3 +20,22 @@ def test_histograms_are_turned_into_splits_by_tasks(spark):
             model = GradientBoosting().fit(examples, {"max_iter": 1, "max_depth": 1})
     assert np.array_equal(model.nodes["child"], [1, 0, 0])
     in_this_process.assert_not_called()
+
+
+def test_a_tree_takes_one_pass_per_level_and_no_more(spark):
+    examples, params = examples_of(spark, *made_up_rows(300)), {"max_iter": 3, "max_depth": 2}
+    expected = GradientBoosting().fit(examples, params)
+    with settings(spark, {TASK_ROWS_SETTING: "299"}):
+        with mock.patch.object(boosting, "_sum_and_deepen", wraps=boosting._sum_and_deepen) as passes:
+            assert np.array_equal(GradientBoosting().fit(examples, params).nodes, expected.nodes)
+    # The last pass scores the last tree.
+    assert passes.call_count == 3 * 2 + 1
+
+
+@pytest.mark.parametrize("max_leaves", [1, 2, 31, 200])
+def test_whole_columns_lead_to_the_same_leaves_as_single_rows(max_leaves):
+    random, shape = np.random.default_rng(0), histogram_trees.Shape(0.1, 99, max_leaves, 0.0)
+    bins, residuals = random.integers(0, 25, (8000, 3)) + 25 * np.arange(3), random.integers(-9999, 9999, 8000)
+    tree = next(histogram_trees.grow_trees(bins, residuals, np.arange(3).repeat(25), shape))
+    assert len(tree) == 2 * max_leaves - 1
+    assert np.array_equal(histogram_trees.leaf_values(tree, bins.T), tree["value"][leaves(tree, bins)[0]])
