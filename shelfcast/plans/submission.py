@@ -1,11 +1,12 @@
 """Both jobs end to end: from raw train and test tables to predictions under the original identifiers."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_jobs
+from shelfcast.concurrency import map_jobs, run_jobs
 from shelfcast.models.catalog import family_named
 from shelfcast.operators.splitting import VALIDATION_SHARE
 from shelfcast.plans import retail
@@ -14,6 +15,7 @@ from shelfcast.plans.recipe import Recipe
 from shelfcast.plans.training import TrainingRun, load_predictor, score_table, train_and_predict, write_scores
 from shelfcast.sources.csv_lines import TEST, TRAIN, CsvLayout, read_lines
 from shelfcast.sources.files import exists, read_json, write_json
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.tables import ROW_ID
 from shelfcast.sources.versions import Versions
 
@@ -28,13 +30,16 @@ def _clean_once(raw: Mapping[str, DataFrame], location: str, recipe: Recipe, tar
     """Clean both splits, unless these very rows were already cleaned by this recipe and published."""
     spark = raw[TRAIN].sparkSession
     versions = Versions(spark, location)
-    inputs = [repr(recipe), target, *map_jobs(spark, _fingerprint, raw.values())]
+    inputs = cache(lambda: [repr(recipe), target, *map_jobs(spark, _fingerprint, raw.values())])
     earlier = f"{versions.latest()}/inputs.json" if versions.published() else None
-    if earlier and exists(spark, earlier) and read_json(spark, earlier) == inputs:
+    if earlier and exists(spark, earlier) and read_json(spark, earlier) == inputs():
         return cleaned_splits(spark, location)
     with versions.publish() as folder:
-        write_json(spark, f"{folder}/inputs.json", inputs)
-        return write_cleaned_splits(raw[TRAIN], raw[TEST], folder, recipe, target, share_codes=True)
+        return run_jobs(
+            spark,
+            lambda: write_cleaned_splits(raw[TRAIN], raw[TEST], folder, recipe, target, share_codes=True),
+            lambda: write_json(spark, f"{folder}/inputs.json", inputs()),
+        )[0]
 
 
 def submit_tables(
@@ -57,8 +62,10 @@ def submit_tables(
     family_named(model)
     raw = {TRAIN: train, TEST: test}
     cleaned = _clean_once(raw, f"{location}/cleaned", recipe, target)
-    tables = cleaned[TRAIN].table(), cleaned[TEST].table()
-    return train_and_predict(*tables, location, model, validation_share, originals=raw, **training_options)
+    with scratch_scope(train.sparkSession):
+        # Training scans its tables about ten times, so their text is parsed once beforehand.
+        tables = map_jobs(train.sparkSession, lambda split: materialize(cleaned[split].table()), raw)
+        return train_and_predict(*tables, location, model, validation_share, originals=raw, **training_options)
 
 
 def submit_parquet(
