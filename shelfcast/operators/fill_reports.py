@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -41,19 +41,18 @@ class FillTally:
     @classmethod
     def of(cls, imputer: Imputer, filled: DataFrame) -> "FillTally":
         """Count the result of ``fill_with_sources`` in one pass."""
-        return cls._from_counts(filled.sparkSession, imputer, *filled.agg(*_counts(imputer, filled)).first())
+        gaps, sources = filled.agg(*_counts(imputer, filled)).first()
+        by_source = {column: Counter(sources[column].asDict()) for column in imputer.columns}
+        return cls(filled.sparkSession, imputer, gaps.asDict(), by_source)
 
     @classmethod
     def while_storing(cls, imputer: Imputer, filled: DataFrame) -> tuple[DataFrame, "FillTally"]:
-        """Write the result of ``fill_with_sources`` to scratch space, and count it without a pass of its own."""
-        seen = Observation()
-        stored = materialize(filled.observe(seen, *_counts(imputer, filled)))
-        return stored, cls._from_counts(filled.sparkSession, imputer, **seen.get)
+        """Write the result of ``fill_with_sources`` to scratch space, and count it without repeating its joins.
 
-    @classmethod
-    def _from_counts(cls, spark: SparkSession, imputer: Imputer, gaps: Row, sources: Row) -> "FillTally":
-        by_source = {column: Counter(sources[column].asDict()) for column in imputer.columns}
-        return cls(spark, imputer, gaps.asDict(), by_source)
+        Spark interprets observed metrics row by row, so this many are counted faster in the stored table.
+        """
+        stored = materialize(filled)
+        return stored, cls.of(imputer, stored)
 
     def _gaps_after(self, stage: int, column: str) -> int:
         later = [name for one in self.imputer.columns.get(column, ()) if one.step.stage > stage for name in one.sizes]

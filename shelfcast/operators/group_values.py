@@ -9,7 +9,7 @@ no group of that level.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ranking import split_by_group_size, values_at_cuts
@@ -154,12 +154,13 @@ def medians(table: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame
     """
     group = [LEVEL, *key_columns(levels)]
     small, large = split_by_group_size(_one_row_per_level(_known(table, column), levels), group)
-    # Lists do not shrink before a shuffle, so the rows are shuffled first and listed after it.
-    by_group = small.repartition(KEY_HASH).groupBy(KEY_HASH, *group)
-    listed = by_group.agg(F.sort_array(F.collect_list(VALUE)).alias("_sorted"))
-    rows = F.size("_sorted")
-    low, high = (F.get("_sorted", F.shiftright(place, 1)) for place in (rows - 1, rows))
-    result = listed.select(*group, _midpoint(low, high), rows.cast("bigint").alias(SUPPORT))
+    # A window sorts once, whereas collecting the values of many groups sorts and serializes them twice.
+    in_order = Window.partitionBy(KEY_HASH, *group).orderBy(VALUE)
+    rows = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranks = {SUPPORT: rows, "_place": F.row_number().over(in_order), "_next": F.lead(VALUE).over(in_order)}
+    lows = small.repartition(KEY_HASH).withColumns(ranks).where(F.col("_place") == F.shiftright(F.col(SUPPORT) + 1, 1))
+    high = F.when(F.col(SUPPORT) % 2 == 0, F.col("_next")).otherwise(F.col(VALUE))
+    result = lows.select(*group, _midpoint(F.col(VALUE), high), SUPPORT)
     if large is not None:
         middles = values_at_cuts(large, group, VALUE, _holds_middle).groupBy(*group)
         result = result.unionByName(middles.agg(_midpoint(F.min(VALUE), F.max(VALUE)), F.max("total").alias(SUPPORT)))

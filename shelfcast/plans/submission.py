@@ -113,7 +113,8 @@ def learn_from_raw_table(
     family_named(model)
     with Versions(train.sparkSession, f"{location}/cleaned").publish() as folder:
         cleaned = write_cleaned_splits(train, None, folder, recipe, target, share_codes=False)
-    return train_and_predict(cleaned[TRAIN].table(), None, location, model, **training_options)
+    with scratch_scope(train.sparkSession):
+        return train_and_predict(materialize(cleaned[TRAIN].table()), None, location, model, **training_options)
 
 
 def _like_train(raw: DataFrame, run_location: str, recipe: Recipe) -> DataFrame:
