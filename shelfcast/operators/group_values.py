@@ -4,6 +4,8 @@ Each statistic handles several groupings, called levels, in one scan. It reads a
 gaps are null, and returns ``fill_level``, the key columns (null where a level does not use
 them), ``fill_value`` and ``support``, the number of known rows. Rows with a null key belong to
 no group of that level.
+
+Modes, ranges and unanimous values come out the same from the shorter table of ``count_repeats``.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,7 @@ from shelfcast.operators.skew import KEY_HASH
 from shelfcast.sources.tables import ROW_ID
 
 LEVEL, VALUE, SUPPORT = "fill_level", "fill_value", "support"
+REPEATS = "_repeats"
 # A rank error of one in this many rows.
 MEDIAN_SKETCH_ACCURACY = 1000
 
@@ -70,8 +73,17 @@ def _known(table: DataFrame, column: str) -> DataFrame:
     return table.withColumn(VALUE, F.col(column)).where(F.col(VALUE).isNotNull())
 
 
+def _repeats(table: DataFrame) -> Column:
+    return F.col(REPEATS) if REPEATS in table.columns else F.lit(1)
+
+
+def count_repeats(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once, nulls included, with the rows that it stands for as ``_repeats``."""
+    return table.groupBy(*columns).agg(F.sum(_repeats(table)).alias(REPEATS))
+
+
 def _value_counts(table: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame:
-    counts = _aggregate_levels(_known(table, column), levels, [VALUE], F.count("*").alias("_count"))
+    counts = _aggregate_levels(_known(table, column), levels, [VALUE], F.sum(_repeats(table)).alias("_count"))
     return counts.where(has_keys(levels))
 
 
@@ -104,10 +116,10 @@ def first_values(table: DataFrame, column: str, levels: Sequence[Level]) -> Data
 
 def value_ranges(table: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame:
     """Each group's ``lowest`` and ``highest`` value, its support and its ``gaps``; null keys stay."""
-    rows = table.select(*key_columns(levels), F.col(column).alias(VALUE), F.lit(1).alias("_count"))
-    if dict(rows.dtypes)[VALUE] == "string":
+    rows = table.select(*key_columns(levels), F.col(column).alias(VALUE), _repeats(table).alias(REPEATS))
+    if dict(rows.dtypes)[VALUE] == "string" and REPEATS not in table.columns:
         # The extremes of text are found by sorting, so repeats are first collapsed by hashing.
-        rows = rows.groupBy(*key_columns(levels), VALUE).agg(F.sum("_count").alias("_count"))
+        rows = count_repeats(rows, [*key_columns(levels), VALUE])
     is_gap = F.col(VALUE).isNull()
     return _aggregate_levels(
         rows,
@@ -115,8 +127,8 @@ def value_ranges(table: DataFrame, column: str, levels: Sequence[Level]) -> Data
         [],
         F.min(VALUE).alias("lowest"),
         F.max(VALUE).alias("highest"),
-        F.sum(F.when(is_gap, 0).otherwise(F.col("_count"))).alias(SUPPORT),
-        F.sum(F.when(is_gap, F.col("_count")).otherwise(0)).alias("gaps"),
+        F.sum(F.when(is_gap, 0).otherwise(F.col(REPEATS))).alias(SUPPORT),
+        F.sum(F.when(is_gap, F.col(REPEATS)).otherwise(0)).alias("gaps"),
     )
 
 

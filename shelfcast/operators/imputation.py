@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_jobs
 from shelfcast.operators import group_values
-from shelfcast.operators.group_values import LEVEL, VALUE, Level, key_columns
+from shelfcast.operators.group_values import LEVEL, VALUE, Level, count_repeats, key_columns
 from shelfcast.operators.lookups import Lookup, Size, store_measured
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import materialize, scratch_path
@@ -33,6 +33,8 @@ STATISTICS = {
     "median": group_values.medians,
     "approximate_median": group_values.approximate_medians,
 }
+# The statistics that only need to know how often each combination of keys and value occurs.
+FROM_COUNTS = ("mode", "unanimous")
 
 
 def source_column(column: str) -> str:
@@ -55,11 +57,15 @@ class Step:
 
 @dataclass(frozen=True)
 class LearnedStep:
-    """A step, the stored table of what it learned, and the size of each level in it."""
+    """A step, the stored table of what it learned, and the size of each level in it.
+
+    ``counts`` are the counted rows that it learned from, if any. They lie in scratch space and are not saved.
+    """
 
     step: Step
     table: DataFrame
     sizes: Mapping[str, Size]
+    counts: DataFrame | None = None
 
     @cached_property
     def lookups(self) -> dict[str, Lookup]:
@@ -115,8 +121,14 @@ def _after_step(rows: DataFrame, column: str, step: LearnedStep) -> DataFrame:
 
 
 def _learn_column(table: DataFrame, column: str, steps: Sequence[Step], folder: str) -> list[LearnedStep]:
-    """Learn a column's steps in order."""
-    rows = table.select(ROW_ID, *_step_keys(steps), column)
+    """Learn a column's steps in order.
+
+    Text repeats so much that it pays to count its combinations with the keys once, for all steps.
+    """
+    columns = [*_step_keys(steps), column]
+    is_text = dict(table.dtypes)[column] == "string"
+    from_counts = is_text and len(steps) > 1 and all(step.statistic in FROM_COUNTS for step in steps)
+    rows = materialize(count_repeats(table, columns)) if from_counts else table.select(ROW_ID, *columns)
     learned: list[LearnedStep] = []
     for index, step in enumerate(steps):
         if learned:
@@ -124,7 +136,7 @@ def _learn_column(table: DataFrame, column: str, steps: Sequence[Step], folder:
         values = STATISTICS[step.statistic](rows, column, step.levels).sortWithinPartitions(LEVEL)
         levels = {level.name: F.col(LEVEL) == level.name for level in step.levels}
         stored = store_measured(values, levels, [*key_columns(step.levels), VALUE], _step_path(folder, column, index))
-        learned.append(LearnedStep(step, *stored))
+        learned.append(LearnedStep(step, *stored, counts=rows if from_counts else None))
     return learned
 
 
@@ -180,6 +192,11 @@ class Imputer:
             }
         )
 
+    def counts_after(self, column: str, index: int) -> DataFrame | None:
+        """The counted rows of the fitted table as that step of the column leaves them; None if it has none."""
+        learned = self.columns[column][index]
+        return None if learned.counts is None else _after_step(learned.counts, column, learned)
+
     def fill_with_sources(self, table: DataFrame, key: str = ROW_ID) -> DataFrame:
         """Fill the gaps, and add each filled column's source column.
 

@@ -118,15 +118,18 @@ def unanimous_maps(table: DataFrame, predictors: Mapping[str, Sequence[str]]) ->
     return reduce(DataFrame.unionByName, reports)
 
 
-def mixed_groups(table: DataFrame, predictors: Mapping[str, Sequence[str]]) -> DataFrame:
+def mixed_groups(
+    table: DataFrame, predictors: Mapping[str, Sequence[str]], counts: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Per target and predictor, the groups whose known values disagree and the gaps inside them.
 
     There is a row for each of the ten smallest such groups, or one with ``sample_rank`` 0.
+    ``counts`` holds the ``count_repeats`` of the targets that already have them; these need no scan of the table.
     """
     parts = []
     for target, columns in predictors.items():
         levels = by_each(*columns)
-        ranges = value_ranges(table, target, levels)
+        ranges = value_ranges((counts or {}).get(target, table), target, levels)
         parts.append(
             ranges.select(
                 F.lit(target).alias("target"),

@@ -62,16 +62,18 @@ def _records(report: DataFrame) -> list[dict]:
 
 def _mixed_groups_left(imputer: Imputer, filled: DataFrame) -> list[dict]:
     """The groups that disagree once each column's unanimous step has done what it can."""
-    predictors, as_of_step = {}, {}
+    predictors, as_of_step, counts = {}, {}, {}
     for column, steps in imputer.columns.items():
         for index, learned in enumerate(steps):
             if learned.step.statistic == "unanimous":
                 predictors[column] = [level.keys[0] for level in learned.step.levels if len(level.keys) == 1]
                 later = [name for one in steps[index + 1 :] for name in one.sizes]
                 as_of_step[column] = F.when(~F.col(source_column(column)).isin(later), F.col(column))
+                if (counted := imputer.counts_after(column, index)) is not None:
+                    counts[column] = counted
     if not predictors:
         return []
-    report = _records(mixed_groups(filled.withColumns(as_of_step), predictors))
+    report = _records(mixed_groups(filled.withColumns(as_of_step), predictors, counts))
     return sorted(report, key=lambda row: (row["target"], row["predictor"], row["sample_rank"]))
 
 
