@@ -10,7 +10,7 @@ the data and be applied to other tables later.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,12 +112,20 @@ def _step_path(folder: str, column: str, index: int) -> str:
     return f"{folder}/{column}/step_{index}"
 
 
-def _after_step(rows: DataFrame, column: str, step: LearnedStep) -> DataFrame:
-    """The rows that the next step learns from. Only the gaps go through a shuffle, and only once."""
+def _stored_gaps(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that lack the column. They are stored, since every large lookup searches them for hot keys."""
+    return materialize(rows.where(F.col(column).isNull()))
+
+
+def _after_step(rows: DataFrame, column: str, step: LearnedStep) -> list[DataFrame]:
+    """The rows that the next step learns from, in parts of which only the last can still have gaps.
+
+    Only the gaps go through a shuffle, and only once.
+    """
     if step.is_small:
-        return _fill(rows, column, [step]).select(*rows.columns)
-    is_gap = F.col(column).isNull()
-    return rows.where(~is_gap).unionByName(materialize(_fill(rows.where(is_gap), column, [step]).select(*rows.columns)))
+        return [_fill(rows, column, [step]).select(*rows.columns)]
+    filled = _fill(_stored_gaps(rows, column), column, [step]).select(*rows.columns)
+    return [rows.where(F.col(column).isNotNull()), materialize(filled)]
 
 
 def _learn_column(table: DataFrame, column: str, steps: Sequence[Step], folder: str) -> list[LearnedStep]:
@@ -128,11 +136,12 @@ def _learn_column(table: DataFrame, column: str, steps: Sequence[Step], folder:
     columns = [*_step_keys(steps), column]
     is_text = dict(table.dtypes)[column] == "string"
     from_counts = is_text and len(steps) > 1 and all(step.statistic in FROM_COUNTS for step in steps)
-    rows = materialize(count_repeats(table, columns)) if from_counts else table.select(ROW_ID, *columns)
+    parts = [materialize(count_repeats(table, columns)) if from_counts else table.select(ROW_ID, *columns)]
     learned: list[LearnedStep] = []
     for index, step in enumerate(steps):
         if learned:
-            rows = _after_step(rows, column, learned[-1])
+            parts = parts[:-1] + _after_step(parts[-1], column, learned[-1])
+        rows = reduce(DataFrame.unionByName, parts)
         values = STATISTICS[step.statistic](rows, column, step.levels).sortWithinPartitions(LEVEL)
         levels = {level.name: F.col(LEVEL) == level.name for level in step.levels}
         stored = store_measured(values, levels, [*key_columns(step.levels), VALUE], _step_path(folder, column, index))
@@ -195,7 +204,9 @@ class Imputer:
     def counts_after(self, column: str, index: int) -> DataFrame | None:
         """The counted rows of the fitted table as that step of the column leaves them; None if it has none."""
         learned = self.columns[column][index]
-        return None if learned.counts is None else _after_step(learned.counts, column, learned)
+        if learned.counts is None:
+            return None
+        return reduce(DataFrame.unionByName, _after_step(learned.counts, column, learned))
 
     def fill_with_sources(self, table: DataFrame, key: str = ROW_ID) -> DataFrame:
         """Fill the gaps, and add each filled column's source column.
@@ -211,7 +222,7 @@ class Imputer:
                 result = _fill(result, column, steps)
                 continue
             source = source_column(column)
-            gaps = table.where(F.col(column).isNull()).select(key, *keys, column)
+            gaps = _stored_gaps(table.select(key, *keys, column), column)
             patch = _fill(gaps, column, steps).select(key, F.col(column).alias("_patch"), source)
             patched = {column: F.coalesce(column, "_patch"), source: F.coalesce(source, F.lit(GIVEN))}
             result = result.join(patch, key, "left").withColumns(patched).drop("_patch")

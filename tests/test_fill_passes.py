@@ -63,3 +63,31 @@ def test_counts_give_the_same_fills_and_report_as_the_rows(spark, tmp_path, monk
     assert_same_rows(counted.table(), plain.table())
     for one, other in zip(counted.imputer().columns["size"], plain.imputer().columns["size"], strict=True):
         assert_same_rows(one.table, other.table)
+
+
+def test_large_lookups_find_the_gaps_in_one_scan(spark, as_if_large):
+    rows = [("a", "x", 1.0), ("a", "y", None), ("b", "y", None), (None, "z", 2.0), (None, "z", 2.0), (None, None, None)]
+    schema = "row_id long, item string, kind string, x double"
+    table, rows_read = with_read_counter(small_table(spark, [(index, *row) for index, row in enumerate(rows)], schema))
+    steps = [Step("mode", by_each("item")), Step("unanimous", by_each("kind")), Step("mode", (Level("overall"),))]
+    imputer = Imputer.fit(table, {"x": steps})
+    assert rows_read.value == (len(steps) + 1) * len(rows)
+    rows_read.value = 0
+    filled = imputer.fill_with_sources(table).select("row_id", "x", "x_source")
+    expected = [(1.0, "given"), (1.0, "item"), (1.0, "kind"), (2.0, "given"), (2.0, "given"), (1.0, "overall")]
+    assert_same_rows(filled, [(index, *row) for index, row in enumerate(expected)])
+    assert rows_read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([], []),
+        ([("a", None, None, "tiny")], [(0, "tiny")]),
+        ([("a", None, None, None)] * 2 + [(None,) * 4], [(0, "small")] * 4 + [(1, None)]),
+    ],
+    ids=["empty", "no gaps", "a repeated row number"],
+)
+def test_large_lookups_fill_odd_deliveries(spark, as_if_large, rows, expected):
+    imputer = Imputer.fit(shops(spark, ODD_SHOPS), SIZE_FILLS)
+    assert_same_rows(imputer.fill(shops(spark, rows)).select("row_id", "size"), expected)
