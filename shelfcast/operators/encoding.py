@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfcast.concurrency import map_jobs
-from shelfcast.operators.lookups import Lookup, Size, store_measured
+from shelfcast.operators.lookups import Size, lookups_by_part, store_measured
 from shelfcast.operators.ranking import row_numbers
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import scratch_path
@@ -95,13 +95,13 @@ class Dictionary:
     def encode(self, table: DataFrame) -> DataFrame:
         """Replace text by codes, as doubles. Null stays null; unseen values share the next code."""
         require_columns(table, self.sizes)
+        columns = {column: {column: "value", "_code": "code"} for column in self.sizes}
+        lookups = lookups_by_part(self.table, "column_name", columns, self.sizes)
         coded = table
         # Small dictionaries go first, so rows have shed most of their text before any shuffle.
         for column, size in sorted(self.sizes.items(), key=lambda entry: entry[1].bytes):
-            entries = self.table.where(F.col("column_name") == column)
-            lookup = Lookup(entries.select(F.col("value").alias(column), F.col("code").alias("_code")), [column], size)
             code = F.when(F.col(column).isNotNull(), F.coalesce("_code", F.lit(size.rows)))
-            coded = lookup.attach(coded, keys_from=table).withColumn(column, code.cast("double")).drop("_code")
+            coded = lookups[column].attach(coded, keys_from=table).withColumn(column, code.cast("double")).drop("_code")
         return coded.select(*table.columns)
 
     def categories_before_and_after(self, other: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_jobs
 from shelfcast.operators import group_values
 from shelfcast.operators.group_values import LEVEL, VALUE, Level, count_repeats, key_columns
-from shelfcast.operators.lookups import Lookup, Size, store_measured
+from shelfcast.operators.lookups import Lookup, Size, lookups_by_part, store_measured
 from shelfcast.sources.files import read_json, write_json
 from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import ROW_ID, require_columns
@@ -70,14 +70,8 @@ class LearnedStep:
     @cached_property
     def lookups(self) -> dict[str, Lookup]:
         """One lookup per level, from its keys to ``fill_value``."""
-        return {
-            level.name: Lookup(
-                self.table.where(F.col(LEVEL) == level.name).select(*level.keys, VALUE),
-                level.keys,
-                self.sizes[level.name],
-            )
-            for level in self.step.levels
-        }
+        columns = {level.name: {name: name for name in (*level.keys, VALUE)} for level in self.step.levels}
+        return lookups_by_part(self.table, LEVEL, columns, self.sizes)
 
     @property
     def is_small(self) -> bool:
