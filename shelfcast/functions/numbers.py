Do less text work for each decimal that is parsed

Symptom: train_from_csv_files spent 38 of its 59 CPU seconds turning CSV fields into numbers.
Evidence: The test for a finite number repeated the whole parse, so each use matched a field twice and trimmed it four times by a set of characters, which is slow in Spark.
Fix: parse_decimal matches a field once, and padding goes by the plain trim. The same texts give the same numbers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 833 -> 736 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.85 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3550 -> 2569 s, shuffle 5.18 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 21.50 -> 17.24 GB, longest task 81 -> 51 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 808 -> 810 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.85 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -21,12 +21,15 @@ def _matching(text: Column, pattern: str) -> Column:
 
 
 def _without_padding(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t"))
+    """Tabs first become spaces, which Spark trims far faster than a set of characters. No number holds either."""
+    return F.trim(F.replace(text, F.lit("\t"), F.lit(" ")))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite ASCII decimal, optionally padded with spaces or tabs; anything else is null."""
-    return finite_or_null(_matching(_without_padding(text), DECIMAL).try_cast("double"))
+    # The test for a finite number repeats its argument, so the pattern is kept out of it. The cast skips padding.
+    is_decimal = _matching(_without_padding(text), DECIMAL).isNotNull()
+    return F.when(is_decimal, finite_or_null(text.try_cast("double")))
 
 
 def parse_integer(text: Column) -> Column:
